@@ -1,0 +1,15 @@
+"""The settings that all stream writers share."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+
+def stream_writer(rows: DataFrame, checkpoint: str, interval: float | None) -> DataStreamWriter:
+    """A writer that resumes from `checkpoint` and starts a micro-batch every `interval` seconds.
+
+    With 0 it never pauses. With `None` it processes what has arrived so far and then stops.
+    """
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
+    if interval is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=f"{int(interval * 1000)} milliseconds")
