@@ -1,0 +1,262 @@
+"""Publish logs, run the ingest stream, refresh dashboards and maintain the tiers."""
+
+import argparse
+import inspect
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from logkiln.jobs import maintenance, publishing
+from logkiln.jobs.end_to_end import run_end_to_end, system_in_folder
+from logkiln.jobs.training import train_and_test
+from logkiln.models.classifier import EventClassifier
+from logkiln.operators import dashboard, health
+from logkiln.operators.enrichment import enrich
+from logkiln.operators.filters import DEFAULT_VIEW, EVERYTHING, EventFilter
+from logkiln.operators.scoring import DEFAULT_RULE, Classifier
+from logkiln.operators.search import has_words
+from logkiln.operators.tiers import COLD, HOT
+from logkiln.operators.verdicts import labelled_events
+from logkiln.plans.catalog import all_queries
+from logkiln.schemas import LABEL
+from logkiln.session import build_session
+from logkiln.sources import tiers
+from logkiln.sources.log_files import stream_log_lines
+from logkiln.sources.parquet_table import ParquetTable
+from logkiln.sources.topics import Topic, topic_at
+from logkiln.streaming import notices
+from logkiln.streaming.control import await_all
+from logkiln.streaming.dashboard import DEFAULT_REFRESH, LiveDashboard
+from logkiln.streaming.ingest import TwoTierIngest, publish_lines
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], None]
+
+_OPTIONS = {
+    "logs": {"required": True, "help": "a log file, or a folder of them"},
+    "topic": {"required": True, "help": "kafka://host:port/name, or a folder in its place"},
+    "hot": {"required": True, "help": "the hot tier: a folder, or es://host:port/index"},
+    "archive": {"required": True, "help": "the archive's folder"},
+    "by-date": {"action": "store_true", "help": "the archive is partitioned by event date first"},
+    "checkpoint": {"required": True, "help": "the folder in which a stream keeps its progress"},
+    "output": {"required": True, "help": "the folder to write to"},
+    "source-zone": {"default": "UTC", "help": "the time zone of the times in the logs"},
+    "model": {"help": "a saved classifier, to use instead of the scoring rule"},
+    "start": {"choices": ["earliest", "latest"], "default": "earliest", "help": "where to begin"},
+    "tiers": {"nargs": "+", "choices": [HOT, COLD], "default": [HOT, COLD], "help": "what to write"},
+    "drain": {"action": "store_true", "help": "process what has arrived, then stop"},
+    "interval": {"type": float, "default": 0, "help": "seconds between micro-batches"},
+    "archive-interval": {"type": float, "default": 60, "help": "the same for the archive"},
+    "refresh": {"type": float, "default": DEFAULT_REFRESH, "help": "seconds between refreshes"},
+    "severities": {"nargs": "*", "help": "severities to show; give none for all"},
+    "services": {"nargs": "*", "help": "services to show; give none for all"},
+    "event-types": {"nargs": "*", "help": "event types to show; give none for all"},
+    "since": {"type": datetime.fromisoformat, "help": "the first time included, in UTC"},
+    "until": {"type": datetime.fromisoformat, "help": "the first time excluded, in UTC"},
+    "size": {"type": int, "default": dashboard.SNAPSHOT_SIZE, "help": "how many newest events"},
+    "words": {"required": True, "help": "the words that a message must have"},
+    "labels": {"required": True, "help": "a Parquet table of analysts' verdicts"},
+    "learn-until": {"required": True, "type": datetime.fromisoformat, "help": "where testing starts"},
+    "quarantine": {"required": True, "help": "the folder for messages that are set aside"},
+    "retention-days": {"type": float, "default": 7, "help": "how long the hot tier keeps a row"},
+    "target-mb": {"type": int, "default": 128, "help": "the size of a compacted file"},
+    "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "see `list`"},
+    "data": {"required": True, "help": "a folder with one <table>.parquet per table"},
+    "save": {"help": "write the result as Parquet to this new folder instead of printing it"},
+    "rows": {"type": int, "default": 20, "help": "how many rows to print"},
+}
+
+_commands: dict[str, tuple[Command, list[str]]] = {}
+
+
+def _command(name: str, options: str) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        _commands[name] = (run, options.split())
+        return run
+
+    return register
+
+
+_VIEW = "severities services event-types since until"
+
+
+@_command("publish", "logs topic source-zone")
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish one JSON event per line of some log files."""
+    publishing.publish_log_path(args.logs, _topic(spark, args), args.source_zone)
+
+
+@_command("watch", "logs topic checkpoint source-zone interval drain")
+def _watch(spark: SparkSession, args: Arguments) -> None:
+    """Publish closed log files as they appear in a folder, each once."""
+    lines, topic = stream_log_lines(spark, args.logs), _topic(spark, args)
+    pace, zone = _pace(args, args.interval), args.source_zone
+    await_all(publish_lines(lines, publishing.FILE_LINE, topic, args.checkpoint, pace, zone))
+
+
+@_command("ingest", "topic hot archive by-date checkpoint model start tiers interval archive-interval drain")
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Enrich and classify the topic into the hot tier and the archive."""
+    job = TwoTierIngest(
+        topic=_topic(spark, args),
+        hot=tiers.hot_tier_at(spark, args.hot),
+        cold=tiers.archive(spark, args.archive, args.by_date),
+        hot_checkpoint=f"{args.checkpoint}/{HOT}",
+        cold_checkpoint=f"{args.checkpoint}/{COLD}",
+        classifier=_classifier(spark, args),
+        start_at=args.start,
+    )
+    await_all(*job.start(_pace(args, args.interval), _pace(args, args.archive_interval), args.tiers))
+
+
+@_command("dashboard", f"hot {_VIEW} size rows")
+def _dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Print a dashboard's panels and newest events from the hot tier."""
+    _show_dashboard(dashboard.refresh(_hot_events(spark, args), _view(args), args.size), args.rows)
+
+
+@_command("live-dashboard", f"topic output checkpoint {_VIEW} size model refresh drain")
+def _live_dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Keep a dashboard's snapshot and panels current, straight from the topic."""
+    events = enrich(_topic(spark, args).read_stream(), _classifier(spark, args))
+    live = LiveDashboard(spark, args.output, _view(args), args.size)
+    await_all(live.follow(events, args.checkpoint, _pace(args, args.refresh)))
+
+
+@_command("route-alerts", "topic output checkpoint model interval drain")
+def _route_alerts(spark: SparkSession, args: Arguments) -> None:
+    """Append the topic's alerts to one folder per category."""
+    topic, destinations = _topic(spark, args), notices.alert_destinations(spark, args.output)
+    pace, classifier = _pace(args, args.interval), _classifier(spark, args)
+    await_all(notices.route_alerts(topic, destinations, args.checkpoint, pace, classifier))
+
+
+@_command("search", f"hot words {_VIEW} size rows")
+def _search(spark: SparkSession, args: Arguments) -> None:
+    """Print the hot tier's newest events whose message has all the given words."""
+    hits = _hot_events(spark, args).where(has_words(args.words))
+    dashboard.latest(hits, args.size, _view(args, EVERYTHING)).show(args.rows, truncate=80)
+
+
+@_command("run", f"logs output {_VIEW} size model rows")
+def _run(spark: SparkSession, args: Arguments) -> None:
+    """Take log files through topic and tiers, all under one folder, and print the dashboard."""
+    system = system_in_folder(spark, args.output, classifier=_classifier(spark, args))
+    _show_dashboard(run_end_to_end(args.logs, system, _view(args), args.size), args.rows)
+
+
+@_command("train", "archive by-date labels learn-until output")
+def _train(spark: SparkSession, args: Arguments) -> None:
+    """Train a classifier on analysts' verdicts, save it, and print its quality."""
+    labels = spark.read.schema(LABEL).parquet(args.labels)
+    labelled = labelled_events(_archive(spark, args).read(exact=True), labels)
+    train_and_test(labelled, args.learn_until, args.output)
+    spark.read.json(f"{args.output}/quality").show()
+
+
+@_command("republish", f"archive by-date topic {_VIEW}")
+def _republish(spark: SparkSession, args: Arguments) -> None:
+    """Publish archived events again, for a consumer that replays history."""
+    events = _archive(spark, args).read().where(_view(args, EVERYTHING).condition())
+    publishing.republish(events, _topic(spark, args))
+
+
+@_command("backfill", "topic archive by-date quarantine model")
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Add the topic's events that the archive lacks."""
+    messages, set_aside = _topic(spark, args).read(), publishing.quarantine(spark, args.quarantine)
+    added = maintenance.backfill(messages, _archive(spark, args), set_aside, _classifier(spark, args))
+    health.summarize(added).show()
+
+
+@_command("repair", "hot archive by-date since")
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Copy lost events between the tiers; into the hot tier only those written from --since on."""
+    copied = maintenance.repair(_hot_folder(spark, args), _archive(spark, args), args.since)
+    health.count_by(copied, "target").show()
+
+
+@_command("expire", "hot archive by-date retention-days rows")
+def _expire(spark: SparkSession, args: Arguments) -> None:
+    """Take old rows out of the hot tier, archiving those that the archive lacks."""
+    retention = timedelta(days=args.retention_days)
+    report = maintenance.expire(_hot_folder(spark, args), _archive(spark, args), retention)
+    report.orderBy("written_date").show(args.rows)
+
+
+@_command("compact", "archive by-date target-mb")
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the archive's small files."""
+    archive = _archive(spark, args)
+    before = maintenance.compact(archive, args.target_mb * 1024 * 1024)
+    print(f"{before.count()} files before, {maintenance.file_inventory(archive).count()} after")
+
+
+@_command("query", "name data save rows")
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query on a data folder."""
+    result = all_queries()[args.name](spark, args.data)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(args.rows, truncate=80)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command line."""
+    args = _parser().parse_args(argv)
+    if args.command == "list":
+        for name, query in all_queries().items():
+            print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
+        return
+    run, _ = _commands[args.command]
+    run(SparkSession.getActiveSession() or build_session(f"logkiln {args.command}"), args)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="logkiln", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (run, options) in _commands.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for option in options:
+            command.add_argument(f"--{option}", **_OPTIONS[option])
+    commands.add_parser("list", help="List the ready-made queries.")
+    return parser
+
+
+def _topic(spark: SparkSession, args: Arguments) -> Topic:
+    return topic_at(spark, args.topic)
+
+
+def _archive(spark: SparkSession, args: Arguments) -> ParquetTable:
+    return tiers.archive(spark, args.archive, args.by_date).existing()
+
+
+def _hot_folder(spark: SparkSession, args: Arguments) -> ParquetTable:
+    return tiers.hot_tier(spark, args.hot).existing()
+
+
+def _hot_events(spark: SparkSession, args: Arguments) -> DataFrame:
+    store = tiers.hot_tier_at(spark, args.hot)
+    return (store.existing() if isinstance(store, ParquetTable) else store).read()
+
+
+def _classifier(spark: SparkSession, args: Arguments) -> Classifier:
+    return EventClassifier.load(spark, args.model) if args.model else DEFAULT_RULE
+
+
+def _pace(args: Arguments, seconds: float) -> float | None:
+    return None if args.drain else seconds
+
+
+def _view(args: Arguments, default: EventFilter = DEFAULT_VIEW) -> EventFilter:
+    chosen = {name: value for name in vars(default) if (value := getattr(args, name)) is not None}
+    return EventFilter(**(vars(default) | chosen))
+
+
+def _show_dashboard(result: dashboard.Dashboard, rows: int) -> None:
+    is_trend = result.panels["panel"] == "minute"
+    result.panels.where(~is_trend).orderBy("panel", "position").show(rows)
+    result.panels.where(is_trend).orderBy("position", ascending=False).show(rows)
+    result.events.orderBy("position", ascending=False).show(rows, truncate=80)

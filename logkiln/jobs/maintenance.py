@@ -59,7 +59,7 @@ def repair(hot: ParquetTable, archive: ParquetTable, hot_since: datetime | None)
 
     The hot tier only takes rows written from `hot_since` on, so that it regains nothing expired.
     """
-    hot_rows, cold_rows = (tier.read().select(*EVENT_COLUMNS) for tier in (hot, archive))
+    hot_rows, cold_rows = (t.read(exact=True).select(*EVENT_COLUMNS) for t in (hot, archive))
     recent = cold_rows.where(in_period("processing_time", hot_since, None))
     for_hot = materialize(events_missing_from(recent, hot_rows).distinct())
     for_archive = materialize(events_missing_from(hot_rows, cold_rows).distinct())
@@ -93,7 +93,7 @@ def expire(hot: ParquetTable, archive: ParquetTable, retention: timedelta = 7 *
     affected = census.groupBy("file").agg(F.sum("kept").alias("rows"), F.sum("expired").alias("lost"))
     files, survivors = _files_and_rows(affected.where(F.col("lost") > 0))
     if files:
-        hot.commit(hot.read_files(files).where(~is_expired), files, survivors, name="expiry")
+        hot.commit(hot.read_files(files).where(~is_expired), "expiry", files, survivors)
 
     moves = moved.select(day, F.lit(1).alias("moved"))
     return (
@@ -120,23 +120,23 @@ def compact(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> DataF
     the size of the table. Returns the `file_inventory` from before.
     """
     before = materialize(file_inventory(table))
-    size, bin_key = F.col("file_bytes"), [*table.partition_by, "bin"]
+    size = F.col("file_bytes")
     bytes_ahead = F.sum(size).over(Window.partitionBy(*table.partition_by).orderBy("file")) - size
+    in_bin = Window.partitionBy(*table.partition_by, "bin")
     plan = materialize(
         before.where(size <= target_bytes // 2)
         .withColumn("bin", floor_div(bytes_ahead, target_bytes))
-        .withColumn("companions", F.count("*").over(Window.partitionBy(*bin_key)) - 1)
-        .where(F.col("companions") > 0)
+        .withColumns({"members": F.count("*").over(in_bin), "leader": F.min("file").over(in_bin)})
+        .where(F.col("members") > 1)
     )
     files, row_count = _files_and_rows(plan)
     if files:
         # Several tasks per full bin make it rare that two of them meet in one task and one file.
         full_bins = plan.agg(F.sum(size)).first()[0] // target_bytes
         tasks = max(4 * full_bins, table.spark.sparkContext.defaultParallelism)
-        binned = lookup(table.read_files(files), plan.select("file", "bin"), ["file"])
-        table.commit(
-            binned, files, row_count, "compaction", lambda rows: rows.repartition(tasks, *bin_key)
-        )
+        rows = lookup(table.read_files(files, exact=True), plan.select("file", "leader"), ["file"])
+        merged = rows.repartition(tasks, "leader")
+        table.commit(merged, "compaction", files, row_count, rebalance=False)
     return before
 
 

@@ -49,9 +49,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 1) -> D
             F.array(*(_of(metric, "share") for metric in METRICS)).alias("point"),
         )
     ).withColumn("point", array_to_vector(F.col("point")))
-    k_means = KMeans(
-        featuresCol="point", predictionCol="cluster", k=clusters, seed=seed, maxIter=100, tol=0.003
-    )
+
+    # The default solver fails if there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.003, solver="row")
+    k_means.setFeaturesCol("point").setPredictionCol("cluster")
     return k_means.fit(points).transform(points).drop("point")
 
 

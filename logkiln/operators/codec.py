@@ -3,17 +3,23 @@
 No message is lost and none raises an error: what cannot be read becomes null.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from logkiln.functions.numbers import to_double, to_int
 from logkiln.functions.times import iso_text, parse_time
 from logkiln.schemas import DETAIL_COLUMNS, ENVELOPE
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
-_BARE_FRAME = StructType([StructField("closed", BooleanType()), StructField("fault", StringType())])
-_FRAME = StructType([StructField("body", ArrayType(ENVELOPE)), *_BARE_FRAME])
+
+# Messages are parsed inside a frame with this seal. It is random, so no message can imitate it.
+_SEAL = f"s{secrets.token_hex(6)}"
+_FRAME_START, _FRAME_END = f'{{"{_SEAL}":[', f',{{"event_id":"{_SEAL}"}}]}}'
+_SYNTAX_ONLY = StructType([StructField("fault", StringType())])
+_FRAME = StructType([StructField(_SEAL, ArrayType(ENVELOPE)), *_SYNTAX_ONLY])
 
 # A detail column's key, followed by an unquoted number that is no integer.
 _BARE_REAL = (
@@ -46,27 +52,21 @@ def read_envelopes(messages: DataFrame) -> DataFrame:
     `is_object` says that `value` is exactly one complete JSON object; if not, all fields are null.
     `bad_details` says that such an object has `details` which are no object.
     """
-    # `from_json` stops after the first value and salvages what it can from broken ones. Inside a
-    # frame, a cut message or one with a tail shows: the frame does not close, or holds two values.
-    framed = F.concat(F.lit('{"body":['), _message_text(), F.lit('],"closed":true}'))
-    frame = F.col("_frame")
-    has_fault = frame["fault"].isNotNull()
+    # `from_json` ignores what follows the first value and salvages parts of broken ones. In the
+    # frame both show: only after one complete value does the seal come out as the second item.
+    framed = F.concat(F.lit(_FRAME_START), _message_text(), F.lit(_FRAME_END))
+    items, has_fault = F.col("_frame")[_SEAL], F.col("_frame")["fault"].isNotNull()
+    is_sealed = F.get(items, 0).isNotNull() & (F.get(items, 1)["event_id"] == _SEAL)
 
     # A fault is broken syntax or mistyped details. Only those few rows are read again to tell.
-    valid_syntax = ~has_fault | F.from_json(framed, _BARE_FRAME, _JSON_OPTIONS)["fault"].isNull()
-    is_object = (
-        frame["closed"]
-        & (F.size(frame["body"]) == 1)
-        & F.get(frame["body"], 0).isNotNull()
-        & valid_syntax
-    )
-    envelope = F.when(F.col("is_object"), F.get(frame["body"], 0))
+    valid_syntax = ~has_fault | F.from_json(framed, _SYNTAX_ONLY, _JSON_OPTIONS)["fault"].isNull()
+    envelope = F.when(F.col("is_object"), F.get(items, 0))
 
     # Spark copies a projected expression into every filter that uses it, but not a generated one.
     parsed_once = F.explode(F.array(F.from_json(framed, _FRAME, _JSON_OPTIONS)))
     return (
         messages.withColumn("_frame", parsed_once)
-        .withColumn("is_object", is_object.eqNullSafe(True))
+        .withColumn("is_object", (is_sealed & valid_syntax).eqNullSafe(True))
         .withColumns({name: envelope[name] for name in ENVELOPE.names})
         .withColumn("bad_details", F.col("is_object") & has_fault)
         .drop("_frame")

@@ -11,14 +11,14 @@ A revision counts from the moment its file under `_committed` appears, so it is
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logkiln.sources.filesystem import Location
 from logkiln.sources.stream_writer import stream_writer
@@ -28,6 +28,10 @@ _REVISIONS = "_revisions"
 _COMMITTED = "_committed"
 _DATA = "[^_.]*"
 
+_FILE_COLUMNS = [StructField("file", StringType()), StructField("file_bytes", LongType())]
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_MAX_FOLDER_BYTES = 255
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame with the given columns."""
@@ -54,53 +58,66 @@ class ParquetTable:
         self.partition_by = tuple(partition_by)
         self._root = Location(spark, path)
         self._derived = dict(derived or {})
+        self._spare_columns = {
+            name: f"exact_{name}" for name in partition_by if schema[name].dataType == StringType()
+        }
+
+    def existing(self) -> "ParquetTable":
+        """This table, after a check against typos: a path that was never written reads as empty."""
+        if not self._root.exists():
+            raise FileNotFoundError(f"no table at {self._root}")
+        return self
+
+    def read(self, exact: bool = False) -> DataFrame:
+        """All current rows.
 
-    def read(self) -> DataFrame:
-        """All current rows. An empty partition value comes back as null; other text is exact."""
-        return self.read_files().drop("file", "file_bytes")
+        Text that cannot name a folder, because it is empty or too long, is filed under null and
+        read as null. With `exact` it is restored, but then filters no longer skip folders.
+        """
+        return self.read_files(exact=exact).select(*self.schema.names)
 
-    def read_files(self, files: Sequence[str] | None = None) -> DataFrame:
+    def read_files(self, files: Sequence[str] | None = None, exact: bool = False) -> DataFrame:
         """The current rows, or those of the given files, with their `file` and `file_bytes`."""
-        paths = self._current_paths() if files is None else files
-        revised = [path for path in paths if path.startswith(_REVISIONS)]
-        original = [path for path in paths if not path.startswith(_REVISIONS)]
-        scans = [self._scan(base, part) for base, part in [("", original), (_REVISIONS, revised)] if part]
-        if not scans:
-            unknown = {"file": F.lit(None).cast("string"), "file_bytes": F.lit(None).cast("long")}
-            return no_rows(self.spark, self.schema).withColumns(unknown)
+        by_base: dict[str, list[str]] = {}
+        for path in self._current_paths() if files is None else files:
+            by_base.setdefault(_REVISIONS if path.startswith(_REVISIONS) else "", []).append(path)
+        if not by_base:
+            return no_rows(self.spark, StructType([*self.schema, *_FILE_COLUMNS]))
+        scans = (self._scan(base, paths, exact) for base, paths in by_base.items())
         return reduce(DataFrame.unionByName, scans)
 
     def load(self, rows: DataFrame) -> None:
         """Append in bulk, as plain files. A table that a stream writes takes `commit` instead."""
         if (self._root / _STREAM_LOG).exists():
             raise ValueError(f"{self._root} is written by a stream, which would hide these rows")
-        self._write(self._spread(rows), self._root)
+        self._write(self._gathered(self._storable(rows)), self._root)
 
     def append_stream(
         self, rows: DataFrame, checkpoint: str, interval: float | None = None
     ) -> StreamingQuery:
         """Append a stream exactly once, across failures and restarts."""
-        if self._root.has_match(_DATA) and not (self._root / _STREAM_LOG).exists():
+        if not (self._root / _STREAM_LOG).exists() and self._root.has_match(_DATA):
             raise ValueError(f"{self._root} holds loaded files, which a stream would hide")
-        writer = stream_writer(self._spread(rows), checkpoint, interval)
+        writer = stream_writer(self._gathered(self._storable(rows)), checkpoint, interval)
         return writer.partitionBy(*self.partition_by).start(str(self._root), format="parquet")
 
     def commit(
         self,
         rows: DataFrame,
+        name: str,
         supersedes: Sequence[str] = (),
         expected_rows: int | None = None,
-        name: str = "change",
-        layout: Callable[[DataFrame], DataFrame] | None = None,
+        rebalance: bool = True,
     ) -> None:
         """In one step, add `rows` and stop reading the files in `supersedes`.
 
-        With `expected_rows`, the new files are counted first and nothing changes if they fall
-        short or over. `layout` replaces the default distribution of rows over files.
+        With `expected_rows`, the new files are counted first, and nothing changes if they fall
+        short or over. Without `rebalance`, the rows are written as they are distributed.
         """
         revision = f"{name}-{uuid.uuid4().hex}"
         folder = f"{_REVISIONS}/revision={revision}"
-        self._write(self._conform(layout(rows)) if layout else self._spread(rows), self._root / folder)
+        storable = self._storable(rows)
+        self._write(self._gathered(storable) if rebalance else storable, self._root / folder)
         if expected_rows is not None:
             written = self.read_files([folder]).count()
             if written != expected_rows:
@@ -116,13 +133,11 @@ class ParquetTable:
     def _current_paths(self) -> list[str]:
         """What to scan, relative to the root: whole folders, unless files were superseded."""
         committed = self._root / _COMMITTED
-        revisions = committed.names()
-        paths = [f"{_REVISIONS}/revision={revision}" for revision in revisions]
-        if self._root.has_match(_DATA):
-            paths.append("")
-        superseded = {
-            file for revision in revisions for file in (committed / revision).read_bytes().decode().split("\n") if file
-        }
+        paths = [""] if self._root.has_match(_DATA) else []
+        superseded: set[str] = set()
+        for revision in committed.names():
+            paths.append(f"{_REVISIONS}/revision={revision}")
+            superseded.update(map(bytes.decode, (committed / revision).read_bytes().splitlines()))
         if not superseded:
             return paths
         files = (self._relative(uri) for uri in self.read_files(paths).inputFiles())
@@ -137,21 +152,37 @@ class ParquetTable:
         revised = segments[-self._depth(_REVISIONS) :]
         return "/".join(revised if revised[0] == _REVISIONS else segments[-self._depth("") :])
 
-    def _scan(self, base: str, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self._root}/{base}")
+    def _scan(self, base: str, paths: Sequence[str], exact: bool) -> DataFrame:
+        spares = self._spare_columns
+        stored = StructType([*self.schema, *(StructField(c, StringType()) for c in spares.values())])
+        reader = self.spark.read.schema(stored).option("basePath", f"{self._root}/{base}")
         return reader.parquet(*(f"{self._root}/{unquote(path)}" for path in paths)).select(
-            *self.schema.names,
+            *(
+                F.coalesce(name, spares[name]).alias(name) if exact and name in spares else name
+                for name in self.schema.names
+            ),
             F.substring_index("_metadata.file_path", "/", -self._depth(base)).alias("file"),
             F.col("_metadata.file_size").alias("file_bytes"),
         )
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(self._derived).select(*self.schema.names)
+    def _storable(self, rows: DataFrame) -> DataFrame:
+        """The rows in the table's columns, with unfit partition values moved to spare columns."""
+        filed = {}
+        for name, spare in self._spare_columns.items():
+            fits = _can_name_folder(name)
+            filed |= {name: F.when(fits, F.col(name)), spare: F.when(~fits, F.col(name))}
+        return rows.withColumns(self._derived).select(*self.schema.names).withColumns(filed)
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
+    def _gathered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files. Spark splits partitions that are large."""
-        rows = self._conform(rows)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
         rows.write.mode("append").partitionBy(*self.partition_by).parquet(str(folder))
+
+
+def _can_name_folder(name: str) -> Column:
+    """Whether the value survives as a folder name, in which a byte can take three characters."""
+    value, room = F.col(name), _MAX_FOLDER_BYTES - len(f"{name}=")
+    is_short = (F.octet_length(value) <= room // 3) | (F.length(F.url_encode(value)) <= room)
+    return ~value.isin("", _NULL_FOLDER) & ~value.contains("\0") & is_short

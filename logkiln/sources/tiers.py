@@ -15,6 +15,7 @@ from logkiln.sources.parquet_table import ParquetTable
 from logkiln.sources.stream_writer import stream_writer
 
 ARCHIVE_PARTITIONS = ("service_name", "event_type")
+DEFAULT_INDEX = "monitoring_data"
 
 
 class EventStore(Protocol):
@@ -57,7 +58,7 @@ class SearchIndex:
         self,
         spark: SparkSession,
         nodes: str,
-        index: str = "monitoring_data",
+        index: str = DEFAULT_INDEX,
         options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
@@ -79,5 +80,13 @@ class SearchIndex:
         return writer.format(self.FORMAT).options(**self.options).start()
 
 
+def hot_tier_at(spark: SparkSession, address: str) -> EventStore:
+    """The index `es://host:port[,host:port][/index]`, or else the Parquet tier at this path."""
+    if not address.startswith("es://"):
+        return hot_tier(spark, address)
+    nodes, _, index = address.removeprefix("es://").partition("/")
+    return SearchIndex(spark, nodes, index or DEFAULT_INDEX)
+
+
 def _with_date(column: str) -> StructType:
     return StructType([*EVENT, StructField(column, DateType())])

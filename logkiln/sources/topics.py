@@ -130,6 +130,14 @@ class FolderTopic:
         return _positioned(reader.parquet(self._root.as_stream_source()))
 
 
+def topic_at(spark: SparkSession, address: str) -> Topic:
+    """The Kafka topic `kafka://host:port[,host:port][/name]`, or else the folder at this path."""
+    if not address.startswith("kafka://"):
+        return FolderTopic(spark, address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC)
+
+
 def _stamped(messages: DataFrame) -> DataFrame:
     return messages.select(F.current_timestamp().alias("appended_at"), "value")
 
