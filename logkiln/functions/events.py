@@ -69,5 +69,6 @@ def newest_first(ties: Sequence[str] = ()) -> list[Column]:
 
 
 def write_order() -> Column:
-    """The whole event as a struct that is greater for a row that was written later."""
-    return F.struct("processing_time", *(c for c in EVENT_COLUMNS if c != "processing_time"))
+    """All of an event but its id, as a struct that is greater for a row that was written later."""
+    rest = (name for name in EVENT_COLUMNS if name not in ("processing_time", "event_id"))
+    return F.struct("processing_time", *rest)

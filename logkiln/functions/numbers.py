@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 _DECIMAL = r"(?:\d++\.?+\d*+|\.\d++)"
 _REAL_TEXT = rf"\A\s*+[+-]?(?:{_DECIMAL}(?:[eE][+-]?\d++)?|NaN|Infinity)\s*+\z"
-_DECIMAL_TEXT = rf"\A\s*+[+-]?{_DECIMAL}\s*+\z"
+_DECIMAL_TEXT = r"\A\s*+([+-]?\d*+(?:\.\d?)?)\d*+\s*+\z"
 
 
 def to_double(text: Column) -> Column:
@@ -13,14 +13,13 @@ def to_double(text: Column) -> Column:
 
     A plain cast would also take Java literals, and read '5d' (five days) as 5.
     """
-    return F.when(text.rlike(_REAL_TEXT), text.try_cast("double"))
+    return F.regexp_extract(text, _REAL_TEXT, 0).try_cast("double")
 
 
 def to_int(text: Column) -> Column:
     """Read a decimal without exponent, cut toward zero. Null if it is none or exceeds 32 bits."""
-    whole_part = F.substring_index(text, ".", 1)
-    value = F.when(whole_part.rlike(r"\d"), whole_part.try_cast("int")).otherwise(0)
-    return F.when(text.rlike(_DECIMAL_TEXT), value)
+    # One decimal place keeps '-.5' a number, and is too few to be rounded up.
+    return F.regexp_extract(text, _DECIMAL_TEXT, 1).try_cast("double").try_cast("int")
 
 
 def finite(name: str) -> Column:

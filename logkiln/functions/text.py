@@ -11,13 +11,16 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_WORD = r"[\p{L}\p{Nd}]++"
-_RUN_WITH_DIGIT = r"(?<![A-Za-z])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
+_WORD = r"\p{javaLetterOrDigit}+"
+_RUN_WITH_DIGIT = r"(?<!\p{Alpha})\p{Alpha}*+\d\p{Alnum}*+"
 
 
-def strip(text: Column | str) -> Column:
+def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends. `trim` alone removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming at the end walks the whole text, so it is skipped after a visible ASCII character.
+    ends_visibly = F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    space = F.lit(WHITE_SPACE)
+    return F.when(ends_visibly, F.ltrim(text, space)).otherwise(F.btrim(text, space))
 
 
 def preview(text: Column | str) -> Column:

@@ -6,7 +6,7 @@ since the epoch instead, so a job gives the same answer wherever it runs.
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions.numbers import floor_div
@@ -39,6 +39,18 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def shifted(time: Column | str, by: timedelta) -> Column:
+    """The instant so much later. Adding an interval would follow the session's daylight saving."""
+    return F.timestamp_micros(F.unix_micros(time) + micros(by))
+
+
+def time_bounds(rows: DataFrame, time: str) -> tuple[Column, Column]:
+    """Find a column's least and greatest time, as literals that can be pushed into other scans."""
+    bounds = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
+    return first, last
+
+
 def slot_number(time: Column | str, length: timedelta) -> Column:
     """Which slot of this length, counted from the epoch, holds the time."""
     return floor_div(F.unix_micros(time), micros(length))

@@ -4,7 +4,6 @@ Every change is one atomic commit, so a job that is stopped leaves a tier as it
 be run again. Files are superseded, never deleted.
 """
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.events import present
 from logkiln.functions.numbers import floor_div, sum_or_zero
-from logkiln.functions.times import DAY, in_period, micros, utc_date
+from logkiln.functions.times import DAY, in_period, shifted, time_bounds, utc_date
 from logkiln.operators.duplicates import ARRIVAL, first_deliveries
 from logkiln.operators.enrichment import enrich
 from logkiln.operators.scoring import DEFAULT_RULE, Classifier
@@ -75,9 +74,8 @@ def expire(hot: ParquetTable, archive: ParquetTable, retention: timedelta = 7 *
     rewritten. Returns, per `written_date`, how many rows were kept, dropped and moved.
     """
     rows = hot.read_files()
-    written = F.unix_micros("processing_time")
-    newest = rows.agg(F.max(written)).first()[0] or 0
-    is_expired = F.col("processing_time") < F.timestamp_micros(F.lit(newest - micros(retention)))
+    _, newest = time_bounds(rows, "processing_time")
+    is_expired = F.col("processing_time") < shifted(newest, -retention)
     day = utc_date("processing_time").alias("written_date")
     census = materialize(
         rows.groupBy("file", day).agg(
@@ -86,14 +84,16 @@ def expire(hot: ParquetTable, archive: ParquetTable, retention: timedelta = 7 *
     )
 
     expired = rows.where(is_expired)
-    unarchived = keys_missing_from(expired, archive.read().where(_same_times(expired)), _SAME_EVENT)
+    first, last = time_bounds(expired, "timestamp")
+    in_reach = ~present("timestamp") | F.col("timestamp").between(first, last)
+    unarchived = keys_missing_from(expired, archive.read().where(in_reach), _SAME_EVENT)
     moved = materialize(lookup(expired, unarchived, _SAME_EVENT, "left_semi"))
     archive.commit(moved, name="expiry")
 
-    affected = census.groupBy("file").agg(F.sum("kept").alias("rows"), F.sum("expired").alias("lost"))
-    files, survivors = _files_and_rows(affected.where(F.col("lost") > 0))
+    per_file = census.groupBy("file").sum("kept", "expired").toDF("file", "rows", "expired")
+    files, survivors = _files_and_rows(per_file.where(F.col("expired") > 0))
     if files:
-        hot.commit(hot.read_files(files).where(~is_expired), "expiry", files, survivors)
+        hot.commit(rows.where(F.col("file").isin(files) & ~is_expired), "expiry", files, survivors)
 
     moves = moved.select(day, F.lit(1).alias("moved"))
     return (
@@ -134,21 +134,13 @@ def compact(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> DataF
         # Several tasks per full bin make it rare that two of them meet in one task and one file.
         full_bins = plan.agg(F.sum(size)).first()[0] // target_bytes
         tasks = max(4 * full_bins, table.spark.sparkContext.defaultParallelism)
-        rows = lookup(table.read_files(files, exact=True), plan.select("file", "leader"), ["file"])
-        merged = rows.repartition(tasks, "leader")
-        table.commit(merged, "compaction", files, row_count, rebalance=False)
+        rows = table.read_files(exact=True).where(F.col("file").isin(files))
+        merged = lookup(rows, plan.select("file", "leader"), ["file"]).repartition(tasks, "leader")
+        table.commit(merged, "compaction", files, row_count, as_distributed=True)
     return before
 
 
-def _files_and_rows(inventory: DataFrame) -> tuple[Sequence[str], int]:
+def _files_and_rows(inventory: DataFrame) -> tuple[list[str], int]:
     """The file names of an inventory, which is no longer than a listing, and their total rows."""
     entries = inventory.select("file", "rows").collect()
     return [entry["file"] for entry in entries], sum(entry["rows"] for entry in entries)
-
-
-def _same_times(events: DataFrame) -> Column:
-    """A filter that skips the part of a table whose times these events cannot have."""
-    time = F.unix_micros("timestamp")
-    bounds = events.agg(F.min(time), F.max(time)).first()
-    first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
-    return ~present("timestamp") | F.col("timestamp").between(first, last)

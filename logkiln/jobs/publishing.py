@@ -8,6 +8,7 @@ from logkiln.functions.numbers import floor_div
 from logkiln.operators.codec import encode, events_to_envelopes
 from logkiln.operators.log_parsing import split_lines, to_envelopes
 from logkiln.operators.topic_quality import OK, validate
+from logkiln.scaling.joins import shuffle_tasks
 from logkiln.schemas import CONTENT_COLUMNS, EVENT, MESSAGE
 from logkiln.scratch import materialize
 from logkiln.sources.log_files import read_log_lines
@@ -32,8 +33,8 @@ def publish_log_table(files: DataFrame, topic: Topic, source_zone: str = "UTC")
 
     A large file is a single row here, so its lines are spread out before they are parsed.
     """
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    lines = split_lines(files).repartition(tasks, "file_id", floor_div(F.col("line_no"), _SPREAD_LINES))
+    stretch = floor_div(F.col("line_no"), _SPREAD_LINES)
+    lines = split_lines(files).repartition(shuffle_tasks(files), "file_id", stretch)
     topic.publish(encode(to_envelopes(lines, FILE_LINE, source_zone)))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logkiln.functions.events import present
 from logkiln.operators.metrics import hourly_readings
 from logkiln.scaling.joins import lookup
-from logkiln.scaling.ordered import medians, ranked_histogram, value_counts
+from logkiln.scaling.quantiles import medians, ranked, value_counts
 from logkiln.schemas import METRICS
 from logkiln.scratch import materialize
 
@@ -38,11 +38,11 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 1) -> D
         return profiles.withColumn("cluster", F.lit(0))
 
     cells = profiles.unpivot(list(_HOUR), list(METRICS), "metric", "value")
-    shares = ranked_histogram(value_counts(cells, ["metric"], F.col("value")), ["metric"]).select(
+    shares = ranked(value_counts(cells, ["metric"], F.col("value")), ["metric"]).select(
         "metric", "value", (F.col("cumulative") / F.col("total")).alias("share")
     )
     points = materialize(
-        lookup(cells, materialize(shares), ["metric", "value"])
+        lookup(cells, shares, ["metric", "value"])
         .groupBy(*_HOUR)
         .agg(
             *(_of(metric, "value").alias(metric) for metric in METRICS),

@@ -15,7 +15,7 @@ from logkiln.operators.metrics import metric_profile
 from logkiln.scaling.joins import lookup
 from logkiln.scaling.ordered import numbered
 from logkiln.schemas import FACETS
-from logkiln.scratch import materialize
+from logkiln.scratch import Measured, materialize, measure
 
 # The upper tail of a metric halves from each of these quantiles to the next.
 _TAIL_LEVELS = [1 - 0.5**halvings for halvings in range(1, 13)]
@@ -29,8 +29,8 @@ class RarityModel:
     """How often the archive holds each kind of event and message, and the tails of its metrics."""
 
     event_count: int
-    kinds: DataFrame
-    patterns: DataFrame
+    kinds: Measured
+    patterns: Measured
     tails: dict[str, list[float]]
 
     @classmethod
@@ -39,14 +39,13 @@ class RarityModel:
         count, tails = metric_profile(events, _TAIL_LEVELS)
         kinds = events.groupBy(*FACETS).agg(F.count("*").alias("_kind_count"))
         patterns = events.groupBy(_pattern_hash()).agg(F.count("*").alias("_pattern_count"))
-        return cls(count, materialize(kinds), materialize(patterns), tails)
+        return cls(count, measure(kinds), measure(patterns), tails)
 
     def score(self, events: DataFrame) -> DataFrame:
         """Add `anomaly_score`, which is finite and higher for more unusual events."""
         score = self._surprise("_kind_count") + _PATTERN_WEIGHT * self._surprise("_pattern_count")
         for metric, limits in self.tails.items():
-            halvings = sum((F.col(metric) > limit).cast("int") for limit in limits)
-            score += F.coalesce(F.lit(halvings), F.lit(0)) * math.log(2)
+            score += _limits_exceeded(metric, limits) * math.log(2)
         counted = lookup(events.select("*", _pattern_hash()), self.kinds, FACETS, "left")
         counted = lookup(counted, self.patterns, ["_pattern"], "left")
         return counted.select(*events.columns, score.alias("anomaly_score"))
@@ -71,5 +70,12 @@ def flag_highest(scored: DataFrame, one_in: int = 100) -> DataFrame:
     return contenders.withColumn("flagged", is_flagged).drop("position").unionByName(others)
 
 
+def _limits_exceeded(metric: str, limits: list[float]) -> Column:
+    exceeded = F.when(F.isnull(metric), 0)
+    for count, limit in enumerate(limits):
+        exceeded = exceeded.when(F.col(metric) <= limit, count)
+    return exceeded.otherwise(len(limits))
+
+
 def _pattern_hash() -> Column:
     return F.xxhash64(mask_numbers("message")).alias("_pattern")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logkiln.functions.events import present
 from logkiln.functions.text import mask_numbers
 from logkiln.scaling.joins import lookup
-from logkiln.scratch import materialize
+from logkiln.scratch import Measured, materialize, measure
 
 WILDCARD = "<*>"
 
@@ -25,7 +25,7 @@ def assign_templates(events: DataFrame, min_variants: int = 3, max_passes: int =
     catalogue = lookup(learned, sizes, ["template"]).select(
         "pattern", F.xxhash64("template").alias("template_id"), "template", "template_events"
     )
-    return lookup(masked, materialize(catalogue), ["pattern"], "left").drop("pattern")
+    return lookup(masked, catalogue, ["pattern"], "left").drop("pattern")
 
 
 def learn_templates(patterns: DataFrame, min_variants: int, max_passes: int) -> DataFrame:
@@ -42,8 +42,8 @@ def learn_templates(patterns: DataFrame, min_variants: int, max_passes: int) ->
         .withColumn("words", F.regexp_extract_all("line", F.lit(r"\S++"), 0))
     )
     for _ in range(max_passes):
-        variable = materialize(_variable_places(shapes, min_variants))
-        if variable.isEmpty():
+        variable = measure(_variable_places(shapes, min_variants))
+        if not variable.count:
             break
         shapes = materialize(_generalize(shapes, variable))
 
@@ -80,7 +80,7 @@ def _variable_places(shapes: DataFrame, min_variants: int) -> DataFrame:
     return judged.where("variable").drop("variable")
 
 
-def _generalize(shapes: DataFrame, variable: DataFrame) -> DataFrame:
+def _generalize(shapes: DataFrame, variable: Measured) -> DataFrame:
     """Put wildcards in the variable places, most varied first, while half the words stay fixed."""
     ranked = F.sort_array(F.collect_list(F.struct("variants", "position")), asc=False)
     found = (

@@ -68,7 +68,7 @@ def with_last_readings(events: DataFrame, max_age: timedelta = 15 * MINUTE) -> D
         *moment, *(if_recent(F.col(metric)).alias(metric) for metric in METRICS)
     )
     alerts = events.where(is_alert()).select("event_id", "timestamp", "service_name", "severity")
-    return lookup(alerts, materialize(known), moment, "left")
+    return lookup(alerts, known, moment, "left")
 
 
 def episodes(events: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:

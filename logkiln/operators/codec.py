@@ -4,22 +4,24 @@ No message is lost and none raises an error: what cannot be read becomes null.
 """
 
 import secrets
+from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from logkiln.functions.evaluation import with_column_once
 from logkiln.functions.numbers import to_double, to_int
 from logkiln.functions.times import iso_text, parse_time
-from logkiln.schemas import DETAIL_COLUMNS, ENVELOPE
+from logkiln.schemas import DETAIL_COLUMNS, ENVELOPE, ENVELOPE_FIELDS
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
+_FAULT = StructField("fault", StringType())
 
 # Messages are parsed inside a frame with this seal. It is random, so no message can imitate it.
-_SEAL = f"s{secrets.token_hex(6)}"
+_SEAL = secrets.token_hex(5)
 _FRAME_START, _FRAME_END = f'{{"{_SEAL}":[', f',{{"event_id":"{_SEAL}"}}]}}'
-_SYNTAX_ONLY = StructType([StructField("fault", StringType())])
-_FRAME = StructType([StructField(_SEAL, ArrayType(ENVELOPE)), *_SYNTAX_ONLY])
 
 # A detail column's key, followed by an unquoted number that is no integer.
 _BARE_REAL = (
@@ -29,78 +31,110 @@ _BARE_REAL = (
 
 
 def encode(envelopes: DataFrame) -> DataFrame:
-    """One message per envelope: `value`, a single-line JSON object in UTF-8."""
-    return envelopes.select(F.to_json(F.struct(*ENVELOPE.names)).cast("binary").alias("value"))
+    """One message per envelope: `value`, a single-line JSON object in UTF-8, without nulls.
+
+    `details` may be a map or a struct.
+    """
+    return envelopes.select(F.to_json(F.struct(*ENVELOPE_FIELDS)).cast("binary").alias("value"))
 
 
 def events_to_envelopes(events: DataFrame) -> DataFrame:
     """Turn stored events back into what was sent, with metrics and user inside `details`."""
-    details = F.map_from_arrays(
-        F.lit(list(DETAIL_COLUMNS)), F.array(*(F.col(c).cast("string") for c in DETAIL_COLUMNS))
-    )
-    return events.withColumns(
-        {
-            "timestamp": iso_text("timestamp"),
-            "details": F.map_filter(details, lambda _, value: value.isNotNull()),
-        }
-    ).select(*ENVELOPE.names)
+    details = F.struct(*(F.col(name).cast("string").alias(name) for name in DETAIL_COLUMNS))
+    sent = events.withColumns({"timestamp": iso_text("timestamp"), "details": details})
+    return sent.select(*ENVELOPE_FIELDS)
 
 
-def read_envelopes(messages: DataFrame) -> DataFrame:
-    """Add the seven envelope fields in `value`, as sent, and two flags.
+def read_envelopes(messages: DataFrame, fields: Sequence[str] = ENVELOPE_FIELDS) -> DataFrame:
+    """Add the envelope's `fields` in `value`, as sent, and two flags.
 
     `is_object` says that `value` is exactly one complete JSON object; if not, all fields are null.
     `bad_details` says that such an object has `details` which are no object.
     """
-    # `from_json` ignores what follows the first value and salvages parts of broken ones. In the
-    # frame both show: only after one complete value does the seal come out as the second item.
-    framed = F.concat(F.lit(_FRAME_START), _message_text(), F.lit(_FRAME_END))
-    items, has_fault = F.col("_frame")[_SEAL], F.col("_frame")["fault"].isNotNull()
-    is_sealed = F.get(items, 0).isNotNull() & (F.get(items, 1)["event_id"] == _SEAL)
+    parsed = with_column_once(messages, "_parsed", _parsed_value(tuple(fields)))
+    return parsed.selectExpr(
+        "*",
+        *(f"_parsed.envelope.{name}" for name in fields),
+        "_parsed IS NOT NULL AS is_object",
+        "_parsed.has_fault IS TRUE AS bad_details",
+    ).drop("_parsed")
 
-    # A fault is broken syntax or mistyped details. Only those few rows are read again to tell.
-    valid_syntax = ~has_fault | F.from_json(framed, _SYNTAX_ONLY, _JSON_OPTIONS)["fault"].isNull()
-    envelope = F.when(F.col("is_object"), F.get(items, 0))
 
-    # Spark copies a projected expression into every filter that uses it, but not a generated one.
-    parsed_once = F.explode(F.array(F.from_json(framed, _FRAME, _JSON_OPTIONS)))
-    return (
-        messages.withColumn("_frame", parsed_once)
-        .withColumn("is_object", (is_sealed & valid_syntax).eqNullSafe(True))
-        .withColumns({name: envelope[name] for name in ENVELOPE.names})
-        .withColumn("bad_details", F.col("is_object") & has_fault)
-        .drop("_frame")
-    )
+def decode(messages: DataFrame, fields: Sequence[str] = ENVELOPE_FIELDS) -> DataFrame:
+    """Like `read_envelopes`, with `timestamp` typed and the metrics and user lifted out.
 
-
-def decode(messages: DataFrame) -> DataFrame:
-    """Like `read_envelopes`, with `timestamp` typed and the metrics and user lifted out."""
-    typed = read_envelopes(messages).withColumn("timestamp", parse_time(F.col("timestamp")))
-    return flatten_details(typed)
+    Spark cannot prune the JSON reader's work, so name just the `fields` that you need.
+    """
+    return read_envelopes(messages, fields).withColumns(_typed_columns(tuple(fields)))
 
 
 def detail(key: str) -> Column:
     """One entry of `details`, null if it is missing."""
-    return F.try_element_at("details", F.lit(key))
-
-
-def flatten_details(envelopes: DataFrame) -> DataFrame:
-    """Add the four resource metrics and `user_id` from `details` as typed columns."""
-    return envelopes.withColumns(
-        {
-            "cpu_usage": to_double(detail("cpu_usage")),
-            "memory_usage_mb": to_int(detail("memory_usage_mb")),
-            "disk_io_rate": to_double(detail("disk_io_rate")),
-            "network_latency_ms": to_int(detail("network_latency_ms")),
-            "user_id": detail("user_id"),
-        }
-    )
+    return F.col("details")[key]
 
 
-def _message_text() -> Column:
-    """`value` as text, null unless it is UTF-8, with the detail columns' real numbers quoted.
+@cache
+def _parsed_value(fields: tuple[str, ...]) -> Column:
+    """A struct of the `envelope` and whether it `has_fault`, or null if `value` is no object.
 
-    Unquoted, the JSON reader would respell them: 12345678.9 would arrive as '1.23456789E7'.
+    `from_json` ignores what follows the first value and salvages parts of broken ones. In the
+    frame both show: only after one complete value does the seal come out as the second item.
     """
     text = F.try_validate_utf8(F.col("value").cast("string"))
-    return F.regexp_replace(text, _BARE_REAL, '$1"$2"')
+    framed = F.concat(F.lit(_FRAME_START), text, F.lit(_FRAME_END))
+    layout = StructType([field for field in ENVELOPE if field.name in (*fields, "event_id")])
+
+    def parse(*wanted: StructField) -> Column:
+        return F.from_json(framed, StructType([*wanted, _FAULT]), _JSON_OPTIONS)
+
+    def unpack(frame: Column) -> Column:
+        envelope, has_fault = F.get(frame[_SEAL], 0), frame["fault"].isNotNull()
+        is_sealed = envelope.isNotNull() & (F.get(frame[_SEAL], 1)["event_id"] == _SEAL)
+
+        # A fault is broken syntax or mistyped details. Only those few rows are read again to tell.
+        is_object = is_sealed & (~has_fault | parse()["fault"].isNull())
+        return F.when(is_object, F.struct(envelope.alias("envelope"), has_fault.alias("has_fault")))
+
+    return F.transform(F.array(parse(StructField(_SEAL, ArrayType(layout)))), unpack)[0]
+
+
+@cache
+def _typed_columns(fields: tuple[str, ...]) -> dict[str, Column]:
+    typed = {}
+    if "timestamp" in fields:
+        typed["timestamp"] = parse_time(F.col("timestamp"))
+    if "details" in fields:
+        typed |= {
+            "cpu_usage": _real_metric("cpu_usage"),
+            "memory_usage_mb": _whole_metric("memory_usage_mb"),
+            "disk_io_rate": _real_metric("disk_io_rate"),
+            "network_latency_ms": _whole_metric("network_latency_ms"),
+            "user_id": _user_id(),
+        }
+    return typed
+
+
+def _real_metric(key: str) -> Column:
+    text = detail(key)
+    return to_double(F.when(text.startswith('"'), _as_spelled(key)).otherwise(text))
+
+
+def _whole_metric(key: str) -> Column:
+    text = detail(key)
+    return F.when(text.contains("."), to_int(_as_spelled(key))).otherwise(text.try_cast("int"))
+
+
+def _user_id() -> Column:
+    text = detail("user_id")
+    may_be_number = text.contains(".") & text.rlike(r"\A-?\d++\.\d")
+    return F.when(may_be_number, _as_spelled("user_id")).otherwise(text)
+
+
+def _as_spelled(key: str) -> Column:
+    """An entry of `details` in the sender's own spelling, at the price of parsing again.
+
+    The JSON reader respells unquoted reals: 1e3 as 1000.0, 12345678.9 as 1.23456789E7, and NaN
+    with quotes around it. So they are quoted beforehand.
+    """
+    quoted = F.regexp_replace(F.col("value").cast("string"), _BARE_REAL, '$1"$2"')
+    return F.get_json_object(quoted, f"$.details.{key}")

@@ -19,7 +19,7 @@ from logkiln.operators.trends import fill_minutes, per_minute
 from logkiln.scaling.joins import lookup
 from logkiln.scaling.ordered import top_rows
 from logkiln.schemas import EVENT_COLUMNS, FACETS
-from logkiln.scratch import materialize
+from logkiln.scratch import materialize, measure
 
 FETCH_SIZE = 1000
 SNAPSHOT_SIZE = 500
@@ -107,11 +107,11 @@ def summarize_views(events: DataFrame, views: DataFrame, size: int = SNAPSHOT_SI
     `size` of them can reach any snapshot. So only those are copied to their views.
     """
     combinations = events.groupBy(*FACETS).agg(F.count("*").alias("events"))
-    matches = materialize(_matching_views(combinations, views))
-    totals = matches.groupBy("view_id").agg(F.sum("events").alias("matching_events"))
+    matches = measure(_matching_views(combinations, views))
+    totals = matches.rows.groupBy("view_id").agg(F.sum("events").alias("matching_events"))
 
     finalists = top_rows(events, FACETS, newest_first(), size)
-    candidates = lookup(finalists, matches.drop("events"), FACETS)
+    candidates = lookup(finalists, matches, FACETS)
     snapshots = (
         top_rows(candidates, ["view_id"], newest_first(), size)
         .groupBy("view_id")

@@ -4,6 +4,8 @@ Winners are chosen by aggregation, not by a window, so each task reduces its sha
 repeated id to one row before the shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +15,17 @@ from logkiln.schemas import EVENT_COLUMNS
 ARRIVAL = ("appended_at", "record_id")
 
 
-def last_writes(events: DataFrame) -> DataFrame:
-    """For each event id, the row that was written last, and how many `copies` there were."""
+def last_writes(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """For each event id, the row that was written last, and how many `copies` there were.
+
+    `carry` names further columns to keep, which must be equal in all rows of an id.
+    """
     return (
         events.where(present("event_id"))
-        .groupBy("event_id")
+        .groupBy("event_id", *carry)
         .agg(F.max(write_order()).alias("winner"), F.count("*").alias("copies"))
-        .select("winner.*", "copies")
-        .select(*EVENT_COLUMNS, "copies")
+        .select("*", "winner.*")
+        .select(*EVENT_COLUMNS, *carry, "copies")
     )
 
 

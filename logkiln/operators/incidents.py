@@ -35,7 +35,8 @@ def group_incidents(events: DataFrame, gap: timedelta = 5 * MINUTE) -> DataFrame
         F.min("event_id").alias("least_event_id"),
         F.count("*").alias("alert_count"),
     )
-    cells = _with_node(materialize(cells), gap)
+    cells = materialize(cells.withColumn("cell", F.monotonically_increasing_id()))
+    cells = _with_node(cells, gap)
     components = connected_components(_links_through_users(cells, gap))
     linked = (
         lookup(cells, components, ["node"], "left")
@@ -61,23 +62,22 @@ def group_incidents(events: DataFrame, gap: timedelta = 5 * MINUTE) -> DataFrame
 
 
 def _with_node(cells: DataFrame, gap: timedelta) -> DataFrame:
-    """Add each cell's `node`: the session of its service, or the cell itself if it has none."""
-    slot = ["service", "slot"]
-    spans = cells.where(present("service")).groupBy(*slot).agg(*joint_span())
-    sessions = with_session_start(spans, ["service"], gap).select(*slot, "session_start")
-    node = F.struct(
-        F.coalesce("session_start", "first_time").alias("start"),
-        "service",
-        F.when(~present("service"), F.col("user")).alias("user"),
-    )
-    return lookup(cells, materialize(sessions), slot, "left").withColumn("node", node)
+    """Add each cell's `node`: the least cell of its service's session, or itself without one."""
+    placed = _with_least_of_session(cells, "service", "cell", gap)
+    return placed.withColumn("node", F.coalesce("least", "cell")).drop("least")
 
 
 def _links_through_users(cells: DataFrame, gap: timedelta) -> DataFrame:
     """An edge from each node that a user's session touches to the least of them."""
-    slot = ["user", "slot"]
-    with_user = cells.where(present("user"))
-    spans = with_user.groupBy(*slot).agg(*joint_span(), F.min("node").alias("node"))
-    hub = F.min("node").over(Window.partitionBy("user", "session_start"))
-    hubs = with_session_start(spans, ["user"], gap).select(*slot, hub.alias("b"))
-    return lookup(with_user, materialize(hubs), slot).select(F.col("node").alias("a"), "b")
+    placed = _with_least_of_session(cells.where(present("user")), "user", "node", gap)
+    return placed.select(F.col("node").alias("a"), F.col("least").alias("b"))
+
+
+def _with_least_of_session(cells: DataFrame, key: str, column: str, gap: timedelta) -> DataFrame:
+    """Add `least`: the column's least value in the session of `key` that the cell belongs to."""
+    slot = [key, "slot"]
+    keyed = cells.where(present(key))
+    spans = keyed.groupBy(*slot).agg(*joint_span(), F.min(column).alias("least"))
+    least = F.min("least").over(Window.partitionBy(key, "session_start"))
+    sessions = with_session_start(spans, [key], gap).select(*slot, least.alias("least"))
+    return lookup(cells, sessions, slot, "left")

@@ -4,6 +4,8 @@ A regular line reads `2024-03-01 08:00:00, Info CBS Package staged`: time, level
 message. Any other line is kept as an unparsed event, so there is one event for every line.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,24 +19,29 @@ _SPACE = r"\p{IsWhite_Space}++"
 _HEADER = rf"\A\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d, ({_WORD}){_SPACE}({_WORD})(?:{_SPACE}|\z)"
 _TIME_LENGTH = len("2024-03-01 08:00:00")
 
-
-def text_lines(content: Column) -> Column:
-    """The lines in a run of bytes. LF, CRLF and CR end a line, and so does the end of the text."""
-    pieces = F.split(lenient_utf8(content), r"\r\n?|\n")
-
-    def without_empty_rest(lines: Column) -> Column:
-        has_empty_rest = F.element_at(lines, -1) == ""
-        return F.slice(lines, 1, F.size(lines) - has_empty_rest.cast("int"))
-
-    # Passing the pieces through a lambda splits the text once instead of once per mention.
-    return F.transform(F.array(pieces), without_empty_rest)[0]
+# The same with a third group: the message, up to any line feed and without trailing white space.
+_LINE = _HEADER + r"((?:[^\n]*\P{IsWhite_Space})?)"
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """Replace each file's `content` by one row per line: `line_no`, from 1, and `value`."""
+    """Replace each file's `content` by one row per line: `line_no`, from 1, and `value`.
+
+    LF, CRLF and CR end a line, and so does the end of the file. Invalid bytes are dropped.
+    """
+    text = lenient_utf8(F.col("content"))
+    for line_end in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(line_end), F.lit("\n"))
     kept = [name for name in files.columns if name != "content"]
-    lines = files.select(*kept, F.posexplode(text_lines(F.col("content"))).alias("index", "value"))
-    return lines.select(*kept, (F.col("index").cast("long") + 1).alias("line_no"), "value")
+
+    # For a plain `posexplode`, Spark would add a filter that splits every file once more.
+    return (
+        files.select(*kept, F.split(text, "\n").alias("pieces"))
+        .withColumn("last", F.size("pieces"))
+        .select(*kept, "last", F.posexplode_outer("pieces"))
+        .withColumns({"line_no": F.col("pos").cast("long") + 1, "value": F.col("col")})
+        .where((F.col("line_no") < F.col("last")) | (F.col("value") != ""))
+        .select(*kept, "line_no", "value")
+    )
 
 
 def is_regular() -> Column:
@@ -42,6 +49,11 @@ def is_regular() -> Column:
     return F.col("value").rlike(_HEADER)
 
 
+def line_message() -> Column:
+    """The message of a regular line."""
+    return F.regexp_extract("value", _LINE, 3)
+
+
 def line_time(source_zone: str = "UTC") -> Column:
     """The instant that a regular line names in the zone of its machine; null if impossible.
 
@@ -57,9 +69,7 @@ def parse_lines(lines: DataFrame, source_zone: str = "UTC") -> DataFrame:
     Unparsed lines have no time of their own and take `read_at`. Consumers read times as UTC,
     so with another `source_zone` the times of regular lines are converted here.
     """
-    header, parsed = F.col("_header"), F.col("parsed")
-    after_header = F.substr("value", F.length(header) + 1)
-    own_time = F.substring(header, 1, _TIME_LENGTH)
+    own_time = F.substring("value", 1, _TIME_LENGTH)
     if source_zone != "UTC":
         own_time = F.coalesce(iso_text(line_time(source_zone)), own_time)
 
@@ -67,16 +77,14 @@ def parse_lines(lines: DataFrame, source_zone: str = "UTC") -> DataFrame:
     fields = {
         "timestamp": (own_time, iso_text("read_at")),
         "event_type": ("WINDOWS_LOG", "UNPARSED_LOG"),
-        "service_name": (F.regexp_extract(header, _HEADER, 2), "unknown"),
-        "severity": (F.upper(F.regexp_extract(header, _HEADER, 1)), "UNKNOWN"),
-        "message": (strip(F.substring_index(after_header, "\n", 1)), F.col("raw_log")),
+        "service_name": (F.regexp_extract("value", _HEADER, 2), "unknown"),
+        "severity": (F.upper(F.regexp_extract("value", _HEADER, 1)), "UNKNOWN"),
+        "message": (line_message(), F.col("raw_log")),
     }
-    return (
-        lines.withColumn("_header", F.regexp_extract("value", _HEADER, 0))
-        .withColumns({"parsed": header != "", "raw_log": strip("value")})
-        .withColumns({name: F.when(parsed, a).otherwise(b) for name, (a, b) in fields.items()})
-        .drop("_header")
-    )
+    parsed = F.col("parsed")
+    chosen = {name: F.when(parsed, own).otherwise(other) for name, (own, other) in fields.items()}
+    checked = lines.withColumns({"parsed": is_regular(), "raw_log": strip(F.col("value"))})
+    return checked.withColumns(chosen)
 
 
 def with_event_time(lines: DataFrame, source_zone: str) -> DataFrame:
@@ -85,7 +93,7 @@ def with_event_time(lines: DataFrame, source_zone: str) -> DataFrame:
     return lines.withColumn("parsed", is_regular()).withColumn("event_time", event_time)
 
 
-def to_envelopes(lines: DataFrame, identity: list[str], source_zone: str = "UTC") -> DataFrame:
+def to_envelopes(lines: DataFrame, identity: Sequence[str], source_zone: str = "UTC") -> DataFrame:
     """One envelope per line, with an id made from the `identity` columns.
 
     The id says where the line stands, not what it says or when it was sent. Equal lines are
@@ -95,6 +103,6 @@ def to_envelopes(lines: DataFrame, identity: list[str], source_zone: str = "UTC"
     return (
         parse_lines(lines, source_zone)
         .withColumn("event_id", F.concat_ws("_", prefix, *identity))
-        .withColumn("details", F.create_map(F.lit("raw_log"), "raw_log"))
+        .withColumn("details", F.struct("raw_log"))
         .select(*ENVELOPE.names)
     )

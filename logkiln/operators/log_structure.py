@@ -6,16 +6,18 @@ One file can hold a large share of all lines, so files are worked on in blocks o
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logkiln.functions.events import time_range
+from logkiln.functions.events import present, time_range
 from logkiln.functions.numbers import floor_div
 from logkiln.functions.text import mask_numbers, strip
-from logkiln.operators.log_parsing import is_regular, line_time, parse_lines
+from logkiln.operators.log_parsing import is_regular, line_message, line_time, parse_lines
 from logkiln.scaling.joins import lookup
-from logkiln.scaling.ordered import running
+from logkiln.scaling.ordered import in_blocks, running
 from logkiln.scratch import materialize
 
 BLOCK_LINES = 16_384
 
+_FILE_ORDER = ("line_no", "line_id")
+
 
 def parse_quality(lines: DataFrame) -> DataFrame:
     """Per file, how many lines are unparsed, blank or impossibly dated, and the time they span."""
@@ -27,7 +29,7 @@ def parse_quality(lines: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(~parsed).alias("unparsed_lines"),
-            F.count_if(~parsed & (strip("value") == "")).alias("blank_lines"),
+            F.count_if(~parsed & (strip(F.col("value")) == "")).alias("blank_lines"),
             F.count_if(parsed & time.isNull()).alias("bad_time_lines"),
             (F.count_if(~parsed) / F.count("*")).alias("unparsed_share"),
             *time_range(time),
@@ -40,19 +42,14 @@ def stitch_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
 
     Unparsed lines at the top of a file form a record of their own. The text is shuffled once.
     """
-    marked = lines.withColumns(
-        {"block": floor_div(F.col("line_no"), block_lines), "start": F.when(is_regular(), _place())}
-    )
-    so_far = (
-        Window.partitionBy("file_path", "block")
-        .orderBy("line_no", "line_id")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
+    in_block = Window.partitionBy("file_path", "block").orderBy(*_FILE_ORDER)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    head = F.last(F.when(F.col("opens"), F.col("line_id")), ignorenulls=True).over(so_far)
     members = F.col("members")
     records = (
-        _move_to_block_of_record(marked)
-        .withColumn("record_no", F.count("start").over(so_far))
-        .groupBy("file_path", "block", "record_no")
+        _in_block_of_record(lines.withColumn("opens", is_regular()), block_lines)
+        .withColumn("head", head)
+        .groupBy("head", "file_path", "block")
         .agg(
             F.sort_array(F.collect_list(_place("value"))).alias("members"),
             F.min("read_at").alias("read_at"),
@@ -74,15 +71,12 @@ def sequence_odds(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
 
     The odds are learned from all files. A low `probability` marks a step that is out of order.
     """
-    steps = (
-        parse_lines(lines.where(is_regular()))
-        .select("file_path", "line_no", "line_id", mask_numbers("message").alias("pattern"))
-        .withColumn("previous", _place("pattern"))
-    )
+    pattern = mask_numbers(line_message()).alias("pattern")
+    steps = materialize(lines.where(is_regular()).select("file_path", *_FILE_ORDER, pattern))
     linked = running(
-        steps,
+        steps.withColumn("previous", _place("pattern")),
         keys=["file_path"],
-        order=["line_no", "line_id"],
+        order=_FILE_ORDER,
         block=floor_div(F.col("line_no"), block_lines),
         folds={"previous": F.max},
         include_current=False,
@@ -99,29 +93,32 @@ def sequence_odds(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
     odds = lookup(pairs, departures, ["previous_pattern"]).select(
         *pair, "pair_count", (F.col("pair_count") / F.col("departures")).alias("probability")
     )
-    return lookup(transitions, materialize(odds), pair)
+    return lookup(transitions, odds, pair)
 
 
 def _place(*payload: str) -> Column:
     """A struct that sorts lines into file order."""
-    return F.struct("line_no", "line_id", *payload)
-
-
-def _move_to_block_of_record(marked: DataFrame) -> DataFrame:
-    """Give lines that continue a record from an earlier block the number of that block."""
-    earlier = (
-        Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    last_with_start = F.max(F.when(F.col("first_start").isNotNull(), F.col("block"))).over(earlier)
-    continued = materialize(
-        marked.groupBy("file_path", "block")
-        .agg(F.min("start").alias("first_start"))
-        .withColumn("open_block", F.coalesce(last_with_start, F.min("block").over(earlier)))
-        .where(F.col("open_block").isNotNull())
+    return F.struct(*_FILE_ORDER, *payload)
+
+
+def _in_block_of_record(lines: DataFrame, block_lines: int) -> DataFrame:
+    """Add `block`. Lines that continue a record from an earlier block are given that block."""
+    block, first_start = F.col("block"), F.col("first_start")
+    blocked, blocks = in_blocks(
+        lines,
+        ["file_path"],
+        _FILE_ORDER,
+        floor_div(F.col("line_no"), block_lines),
+        F.min(F.when(F.col("opens"), _place())).alias("first_start"),
     )
-    leads_block = F.col("first_start").isNull() | (_place() < F.col("first_start"))
+    in_file = Window.partitionBy("file_path").orderBy(block)
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    last_with_start = F.max(F.when(first_start.isNotNull(), block)).over(earlier)
+    open_block = F.coalesce(last_with_start, F.min(block).over(earlier))
+    continued = blocks.withColumn("open_block", open_block).where(present("open_block"))
+    leads_block = first_start.isNull() | (_place() < first_start)
     return (
-        lookup(marked, continued, ["file_path", "block"], "left")
-        .withColumn("block", F.coalesce(F.when(leads_block, F.col("open_block")), "block"))
+        lookup(blocked, continued, ["file_path", "block"], "left")
+        .withColumn("block", F.coalesce(F.when(leads_block, F.col("open_block")), block))
         .drop("first_start", "open_block")
     )

@@ -7,18 +7,15 @@ from logkiln.functions.events import present
 from logkiln.functions.numbers import finite
 from logkiln.functions.times import HOUR, floor_time
 from logkiln.scaling.joins import lookup
-from logkiln.scaling.ordered import medians, value_counts
+from logkiln.scaling.quantiles import medians, value_counts
 from logkiln.schemas import METRICS
-from logkiln.scratch import materialize
+from logkiln.scratch import measure
 
 SERIES = ("service_name", "metric")
 
 # The upper quartile of the standard normal distribution; it puts robust scores on the z scale.
 _MAD_TO_Z = 0.6745
 
-# Keeps a reading that lies exactly on the limit from being lost to floating-point error.
-_LIMIT_SLACK = 1 + 1e-12
-
 
 def readings(events: DataFrame, *keep: str) -> DataFrame:
     """One row per finite value: `service_name`, the `keep` columns, `metric` and `reading`."""
@@ -64,8 +61,8 @@ def outliers(events: DataFrame, limit: float = 3.5) -> DataFrame:
     The score (Iglewicz and Hoaglin, 1993) uses the exact median and median absolute deviation,
     which the outliers themselves cannot distort. A series with no such deviation has no outliers.
     """
-    histogram = materialize(value_counts(readings(events), SERIES, F.col("reading")))
-    centred = lookup(histogram, materialize(medians(histogram, SERIES)), SERIES)
+    histogram = measure(value_counts(readings(events), SERIES, F.col("reading")))
+    centred = lookup(histogram.rows, medians(histogram, SERIES), SERIES)
     distances = centred.select(
         *SERIES,
         F.col("median").alias("centre"),
@@ -77,57 +74,7 @@ def outliers(events: DataFrame, limit: float = 3.5) -> DataFrame:
     )
     robust_z = F.try_divide(_MAD_TO_Z * (F.col("reading") - F.col("median")), "mad")
     return (
-        lookup(readings(events, "event_id", "timestamp"), materialize(scales), SERIES)
+        lookup(readings(events, "event_id", "timestamp"), scales, SERIES)
         .select("event_id", "timestamp", *SERIES, "reading", "median", robust_z.alias("robust_z"))
         .where(F.abs("robust_z") > limit)
     )
-
-
-def clipped_baselines(events: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
-    """Each series' mean and deviation after repeatedly discarding readings beyond `sigmas`.
-
-    What is left of a series is always one range of values, so a pass needs one row per series
-    and a scan of the histogram. `rounds` counts the passes that discarded something.
-    """
-    if sigmas < 1:
-        raise ValueError("below one deviation, a pass could discard every reading")
-    histogram = materialize(value_counts(readings(events), SERIES, F.col("reading")))
-    start = histogram.groupBy(*SERIES).agg(
-        F.sum("weight").alias("reading_count"),
-        F.percentile_approx("value", 0.5).alias("pivot"),
-        F.sum("weight").alias("kept_count"),
-        F.lit(0).alias("rounds"),
-    )
-    state = materialize(_describe(lookup(histogram, materialize(start), SERIES)))
-
-    value, reach = F.col("value"), F.col("stddev") * sigmas * _LIMIT_SLACK
-    is_kept = value.between(F.col("low"), F.col("high")) & (F.abs(value - F.col("mean")) <= reach)
-    farthest = F.greatest(F.col("high") - F.col("mean"), F.col("mean") - F.col("low"))
-    for _ in range(max_passes):
-        unsettled = state.where(farthest > reach)
-        if unsettled.isEmpty():
-            break
-        clipped = _describe(lookup(histogram, unsettled, SERIES).where(is_kept))
-        state = materialize(state.where(farthest <= reach).unionByName(clipped))
-    return state.select(*SERIES, "reading_count", "kept_count", "mean", "stddev", "rounds")
-
-
-def _describe(kept: DataFrame) -> DataFrame:
-    """The next state of each series, from its kept values joined to its present state.
-
-    Sums are taken around a pivot in the middle of the values. Around zero, a series of large,
-    nearly equal readings would lose its variance to cancellation.
-    """
-    weight, offset = F.col("weight"), F.col("value") - F.col("pivot")
-    count = F.sum(weight)
-    mean_offset = F.sum(weight * offset) / count
-    variance = F.sum(weight * offset * offset) / count - mean_offset * mean_offset
-    return kept.groupBy(*SERIES, "reading_count").agg(
-        count.alias("kept_count"),
-        (F.max("pivot") + mean_offset).alias("mean"),
-        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("stddev"),
-        (F.max("rounds") + (count < F.max("kept_count")).cast("int")).alias("rounds"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.percentile_approx("value", 0.5, 100).alias("pivot"),
-    )

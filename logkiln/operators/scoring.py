@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logkiln.functions.evaluation import with_column_once
 from logkiln.vocabulary import ANOMALY, CRITICAL_ANOMALY, NORMAL
 
 # Anything that sets `ai_score` and `ai_category`, row by row, and keeps the other columns.
@@ -45,7 +46,7 @@ class ScoringRule:
             .otherwise(NORMAL)
         )
         return (
-            events.withColumn("_points", self._points())
+            with_column_once(events, "_points", self._points())
             .withColumns({"ai_score": points / 100, "ai_category": category})
             .drop("_points")
         )

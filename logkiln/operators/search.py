@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions.text import words
-from logkiln.scaling.joins import fits_broadcast
+from logkiln.scaling.joins import lookup
 from logkiln.scaling.ordered import numbered
-from logkiln.scratch import materialize
 
 
 def has_words(query_text: str) -> Column:
@@ -21,17 +20,16 @@ def match_searches(events: DataFrame, searches: DataFrame) -> DataFrame:
     Each search is filed under its longest word, which tends to be its rarest. A message is split
     once and meets only the searches filed under one of its words.
     """
-    by_length = F.transform("query_words", lambda word: F.struct(F.length(word), word.alias("word")))
+    sized = F.transform("query_words", lambda word: F.struct(F.length(word), word.alias("word")))
     index = (
         searches.withColumn("query_words", words("query_text"))
         .where(F.size("query_words") > 0)
-        .withColumn("anchor", F.array_max(by_length)["word"])
+        .withColumn("anchor", F.array_max(sized)["word"])
         .drop("query_text")
     )
+    split = events.withColumn("message_words", words("message"))
     return (
-        events.withColumn("message_words", words("message"))
-        .withColumn("anchor", F.explode_outer("message_words"))
-        .join(F.broadcast(index) if fits_broadcast(index) else index.hint("merge"), "anchor")
+        lookup(split.withColumn("anchor", F.explode_outer("message_words")), index, ["anchor"])
         .where(_covers(F.col("message_words"), F.col("query_words")))
         .drop("anchor", "message_words", "query_words")
     )
@@ -41,7 +39,7 @@ def run_searches(events: DataFrame, searches: DataFrame) -> DataFrame:
     """All hits of every search within its time bounds, numbered by `position`, newest first."""
     time, since, until = F.col("timestamp"), F.col("from_time"), F.col("to_time")
     shown = ["event_id", "timestamp", "message"]
-    hits = materialize(
+    hits = (
         match_searches(events.select(*shown), searches)
         .where((since.isNull() | (time >= since)) & (until.isNull() | (time < until)))
         .select("search_id", *shown)

@@ -17,7 +17,7 @@ from logkiln.functions.times import MINUTE, micros, micros_between, slot_number
 from logkiln.scaling.joins import lookup
 from logkiln.scaling.ordered import running
 from logkiln.scaling.sessions import slot_spans, with_session_start
-from logkiln.scratch import materialize
+from logkiln.scratch import materialize, measure
 
 SMALL_FLOOD_INSTANTS = 100_000
 
@@ -40,7 +40,7 @@ def throttle(
     )
     flood = Window.partitionBy(*_FLOOD)
     spans = slot_spans(instants, _CHANNEL, wait, F.count("*").alias("instants"))
-    slots = materialize(
+    slots = measure(
         with_session_start(spans, _CHANNEL, wait).select(
             *_FLOOD,
             "slot",
@@ -55,7 +55,7 @@ def throttle(
     ).withColumn("at", micros_between("session_start", "timestamp"))
 
     sent = _walk(placed.where(~F.col("is_large")), micros(wait))
-    longest = slots.where("is_large").agg(F.max("reach")).first()[0]
+    longest = slots.rows.where("is_large").agg(F.max("reach")).first()[0]
     if longest is not None:
         large = materialize(placed.where("is_large").select(*_FLOOD, "at", *_COUNTS))
         sent = sent.unionByName(_tally(large, _send_times(large, micros(wait), longest)))

@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions.events import present, severity_counts, time_range
-from logkiln.functions.numbers import sum_or_zero
 from logkiln.functions.times import SECOND, in_period, micros, micros_between, utc_date
 from logkiln.scaling.joins import lookup
-from logkiln.scaling.ordered import percentile_rank, ranked_histogram, value_at_rank, value_counts
+from logkiln.scaling.quantiles import percentiles
 from logkiln.schemas import CONTENT_COLUMNS, EVENT_COLUMNS, HEADER_COLUMNS
-from logkiln.scratch import materialize
 
 HOT = "hot"
 COLD = "cold"
@@ -82,27 +80,22 @@ def daily_history(hot: DataFrame, cold: DataFrame) -> DataFrame:
 
 def ingest_latency(hot: DataFrame, cold: DataFrame) -> DataFrame:
     """Per tier and service, exact percentiles of the lag from event time to being stored."""
-    group = ["tier", "service_name"]
     timed = stack(hot, cold).where(present("timestamp"))
-    lags = value_counts(timed, group, micros_between("timestamp", "processing_time"))
-    lag, weight = F.col("value"), F.col("weight")
-    return (
-        ranked_histogram(lags, group)
-        .groupBy(*group)
-        .agg(
-            F.sum(weight).alias("event_count"),
-            sum_or_zero(F.when(lag < 0, weight)).alias("negative_count"),
-            sum_or_zero(F.when(lag.between(0, micros(SECOND) - 1), weight)).alias("sub_second_count"),
-            value_at_rank(percentile_rank(50)).alias("p50_lag_us"),
-            value_at_rank(percentile_rank(99)).alias("p99_lag_us"),
-            F.max(lag).alias("max_lag_us"),
-        )
-    )
+    lag = micros_between("timestamp", "processing_time")
+    counts = {
+        "event_count": F.count("*"),
+        "negative_count": F.count_if(lag < 0),
+        "sub_second_count": F.count_if((lag >= 0) & (lag < micros(SECOND))),
+    }
+    group, percents = ["tier", "service_name"], {"p50_lag_us": 50, "p99_lag_us": 99}
+    aggregates = [count.alias(name) for name, count in counts.items()]
+    report = percentiles(timed, group, lag, percents, *aggregates, F.max(lag).alias("max_lag_us"))
+    return report.select(*group, *counts, *percents, "max_lag_us")
 
 
 def keys_missing_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct keys of `rows` that `other` lacks, materialized. Null equals null."""
-    return materialize(
+    """The distinct keys of `rows` that `other` lacks. Null equals null."""
+    return (
         rows.select(*keys, F.lit(False).alias("found"))
         .unionByName(other.select(*keys, F.lit(True).alias("found")))
         .groupBy(*keys)

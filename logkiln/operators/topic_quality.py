@@ -45,7 +45,7 @@ def detail_keys(messages: DataFrame) -> DataFrame:
     filled_keys = F.map_keys(F.map_filter("details", lambda _, value: value.isNotNull()))
     key = F.col("detail_key")
     return (
-        read_envelopes(messages)
+        read_envelopes(messages, ["event_type", "details"])
         .withColumn("filled_keys", filled_keys)
         .withColumn("detail_key", F.explode(F.array_distinct(F.map_keys("details"))))
         .groupBy("event_type", key)
@@ -63,9 +63,8 @@ def lateness(messages: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> DataFra
 
     This is what a watermark has to wait for.
     """
-    times = materialize(
-        decode(messages).select("topic_partition", "topic_offset", "record_id", "timestamp")
-    )
+    timed = decode(messages, ["timestamp"])
+    times = materialize(timed.select("topic_partition", "topic_offset", "record_id", "timestamp"))
     tracked = running(
         times.withColumn("newest", F.col("timestamp")),
         keys=["topic_partition"],

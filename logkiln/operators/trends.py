@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from logkiln.functions.events import is_failure, present
 from logkiln.functions.numbers import sum_or_zero
 from logkiln.functions.times import (
-    DAY,
     HOUR,
     MINUTE,
     floor_time,
@@ -23,7 +22,7 @@ from logkiln.functions.times import (
     slot_start,
 )
 
-_MINUTES_PER_DAY = DAY // MINUTE
+_MINUTES_PER_TASK = 1_000_000
 
 
 def per_minute(events: DataFrame) -> DataFrame:
@@ -38,20 +37,14 @@ def per_minute(events: DataFrame) -> DataFrame:
 def fill_minutes(counts: DataFrame) -> DataFrame:
     """Complete `per_minute` counts with zeros, and number the minutes by `position`.
 
-    One stray date can stretch the range over decades, so it is cut into days, which are spread
-    over the cluster before they expand. `counts` is read twice.
+    One stray date can stretch the range over centuries, so the calendar is a distributed range.
+    `counts` is read twice.
     """
     number = slot_number("minute", MINUTE)
-    day = F.col("day")
-    calendar = (
-        counts.agg(F.min(number).alias("first"), F.max(number).alias("last"))
-        .withColumn("day", F.explode(F.sequence("first", "last", F.lit(_MINUTES_PER_DAY))))
-        .repartition(counts.sparkSession.sparkContext.defaultParallelism, day)
-        .withColumn("n", F.explode(F.sequence(day, F.least(day + _MINUTES_PER_DAY - 1, "last"))))
-        .select(
-            slot_start(F.col("n"), MINUTE).alias("minute"),
-            (F.col("n") - F.col("first") + 1).alias("position"),
-        )
+    first, end = (bound or 0 for bound in counts.agg(F.min(number), F.max(number) + 1).first())
+    tasks = (end - first) // _MINUTES_PER_TASK + 1
+    calendar = counts.sparkSession.range(first, end, numPartitions=tasks).select(
+        slot_start(F.col("id"), MINUTE).alias("minute"), (F.col("id") - first + 1).alias("position")
     )
     return calendar.join(counts, "minute", "left").fillna(0, ["event_count"])
 

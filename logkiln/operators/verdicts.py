@@ -30,9 +30,8 @@ def latest_verdicts(labels: DataFrame) -> DataFrame:
 
 def labelled_events(events: DataFrame, labels: DataFrame) -> DataFrame:
     """The last written row of each event id that has a verdict, together with that verdict."""
-    verdicts = materialize(latest_verdicts(labels))
-    judged = lookup(events, verdicts.select("event_id"), ["event_id"], "left_semi")
-    return last_writes(judged).drop("copies").join(verdicts, "event_id")
+    judged = lookup(events, latest_verdicts(labels), ["event_id"])
+    return last_writes(judged, carry=["verdict", "labelled_at"]).drop("copies")
 
 
 def confusion(judged: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def threshold_sweep(
 
     All thresholds are counted in one aggregation. An id's score is the greatest it was given.
     """
-    verdicts = materialize(latest_verdicts(labels).select("event_id", "verdict"))
+    verdicts = latest_verdicts(labels).select("event_id", "verdict")
     scores = (
         lookup(events.select("event_id", "ai_score"), verdicts, ["event_id"])
         .groupBy("event_id", (F.col("verdict") != NORMAL).alias("positive"))
@@ -97,20 +96,24 @@ def case_history(events: DataFrame, labels: DataFrame) -> DataFrame:
 def alert_outcomes(history: DataFrame, deadline: timedelta = DAY) -> DataFrame:
     """Whether each alert was confirmed, dismissed or left unreviewed until the deadline.
 
-    `history` is a `case_history` without repeated rows. The first label at or after an alert
-    decides; walking each history backwards finds it without pairing alerts and labels.
+    `history` is a `case_history`. The first label at or after an alert decides; walking each
+    event's history backwards finds it without pairing alerts and labels.
     """
     review = F.col("review")
+    instants = history.groupBy("at", "event_id").agg(
+        F.bool_or(~present("label")).alias("alerted"),
+        F.min(F.when(present("label"), F.struct("at", "label_id", "label"))).alias("review"),
+    )
     walked = running(
-        history.withColumn("review", F.when(present("label"), F.struct("at", "label_id", "label"))),
+        materialize(instants),
         keys=["event_id"],
-        order=[F.desc("at"), F.asc_nulls_last("label")],
+        order=[F.desc("at")],
         block=-slot_number("at", 10 * MINUTE),
         folds={"review": F.min},
     )
     in_time = micros_between("at", review["at"]) <= micros(deadline)
     verdict = F.when(review["label"] == NORMAL, "dismissed").otherwise("confirmed")
-    return walked.where(~present("label")).select(
+    return walked.where("alerted").select(
         "event_id",
         F.col("at").alias("raised_at"),
         F.when(in_time, review["at"]).alias("reviewed_at"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from logkiln.functions.events import health_counts
 from logkiln.operators.codec import decode
 from logkiln.operators.patterns import distinct_patterns
-from logkiln.scratch import materialize, new_folder
+from logkiln.scratch import new_folder
 from logkiln.sources.datasets import open_topic, read_table, stream_table
 from logkiln.streaming import monitors, notices
 from logkiln.streaming.control import await_all
@@ -32,7 +32,8 @@ def stream_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_events_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute trend, kept current straight from the topic."""
-    return _caught_up(monitors.minute_trend, decode(open_topic(spark, data_dir).read_stream()))
+    events = decode(open_topic(spark, data_dir).read_stream(), ["timestamp", "event_id"])
+    return _caught_up(monitors.minute_trend, events)
 
 
 def stream_service_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +53,8 @@ def stream_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kinds of message on the topic that the archive has never seen."""
-    known = materialize(distinct_patterns(read_table(spark, data_dir, "cold_events")))
-    deliveries = decode(open_topic(spark, data_dir).read_stream())
+    known = distinct_patterns(read_table(spark, data_dir, "cold_events"))
+    deliveries = decode(open_topic(spark, data_dir).read_stream(), ["service_name", "message"])
     return _caught_up(partial(monitors.new_patterns, known=known), deliveries).drop("first_record")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logkiln.functions.times import utc
-from logkiln.operators import health, metrics, patterns, sketches, trends
+from logkiln.operators import baselines, health, metrics, patterns, sketches, trends
 from logkiln.scratch import materialize, new_folder
 from logkiln.sources.datasets import read_table
 from logkiln.sources.parquet_table import ParquetTable
@@ -65,7 +65,7 @@ def metric_stats_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_metric_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's normal range per metric, undistorted by extreme readings."""
-    return metrics.clipped_baselines(read_table(spark, data_dir, "cold_events"))
+    return baselines.clipped_baselines(read_table(spark, data_dir, "cold_events"))
 
 
 def message_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Comparing and maintaining the two tiers. Jobs that change a tier work on a copy of it."""
 
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from logkiln.operators.scoring import DEFAULT_RULE, Classifier, category_moves
 from logkiln.scaling.joins import join_on
 from logkiln.scratch import new_folder
 from logkiln.sources.datasets import read_table
-from logkiln.sources.parquet_table import ParquetTable
+from logkiln.sources.parquet_table import ParquetTable, as_filed
 from logkiln.sources.tiers import ARCHIVE_PARTITIONS, archive, hot_tier
 
 # From here on both tiers should hold the same events.
@@ -57,7 +58,7 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _archive_copy(spark, data_dir)
     set_aside = quarantine(spark, new_folder(spark, "quarantine"))
     added = maintenance.backfill(read_table(spark, data_dir, "topic_messages"), store, set_aside)
-    folder = [F.nullif(name, F.lit("")).alias(name) for name in ARCHIVE_PARTITIONS]
+    folder = [as_filed(name) for name in ARCHIVE_PARTITIONS]
     return (
         maintenance.file_inventory(store)
         .unionByName(added.select(*folder, F.lit(1).alias("added")), allowMissingColumns=True)
@@ -83,7 +84,8 @@ def expire_hot_tier(spark: SparkSession, data_dir: str, retention: timedelta = 7
 def dedupe_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the archive with one row per event id, noting how many `copies` it stands for."""
     kept = without_replays(read_table(spark, data_dir, "cold_events"))
-    store = ParquetTable(spark, new_folder(spark, "archive"), kept.schema, ARCHIVE_PARTITIONS)
+    folder = new_folder(spark, "archive")
+    store = ParquetTable(spark, folder, kept.schema, ARCHIVE_PARTITIONS, gather=True)
     store.load(kept)
     return store.read()
 
@@ -138,6 +140,7 @@ def _periods_of_writing(events: DataFrame, count: int) -> list[DataFrame]:
     """All the events, split by processing time into periods of about equal size."""
     written = F.unix_micros("processing_time")
     levels = [step / count for step in range(1, count)]
-    ends = events.agg(F.percentile_approx(written, levels)).first()[0] or []
-    period = sum(((written > end).cast("int") for end in ends), F.lit(0))
-    return [events.where(period == number) for number in range(count)]
+    bounds = events.agg(F.percentile_approx(written, levels)).first()[0] or []
+    reached = [F.col("processing_time") >= F.timestamp_micros(F.lit(bound)) for bound in bounds]
+    periods = pairwise([F.lit(True), *reached, F.lit(False)])
+    return [events.where(begun & ~ended) for begun, ended in periods]

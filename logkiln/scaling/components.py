@@ -1,35 +1,34 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
+from collections.abc import Iterator
+from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.scaling.joins import lookup
-from logkiln.scratch import materialize
+from logkiln.scratch import Measured, measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` that has an edge to another to its `component`, named by one of its nodes.
 
-    `edges` has the columns `a` and `b`, of any orderable type. In each step every node merges
-    into whichever of itself and its neighbours has the least hash. A fresh hash per step shrinks
-    even a long chain by a constant factor, so the number of steps is logarithmic.
+    `edges` has the bigint columns `a` and `b`. In each step every node merges into whichever of
+    itself and its neighbours has the least hash. A fresh hash per step shrinks even a long chain
+    by a constant factor, so after logarithmically many steps one task can finish what is left.
     """
-    merges = []
-    for step in count():
-        edges = materialize(_without_loops_and_repeats(edges))
-        if edges.isEmpty():
-            break
-        merges.append(materialize(_choose_targets(edges, step)))
-        edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
-
-    if not merges:
-        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    final = merges.pop()
-    for earlier in reversed(merges):
-        final = materialize(_relabel(earlier, "target", final))
-    return final.withColumnRenamed("target", "component")
+    merges: list[Measured] = []
+    graph = measure(_without_loops_and_repeats(edges))
+    while graph.count and not graph.fits_task:
+        merges.append(measure(_merge_neighbours(graph.rows, seed=len(merges))))
+        contracted = _relabel(_relabel(graph.rows, "a", merges[-1]), "b", merges[-1])
+        graph = measure(_without_loops_and_repeats(contracted))
+
+    components = _solve_in_one_task(graph.rows)
+    for merge in reversed(merges):
+        components = _relabel(merge.rows, "component", measure(components))
+    return components
 
 
 def _without_loops_and_repeats(edges: DataFrame) -> DataFrame:
@@ -37,20 +36,38 @@ def _without_loops_and_repeats(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _choose_targets(edges: DataFrame, step: int) -> DataFrame:
-    ranked_ends = [
-        F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
+def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    a_wins = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked_ends).alias("best"))
+        edges.withColumn("winner", F.when(a_wins, F.col("a")).otherwise(F.col("b")))
+        .withColumn("node", F.explode(F.array("a", "b")))
         .groupBy("node")
-        .agg(F.min("best")["node"].alias("target"))
+        .agg(F.min_by("winner", F.xxhash64(F.lit(seed), "winner")).alias("component"))
     )
 
 
-def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their targets. Nodes without one stay."""
-    targets = merge.select(F.col("node").alias(column), F.col("target").alias("_target"))
-    joined = lookup(rows, targets, [column], "left")
-    return joined.withColumn(column, F.coalesce("_target", column)).drop("_target")
+def _relabel(rows: DataFrame, column: str, components: Measured) -> DataFrame:
+    """Replace the nodes in `column` by their components. Nodes without one stay."""
+    labels = components.rows.select("node", "component").toDF(column, "_to")
+    joined = lookup(rows, replace(components, rows=labels), [column], "left")
+    return joined.withColumn(column, F.coalesce("_to", column)).drop("_to")
+
+
+def _solve_in_one_task(edges: DataFrame) -> DataFrame:
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = parents[parent]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
+                parents[root(a)] = root(b)
+        if parents:
+            nodes = list(parents)
+            yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
+
+    return edges.coalesce(1).mapInArrow(union_find, "node bigint, component bigint")

@@ -2,50 +2,53 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from logkiln.functions.numbers import sum_or_zero
+from logkiln.scratch import Measured, measure
 
-BROADCAST_LIMIT_SETTING = "spark.logkiln.broadcastBytes"
-_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
-_ROW_OVERHEAD_BYTES = 48
 _HOT_KEY_SHARE = 0.001
 _KEY = "_join_key"
 _SALT = "_salt"
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def shuffle_tasks(rows: DataFrame) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def by_size(table: Measured) -> DataFrame:
+    """The table as one side of a join: broadcast if it is small enough, else never."""
+    return F.broadcast(table.rows) if table.fits_broadcast else table.rows.hint("merge")
+
+
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner, left, semi or anti equi-join in which a null key matches a null key."""
     key = F.struct(*keys)
     keyed_right = right.withColumn(_KEY, key).drop(*keys)
     return left.withColumn(_KEY, key).join(keyed_right, _KEY, how).drop(_KEY)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure `table` and say whether it is within `spark.logkiln.broadcastBytes`."""
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
-    return table.agg(sum_or_zero(row_bytes + _ROW_OVERHEAD_BYTES)).first()[0] <= int(limit)
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Like `join_on`, for `rows` in which one key may be very frequent.
 
-    A table that is measured to be small is broadcast. A larger one is joined by shuffle, with
-    the frequent keys of `rows` salted over all tasks. `table` is read more than once, so pass
-    one that is stored or materialized.
+    `table` is materialized and measured. If it is small, it is broadcast. Otherwise both sides
+    are shuffled, with the frequent keys of `rows` salted over all tasks. A stream cannot be
+    searched for those keys beforehand, so its skew is left to adaptive execution.
     """
-    if fits_broadcast(table):
-        return join_on(rows, F.broadcast(table), keys, how)
+    table = measure(table)
+    if table.fits_broadcast or rows.isStreaming:
+        return join_on(rows, by_size(table), keys, how)
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_tasks(rows)
     is_hot = F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys))
     salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    copies = table.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return join_on(salted, copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
@@ -53,18 +56,3 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """At most `1 / _HOT_KEY_SHARE` hashes, among them that of every key above this share."""
     hashes = rows.select(F.xxhash64(*keys).alias("hash"))
     return hashes.freqItems(["hash"], _HOT_KEY_SHARE).first()[0]
-
-
-def _bytes_of(value: Column, kind: DataType) -> Column:
-    """About how much memory the value takes in a row."""
-    if isinstance(kind, StructType):
-        return sum((_bytes_of(value[f.name], f.dataType) for f in kind), F.lit(16))
-    if isinstance(kind, MapType):
-        kind, value = StringType(), value.cast("string")
-    fixed = F.lit(8).cast("long")
-    if isinstance(kind, ArrayType):
-        total = F.aggregate(value, fixed, lambda n, item: n + _bytes_of(item, kind.elementType))
-        return F.coalesce(total, fixed)
-    if isinstance(kind, (StringType, BinaryType)):
-        return fixed + F.coalesce(F.octet_length(value), F.lit(0))
-    return fixed

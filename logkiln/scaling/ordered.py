@@ -1,4 +1,4 @@
-"""Running values, ranks and quantiles per key, without giving a whole key to one task.
+"""Running values and ranks per key, without giving a whole key to one task.
 
 A window partitioned by service or file would sort all its rows in a single task. These functions
 cut each key into pieces, work inside the pieces in parallel, and pass only one summary row per
@@ -10,44 +10,63 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logkiln.functions.numbers import floor_div
-from logkiln.scratch import materialize
+from logkiln.scaling.joins import lookup, shuffle_tasks
+from logkiln.scratch import Measured, materialize, measure
 
 Fold = Callable[[str], Column]
+Order = Sequence[Column | str]
 
 _TOP_ROWS_LANES = 256
 
+# A block of this many rows is never crowded, whatever its share of the table.
+_ROOMY_BLOCK_ROWS = 50_000
+
+
+def in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Order, block: Column, *aggregates: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their `block`, and one row per key and block with the given aggregates.
+
+    `block` is a cheap way to cut a key, such as the minute of a time, and must not decrease along
+    `order`. If it turns out to crowd rows into one block, ranges of even size take its place.
+    """
+
+    def summarize(blocked: DataFrame) -> DataFrame:
+        return blocked.groupBy(*keys, "block").agg(F.count("*").alias("_rows"), *aggregates)
+
+    blocked = rows.withColumn("block", block)
+    summaries = materialize(summarize(blocked))
+    largest, total = summaries.agg(F.max("_rows"), F.sum("_rows")).first()
+    if total and largest > max(_ROOMY_BLOCK_ROWS, total / shuffle_tasks(rows)):
+        blocked = materialize(_in_slices(rows, keys, order).withColumnRenamed("_slice", "block"))
+        summaries = summarize(blocked)
+    return blocked, summaries.drop("_rows")
+
 
 def running(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Order,
     block: Column,
     folds: Mapping[str, Fold],
     include_current: bool = True,
 ) -> DataFrame:
     """Replace each column in `folds` by its running `F.sum`, `F.min` or `F.max` within the key.
 
-    `block` cuts a key into pieces and must not decrease along `order`. Each piece starts from
-    a seed row that holds the fold of all pieces before it. `rows` is read twice.
+    The key is cut by `in_blocks`, and each block starts from a seed row that holds the fold of
+    all blocks before it. `rows` is read twice.
     """
-    blocked = rows.withColumn("_block", block)
-    earlier_blocks = (
-        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    seeds = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*(fold(name).alias(name) for name, fold in folds.items()))
-        .select(
-            *keys,
-            "_block",
-            *(fold(name).over(earlier_blocks).alias(name) for name, fold in folds.items()),
-            (F.count("*").over(earlier_blocks) > 0).alias("_is_seed"),
-        )
-        .where("_is_seed")
-    )
+    totals = (fold(name).alias(name) for name, fold in folds.items())
+    blocked, summaries = in_blocks(rows, keys, order, block, *totals)
+    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    seeds = summaries.select(
+        *keys,
+        "block",
+        *(fold(name).over(earlier).alias(name) for name, fold in folds.items()),
+        (F.count("*").over(earlier) > 0).alias("_is_seed"),
+    ).where("_is_seed")
     so_far = (
-        Window.partitionBy(*keys, "_block")
+        Window.partitionBy(*keys, "block")
         .orderBy(F.desc("_is_seed"), *order)
         .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )
@@ -56,28 +75,58 @@ def running(
         .unionByName(seeds, allowMissingColumns=True)
         .withColumns({name: fold(name).over(so_far) for name, fold in folds.items()})
         .where(~F.col("_is_seed"))
-        .drop("_block", "_is_seed")
+        .drop("block", "_is_seed")
     )
 
 
+def numbered(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add `position`, which counts each key's rows from 1 in the given order."""
+    stored = measure(rows)
+    if stored.fits_task:
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return stored.rows.coalesce(1).withColumn("position", position.cast("long"))
+    in_order = _in_slices(stored.rows, keys, order).sortWithinPartitions(*keys, *order)
+    return numbered_as_read(in_order, keys, "_slice").drop("_slice")
+
+
+def numbered_as_read(rows: DataFrame, keys: Sequence[str], piece: str) -> DataFrame:
+    """Add `position` to rows that are in order already, without moving them.
+
+    The column `piece` orders the pieces of a key, each of which is an unbroken run of rows in
+    one task. Rows are counted within their task, and then shifted by the pieces before theirs.
+    """
+    counted = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(piece))
+    shifts = (
+        counted.groupBy(*keys, piece)
+        .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+        .select(*keys, piece, (rows_so_far - F.col("_last")).alias("_shift"))
+    )
+    position = (F.col("_serial") + F.col("_shift")).alias("position")
+    return lookup(counted, shifts, [*keys, piece]).select(*rows.columns, position)
+
+
 def cumulative(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column
+    rows: DataFrame | Measured, keys: Sequence[str], order: Order, weight: Column
 ) -> DataFrame:
-    """Add `cumulative`, the key's weight up to and including the row, and its whole `total`.
+    """Add `cumulative`, the key's weight up to and including the row, and its whole `total`."""
 
-    For orders that offer no natural block. Range partitioning makes slices of even size, and
-    also splits rows that tie. The slices are materialized, so they hold still when read again.
-    """
-    sliced = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
-        .withColumn("_slice", F.spark_partition_id())
-        .drop("_origin")
-    ).withColumn("_piece", F.struct(*keys, "_slice"))
+    def weight_so_far(*group: str) -> Column:
+        in_order = Window.partitionBy(*group).orderBy(*order)
+        return F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+
+    stored = measure(rows)
+    if stored.fits_task:
+        total = F.sum(weight).over(Window.partitionBy(*keys))
+        sums = {"cumulative": weight_so_far(*keys), "total": total}
+        return stored.rows.coalesce(1).withColumns(sums)
 
+    # Range bounds come from a sample, so the slices are materialized to hold still.
+    sliced = materialize(_in_slices(stored.rows, keys, order))
+    pieces = sliced.withColumn("_piece", F.struct(*keys, "_slice"))
     key = Window.partitionBy(*(F.col("_piece")[name] for name in keys))
     offsets = (
-        sliced.groupBy("_piece")
+        pieces.groupBy("_piece")
         .agg(F.sum(weight).alias("_weight"))
         .select(
             "_piece",
@@ -85,23 +134,14 @@ def cumulative(
             F.sum("_weight").over(key).alias("total"),
         )
     )
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.join(offsets.hint("shuffle_hash"), "_piece")
-        .withColumn("cumulative", F.col("_base") + F.sum(weight).over(so_far))
+        pieces.join(offsets.hint("shuffle_hash"), "_piece")
+        .withColumn("cumulative", F.col("_base") + weight_so_far("_piece"))
         .drop("_piece", "_slice", "_base")
     )
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add `position`, which counts each key's rows from 1 in the given order."""
-    counted = cumulative(rows, keys, order, F.lit(1))
-    return counted.select(*rows.columns, F.col("cumulative").alias("position"))
-
-
-def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int
-) -> DataFrame:
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, size: int) -> DataFrame:
     """The first `size` rows of each key, numbered by `position`.
 
     A key's rows first compete within lanes, so that at most `size` per lane reach the final.
@@ -115,29 +155,11 @@ def top_rows(
     return best(best(laned, *keys, "_lane").drop("_lane"), *keys)
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """A histogram: each key's distinct values as `value`, with their frequency as `weight`."""
-    return rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("weight"))
-
-
-def ranked_histogram(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Prepare a histogram of `value` and `weight` for `value_at_rank`."""
-    return cumulative(histogram, keys, ["value"], F.col("weight"))
-
-
-def value_at_rank(rank: Column) -> Column:
-    """Aggregate over a ranked histogram: the value at this ascending rank, counted from 1."""
-    return F.min(F.when(F.col("cumulative") >= rank, F.col("value")))
-
-
-def percentile_rank(percent: int) -> Column:
-    """The nearest rank of a percentile in a ranked histogram."""
-    return floor_div(F.col("total") * percent + 99, 100)
-
-
-def medians(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's exact `median`; for an even count, the mean of the two middle values."""
-    lower = value_at_rank(percentile_rank(50))
-    upper = value_at_rank(floor_div(F.col("total"), 2) + 1)
-    middle = (lower / 2 + upper / 2).alias("median")
-    return ranked_histogram(histogram, keys).groupBy(*keys).agg(middle)
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Cut the order into ranges of even size, numbered by `_slice`. Even ties are split."""
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(shuffle_tasks(rows), *keys, *order, "_origin")
+        .withColumn("_slice", F.spark_partition_id())
+        .drop("_origin")
+    )

@@ -1,5 +1,7 @@
 """Column layouts. Every read declares one, so nothing is ever inferred from the data."""
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -88,6 +90,7 @@ SAVED_SEARCH = _schema(
     to_time=TimestampType(),
 )
 
+ENVELOPE_FIELDS = tuple(ENVELOPE.names)
 EVENT_COLUMNS = tuple(EVENT.names)
 HEADER_COLUMNS = ("timestamp", "event_id", "event_type", "service_name", "severity", "message")
 METRICS = ("cpu_usage", "memory_usage_mb", "disk_io_rate", "network_latency_ms")
@@ -98,3 +101,8 @@ CONTENT_COLUMNS = (*HEADER_COLUMNS, *DETAIL_COLUMNS)
 
 # The columns that dashboards filter on.
 FACETS = ("severity", "service_name", "event_type")
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame with the given columns."""
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))

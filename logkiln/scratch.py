@@ -6,8 +6,44 @@ Whatever is stored here outlives the loss of any executor.
 import re
 import tempfile
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+
+BROADCAST_LIMIT_SETTING = "spark.logkiln.broadcastBytes"
+TASK_LIMIT_SETTING = "spark.logkiln.singleTaskBytes"
+_DEFAULT_LIMITS = {BROADCAST_LIMIT_SETTING: 64 * 2**20, TASK_LIMIT_SETTING: 8 * 2**20}
+
+_ROW_OVERHEAD_BYTES = 32
+_FIELD_BYTES = 8
+_VARIABLE_LENGTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Materialized `rows` with their exact `count` and their `size` in memory, in bytes.
+
+    Every choice of a method that suits only small data is made on such a measurement.
+    """
+
+    rows: DataFrame
+    count: int
+    size: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether every executor can be sent a copy, by `spark.logkiln.broadcastBytes`."""
+        return self._is_within(BROADCAST_LIMIT_SETTING)
+
+    @property
+    def fits_task(self) -> bool:
+        """Whether one task is quicker than many, by `spark.logkiln.singleTaskBytes`."""
+        return self._is_within(TASK_LIMIT_SETTING)
+
+    def _is_within(self, setting: str) -> bool:
+        limit = self.rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting]))
+        return self.size <= int(limit)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,3 +69,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_root(rows.sparkSession))
     return rows.checkpoint()
+
+
+def measure(rows: DataFrame | Measured) -> Measured:
+    """Materialize `rows` and count them and their bytes, unless that was done before."""
+    if isinstance(rows, Measured):
+        return rows
+    stored = materialize(rows)
+    lengths = (
+        f"coalesce(sum(octet_length(string(`{field.name}`))), 0)"
+        for field in stored.schema
+        if isinstance(field.dataType, _VARIABLE_LENGTH)
+    )
+    count, *content_bytes = stored.selectExpr("count(*)", *lengths).first()
+    fixed_bytes = count * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(stored.columns))
+    return Measured(stored, count, fixed_bytes + sum(content_bytes))

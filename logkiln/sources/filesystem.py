@@ -63,7 +63,7 @@ class Location:
             raise OSError(f"could not rename {self} to {target}")
 
     def remove(self) -> None:
-        """Delete this folder. Only for folders that the caller made in the current run."""
+        """Delete this file or folder. Only for what the caller made in the current run."""
         self._system.delete(self._path, True)
 
     def as_stream_source(self) -> str:

@@ -2,49 +2,53 @@
 
 Parquet files cannot be updated, and rewriting the table for every micro-batch would cost more
 the longer the stream runs. So a batch writes only its changes, as the folder
-`batches_<first>_<last>_<attempt>`, and readers merge the folders. Now and then a batch also
-absorbs the newest folders, which keeps their number small.
+`batches_<first>_<last>_<attempt>` with a `.done` file beside it, and readers merge the folders.
+Now and then a batch also absorbs the newest folders, which keeps their number small.
 """
 
 import time
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from logkiln.schemas import no_rows
 from logkiln.sources.filesystem import Location
-from logkiln.sources.parquet_table import no_rows
 
 # Reduces the rows of several batches, told apart by `batch`, to the rows that should remain.
 Merge = Callable[[DataFrame], DataFrame]
 
-_PREFIX = "batches_"
+_DONE = ".done"
+
+# Rewriting more than this would hold up the micro-batch that does it.
+_MAX_ABSORBED_BYTES = 16 * 2**30
 
 
 def last_per_key(*keys: str) -> Merge:
     """The merge of an upsert: a key's row from a later batch replaces that from an earlier one."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.max_by(F.struct("*"), "batch").alias("row")).select("row.*")
+        last = F.max_by(F.struct("*"), "batch").alias("row")
+        return rows.groupBy(*keys).agg(last).select("row.*")
 
     return merge
 
 
-@dataclass(frozen=True)
-class _Part:
+class _Part(NamedTuple):
     first: int
     last: int
-    folder: Location
+    name: str
 
 
 class LiveTable:
     """Rows of `schema` under `path`, written by one stream and readable by anyone at any time.
 
     Writing a batch again changes nothing, which makes a stream that writes here exactly-once.
-    Absorbed folders are removed after `grace_seconds`, if this object wrote them.
+    Without a `merge`, rows just accumulate. Absorbed folders are removed after `grace_seconds`,
+    if this object wrote them.
     """
 
     def __init__(
@@ -62,12 +66,14 @@ class LiveTable:
         self._merge = merge
         self._max_parts = max_parts
         self._grace_seconds = grace_seconds
-        self._own_folders: set[str] = set()
-        self._absorbed: list[tuple[float, Location]] = []
+        self._own_folders: dict[str, Location] = {}
+        self._retired: list[tuple[float, Location]] = []
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
         parts = self._parts()
+        if not parts:
+            return no_rows(self.spark, self.schema)
         rows = self._scan(parts)
         return (self._merge(rows) if len(parts) > 1 else rows).select(*self.schema.names)
 
@@ -83,8 +89,7 @@ class LiveTable:
             return
         absorbed = self._worth_absorbing(parts)
         if absorbed:
-            fresh = changes.select(*self.schema.names, F.lit(batch).alias("batch"))
-            changes = self._merge(self._scan(absorbed).unionByName(fresh))
+            changes = self._merge(self._stamped(changes, batch).union(self._scan(absorbed)))
         self._write(changes, batch, absorbed)
 
     def replace(self, rows: DataFrame, batch: int) -> None:
@@ -95,47 +100,52 @@ class LiveTable:
 
     def _holds(self, parts: Sequence[_Part], batch: int) -> bool:
         if parts and parts[0].last > batch:
-            raise ValueError(f"{self._root} is ahead of the checkpoint, so they don't belong together")
+            raise ValueError(f"{self._root} is ahead of the checkpoint; they don't belong together")
         return bool(parts) and parts[0].last == batch
 
     def _parts(self) -> list[_Part]:
         """The complete folders that no other has absorbed, newest first."""
-        names = [name for name in self._root.names() if name.startswith(_PREFIX)]
-        spans = [(*map(int, name.split("_")[1:3]), name) for name in names]
+        names = (name.removesuffix(_DONE) for name in self._root.names() if name.endswith(_DONE))
+        complete = [_Part(*map(int, name.split("_")[1:3]), name) for name in names]
         parts: list[_Part] = []
-        for first, last, name in sorted(spans, key=lambda span: -span[1]):
-            if (not parts or last < parts[-1].first) and (self._root / name / "_COMPLETE").exists():
-                parts.append(_Part(first, last, self._root / name))
+        for part in sorted(complete, key=lambda part: part.last, reverse=True):
+            if not parts or part.last < parts[-1].first:
+                parts.append(part)
         return parts
 
     def _worth_absorbing(self, parts: Sequence[_Part]) -> Sequence[_Part]:
         """The newest parts, up to one that outweighs them, so large parts are rarely rewritten."""
         if len(parts) < self._max_parts:
             return []
-        sizes = [part.folder.size() for part in parts]
-        taken = 1
-        while taken < len(parts) and sizes[taken] <= 2 * sum(sizes[:taken]):
-            taken += 1
-        return parts[:taken]
+        taken, taken_bytes = [], 0
+        for part in parts:
+            size = (self._root / part.name).size()
+            if (taken and size > 2 * taken_bytes) or taken_bytes + size > _MAX_ABSORBED_BYTES:
+                break
+            taken.append(part)
+            taken_bytes += size
+        return taken
+
+    def _stamped(self, rows: DataFrame, batch: int) -> DataFrame:
+        return rows.select(*self.schema.names, F.lit(batch).cast("long").alias("batch"))
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        rows = no_rows(self.spark, self.schema).withColumn("batch", F.lit(0))
-        for part in parts:
-            stored = self.spark.read.schema(self.schema).parquet(str(part.folder))
-            rows = rows.unionByName(stored.withColumn("batch", F.lit(part.last)))
-        return rows
+        stored = StructType([*self.schema, StructField("batch", LongType())])
+        return self.spark.read.schema(stored).parquet(*(f"{self._root}/{p.name}" for p in parts))
 
     def _write(self, rows: DataFrame, batch: int, absorbed: Sequence[_Part]) -> None:
         first = absorbed[-1].first if absorbed else batch
-        folder = self._root / f"{_PREFIX}{first}_{batch}_{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).write.parquet(str(folder))
-        (folder / "_COMPLETE").create()
-        self._own_folders.add(str(folder))
+        name = f"batches_{first}_{batch}_{uuid.uuid4().hex}"
+        self._stamped(rows, batch).write.parquet(f"{self._root}/{name}")
+        (self._root / f"{name}{_DONE}").create()
+        self._own_folders[name] = self._root / name
+        self._retire(absorbed)
 
+    def _retire(self, absorbed: Sequence[_Part]) -> None:
         now = time.monotonic()
-        for part in absorbed:
-            if str(part.folder) in self._own_folders:
-                self._own_folders.remove(str(part.folder))
-                self._absorbed.append((now, part.folder))
-        while self._absorbed and self._absorbed[0][0] + self._grace_seconds <= now:
-            self._absorbed.pop(0)[1].remove()
+        own = [part.name for part in absorbed if part.name in self._own_folders]
+        self._retired += [(now + self._grace_seconds, self._own_folders.pop(name)) for name in own]
+        while self._retired and self._retired[0][0] <= now:
+            _, folder = self._retired.pop(0)
+            Location(self.spark, f"{folder}{_DONE}").remove()
+            folder.remove()

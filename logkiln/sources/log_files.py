@@ -7,13 +7,12 @@ are the same whenever a file is read again, and differ after a log has rotated u
 import codecs
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.functions.text import lenient_utf8
 from logkiln.operators.log_parsing import split_lines
-from logkiln.scaling.joins import lookup
-from logkiln.scratch import materialize
+from logkiln.scaling.ordered import numbered_as_read
 from logkiln.sources.filesystem import Location
 
 WHOLE_FILE_BYTES = 128 * 1024 * 1024
@@ -57,32 +56,22 @@ def _file_columns() -> list[Column]:
 
 
 def _read_in_ranges(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """Number the lines within each byte range, then shift them by the lines of earlier ranges."""
-    in_range = ["file_id", "range_start"]
-    lines = materialize(
-        spark.read.text([unquote(uri) for uri in uris]).select(
-            *_file_columns(),
-            F.col("_metadata.file_block_start").alias("range_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            lenient_utf8(F.col("value")).alias("value"),
-        )
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("range_start"))
-    shifts = materialize(
-        lines.groupBy(*in_range)
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select(*in_range, (lines_so_far - F.col("last_serial")).alias("shift"))
+    """Let Spark cut the files into byte ranges, and number the lines across those."""
+    ranges = spark.read.text([unquote(uri) for uri in uris]).select(
+        *_file_columns(),
+        F.col("_metadata.file_block_start").alias("range_start"),
+        lenient_utf8(F.col("value")).alias("value"),
     )
+    lines = numbered_as_read(ranges, ["file_id"], "range_start")
 
     # The text reader swallows a byte order mark, which a file read in one piece keeps.
     mark = codecs.BOM_UTF8
     marked = [uri for uri in uris if Location(spark, unquote(uri)).read_bytes(len(mark)) == mark]
-    line_no = F.col("serial") + F.col("shift")
-    prefix = F.when((line_no == 1) & F.col("file_path").isin(marked), mark.decode()).otherwise("")
-    return lookup(lines, shifts, in_range).select(
+    lost_mark = (F.col("position") == 1) & F.col("file_path").isin(marked)
+    return lines.select(
         "file_id",
         "file_path",
         "read_at",
-        line_no.alias("line_no"),
-        F.concat(prefix, "value").alias("value"),
+        F.col("position").alias("line_no"),
+        F.concat(F.when(lost_mark, mark.decode()).otherwise(""), "value").alias("value"),
     )

@@ -1,7 +1,7 @@
 """A partitioned Parquet folder that a stream appends to and that batch jobs can correct.
 
-Spark's streaming file sink is exactly-once, but it hides files that it did not write and breaks
-if one of its own disappears. So maintenance never touches existing files. It writes a revision:
+Spark's streaming file sink is exactly-once, but it hides files that it did not write, and an
+overwrite would destroy its log. So maintenance never touches existing files. It writes a revision:
 
     <path>/service_name=.../event_type=.../*.parquet     bulk loads and streams
     <path>/_revisions/revision=<id>/service_name=...     rows that a revision adds
@@ -13,13 +13,13 @@ A revision counts from the moment its file under `_committed` appears, so it is
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from logkiln.schemas import no_rows
 from logkiln.sources.filesystem import Location
 from logkiln.sources.stream_writer import stream_writer
 
@@ -33,15 +33,13 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MAX_FOLDER_BYTES = 255
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame with the given columns."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-
-
 class ParquetTable:
     """Rows of `schema` under `path`, in one folder per value of the `partition_by` columns.
 
     `derived` gives the expressions of partition columns that the rows do not bring along.
+    With `gather`, rows are shuffled by partition before they are written. That is worth it for
+    many partitions, of which every task would otherwise write a small file each.
+
     One stream and one batch job may write at the same time.
     """
 
@@ -52,12 +50,14 @@ class ParquetTable:
         schema: StructType,
         partition_by: Sequence[str] = (),
         derived: Mapping[str, Column] | None = None,
+        gather: bool = False,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self._root = Location(spark, path)
         self._derived = dict(derived or {})
+        self._gather = gather
         self._spare_columns = {
             name: f"exact_{name}" for name in partition_by if schema[name].dataType == StringType()
         }
@@ -74,17 +74,22 @@ class ParquetTable:
         Text that cannot name a folder, because it is empty or too long, is filed under null and
         read as null. With `exact` it is restored, but then filters no longer skip folders.
         """
-        return self.read_files(exact=exact).select(*self.schema.names)
-
-    def read_files(self, files: Sequence[str] | None = None, exact: bool = False) -> DataFrame:
-        """The current rows, or those of the given files, with their `file` and `file_bytes`."""
-        by_base: dict[str, list[str]] = {}
-        for path in self._current_paths() if files is None else files:
-            by_base.setdefault(_REVISIONS if path.startswith(_REVISIONS) else "", []).append(path)
-        if not by_base:
+        return self.read_files(exact).select(*self.schema.names)
+
+    def read_files(self, exact: bool = False) -> DataFrame:
+        """Like `read`, with each row's `file` and `file_bytes`. Filters on these skip files."""
+        revisions = (self._root / _COMMITTED).names()
+        scans = [self._scan_revisions(revisions, exact)] if revisions else []
+        if self._root.has_match(_DATA):
+            scans.append(self._scan(self._root, [str(self._root)], exact, depth=0))
+        if not scans:
             return no_rows(self.spark, StructType([*self.schema, *_FILE_COLUMNS]))
-        scans = (self._scan(base, paths, exact) for base, paths in by_base.items())
-        return reduce(DataFrame.unionByName, scans)
+        rows, superseded = reduce(DataFrame.unionByName, scans), self._superseded_by(revisions)
+        return rows.where(~F.col("file").isin(superseded)) if superseded else rows
+
+    def superseded_files(self) -> list[str]:
+        """The files that are no longer read, as URI paths below the table. They can be deleted."""
+        return self._superseded_by((self._root / _COMMITTED).names())
 
     def load(self, rows: DataFrame) -> None:
         """Append in bulk, as plain files. A table that a stream writes takes `commit` instead."""
@@ -98,6 +103,11 @@ class ParquetTable:
         """Append a stream exactly once, across failures and restarts."""
         if not (self._root / _STREAM_LOG).exists() and self._root.has_match(_DATA):
             raise ValueError(f"{self._root} holds loaded files, which a stream would hide")
+
+        # The sink knows batches only by number, and would silently skip those of a new stream.
+        is_new_stream = not Location(self.spark, checkpoint).has_match("offsets/[0-9]*")
+        if is_new_stream and self._root.has_match(f"{_STREAM_LOG}/[0-9]*"):
+            raise ValueError(f"{self._root} was written from another checkpoint than {checkpoint}")
         writer = stream_writer(self._gathered(self._storable(rows)), checkpoint, interval)
         return writer.partitionBy(*self.partition_by).start(str(self._root), format="parquet")
 
@@ -107,61 +117,50 @@ class ParquetTable:
         name: str,
         supersedes: Sequence[str] = (),
         expected_rows: int | None = None,
-        rebalance: bool = True,
+        as_distributed: bool = False,
     ) -> None:
         """In one step, add `rows` and stop reading the files in `supersedes`.
 
         With `expected_rows`, the new files are counted first, and nothing changes if they fall
-        short or over. Without `rebalance`, the rows are written as they are distributed.
+        short or over. With `as_distributed`, the rows are not gathered by partition.
         """
         revision = f"{name}-{uuid.uuid4().hex}"
-        folder = f"{_REVISIONS}/revision={revision}"
+        folder = self._root / _REVISIONS / f"revision={revision}"
         storable = self._storable(rows)
-        self._write(self._gathered(storable) if rebalance else storable, self._root / folder)
+        self._write(storable if as_distributed else self._gathered(storable), folder)
         if expected_rows is not None:
-            written = self.read_files([folder]).count()
+            written = self._scan_revisions([revision], exact=False).count()
             if written != expected_rows:
                 raise RuntimeError(f"{folder} holds {written} rows instead of {expected_rows}")
-        draft = self._root / folder / "_supersedes"
+        draft = folder / "_supersedes"
         draft.create("\n".join(supersedes))
         draft.rename(self._root / _COMMITTED / revision)
 
     def has_commit(self, name: str) -> bool:
-        """Whether a revision was committed under this name, so that a retry can skip it."""
+        """Whether a revision was committed under this name."""
         return (self._root / _COMMITTED).has_match(f"{name}-*")
 
-    def _current_paths(self) -> list[str]:
-        """What to scan, relative to the root: whole folders, unless files were superseded."""
-        committed = self._root / _COMMITTED
-        paths = [""] if self._root.has_match(_DATA) else []
-        superseded: set[str] = set()
-        for revision in committed.names():
-            paths.append(f"{_REVISIONS}/revision={revision}")
-            superseded.update(map(bytes.decode, (committed / revision).read_bytes().splitlines()))
-        if not superseded:
-            return paths
-        files = (self._relative(uri) for uri in self.read_files(paths).inputFiles())
-        return [file for file in files if file not in superseded]
-
-    def _depth(self, base: str) -> int:
-        """How many path segments lead from the root to a file."""
-        return len(self.partition_by) + (3 if base else 1)
-
-    def _relative(self, uri: str) -> str:
-        segments = uri.split("/")
-        revised = segments[-self._depth(_REVISIONS) :]
-        return "/".join(revised if revised[0] == _REVISIONS else segments[-self._depth("") :])
-
-    def _scan(self, base: str, paths: Sequence[str], exact: bool) -> DataFrame:
+    def _superseded_by(self, revisions: Sequence[str]) -> list[str]:
+        markers = (self._root / _COMMITTED / revision for revision in revisions)
+        return [file.decode() for marker in markers for file in marker.read_bytes().splitlines()]
+
+    def _scan_revisions(self, revisions: Sequence[str], exact: bool) -> DataFrame:
+        base = self._root / _REVISIONS
+        return self._scan(base, [f"{base}/revision={name}" for name in revisions], exact, depth=2)
+
+    def _scan(self, base: Location, folders: Sequence[str], exact: bool, depth: int) -> DataFrame:
+        """Read partitioned `folders`, which lie `depth` levels below the table's root."""
         spares = self._spare_columns
-        stored = StructType([*self.schema, *(StructField(c, StringType()) for c in spares.values())])
-        reader = self.spark.read.schema(stored).option("basePath", f"{self._root}/{base}")
-        return reader.parquet(*(f"{self._root}/{unquote(path)}" for path in paths)).select(
+        spare_fields = (StructField(spare, StringType()) for spare in spares.values())
+        reader = self.spark.read.schema(StructType([*self.schema, *spare_fields]))
+        path_segments = depth + len(self.partition_by) + 1
+        stored = reader.option("basePath", str(base)).parquet(*folders)
+        return stored.select(
             *(
                 F.coalesce(name, spares[name]).alias(name) if exact and name in spares else name
                 for name in self.schema.names
             ),
-            F.substring_index("_metadata.file_path", "/", -self._depth(base)).alias("file"),
+            F.substring_index("_metadata.file_path", "/", -path_segments).alias("file"),
             F.col("_metadata.file_size").alias("file_bytes"),
         )
 
@@ -174,15 +173,21 @@ class ParquetTable:
         return rows.withColumns(self._derived).select(*self.schema.names).withColumns(filed)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files. Spark splits partitions that are large."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        """Bring each partition's rows together. Spark splits partitions that are large."""
+        return rows.hint("rebalance", *self.partition_by) if self._gather else rows
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
         rows.write.mode("append").partitionBy(*self.partition_by).parquet(str(folder))
 
 
+def as_filed(name: str) -> Column:
+    """A text partition column as a table reads it back: null where it cannot name a folder."""
+    return F.when(_can_name_folder(name), F.col(name)).alias(name)
+
+
 def _can_name_folder(name: str) -> Column:
     """Whether the value survives as a folder name, in which a byte can take three characters."""
     value, room = F.col(name), _MAX_FOLDER_BYTES - len(f"{name}=")
-    is_short = (F.octet_length(value) <= room // 3) | (F.length(F.url_encode(value)) <= room)
+    escaped = F.url_encode(F.translate(value, "* ", "//"))
+    is_short = (F.octet_length(value) <= room // 3) | (F.length(escaped) <= room)
     return ~value.isin("", _NULL_FOLDER) & ~value.contains("\0") & is_short

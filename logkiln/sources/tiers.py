@@ -31,7 +31,10 @@ class EventStore(Protocol):
 
 
 def hot_tier(spark: SparkSession, path: str) -> ParquetTable:
-    """The hot tier as Parquet, partitioned by the day of writing, which is how it expires."""
+    """The hot tier as Parquet, partitioned by the day of writing, which is how it expires.
+
+    A micro-batch has only one such day, so events get here without a shuffle.
+    """
     derived = {"written_date": utc_date("processing_time")}
     return ParquetTable(spark, path, _with_date("written_date"), ["written_date"], derived)
 
@@ -39,10 +42,10 @@ def hot_tier(spark: SparkSession, path: str) -> ParquetTable:
 def archive(spark: SparkSession, path: str, by_date: bool = False) -> ParquetTable:
     """The archive, partitioned by service and event type, and with `by_date` first by event day."""
     if not by_date:
-        return ParquetTable(spark, path, EVENT, ARCHIVE_PARTITIONS)
+        return ParquetTable(spark, path, EVENT, ARCHIVE_PARTITIONS, gather=True)
     derived = {"event_date": utc_date("timestamp")}
     partitions = ["event_date", *ARCHIVE_PARTITIONS]
-    return ParquetTable(spark, path, _with_date("event_date"), partitions, derived)
+    return ParquetTable(spark, path, _with_date("event_date"), partitions, derived, gather=True)
 
 
 class SearchIndex:

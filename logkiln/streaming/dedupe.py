@@ -9,49 +9,43 @@ from logkiln.functions.events import present
 from logkiln.operators.codec import decode
 from logkiln.operators.duplicates import ARRIVAL, arrival_order
 from logkiln.schemas import CONTENT_COLUMNS, EVENT, MESSAGE
-from logkiln.sources.parquet_table import ParquetTable
-from logkiln.sources.stream_writer import stream_writer
+from logkiln.sources.live_table import LiveTable
 from logkiln.sources.topics import Topic
-from logkiln.streaming.control import discard
+from logkiln.streaming.control import maintain
 
 _DELIVERY = StructType([*(MESSAGE[c] for c in ARRIVAL), *(EVENT[c] for c in CONTENT_COLUMNS)])
 
 
-def passed_events(spark: SparkSession, path: str) -> ParquetTable:
+def passed_events(spark: SparkSession, path: str) -> LiveTable:
     """Where first deliveries go."""
-    return ParquetTable(spark, path, _DELIVERY)
+    return LiveTable(spark, path, _DELIVERY)
 
 
 def drop_retries(
-    topic: Topic, store: ParquetTable, checkpoint: str, interval: float | None = None
+    topic: Topic, store: LiveTable, checkpoint: str, interval: float | None = None
 ) -> StreamingQuery:
     """Append the first message of each event id, and every message without id, to a store.
 
-    `dropDuplicates` remembers ids in the state store, so a micro-batch never reads history. But
-    among the copies in one batch it keeps any. It therefore only says which ids are new, and the
-    batch picks their first delivery. For many ids, configure the RocksDB state store.
+    The state store counts each id's messages, so a micro-batch never reads history: an id is new
+    if all its messages so far are in this batch. `dropDuplicates` would keep any copy of a batch
+    rather than the first, and would send all copies of a much repeated id to one task.
     """
-    deliveries = decode(topic.read_stream()).select(*_DELIVERY.names)
-    new_ids = deliveries.where(present("event_id")).select("event_id").dropDuplicates()
+    messages = topic.read_stream()
+    ids = decode(messages, ["event_id"]).where(present("event_id"))
+    counts = ids.groupBy("event_id").agg(F.count("*").alias("so_far"))
+    deliveries = decode(messages).select(*_DELIVERY.names)
     candidates = deliveries.select("event_id", arrival_order(deliveries).alias("delivery"))
-    both = candidates.unionByName(new_ids, allowMissingColumns=True)
-
-    def write(batch: DataFrame, number: int) -> None:
-        name = f"batch{number}"
-        if store.has_commit(name):
-            discard(batch)
-        else:
-            store.commit(_first_of_new_ids(batch), name=name)
-
-    return stream_writer(both, checkpoint, interval).foreachBatch(write).start()
+    both = candidates.unionByName(counts, allowMissingColumns=True)
+    return maintain(store, both, checkpoint, interval, _first_of_new_ids)
 
 
 def _first_of_new_ids(batch: DataFrame) -> DataFrame:
-    """Reduce deliveries and new-id marks, which have no `delivery`, to the rows that pass."""
+    """Reduce a batch's deliveries, and the counts of their ids, to the rows that pass."""
     anonymous = ~present("event_id")
+    is_new = F.count("delivery") == F.max("so_far")
     return (
         batch.groupBy("event_id", F.when(anonymous, F.col("delivery.record_id")))
-        .agg(F.min("delivery").alias("first"), F.bool_or(~present("delivery")).alias("is_new"))
+        .agg(F.min("delivery").alias("first"), is_new.alias("is_new"))
         .where(anonymous | F.col("is_new"))
         .select("first.*")
     )

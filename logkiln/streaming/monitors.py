@@ -16,6 +16,8 @@ from logkiln.functions.events import health_counts
 from logkiln.operators.alerts import EPISODE_GAP, EPISODES_SCHEMA, episodes, merge_episodes
 from logkiln.operators.patterns import with_pattern
 from logkiln.operators.trends import per_minute, sliding_error_rates
+from logkiln.scaling.joins import by_size
+from logkiln.scratch import measure
 from logkiln.sources.live_table import LiveTable, last_per_key
 from logkiln.streaming.control import Transform, maintain
 
@@ -100,9 +102,10 @@ def alert_episodes(spark: SparkSession, path: str, gap: timedelta = EPISODE_GAP)
 def new_patterns(spark: SparkSession, path: str, known: DataFrame) -> Monitor:
     """Message patterns that are not `known`, with their count and first arrival.
 
-    Follows decoded messages. `known` is read by every micro-batch, so it should be stored.
-    Counting comes first, so a flood of one pattern meets it as a single row.
+    Follows decoded messages. Counting comes first, so a flood of one pattern meets the known ones
+    as a single row.
     """
+    known = by_size(measure(known))
     schema = (
         "pattern string, message_count bigint, first_arrival timestamp, first_record bigint, "
         "first_service string"

@@ -52,9 +52,13 @@ def watch_searches(
     checkpoint: str,
     interval: float | None = None,
 ) -> StreamingQuery:
-    """Append a notice for every message and saved search that it matches."""
+    """Append a notice for every message and saved search that it matches.
+
+    The searches are read once, when the stream starts.
+    """
 
     def hits(messages: DataFrame) -> DataFrame:
-        return match_searches(decode(messages), searches).withColumn("preview", preview("message"))
+        events = decode(messages, ["timestamp", "event_id", "message"])
+        return match_searches(events, searches).withColumn("preview", preview("message"))
 
     return consume(topic, hits, notices, checkpoint, interval)

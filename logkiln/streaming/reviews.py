@@ -1,8 +1,12 @@
 """Following alerts and analysts' verdicts together, to see what became of each alert."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logkiln.functions.times import DAY, shifted, time_bounds
 from logkiln.operators.verdicts import CASE_HISTORY_SCHEMA, alert_outcomes, case_history
 from logkiln.scaling.joins import lookup
 from logkiln.scratch import materialize
@@ -17,13 +21,12 @@ class AlertReviews:
 
     A stream-stream outer join would need watermarks, would withhold the newest alerts, and would
     pair all alerts of an id with all its labels. Here each micro-batch adds to a narrow history
-    and decides the ids that it touched anew.
+    and decides the ids that it touched anew, from the history within a deadline of its own times.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._history = LiveTable(
-            spark, f"{path}/history", CASE_HISTORY_SCHEMA, lambda rows: rows.drop("batch").distinct()
-        )
+    def __init__(self, spark: SparkSession, path: str, deadline: timedelta = DAY) -> None:
+        self._deadline = deadline
+        self._history = LiveTable(spark, f"{path}/history", CASE_HISTORY_SCHEMA)
         self._outcomes = LiveTable(
             spark, f"{path}/outcomes", _OUTCOME, last_per_key("event_id", "raised_at")
         )
@@ -40,8 +43,13 @@ class AlertReviews:
         return self._outcomes.read()
 
     def _decide(self, arrivals: DataFrame, batch: int) -> None:
-        news = materialize(arrivals.distinct())
+        news = materialize(arrivals)
         self._history.update(news, batch)
+        first, last = time_bounds(news, "at")
+        nearby = F.col("at").between(shifted(first, -self._deadline), shifted(last, self._deadline))
         touched = news.select("event_id").distinct()
-        cases = lookup(self._history.read(), touched, ["event_id"], "left_semi")
-        self._outcomes.update(alert_outcomes(materialize(cases)), batch)
+        cases = lookup(self._history.read().where(nearby), touched, ["event_id"], "left_semi")
+
+        # Alerts after the last arrival are unchanged, and not all their labels were read.
+        outcomes = alert_outcomes(cases, self._deadline).where(F.col("raised_at") <= last)
+        self._outcomes.update(outcomes, batch)

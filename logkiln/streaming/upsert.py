@@ -68,5 +68,5 @@ def _last_deliveries(documents: DataFrame) -> DataFrame:
     return (
         documents.groupBy("event_id", own_record)
         .agg(last, F.bool_or("was_loaded").alias("was_loaded"))
-        .select("last.event.*", *(f"last.{name}" for name in ARRIVAL), "was_loaded")
+        .select("event_id", "last.event.*", *(f"last.{name}" for name in ARRIVAL), "was_loaded")
     )

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from logkiln.scaling.joins import BROADCAST_LIMIT_SETTING
+from logkiln.scratch import BROADCAST_LIMIT_SETTING, TASK_LIMIT_SETTING
 from logkiln.session import build_session
 from tests import awkward_data
 from tests.builders import session_settings, write_data_folder
@@ -47,6 +47,7 @@ def as_if_large(spark):
     """Take the paths meant for large data: no broadcasts, and no merging of small partitions."""
     settings = {
         BROADCAST_LIMIT_SETTING: "-1",
+        TASK_LIMIT_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "3",

@@ -4,8 +4,8 @@ import random
 
 import pytest
 
+from logkiln.operators.baselines import clipped_baselines
 from logkiln.operators.incidents import group_incidents
-from logkiln.operators.metrics import clipped_baselines
 from logkiln.operators.throttling import throttle
 from logkiln.plans.alerting import incident_groups
 from logkiln.sources.datasets import read_table
@@ -60,7 +60,8 @@ def test_incidents_on_awkward_data(spark, awkward_dir):
     check_incidents(spark, awkward_dir)
 
 
-def test_clipping_edge_cases(spark):
+@pytest.mark.parametrize("short_series", [0, 1000])
+def test_clipping_edge_cases(spark, short_series):
     series = {
         "equal": [0.1] * 7,
         "exactly three deviations": [0.1] * 9 + [0.7],
@@ -68,7 +69,7 @@ def test_clipping_edge_cases(spark):
         "one more for every pass": [0.0] * 20 + [100.0**power for power in range(12)],
     }
     events = [event(service_name=name, cpu_usage=v) for name, vs in series.items() for v in vs]
-    found = clipped_baselines(frame(spark, events))
+    found = clipped_baselines(frame(spark, events), short_series=short_series)
     assert_same_rows(
         found.select("service_name", "kept_count", "mean", "rounds"),
         [

@@ -11,8 +11,10 @@ from pyspark.sql.types import StructType
 
 from logkiln.functions.numbers import floor_div
 from logkiln.scaling.components import connected_components
-from logkiln.scaling.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
-from logkiln.scaling.ordered import medians, numbered, running, top_rows, value_counts
+from logkiln.scaling.joins import lookup
+from logkiln.scaling.ordered import numbered, running, top_rows
+from logkiln.scaling.quantiles import medians, percentiles, value_counts
+from logkiln.scratch import BROADCAST_LIMIT_SETTING, TASK_LIMIT_SETTING, measure
 from tests.brute_force import groups_of
 from tests.builders import frame, session_settings
 from tests.compare import assert_same_rows, rows
@@ -37,7 +39,7 @@ def values():
 
 
 def by_key(values):
-    return {key: sorted(v for k, v in values if k == key) for key, _ in values}
+    return {key: sorted(v for k, v in values if k == key) for key in dict(values)}
 
 
 @pytest.mark.parametrize("include_current", [True, False])
@@ -60,6 +62,15 @@ def test_running_folds(spark, values, include_current):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_running_folds_spread_a_key_that_crowds_into_one_block(spark):
+    crowd = spark.range(60_000).selectExpr("'hot' AS key", "id AS step", "1 AS total")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+        found = running(crowd, ["key"], ["step"], F.lit(0), {"total": F.sum})
+        assert largest_task_share(found) < 0.5
+    assert found.where("total = step + 1").count() == 60_000
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_numbering_and_top_rows(spark, values):
     data = table(spark, values, "key string, value long").repartition(5)
@@ -84,6 +95,20 @@ def test_exact_medians(spark, values):
     assert_same_rows(medians(histogram, ["key"]), expected)
 
 
+def test_bracketed_percentiles_are_exact(spark, values):
+    rng = random.Random(5)
+    data = values + [("wide", rng.randrange(-(10**12), 10**12)) for _ in range(120_000)]
+    data += [("finer than doubles", 2**60 + rng.randrange(2000)) for _ in range(3000)]
+    percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}
+    spread = table(spark, data, "key string, v long").repartition(7)
+    expected = [
+        (key, len(group), *(group[-(-len(group) * p // 100) - 1] for p in percents.values()))
+        for key, group in by_key(data).items()
+    ]
+    count = F.count("*").alias("n")
+    assert_same_rows(percentiles(spread, ["key"], F.col("v"), percents, count), expected)
+
+
 @pytest.mark.parametrize("limit", ["-1", "1000000"])
 def test_lookups_match_null_with_null(spark, values, limit):
     names = {"hot": "H", None: "N", "unused": "U"}
@@ -110,15 +135,17 @@ def test_a_lookup_too_large_to_broadcast_salts_the_hot_key(spark):
 def test_the_broadcast_check_counts_bytes_inside_nested_values(spark):
     nested = spark.range(1).select(F.struct(F.array(F.repeat(F.lit("x"), 5000))).alias("deep"))
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: "4000"}):
-        assert fits_broadcast(spark.range(10)) and not fits_broadcast(nested)
+        assert measure(spark.range(10)).fits_broadcast and not measure(nested).fits_broadcast
 
 
-def test_components_of_a_long_chain_a_star_and_loose_edges(spark):
+@pytest.mark.parametrize("task_bytes", ["-1", "5000", "1000000"])
+def test_components_of_a_long_chain_a_star_and_loose_edges(spark, task_bytes):
     rng = random.Random(2)
     edges = [(n, n + 1) for n in range(200)] + [(1000, n) for n in range(1001, 1100)]
     edges += [(rng.randrange(2000, 2200), rng.randrange(2200, 2400)) for _ in range(150)]
     found = {}
-    for node, component in rows(connected_components(table(spark, edges, "a long, b long"))):
-        found.setdefault(component, set()).add(node)
+    with session_settings(spark, {TASK_LIMIT_SETTING: task_bytes}):
+        for node, component in rows(connected_components(table(spark, edges, "a long, b long"))):
+            found.setdefault(component, set()).add(node)
     nodes = {node for edge in edges for node in edge}
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups_of(nodes, edges)))

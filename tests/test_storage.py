@@ -1,6 +1,7 @@
 """The stores and the jobs that maintain them."""
 
 from datetime import timedelta
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tests.builders import Feed, at, event, frame, message_frame
 from tests.compare import assert_same_rows, duckdb_over, records, rows, run_sql
 
 NAMES = ["007", "edge/cache v2", "Répertoire", "{a,b}*%20?#", " x ", "a=b:c", "..", "y" * 200]
-UNFIT_NAMES = ["", "__HIVE_DEFAULT_PARTITION__", "nul\0", "/" * 100, "z" * 300]
+UNFIT_NAMES = ["", "__HIVE_DEFAULT_PARTITION__", "nul\0", "/" * 100, "*" * 100, "z" * 300]
 DAY_IN_MINUTES = 24 * 60
 
 
@@ -24,6 +25,10 @@ def ids(table):
     return sorted(row["event_id"] for row in records(table.read()))
 
 
+def files_in_use(table):
+    return maintenance.file_inventory(table).count()
+
+
 def data_files(folder):
     return set(folder.rglob("*.parquet"))
 
@@ -45,7 +50,7 @@ def test_any_service_name_survives_storing_and_compaction(spark, cold):
     maintenance.compact(cold)
     assert_same_rows(cold.read(exact=True), events.union(events))
     assert {name for (name,) in rows(cold.read().select("service_name"))} == {*NAMES, None}
-    assert len(cold.read().inputFiles()) == len(NAMES) + 1
+    assert files_in_use(cold) == len(NAMES) + 1
 
 
 def test_the_archive_is_plain_partitioned_parquet(spark, tmp_path, cold):
@@ -69,14 +74,34 @@ def test_maintenance_and_a_stream_share_a_table(spark, tmp_path, cold):
     before = data_files(tmp_path)
     maintenance.compact(cold)
     stream("d")
-    assert ids(cold) == list("abcd") and len(cold.read().inputFiles()) == 2
+    assert ids(cold) == list("abcd") and files_in_use(cold) == 2
     maintenance.compact(cold)
-    assert ids(cold) == list("abcd") and len(cold.read().inputFiles()) == 1
+    assert ids(cold) == list("abcd") and files_in_use(cold) == 1
     assert before <= data_files(tmp_path)
     with pytest.raises(ValueError, match="written by a stream"):
         cold.load(frame(spark, [event()]))
 
 
+def test_a_stream_with_another_checkpoint_is_refused(spark, tmp_path, hot):
+    feed = Feed(spark, tmp_path / "feed", EVENT)
+    feed.deliver([event()])
+    await_all(hot.append_stream(feed.stream(), str(tmp_path / "checkpoint")))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        hot.append_stream(feed.stream(), str(tmp_path / "mistyped"))
+
+
+def test_superseded_files_are_never_opened_again(spark, tmp_path, cold):
+    for name in "ab":
+        cold.load(frame(spark, [event(name, service_name=NAMES[1])]))
+    small_files = data_files(tmp_path)
+    maintenance.compact(cold)
+    assert {tmp_path / "archive" / unquote(file) for file in cold.superseded_files()} == small_files
+    for file in small_files:
+        # Corrupted on purpose for the test: reading it would fail.
+        file.write_bytes(b"no longer Parquet")
+    assert ids(cold) == ["a", "b"]
+
+
 def test_a_revision_with_the_wrong_row_count_changes_nothing(spark, cold):
     cold.load(frame(spark, [event("a"), event("b")]))
     files = [row["file"] for row in records(maintenance.file_inventory(cold))]
@@ -92,7 +117,7 @@ def test_compaction_follows_the_target_size_and_spares_large_files(spark, cold):
     maintenance.compact(cold, target_bytes=file_bytes)
     assert not cold.has_commit("compaction")
     maintenance.compact(cold, target_bytes=3 * file_bytes)
-    assert ids(cold) == list("abcdef") and len(cold.read().inputFiles()) == 2
+    assert ids(cold) == list("abcdef") and files_in_use(cold) == 2
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
@@ -162,7 +187,8 @@ def test_a_live_table_stays_small_and_ignores_replays(spark, tmp_path):
     for batch in range(10):
         table.update(changes(spark, batch), batch)
         table.update(changes(spark, 100), batch)
-        assert len(list(tmp_path.iterdir())) <= 3
+        folders = [entry for entry in tmp_path.iterdir() if entry.is_dir()]
+        assert len(list(tmp_path.glob("*.done"))) == len(folders) <= 3
     assert_same_rows(table.read(), [(None if k == 1 else k, min(k, 9)) for k in range(11)])
     with pytest.raises(ValueError, match="ahead of the checkpoint"):
         table.update(changes(spark, 0), 0)
