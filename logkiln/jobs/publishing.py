@@ -8,7 +8,6 @@ from logkiln.functions.numbers import floor_div
 from logkiln.operators.codec import encode, events_to_envelopes
 from logkiln.operators.log_parsing import split_lines, to_envelopes
 from logkiln.operators.topic_quality import OK, validate
-from logkiln.scaling.joins import shuffle_tasks
 from logkiln.schemas import CONTENT_COLUMNS, EVENT, MESSAGE
 from logkiln.scratch import materialize
 from logkiln.sources.log_files import read_log_lines
@@ -16,6 +15,7 @@ from logkiln.sources.parquet_table import ParquetTable
 from logkiln.sources.topics import Topic
 
 FILE_LINE = ["file_id", "line_no"]
+LARGE_FILE_BYTES = 8 * 1024 * 1024
 
 _SPREAD_LINES = 1024
 _ACCEPTED = StructType([MESSAGE["record_id"], *(EVENT[name] for name in CONTENT_COLUMNS)])
@@ -28,13 +28,18 @@ def publish_log_path(path: str, topic: Topic, source_zone: str = "UTC") -> None:
     topic.publish(encode(to_envelopes(lines, FILE_LINE, source_zone)))
 
 
-def publish_log_table(files: DataFrame, topic: Topic, source_zone: str = "UTC") -> None:
+def publish_log_table(
+    files: DataFrame, topic: Topic, source_zone: str = "UTC", large_bytes: int = LARGE_FILE_BYTES
+) -> None:
     """Publish one message per line of a table of whole files.
 
-    A large file is a single row here, so its lines are spread out before they are parsed.
+    A file is a single row here. The lines of one over `large_bytes` are spread over all tasks
+    before they are parsed; all others are parsed where they are read, without a shuffle.
     """
+    is_large = F.octet_length("content") > large_bytes
     stretch = floor_div(F.col("line_no"), _SPREAD_LINES)
-    lines = split_lines(files).repartition(shuffle_tasks(files), "file_id", stretch)
+    spread = split_lines(files.where(is_large)).repartition("file_id", stretch)
+    lines = split_lines(files.where(~is_large)).unionByName(spread)
     topic.publish(encode(to_envelopes(lines, FILE_LINE, source_zone)))
 
 

@@ -71,10 +71,8 @@ def flag_highest(scored: DataFrame, one_in: int = 100) -> DataFrame:
 
 
 def _limits_exceeded(metric: str, limits: list[float]) -> Column:
-    exceeded = F.when(F.isnull(metric), 0)
-    for count, limit in enumerate(limits):
-        exceeded = exceeded.when(F.col(metric) <= limit, count)
-    return exceeded.otherwise(len(limits))
+    exceeded = F.filter(F.lit(limits).cast("array<double>"), lambda limit: F.col(metric) > limit)
+    return F.when(F.isnull(metric), 0).otherwise(F.size(exceeded))
 
 
 def _pattern_hash() -> Column:

@@ -65,7 +65,10 @@ def decode(messages: DataFrame, fields: Sequence[str] = ENVELOPE_FIELDS) -> Data
 
     Spark cannot prune the JSON reader's work, so name just the `fields` that you need.
     """
-    return read_envelopes(messages, fields).withColumns(_typed_columns(tuple(fields)))
+    events = read_envelopes(messages, fields)
+    if "timestamp" in fields:
+        events = with_column_once(events, "timestamp", parse_time(F.col("timestamp")))
+    return events.withColumns(_detail_columns()) if "details" in fields else events
 
 
 def detail(key: str) -> Column:
@@ -99,19 +102,14 @@ def _parsed_value(fields: tuple[str, ...]) -> Column:
 
 
 @cache
-def _typed_columns(fields: tuple[str, ...]) -> dict[str, Column]:
-    typed = {}
-    if "timestamp" in fields:
-        typed["timestamp"] = parse_time(F.col("timestamp"))
-    if "details" in fields:
-        typed |= {
-            "cpu_usage": _real_metric("cpu_usage"),
-            "memory_usage_mb": _whole_metric("memory_usage_mb"),
-            "disk_io_rate": _real_metric("disk_io_rate"),
-            "network_latency_ms": _whole_metric("network_latency_ms"),
-            "user_id": _user_id(),
-        }
-    return typed
+def _detail_columns() -> dict[str, Column]:
+    return {
+        "cpu_usage": _real_metric("cpu_usage"),
+        "memory_usage_mb": _whole_metric("memory_usage_mb"),
+        "disk_io_rate": _real_metric("disk_io_rate"),
+        "network_latency_ms": _whole_metric("network_latency_ms"),
+        "user_id": _user_id(),
+    }
 
 
 def _real_metric(key: str) -> Column:

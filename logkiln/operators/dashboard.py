@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logkiln.functions.events import HEALTH_COLUMNS, health_counts, newest_first, recency
-from logkiln.functions.times import clock_text
+from logkiln.functions.events import HEALTH_COLUMNS, health_counts, newest_first, present, recency
+from logkiln.functions.times import MINUTE, clock_text, slot_number, slot_start
 from logkiln.operators.filters import DEFAULT_VIEW, EVERYTHING, EventFilter
 from logkiln.operators.health import count_by, summarize
 from logkiln.operators.trends import fill_minutes, per_minute
@@ -41,11 +41,19 @@ class Dashboard:
 def newest(
     events: DataFrame, size: int, view: EventFilter = EVERYTHING, ties: Sequence[str] = ()
 ) -> DataFrame:
-    """The `size` newest matching events. Each task keeps only its best, so nothing large sorts."""
+    """The `size` newest matching events of a stored table.
+
+    A first scan reads only the times and the filtered columns, to learn how far back these events
+    reach. The second skips everything older by the files' statistics.
+    """
     if size < 1:
         raise ValueError("size must be at least 1")
-    matching = events.where(view.condition()).select(*EVENT_COLUMNS)
-    return matching.orderBy(*newest_first(ties)).limit(size)
+    return keep_newest(_last_minutes(events.where(view.condition()), size), size, ties)
+
+
+def keep_newest(events: DataFrame, size: int, ties: Sequence[str] = ()) -> DataFrame:
+    """The `size` newest events, found in one pass in which each task keeps only its best."""
+    return events.select(*EVENT_COLUMNS).orderBy(*newest_first(ties)).limit(size)
 
 
 def latest(events: DataFrame, size: int = FETCH_SIZE, view: EventFilter = EVERYTHING) -> DataFrame:
@@ -60,7 +68,12 @@ def timeline(
     ties: Sequence[str] = (),
 ) -> DataFrame:
     """The newest matching events, numbered by `position`, oldest first."""
-    return _listing(newest(events, size, view, ties), [F.asc(name) for name in recency(ties)])
+    return oldest_first(newest(events, size, view, ties), ties)
+
+
+def oldest_first(snapshot: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
+    """A snapshot's events, numbered by `position` from the oldest on."""
+    return _listing(snapshot, [F.asc(name) for name in recency(ties)])
 
 
 def latest_per_service(events: DataFrame, size: int, view: EventFilter = EVERYTHING) -> DataFrame:
@@ -125,6 +138,18 @@ def summarize_views(events: DataFrame, views: DataFrame, size: int = SNAPSHOT_SI
     )
 
 
+def _last_minutes(events: DataFrame, size: int) -> DataFrame:
+    """The events of as few last minutes as hold `size` of them; all events if they don't."""
+    minute = slot_number("timestamp", MINUTE).alias("minute")
+    counts = events.where(present("timestamp")).groupBy(minute).count()
+    held = 0
+    for number, count in counts.orderBy(F.desc("minute")).take(size):
+        held += count
+        if held >= size:
+            return events.where(F.col("timestamp") >= slot_start(F.lit(number), MINUTE))
+    return events
+
+
 def _listing(snapshot: DataFrame, order: list[Column]) -> DataFrame:
     position = F.row_number().over(Window.orderBy(*order)).alias("position")
     return snapshot.select(position, *EVENT_COLUMNS)

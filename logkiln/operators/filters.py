@@ -26,6 +26,12 @@ class EventFilter:
         if any(isinstance(values, str) for values in self.choices.values()):
             raise TypeError("a filter takes lists of values, not a single string")
 
+    def __str__(self) -> str:
+        """The conditions in words, the same for lists that differ only in order or repeats."""
+        lists = (f"{name} in {sorted(set(kept))}" for name, kept in self.choices.items() if kept)
+        bounds = (f"{end} {time}" for end in ("since", "until") if (time := getattr(self, end)))
+        return " and ".join([*lists, *bounds]) or "everything"
+
     @property
     def choices(self) -> dict[str, Sequence[str]]:
         """The chosen values by column name."""

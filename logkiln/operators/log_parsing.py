@@ -13,12 +13,15 @@ from logkiln.functions.text import lenient_utf8, strip
 from logkiln.functions.times import iso_text, parse_time
 from logkiln.schemas import ENVELOPE
 
-# The start of a regular line, up to its message. The groups are the level and the source.
-_WORD = r"[\p{L}\p{N}_]++"
-_SPACE = r"\p{IsWhite_Space}++"
-_HEADER = rf"\A\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d, ({_WORD}){_SPACE}({_WORD})(?:{_SPACE}|\z)"
+# The parts of a regular line, as Java patterns.
+TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+WORD = r"[\p{L}\p{N}_]++"
+SPACE = r"\p{IsWhite_Space}++"
 _TIME_LENGTH = len("2024-03-01 08:00:00")
 
+# The start of a regular line, up to its message. The groups are the level and the source.
+_HEADER = rf"\A{TIME}, ({WORD}){SPACE}({WORD})(?:{SPACE}|\z)"
+
 # The same with a third group: the message, up to any line feed and without trailing white space.
 _LINE = _HEADER + r"((?:[^\n]*\P{IsWhite_Space})?)"
 
@@ -49,6 +52,16 @@ def is_regular() -> Column:
     return F.col("value").rlike(_HEADER)
 
 
+def line_severity() -> Column:
+    """The level of a regular line in upper case, and UNKNOWN for any other line."""
+    return F.upper(_header_word(1))
+
+
+def line_service() -> Column:
+    """The source of a regular line, and 'unknown' for any other line."""
+    return _header_word(2)
+
+
 def line_message() -> Column:
     """The message of a regular line."""
     return F.regexp_extract("value", _LINE, 3)
@@ -77,14 +90,13 @@ def parse_lines(lines: DataFrame, source_zone: str = "UTC") -> DataFrame:
     fields = {
         "timestamp": (own_time, iso_text("read_at")),
         "event_type": ("WINDOWS_LOG", "UNPARSED_LOG"),
-        "service_name": (F.regexp_extract("value", _HEADER, 2), "unknown"),
-        "severity": (F.upper(F.regexp_extract("value", _HEADER, 1)), "UNKNOWN"),
         "message": (line_message(), F.col("raw_log")),
     }
     parsed = F.col("parsed")
     chosen = {name: F.when(parsed, own).otherwise(other) for name, (own, other) in fields.items()}
     checked = lines.withColumns({"parsed": is_regular(), "raw_log": strip(F.col("value"))})
-    return checked.withColumns(chosen)
+    header = {"service_name": line_service(), "severity": line_severity()}
+    return checked.withColumns(chosen | header)
 
 
 def with_event_time(lines: DataFrame, source_zone: str) -> DataFrame:
@@ -106,3 +118,8 @@ def to_envelopes(lines: DataFrame, identity: Sequence[str], source_zone: str = "
         .withColumn("details", F.struct("raw_log"))
         .select(*ENVELOPE.names)
     )
+
+
+def _header_word(group: int) -> Column:
+    matches = F.regexp_extract_all("value", F.lit(_HEADER), group)
+    return F.coalesce(F.get(matches, 0), F.lit("unknown"))

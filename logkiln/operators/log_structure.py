@@ -1,4 +1,4 @@
-"""What the lines of a file say together: multi-line records, parse quality and usual order.
+"""What the lines of a file say together: multi-line records, context and usual order.
 
 One file can hold a large share of all lines, so files are worked on in blocks of line numbers.
 """
@@ -6,10 +6,10 @@ One file can hold a large share of all lines, so files are worked on in blocks o
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logkiln.functions.events import present, time_range
+from logkiln.functions.events import is_failure, present
 from logkiln.functions.numbers import floor_div
-from logkiln.functions.text import mask_numbers, strip
-from logkiln.operators.log_parsing import is_regular, line_message, line_time, parse_lines
+from logkiln.functions.text import mask_numbers
+from logkiln.operators.log_parsing import is_regular, line_message, line_service, line_severity
 from logkiln.scaling.joins import lookup
 from logkiln.scaling.ordered import in_blocks, running
 from logkiln.scratch import materialize
@@ -19,51 +19,61 @@ BLOCK_LINES = 16_384
 _FILE_ORDER = ("line_no", "line_id")
 
 
-def parse_quality(lines: DataFrame) -> DataFrame:
-    """Per file, how many lines are unparsed, blank or impossibly dated, and the time they span."""
-    parsed, time = F.col("parsed"), F.col("time")
-    return (
-        lines.withColumn("parsed", is_regular())
-        .withColumn("time", F.when(parsed, line_time()))
-        .groupBy("file_path")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(~parsed).alias("unparsed_lines"),
-            F.count_if(~parsed & (strip(F.col("value")) == "")).alias("blank_lines"),
-            F.count_if(parsed & time.isNull()).alias("bad_time_lines"),
-            (F.count_if(~parsed) / F.count("*")).alias("unparsed_share"),
-            *time_range(time),
-        )
-    )
-
-
 def stitch_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Join each regular line with the unparsed lines after it, such as the frames of a stack trace.
 
-    Unparsed lines at the top of a file form a record of their own. The text is shuffled once.
+    Unparsed lines at the top of a file form a record of their own. The text is shuffled once,
+    and the many records of a single line bypass the aggregation.
     """
-    in_block = Window.partitionBy("file_path", "block").orderBy(*_FILE_ORDER)
+    block = ["block_hash", "file_path", "block"]
+    in_block = Window.partitionBy(*block).orderBy(*_FILE_ORDER)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    head = F.last(F.when(F.col("opens"), F.col("line_id")), ignorenulls=True).over(so_far)
-    members = F.col("members")
-    records = (
+    placed = (
         _in_block_of_record(lines.withColumn("opens", is_regular()), block_lines)
-        .withColumn("head", head)
-        .groupBy("head", "file_path", "block")
-        .agg(
-            F.sort_array(F.collect_list(_place("value"))).alias("members"),
-            F.min("read_at").alias("read_at"),
-        )
-        .withColumn("value", members[0]["value"])
+        # Paths share long beginnings, so a hash in front of them makes sorting much faster.
+        .withColumn("block_hash", F.xxhash64("file_path", "block"))
+        .withColumn("record", F.count_if("opens").over(so_far))
+        .withColumn("is_alone", F.col("opens") & F.lead("opens", 1, True).over(in_block))
+    )
+    members = F.sort_array(F.collect_list(_place("value")))
+    joined = (
+        placed.where(~F.col("is_alone"))
+        .groupBy(*block, "record")
+        .agg(members.alias("members"), F.count("*").alias("line_count"))
+        .withColumn("line_id", F.col("members")[0]["line_id"])
+        .withColumn("value", F.col("members")[0]["value"])
+        .withColumn("full_text", F.array_join("members.value", "\n"))
     )
-    return parse_lines(records).select(
-        members[0]["line_id"].alias("line_id"),
+    single = placed.where("is_alone").withColumns(
+        {"line_count": F.lit(1), "full_text": F.col("value")}
+    )
+    return single.unionByName(joined, allowMissingColumns=True).select(
+        "line_id",
         "file_path",
-        "severity",
-        "service_name",
-        F.size(members).cast("long").alias("line_count"),
-        F.array_join(members["value"], "\n").alias("full_text"),
+        line_severity().alias("severity"),
+        line_service().alias("service_name"),
+        "line_count",
+        "full_text",
+    )
+
+
+def failure_context(lines: DataFrame, reach: int = 2) -> DataFrame:
+    """The lines at most `reach` line numbers away from an ERROR or CRITICAL line, like `grep -C`.
+
+    Each appears once, with the `distance` to the nearest such line. Failures name the line numbers
+    around them and the lines are looked up by number, so no file has to be sorted.
+    """
+    if reach < 0:
+        raise ValueError("reach must not be negative")
+    wanted = (
+        lines.withColumn("severity", line_severity())
+        .where(is_failure())
+        .withColumn("step", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        .groupBy("file_path", (F.col("line_no") + F.col("step")).alias("line_no"))
+        .agg(F.min(F.abs("step")).alias("distance"))
     )
+    found = lookup(lines, wanted, ["file_path", "line_no"])
+    return found.select("line_id", "file_path", "line_no", "distance", "value")
 
 
 def sequence_odds(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:

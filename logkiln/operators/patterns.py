@@ -1,11 +1,13 @@
 """Kinds of message. A message's pattern is its text with the numbers masked."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions.events import is_failure, present, time_range
-from logkiln.functions.text import mask_numbers
-from logkiln.scaling.ordered import numbered
+from logkiln.functions.text import mask_numbers, words
+from logkiln.scaling.joins import lookup
+from logkiln.scaling.ordered import numbered, top_rows
+from logkiln.scratch import materialize
 
 
 def with_pattern(events: DataFrame) -> DataFrame:
@@ -20,13 +22,38 @@ def distinct_patterns(events: DataFrame) -> DataFrame:
 
 def rank_patterns(events: DataFrame) -> DataFrame:
     """Each service's patterns with their counts and times, numbered most frequent first."""
-    counts = (
-        with_pattern(events)
-        .groupBy("service_name", "pattern")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_if(is_failure()).alias("error_count"),
-            *time_range(),
-        )
-    )
+    counts = _pattern_counts(events, *time_range())
     return numbered(counts, ["service_name"], [F.desc("event_count"), "pattern"])
+
+
+def failure_words(events: DataFrame, size: int = 10) -> DataFrame:
+    """For each service, the `size` words that most set its failures apart from its other events.
+
+    Words that are more common in failures are ranked by Pearson's `chi_square`, which puts a word
+    of many failures above one that occurs once and happens to be in a failure. Only distinct
+    patterns are split into words, of which there are far fewer than events.
+    """
+    patterns = materialize(_pattern_counts(events))
+    totals = patterns.groupBy("service_name").agg(
+        F.sum("event_count").cast("double").alias("all_events"),
+        F.sum("error_count").cast("double").alias("all_errors"),
+    )
+    uses = (
+        patterns.withColumn("word", F.explode(words("pattern")))
+        .groupBy("service_name", "word")
+        .agg(*(F.sum(name).alias(name) for name in ("event_count", "error_count")))
+    )
+
+    used, failed = F.col("event_count"), F.col("error_count")
+    all_events, all_errors = F.col("all_events"), F.col("all_errors")
+    excess = failed * all_events - used * all_errors
+    margins = used * (all_events - used) * all_errors * (all_events - all_errors)
+    chi_square = F.try_divide(all_events * excess * excess, margins).alias("chi_square")
+    telling = lookup(uses, totals, ["service_name"]).where(excess > 0)
+    scored = telling.select(*uses.columns, chi_square)
+    return top_rows(scored, ["service_name"], [F.desc("chi_square"), "word"], size)
+
+
+def _pattern_counts(events: DataFrame, *aggregates: Column) -> DataFrame:
+    counts = [F.count("*").alias("event_count"), F.count_if(is_failure()).alias("error_count")]
+    return with_pattern(events).groupBy("service_name", "pattern").agg(*counts, *aggregates)

@@ -1,4 +1,4 @@
-"""How well senders behave: faulty messages, the keys they put into details, and lateness."""
+"""The state of a topic: faulty messages, the keys in their details, lateness and lost offsets."""
 
 from datetime import timedelta
 
@@ -79,3 +79,32 @@ def lateness(messages: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> DataFra
         *(F.count_if(behind > micros(by)).alias(name) for name, by in _LATENESS_LEVELS.items()),
         F.max(behind).alias("max_lateness_us"),
     )
+
+
+def offset_coverage(messages: DataFrame) -> DataFrame:
+    """Per topic partition, its range of offsets and how many of them are missing or repeated.
+
+    Offsets are dense, so they are counted exactly in bitmaps: a message takes up one bit of the
+    shuffle, and its content is never read.
+    """
+    offset = F.col("topic_offset")
+    seen = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(offset)))
+    return (
+        messages.groupBy("topic_partition", F.bitmap_bucket_number(offset))
+        .agg(
+            F.count("*").alias("messages"),
+            seen.alias("offsets"),
+            F.min(offset).alias("first"),
+            F.max(offset).alias("last"),
+            F.max("appended_at").alias("arrival"),
+        )
+        .groupBy("topic_partition")
+        .agg(
+            F.sum("messages").alias("message_count"),
+            F.min("first").alias("first_offset"),
+            F.max("last").alias("last_offset"),
+            (F.max("last") - F.min("first") + 1 - F.sum("offsets")).alias("missing_offsets"),
+            (F.sum("messages") - F.sum("offsets")).alias("repeated_offsets"),
+            F.max("arrival").alias("last_arrival"),
+        )
+    )

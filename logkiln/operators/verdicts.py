@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logkiln.functions.events import is_alert, present
-from logkiln.functions.times import DAY, MINUTE, micros, micros_between, slot_number
+from logkiln.functions.times import DAY, MINUTE, micros, micros_between, slot_number, utc_date
 from logkiln.operators.duplicates import last_writes
 from logkiln.scaling.joins import lookup
 from logkiln.scaling.ordered import running
@@ -17,6 +17,8 @@ from logkiln.vocabulary import NORMAL
 # One line in the story of an event: it raised an alert (no label), or it was labelled.
 CASE_HISTORY_SCHEMA = "event_id string, at timestamp, label_id bigint, label string"
 
+_OUTCOMES = ("confirmed", "dismissed", "unreviewed")
+
 
 def latest_verdicts(labels: DataFrame) -> DataFrame:
     """Per event id, the last label that is not undecided, as `verdict`, with its `labelled_at`."""
@@ -119,3 +121,15 @@ def alert_outcomes(history: DataFrame, deadline: timedelta = DAY) -> DataFrame:
         F.when(in_time, review["at"]).alias("reviewed_at"),
         F.when(in_time, verdict).otherwise("unreviewed").alias("outcome"),
     )
+
+
+def daily_turnaround(outcomes: DataFrame) -> DataFrame:
+    """`alert_outcomes` by the UTC day of the alert, with the mean wait for those reviewed."""
+    counts = {name: F.count_if(F.col("outcome") == name) for name in _OUTCOMES}
+    wait = micros_between("raised_at", "reviewed_at") / micros(MINUTE)
+    return outcomes.groupBy(utc_date("raised_at").alias("raised_date")).agg(
+        F.count("*").alias("alert_count"),
+        *(count.alias(name) for name, count in counts.items()),
+        F.try_divide(counts["confirmed"], F.count("reviewed_at")).alias("confirmed_share"),
+        F.avg(wait).alias("mean_wait_minutes"),
+    )

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logkiln.operators import alerts, incidents, metrics, outages, throttling, trends
+from logkiln.operators import (
+    alerts,
+    budgets,
+    incidents,
+    metrics,
+    outages,
+    throttling,
+    trends,
+    verdicts,
+)
 from logkiln.sources.datasets import read_table
 
 
@@ -43,6 +52,19 @@ def error_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.failure_spikes(read_table(spark, data_dir, "cold_events"))
 
 
+def error_budget_burn(spark: SparkSession, data_dir: str, budget: float = 0.05) -> DataFrame:
+    """How fast each service spends its allowance of errors, and when that should wake somebody."""
+    return budgets.burn_rates(read_table(spark, data_dir, "cold_events"), budget)
+
+
 def metric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resource readings far from what is usual for their service."""
     return metrics.outliers(read_table(spark, data_dir, "cold_events"))
+
+
+def alert_review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many alerts analysts got to in time, how soon, and how many were real."""
+    history = verdicts.case_history(
+        read_table(spark, data_dir, "hot_events"), read_table(spark, data_dir, "event_labels")
+    )
+    return verdicts.daily_turnaround(verdicts.alert_outcomes(history))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logkiln.functions.times import in_period, utc
 from logkiln.jobs.training import train_and_test
-from logkiln.models import forecast, load_states, rarity, templates
+from logkiln.models import drift, forecast, load_states, rarity, templates
 from logkiln.models.classifier import EventClassifier
 from logkiln.operators import verdicts
 from logkiln.operators.codec import decode
+from logkiln.schemas import FACETS
 from logkiln.scratch import new_folder
 from logkiln.sources.datasets import open_topic, read_table
 from logkiln.streaming import scoring
@@ -50,10 +51,17 @@ def stream_model_scoring(
     return store.read().select("record_id", "event_id", "severity", "ai_score", "ai_category")
 
 
+def classifier_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the topic has moved from the archive in each model input, to tell when to retrain."""
+    live = decode(read_table(spark, data_dir, "topic_messages"), [*FACETS, "details"])
+    return drift.input_drift(read_table(spark, data_dir, "cold_events"), live)
+
+
 def unsupervised_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each message is by the archive's standards, with the top percent flagged."""
     model = rarity.RarityModel.fit(read_table(spark, data_dir, "cold_events"))
-    scored = model.score(decode(read_table(spark, data_dir, "topic_messages")))
+    messages = read_table(spark, data_dir, "topic_messages")
+    scored = model.score(decode(messages, ["event_id", *FACETS, "message", "details"]))
     return rarity.flag_highest(scored.select("record_id", "event_id", "anomaly_score"))
 
 
@@ -76,8 +84,8 @@ def cluster_resource_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mine_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived event with the template that its message follows."""
-    events = read_table(spark, data_dir, "cold_events")
-    return templates.assign_templates(events.select("event_id", "timestamp", "service_name", "message"))
+    shown = ["event_id", "timestamp", "service_name", "message"]
+    return templates.assign_templates(read_table(spark, data_dir, "cold_events").select(*shown))
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:

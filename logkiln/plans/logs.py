@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logkiln.jobs.publishing import publish_log_table
-from logkiln.operators import log_parsing, log_structure
+from logkiln.operators import log_parsing, log_quality, log_structure
 from logkiln.operators.codec import detail, read_envelopes
 from logkiln.schemas import HEADER_COLUMNS
 from logkiln.scratch import new_folder
@@ -41,7 +41,17 @@ def stitch_multiline_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each file the parser understands. The default dashboard hides the rest."""
-    return log_structure.parse_quality(read_table(spark, data_dir, "log_lines"))
+    return log_quality.parse_quality(read_table(spark, data_dir, "log_lines"))
+
+
+def unparsed_line_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why lines fail to parse, and how many errors each cause keeps off the dashboard."""
+    return log_quality.unparsed_causes(read_table(spark, data_dir, "log_lines"))
+
+
+def error_context_lines(spark: SparkSession, data_dir: str, reach: int = 2) -> DataFrame:
+    """Every logged error with the lines just before and after it, to see what was going on."""
+    return log_structure.failure_context(read_table(spark, data_dir, "log_lines"), reach)
 
 
 def log_sequence_odds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logkiln.jobs import publishing
 from logkiln.operators import topic_quality
 from logkiln.operators.codec import decode, detail
-from logkiln.operators.enrichment import enrich
+from logkiln.operators.scoring import DEFAULT_RULE
 from logkiln.schemas import CONTENT_COLUMNS, DETAIL_COLUMNS, HEADER_COLUMNS
 from logkiln.scratch import new_folder
 from logkiln.sources.datasets import read_table
@@ -25,13 +25,14 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resource metrics and the user in each message's details, as typed columns."""
-    decoded = decode(read_table(spark, data_dir, "topic_messages"))
+    decoded = decode(read_table(spark, data_dir, "topic_messages"), ["details"])
     return decoded.select("record_id", *DETAIL_COLUMNS)
 
 
 def score_events_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score and category that the default rule gives each message."""
-    events = enrich(read_table(spark, data_dir, "topic_messages"), keep=["record_id"])
+    fields = ["event_id", "severity", "message", "details"]
+    events = DEFAULT_RULE(decode(read_table(spark, data_dir, "topic_messages"), fields))
     return events.select("record_id", "event_id", "ai_score", "ai_category")
 
 
@@ -55,6 +56,11 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_quality.lateness(read_table(spark, data_dir, "topic_messages"))
 
 
+def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each topic partition has every offset exactly once, as a complete copy must."""
+    return topic_quality.offset_coverage(read_table(spark, data_dir, "topic_messages"))
+
+
 def republish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive for replay, and show each message beside what it decodes to."""
     topic = FolderTopic(spark, new_folder(spark, "topic"))

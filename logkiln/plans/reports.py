@@ -73,6 +73,11 @@ def message_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.rank_patterns(read_table(spark, data_dir, "cold_events"))
 
 
+def significant_error_words(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """The words that mark each service's errors, as leads for searches and scoring keywords."""
+    return patterns.failure_words(read_table(spark, data_dir, "cold_events"), size)
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct events, users and messages each service has."""
     return sketches.distinct_counts(read_table(spark, data_dir, "cold_events"))

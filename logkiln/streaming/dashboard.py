@@ -7,14 +7,15 @@ from logkiln.operators.dashboard import (
     PANELS_SCHEMA,
     SNAPSHOT_SIZE,
     Dashboard,
-    newest,
+    keep_newest,
+    oldest_first,
     panels,
-    timeline,
 )
 from logkiln.operators.filters import DEFAULT_VIEW, EventFilter
 from logkiln.schemas import EVENT
 from logkiln.sources.live_table import LiveTable
 from logkiln.sources.stream_writer import stream_writer
+from logkiln.streaming.control import pin
 
 # The shortest, usual and longest time between refreshes, in seconds.
 MIN_REFRESH, DEFAULT_REFRESH, MAX_REFRESH = 5, 10, 60
@@ -42,16 +43,22 @@ class LiveDashboard:
     def follow(
         self, events: DataFrame, checkpoint: str, interval: float | None = DEFAULT_REFRESH
     ) -> StreamingQuery:
-        """Refresh every `interval` seconds, or with `None` catch up and stop."""
+        """Refresh every `interval` seconds, or with `None` catch up and stop.
+
+        A snapshot serves only the view and size that it was taken for, so a restart with others
+        is refused.
+        """
         if interval is not None and not MIN_REFRESH <= interval <= MAX_REFRESH:
             raise ValueError(f"the refresh interval must be {MIN_REFRESH} to {MAX_REFRESH} seconds")
+        pin(events.sparkSession, checkpoint, "view", f"{self._size} of {self._view}")
         matching = events.where(self._view.condition()).select(*EVENT.names)
         return stream_writer(matching, checkpoint, interval).foreachBatch(self._refresh).start()
 
     def read(self) -> Dashboard:
         """What the last refresh published."""
-        return Dashboard(timeline(self._snapshot.read(), self._size, self._view), self._panels.read())
+        return Dashboard(oldest_first(self._snapshot.read()), self._panels.read())
 
     def _refresh(self, arrivals: DataFrame, batch: int) -> None:
-        self._snapshot.replace(newest(arrivals.unionByName(self._snapshot.read()), self._size), batch)
+        candidates = arrivals.unionByName(self._snapshot.read())
+        self._snapshot.replace(keep_newest(candidates, self._size), batch)
         self._panels.replace(panels(self._snapshot.read()), batch)
