@@ -18,7 +18,7 @@ from logkiln.operators.scoring import DEFAULT_RULE, Classifier
 from logkiln.operators.tiers import events_missing_from, keys_missing_from, stack
 from logkiln.scaling.joins import lookup
 from logkiln.schemas import EVENT_COLUMNS, MESSAGE
-from logkiln.scratch import materialize
+from logkiln.scratch import materialize, measure
 from logkiln.sources.parquet_table import ParquetTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -47,8 +47,10 @@ def backfill(
     unseen = events.where(anonymous).join(set_aside.read(), "record_id", "left_anti")
     set_aside.commit(unseen.withColumn("status", F.lit("no_event_id")), name="backfill")
 
-    missing = events_missing_from(events.select(*ARRIVAL, *EVENT_COLUMNS), archive.read())
-    added = materialize(first_deliveries(missing).drop(*ARRIVAL))
+    # Both sides have one row per id by the time they meet, however often an id is repeated.
+    firsts = first_deliveries(events.select(*ARRIVAL, *EVENT_COLUMNS))
+    archived = archive.read().select("event_id").distinct().hint("merge")
+    added = materialize(firsts.join(archived, "event_id", "left_anti").select(*EVENT_COLUMNS))
     archive.commit(added, name="backfill")
     return added
 
@@ -123,19 +125,20 @@ def compact(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> DataF
     size = F.col("file_bytes")
     bytes_ahead = F.sum(size).over(Window.partitionBy(*table.partition_by).orderBy("file")) - size
     in_bin = Window.partitionBy(*table.partition_by, "bin")
-    plan = materialize(
+    plan = measure(
         before.where(size <= target_bytes // 2)
         .withColumn("bin", floor_div(bytes_ahead, target_bytes))
-        .withColumns({"members": F.count("*").over(in_bin), "leader": F.min("file").over(in_bin)})
+        .withColumn("members", F.count("*").over(in_bin))
         .where(F.col("members") > 1)
+        .select("file", "rows", size, F.hash(*table.partition_by, "bin").alias("bin"))
     )
-    files, row_count = _files_and_rows(plan)
+    files, row_count = _files_and_rows(plan.rows)
     if files:
         # Several tasks per full bin make it rare that two of them meet in one task and one file.
-        full_bins = plan.agg(F.sum(size)).first()[0] // target_bytes
-        tasks = max(4 * full_bins, table.spark.sparkContext.defaultParallelism)
+        full_bins = plan.rows.agg(F.sum(size)).first()[0] // target_bytes
+        tasks = 4 * max(full_bins, table.spark.sparkContext.defaultParallelism)
         rows = table.read_files(exact=True).where(F.col("file").isin(files))
-        merged = lookup(rows, plan.select("file", "leader"), ["file"]).repartition(tasks, "leader")
+        merged = lookup(rows, plan, ["file"]).drop("file").repartition(tasks, "bin")
         table.commit(merged, "compaction", files, row_count, as_distributed=True)
     return before
 

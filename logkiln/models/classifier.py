@@ -15,7 +15,7 @@ from logkiln.schemas import METRICS
 from logkiln.scratch import materialize
 from logkiln.vocabulary import CATEGORIES, NORMAL
 
-_FEATURES = 2**12
+_BUCKETS = 2**12
 _PENALTY = 5.0
 _MAX_ITERATIONS = 25
 _SCORE_STEPS = 10_000
@@ -60,7 +60,7 @@ class EventClassifier:
         )
         preparation = [
             SQLTransformer(statement=_TOKENS.format(metric_tokens=metric_tokens)),
-            HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=_FEATURES, binary=True),
+            HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=_BUCKETS, binary=True),
         ]
 
         # One featureless example per category keeps every chance above zero, however few the rest.
@@ -116,6 +116,7 @@ def quality(scored: DataFrame) -> DataFrame:
     """
     normal, abnormal = F.col("normal"), F.col("abnormal")
     total = F.sum(normal + abnormal)
+    contests = F.sum(normal).cast("double") * F.sum(abnormal)
     outranked = F.sum(normal).over(Window.orderBy("step")) - normal / 2
     return (
         scored.groupBy(F.round(F.col("ai_score") * _SCORE_STEPS).alias("step"))
@@ -127,7 +128,7 @@ def quality(scored: DataFrame) -> DataFrame:
         .withColumn("wins", abnormal * outranked)
         .agg(
             sum_or_zero(normal + abnormal).alias("event_count"),
-            F.try_divide(F.sum("wins"), F.sum(normal).cast("double") * F.sum(abnormal)).alias("auc"),
+            F.try_divide(F.sum("wins"), contests).alias("auc"),
             (F.sum("right") / total).alias("accuracy"),
             (F.sum(normal) / total).alias("baseline_accuracy"),
         )

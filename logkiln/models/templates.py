@@ -60,7 +60,7 @@ def learn_templates(patterns: DataFrame, min_variants: int, max_passes: int) ->
 
 
 def _places(shapes: DataFrame) -> DataFrame:
-    """One row per word of a line, with `context`: a hash of its position and all the other words."""
+    """One row per word of a line, with `context`: a hash of its position and the other words."""
     hashes = F.transform("words", lambda word, position: F.xxhash64(position, word))
     whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda left, right: left.bitwiseXOR(right))
     others = F.col("whole").bitwiseXOR(F.xxhash64("position", "word"))
@@ -73,11 +73,16 @@ def _places(shapes: DataFrame) -> DataFrame:
 
 def _variable_places(shapes: DataFrame, min_variants: int) -> DataFrame:
     """The contexts that still hold a fixed word, although many words or a wildcard fill them."""
-    variants = F.count("*")
-    is_variable = (variants >= min_variants) | (F.bool_or(F.col("word") == WILDCARD) & (variants > 1))
-    fillings = _places(shapes).select("context", "word").distinct()
-    judged = fillings.groupBy("context").agg(is_variable.alias("variable"), variants.alias("variants"))
-    return judged.where("variable").drop("variable")
+    variants = F.col("variants")
+    return (
+        _places(shapes)
+        .select("context", "word")
+        .distinct()
+        .groupBy("context")
+        .agg(F.count("*").alias("variants"), F.bool_or(F.col("word") == WILDCARD).alias("is_open"))
+        .where((variants >= min_variants) | (F.col("is_open") & (variants > 1)))
+        .drop("is_open")
+    )
 
 
 def _generalize(shapes: DataFrame, variable: Measured) -> DataFrame:

@@ -48,7 +48,7 @@ def newest(
     """
     if size < 1:
         raise ValueError("size must be at least 1")
-    return keep_newest(_last_minutes(events.where(view.condition()), size), size, ties)
+    return keep_newest(_last_minutes(view.apply(events), size), size, ties)
 
 
 def keep_newest(events: DataFrame, size: int, ties: Sequence[str] = ()) -> DataFrame:
@@ -78,7 +78,7 @@ def oldest_first(snapshot: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
 
 def latest_per_service(events: DataFrame, size: int, view: EventFilter = EVERYTHING) -> DataFrame:
     """Each service's newest matching events, so that a noisy service hides no other."""
-    return top_rows(events.where(view.condition()), ["service_name"], newest_first(), size)
+    return top_rows(view.apply(events), ["service_name"], newest_first(), size)
 
 
 def refresh(
@@ -93,7 +93,7 @@ def refresh(
 
 
 def panels(snapshot: DataFrame) -> DataFrame:
-    """The health counts, both distributions and the per-minute trend of a snapshot, in one table."""
+    """A snapshot's health counts, both distributions and per-minute trend, in one table."""
     snapshot = snapshot.coalesce(1)
     index = F.col("index")
     summary = (

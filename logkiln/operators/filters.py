@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.functions.times import in_period
+from logkiln.functions.times import in_period, instant, utc_date
 from logkiln.schemas import FACETS
 from logkiln.vocabulary import EVENT_TYPES, SERVICES, SEVERITIES
 
@@ -45,6 +45,16 @@ class EventFilter:
                 matches &= F.col(name).isin(*values)
         return matches
 
+    def apply(self, events: DataFrame) -> DataFrame:
+        """The matching events. Of an archive by `event_date`, only the period's days are read."""
+        matching = events.where(self.condition())
+        if "event_date" in events.columns:
+            if self.since is not None:
+                matching = matching.where(F.col("event_date") >= utc_date(instant(self.since)))
+            if self.until is not None:
+                matching = matching.where(F.col("event_date") <= utc_date(instant(self.until)))
+        return matching
+
 
 EVERYTHING = EventFilter()
 

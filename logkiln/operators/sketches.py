@@ -46,7 +46,7 @@ def frequent_messages(events: DataFrame, one_in: int = 200) -> DataFrame:
     A first pass keeps `2 * one_in` counters per task (Karp, Shenker and Papadimitriou, 2003) and
     cannot miss such a text. A second counts just those candidates, so rare texts never shuffle.
     """
-    messages = events.where(present("message")).select("message", F.xxhash64("message").alias("hash"))
+    messages = events.where(present("message")).withColumn("hash", F.xxhash64("message"))
     candidates = messages.freqItems(["hash"], 1 / (2 * one_in)).first()[0]
     candidate = F.when(F.col("hash").isin(candidates), F.col("message")).alias("message")
     counts = materialize(messages.groupBy(candidate).agg(F.count("*").alias("approx_count")))

@@ -6,10 +6,13 @@ flood is walked in one go. A large one is solved by joins that double the stretc
 cover, so that no task ever holds it.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from logkiln.functions.events import is_alert, is_critical, present
 from logkiln.functions.numbers import floor_div
@@ -19,10 +22,10 @@ from logkiln.scaling.ordered import running
 from logkiln.scaling.sessions import slot_spans, with_session_start
 from logkiln.scratch import materialize, measure
 
-SMALL_FLOOD_INSTANTS = 100_000
+SMALL_FLOOD_INSTANTS = 1_000_000
 
 _CHANNEL = ("service_name", "event_type")
-_FLOOD = (*_CHANNEL, "session_start")
+_FLOOD = ("session_start", *_CHANNEL)
 _COUNTS = ("alert_count", "critical_count")
 
 
@@ -54,39 +57,33 @@ def throttle(
         instants.withColumn("slot", slot_number("timestamp", wait)), slots, [*_CHANNEL, "slot"]
     ).withColumn("at", micros_between("session_start", "timestamp"))
 
-    sent = _walk(placed.where(~F.col("is_large")), micros(wait))
+    columns = [*_FLOOD, "at", *_COUNTS]
+    assigned = _walk(placed.where(~F.col("is_large")).select(columns), micros(wait))
     longest = slots.rows.where("is_large").agg(F.max("reach")).first()[0]
     if longest is not None:
-        large = materialize(placed.where("is_large").select(*_FLOOD, "at", *_COUNTS))
-        sent = sent.unionByName(_tally(large, _send_times(large, micros(wait), longest)))
-    sent_at = F.timestamp_micros(F.unix_micros("session_start") + F.col("at"))
-    return sent.select(*_CHANNEL, sent_at.alias("sent_at"), *_COUNTS)
+        large = materialize(placed.where("is_large").select(columns))
+        assigned = assigned.unionByName(_assign(large, _send_times(large, micros(wait), longest)))
+    sent_at = F.timestamp_micros(F.unix_micros("session_start") + F.col("sent")).alias("sent_at")
+    return assigned.groupBy(*_CHANNEL, sent_at).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
 def _walk(instants: DataFrame, wait: int) -> DataFrame:
-    """Fold each flood's instants, in time order, into its notifications."""
-
-    def state(closed: Column, current: Column) -> Column:
-        return F.struct(closed.alias("closed"), current.alias("current"))
-
-    def all_sent(so_far: Column) -> Column:
-        return F.concat(so_far["closed"], F.array(so_far["current"]))
-
-    def step(so_far: Column, alert: Column) -> Column:
-        current = so_far["current"]
-        sums = ((current[name] + alert[name]).alias(name) for name in _COUNTS)
-        suppressed = state(so_far["closed"], F.struct(current["at"].alias("at"), *sums))
-        is_due = alert["at"] >= current["at"] + wait
-        return F.when(is_due, state(all_sent(so_far), alert)).otherwise(suppressed)
-
-    alerts = F.col("alerts")
-    start = state(F.slice(alerts, 1, 0), alerts[0])
-    notifications = F.aggregate(F.slice(alerts, 2, F.size(alerts)), start, step, all_sent)
-    return (
-        instants.groupBy(*_FLOOD)
-        .agg(F.sort_array(F.collect_list(F.struct("at", *_COUNTS))).alias("alerts"))
-        .select(*_FLOOD, F.inline(notifications))
-    )
+    """Add `sent`, the time of each instant's notification, by passing along the sorted floods."""
+
+    def with_sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = 0
+        for batch in batches:
+            times = []
+            for at in batch["at"].to_numpy().tolist():
+                starts_flood = at == 0
+                if starts_flood or at >= sent + wait:
+                    sent = at
+                times.append(sent)
+            yield batch.append_column("sent", pa.array(times, pa.int64()))
+
+    in_order = instants.repartition(*_FLOOD).sortWithinPartitions(*_FLOOD, "at")
+    schema = StructType([*instants.schema, StructField("sent", LongType())])
+    return in_order.mapInArrow(with_sent, schema)
 
 
 def _send_times(instants: DataFrame, wait: int, longest: int) -> DataFrame:
@@ -131,15 +128,13 @@ def _next_due(instants: DataFrame, wait: int) -> DataFrame:
     return answered.where(at.isNotNull()).drop("time")
 
 
-def _tally(instants: DataFrame, send_times: DataFrame) -> DataFrame:
-    """Add each instant's alerts to the latest notification at or before it."""
+def _assign(instants: DataFrame, send_times: DataFrame) -> DataFrame:
+    """Add `sent`, the latest of the flood's `send_times` at or before each instant."""
     marks = materialize(send_times).withColumn("sent", F.col("at"))
-    assigned = running(
+    return running(
         instants.unionByName(marks, allowMissingColumns=True),
         keys=_FLOOD,
         order=["at", F.asc_nulls_first("alert_count")],
         block=floor_div(F.col("at"), micros(MINUTE)),
         folds={"sent": F.max},
-    )
-    sums = (F.sum(name).alias(name) for name in _COUNTS)
-    return assigned.groupBy(*_FLOOD, F.col("sent").alias("at")).agg(*sums)
+    ).where(present("alert_count"))

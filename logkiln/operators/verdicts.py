@@ -37,7 +37,7 @@ def labelled_events(events: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def confusion(judged: DataFrame) -> DataFrame:
-    """Counts by `verdict` and `ai_category`. On the diagonal the shares are recall and precision."""
+    """Counts by `verdict` and `ai_category`. The diagonal's shares are recall and precision."""
     count = F.col("event_count")
     return (
         judged.groupBy("verdict", F.col("ai_category").alias("predicted"))

@@ -24,7 +24,9 @@ def dashboard_refresh(
     return dashboard.refresh(read_table(spark, data_dir, "hot_events"), view, size).panels
 
 
-def latest_events(spark: SparkSession, data_dir: str, size: int = dashboard.FETCH_SIZE) -> DataFrame:
+def latest_events(
+    spark: SparkSession, data_dir: str, size: int = dashboard.FETCH_SIZE
+) -> DataFrame:
     """The newest events with all their fields, as a request without filters gets them."""
     return dashboard.latest(read_table(spark, data_dir, "hot_events"), size)
 
@@ -38,7 +40,7 @@ def filter_events(
     spark: SparkSession, data_dir: str, view: EventFilter = _CORE_SERVICE_TROUBLE
 ) -> DataFrame:
     """All events of the chosen severities, services and types, for export."""
-    return read_table(spark, data_dir, "hot_events").where(view.condition())
+    return view.apply(read_table(spark, data_dir, "hot_events"))
 
 
 def latest_events_per_service(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:

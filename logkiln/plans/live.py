@@ -62,7 +62,8 @@ def stream_route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the topic's anomalies to one destination per category, and show what arrived there."""
     folder = new_folder(spark, "alerts")
     destinations = notices.alert_destinations(spark, f"{folder}/alerts")
-    await_all(notices.route_alerts(open_topic(spark, data_dir), destinations, f"{folder}/checkpoint"))
+    topic = open_topic(spark, data_dir)
+    await_all(notices.route_alerts(topic, destinations, f"{folder}/checkpoint"))
     return destinations.read()
 
 
@@ -79,7 +80,8 @@ def stream_alert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which alerts analysts confirmed, dismissed, or left alone for a day."""
     folder = new_folder(spark, "reviews")
     reviews = AlertReviews(spark, folder)
-    events, labels = (stream_table(spark, data_dir, name) for name in ("hot_events", "event_labels"))
+    events = stream_table(spark, data_dir, "hot_events")
+    labels = stream_table(spark, data_dir, "event_labels")
     await_all(reviews.follow(events, labels, f"{folder}/checkpoint"))
     return reviews.read()
 

@@ -11,7 +11,8 @@ binned AS (
     unnest([severity, service_name, event_type]) AS bin
   FROM events
   UNION ALL BY NAME
-  SELECT is_current, input, if(reading >= 0, try_cast(trunc(reading) AS BIGINT), NULL)::TEXT AS whole,
+  SELECT is_current, input,
+    if(reading >= 0, try_cast(trunc(reading) AS BIGINT), NULL)::TEXT AS whole,
     if(reading IS NULL, NULL, coalesce(rpad(whole[1], len(whole)::INTEGER, '0'), 'invalid')) AS bin
   FROM readings),
 counts AS (

@@ -12,7 +12,8 @@ SELECT
     ELSE 'no_header' END AS cause,
   count(*) AS line_count,
   count(DISTINCT file_path) AS file_count,
-  count(*) FILTER (regexp_matches(value, '^\W*' || clock || '[\d.,]*[ \t]+(?i:error|critical)[ \t]'))
+  count(*)
+    FILTER (regexp_matches(value, '^\W*' || clock || '[\d.,]*[ \t]+(?i:error|critical)[ \t]'))
     AS hidden_failures,
   min(line_id) AS example_line_id
 FROM unparsed GROUP BY 1

@@ -6,14 +6,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logkiln.functions.numbers import sum_or_zero
 from logkiln.functions.times import DAY, utc
-from logkiln.jobs import maintenance
+from logkiln.jobs import maintenance, rewrites
 from logkiln.jobs.publishing import quarantine
 from logkiln.operators import tiers
-from logkiln.operators.duplicates import without_replays
 from logkiln.operators.filters import EventFilter
-from logkiln.operators.scoring import DEFAULT_RULE, Classifier, category_moves
+from logkiln.operators.scoring import DEFAULT_RULE, Classifier
 from logkiln.scaling.joins import join_on
 from logkiln.scratch import new_folder
 from logkiln.sources.datasets import read_table
@@ -31,7 +29,9 @@ _SERVICE_HISTORY = EventFilter(
 )
 
 
-def reconcile_tiers(spark: SparkSession, data_dir: str, hot_since: datetime = _HOT_SINCE) -> DataFrame:
+def reconcile_tiers(
+    spark: SparkSession, data_dir: str, hot_since: datetime = _HOT_SINCE
+) -> DataFrame:
     """The events on which the two tiers disagree, and how."""
     return tiers.disagreements(*_both_tiers(spark, data_dir), hot_since)
 
@@ -50,7 +50,7 @@ def archive_scan(
     spark: SparkSession, data_dir: str, wanted: EventFilter = _SERVICE_HISTORY
 ) -> DataFrame:
     """The history of some services and event types, read from their archive folders alone."""
-    return _archive_copy(spark, data_dir).read().where(wanted.condition())
+    return wanted.apply(_archive_copy(spark, data_dir).read())
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +59,16 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     set_aside = quarantine(spark, new_folder(spark, "quarantine"))
     added = maintenance.backfill(read_table(spark, data_dir, "topic_messages"), store, set_aside)
     folder = [as_filed(name) for name in ARCHIVE_PARTITIONS]
+    rows_added, rows_after = F.count_if("is_added"), F.count_if(~F.col("is_added"))
     return (
-        maintenance.file_inventory(store)
-        .unionByName(added.select(*folder, F.lit(1).alias("added")), allowMissingColumns=True)
+        store.read()
+        .select(*ARCHIVE_PARTITIONS, F.lit(False).alias("is_added"))
+        .union(added.select(*folder, F.lit(True)))
         .groupBy(*ARCHIVE_PARTITIONS)
         .agg(
-            (F.sum("rows") - sum_or_zero("added")).alias("rows_before"),
-            sum_or_zero("added").alias("rows_added"),
-            F.sum("rows").alias("rows_after"),
+            (rows_after - rows_added).alias("rows_before"),
+            rows_added.alias("rows_added"),
+            rows_after.alias("rows_after"),
         )
     )
 
@@ -76,18 +78,17 @@ def repair_tiers(spark: SparkSession, data_dir: str, hot_since: datetime = _HOT_
     return maintenance.repair(*_tier_copies(spark, data_dir), hot_since)
 
 
-def expire_hot_tier(spark: SparkSession, data_dir: str, retention: timedelta = 7 * DAY) -> DataFrame:
+def expire_hot_tier(
+    spark: SparkSession, data_dir: str, retention: timedelta = 7 * DAY
+) -> DataFrame:
     """Trim the hot tier without losing an event, and report what became of each day's rows."""
     return maintenance.expire(*_tier_copies(spark, data_dir), retention)
 
 
 def dedupe_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the archive with one row per event id, noting how many `copies` it stands for."""
-    kept = without_replays(read_table(spark, data_dir, "cold_events"))
-    folder = new_folder(spark, "archive")
-    store = ParquetTable(spark, folder, kept.schema, ARCHIVE_PARTITIONS, gather=True)
-    store.load(kept)
-    return store.read()
+    events = read_table(spark, data_dir, "cold_events")
+    return rewrites.deduplicate(events, new_folder(spark, "archive")).read()
 
 
 def rescore_archive(
@@ -95,8 +96,7 @@ def rescore_archive(
 ) -> DataFrame:
     """Rewrite the archive with a classifier's scores, and report how the categories move."""
     events = read_table(spark, data_dir, "cold_events")
-    archive(spark, new_folder(spark, "archive")).load(classifier(events))
-    return category_moves(events, classifier)
+    return rewrites.rescore(events, new_folder(spark, "archive"), classifier)
 
 
 def compact_archive(

@@ -6,17 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.scratch import Measured, measure
+from logkiln.session import shuffle_tasks
 
 _HOT_KEY_SHARE = 0.001
 _KEY = "_join_key"
 _SALT = "_salt"
 
 
-def shuffle_tasks(rows: DataFrame) -> int:
-    """How many tasks the session spreads a shuffle over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def by_size(table: Measured) -> DataFrame:
     """The table as one side of a join: broadcast if it is small enough, else never."""
     return F.broadcast(table.rows) if table.fits_broadcast else table.rows.hint("merge")
@@ -44,7 +40,7 @@ def lookup(
     if table.fits_broadcast or rows.isStreaming:
         return join_on(rows, by_size(table), keys, how)
 
-    salts = shuffle_tasks(rows)
+    salts = shuffle_tasks(rows.sparkSession)
     is_hot = F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys))
     salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)

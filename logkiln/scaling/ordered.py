@@ -10,8 +10,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logkiln.scaling.joins import lookup, shuffle_tasks
+from logkiln.scaling.joins import lookup
 from logkiln.scratch import Measured, materialize, measure
+from logkiln.session import shuffle_tasks
 
 Fold = Callable[[str], Column]
 Order = Sequence[Column | str]
@@ -37,7 +38,7 @@ def in_blocks(
     blocked = rows.withColumn("block", block)
     summaries = materialize(summarize(blocked))
     largest, total = summaries.agg(F.max("_rows"), F.sum("_rows")).first()
-    if total and largest > max(_ROOMY_BLOCK_ROWS, total / shuffle_tasks(rows)):
+    if total and largest > max(_ROOMY_BLOCK_ROWS, total / shuffle_tasks(rows.sparkSession)):
         blocked = materialize(_in_slices(rows, keys, order).withColumnRenamed("_slice", "block"))
         summaries = summarize(blocked)
     return blocked, summaries.drop("_rows")
@@ -159,7 +160,7 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Cut the order into ranges of even size, numbered by `_slice`. Even ties are split."""
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(shuffle_tasks(rows), *keys, *order, "_origin")
+        .repartitionByRange(shuffle_tasks(rows.sparkSession), *keys, *order, "_origin")
         .withColumn("_slice", F.spark_partition_id())
         .drop("_origin")
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ class SearchIndex:
         self.options = {"es.nodes": nodes, "es.resource": index, **(options or {})}
 
     def read(self) -> DataFrame:
-        """All events. An index has no mapping for a field that no document has; it reads as null."""
+        """All events. A field that no document has is unknown to the index and reads as null."""
         documents = self.spark.read.format(self.FORMAT).options(**self.options).load()
         unmapped = {name: F.lit(None) for name in EVENT.names if name not in documents.columns}
         typed = (F.col(field.name).cast(field.dataType) for field in EVENT)
@@ -84,11 +85,11 @@ class SearchIndex:
 
 
 def hot_tier_at(spark: SparkSession, address: str) -> EventStore:
-    """The index `es://host:port[,host:port][/index]`, or else the Parquet tier at this path."""
+    """The index `es://host:port[,host:port][/index][?option=value]`, or else a Parquet folder."""
     if not address.startswith("es://"):
         return hot_tier(spark, address)
-    nodes, _, index = address.removeprefix("es://").partition("/")
-    return SearchIndex(spark, nodes, index or DEFAULT_INDEX)
+    _, nodes, path, options, _ = urlsplit(address)
+    return SearchIndex(spark, nodes, path.strip("/") or DEFAULT_INDEX, dict(parse_qsl(options)))
 
 
 def _with_date(column: str) -> StructType:

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 from typing import Literal, Protocol
+from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from logkiln.schemas import MESSAGE
+from logkiln.session import shuffle_tasks
 from logkiln.sources.filesystem import Location
 from logkiln.sources.parquet_table import ParquetTable
 from logkiln.sources.stream_writer import stream_writer
@@ -68,7 +70,8 @@ class KafkaTopic:
         return {"subscribe": self.name, "startingOffsets": start, **self._connection}
 
     def publish(self, messages: DataFrame) -> None:
-        messages.select("value").write.save(format="kafka", mode="append", **self.producer_options())
+        writer = messages.select("value").write
+        writer.save(format="kafka", mode="append", **self.producer_options())
 
     def publish_stream(
         self, messages: DataFrame, checkpoint: str, interval: float | None = None
@@ -77,11 +80,15 @@ class KafkaTopic:
         return writer.start(format="kafka", **self.producer_options())
 
     def read(self) -> DataFrame:
-        return from_kafka_records(self.spark.read.load(format="kafka", **self.consumer_options()))
+        return self._fetch(self.spark.read, "earliest")
 
     def read_stream(self, start: Start = "earliest") -> DataFrame:
-        records = self.spark.readStream.load(format="kafka", **self.consumer_options(start))
-        return from_kafka_records(records)
+        return self._fetch(self.spark.readStream, start)
+
+    def _fetch(self, reader: DataFrameReader | DataStreamReader, start: Start) -> DataFrame:
+        # Without `minPartitions`, one task reads a whole partition, however busy that is.
+        spread = reader.option("minPartitions", shuffle_tasks(self.spark))
+        return from_kafka_records(spread.load(format="kafka", **self.consumer_options(start)))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -131,11 +138,11 @@ class FolderTopic:
 
 
 def topic_at(spark: SparkSession, address: str) -> Topic:
-    """The Kafka topic `kafka://host:port[,host:port][/name]`, or else the folder at this path."""
+    """The Kafka topic `kafka://host:port[,host:port][/name][?option=value]`, or else a folder."""
     if not address.startswith("kafka://"):
         return FolderTopic(spark, address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC)
+    _, servers, path, options, _ = urlsplit(address)
+    return KafkaTopic(spark, servers, path.strip("/") or DEFAULT_TOPIC, dict(parse_qsl(options)))
 
 
 def _stamped(messages: DataFrame) -> DataFrame:

@@ -89,7 +89,8 @@ def maintain(
         else:
             table.update(reduce_batch(batch), number)
 
-    return stream_writer(rows, checkpoint, interval).outputMode("update").foreachBatch(write).start()
+    writer = stream_writer(rows, checkpoint, interval).outputMode("update")
+    return writer.foreachBatch(write).start()
 
 
 def discard(batch: DataFrame) -> None:

@@ -51,7 +51,7 @@ class LiveDashboard:
         if interval is not None and not MIN_REFRESH <= interval <= MAX_REFRESH:
             raise ValueError(f"the refresh interval must be {MIN_REFRESH} to {MAX_REFRESH} seconds")
         pin(events.sparkSession, checkpoint, "view", f"{self._size} of {self._view}")
-        matching = events.where(self._view.condition()).select(*EVENT.names)
+        matching = self._view.apply(events).select(*EVENT.names)
         return stream_writer(matching, checkpoint, interval).foreachBatch(self._refresh).start()
 
     def read(self) -> Dashboard:

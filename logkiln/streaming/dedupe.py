@@ -9,12 +9,22 @@ from logkiln.functions.events import present
 from logkiln.operators.codec import decode
 from logkiln.operators.duplicates import ARRIVAL, arrival_order
 from logkiln.schemas import CONTENT_COLUMNS, EVENT, MESSAGE
+from logkiln.session import default_settings
 from logkiln.sources.live_table import LiveTable
 from logkiln.sources.topics import Topic
 from logkiln.streaming.control import maintain
 
 _DELIVERY = StructType([*(MESSAGE[c] for c in ARRIVAL), *(EVENT[c] for c in CONTENT_COLUMNS)])
 
+# Every id ever seen is state. That outgrows the heap, where Spark keeps state by default.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def passed_events(spark: SparkSession, path: str) -> LiveTable:
     """Where first deliveries go."""
@@ -36,7 +46,8 @@ def drop_retries(
     deliveries = decode(messages).select(*_DELIVERY.names)
     candidates = deliveries.select("event_id", arrival_order(deliveries).alias("delivery"))
     both = candidates.unionByName(counts, allowMissingColumns=True)
-    return maintain(store, both, checkpoint, interval, _first_of_new_ids)
+    with default_settings(topic.spark, _STATE_ON_DISK):
+        return maintain(store, both, checkpoint, interval, _first_of_new_ids)
 
 
 def _first_of_new_ids(batch: DataFrame) -> DataFrame:

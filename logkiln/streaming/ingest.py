@@ -48,9 +48,8 @@ class TwoTierIngest:
             COLD: (self.cold, self.cold_checkpoint, cold_interval),
         }
         to_events = partial(enrich, classifier=self.classifier)
-        return start_all(
-            [partial(consume, self.topic, to_events, *writers[tier], self.start_at) for tier in tiers]
-        )
+        start_writer = partial(consume, self.topic, to_events, start=self.start_at)
+        return start_all([partial(start_writer, *writers[tier]) for tier in tiers])
 
     def drain(self, tiers: Sequence[str] = (HOT, COLD)) -> None:
         """Bring the named tiers up to date and return. Raises if a writer fails."""

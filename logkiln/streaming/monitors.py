@@ -130,3 +130,12 @@ def new_patterns(spark: SparkSession, path: str, known: DataFrame) -> Monitor:
         on_stream=sightings,
         on_batch=lambda batch: combine(batch).join(known, "pattern", "left_anti"),
     )
+
+
+# The monitors that need nothing but a stream of events, by name.
+EVENT_MONITORS = {
+    "trend": minute_trend,
+    "status": status_board,
+    "error-rates": error_rates,
+    "episodes": alert_episodes,
+}

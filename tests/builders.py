@@ -36,7 +36,8 @@ def event(event_id: str | None = "e", timestamp: datetime | None = START, **colu
         "ai_score": 0.1,
         "ai_category": "NORMAL",
     }
-    return dict.fromkeys(EVENT.names) | usual | {"event_id": event_id, "timestamp": timestamp} | columns
+    own = {"event_id": event_id, "timestamp": timestamp, **columns}
+    return dict.fromkeys(EVENT.names) | usual | own
 
 
 def deliveries(values: Iterable[dict | str | bytes | None], first_id: int = 1) -> list[dict]:
@@ -71,8 +72,8 @@ def message_frame(spark: SparkSession, values: Iterable[dict | str | bytes | Non
 def line_rows(texts: Iterable[str], first_id: int = 1) -> list[dict]:
     """Consecutive lines of one file."""
     return [
-        {"line_id": number, "file_path": "a.log", "line_no": number, "read_at": START, "value": text}
-        for number, text in enumerate(texts, start=first_id)
+        {"line_id": n, "file_path": "a.log", "line_no": n, "read_at": START, "value": text}
+        for n, text in enumerate(texts, start=first_id)
     ]
 
 

@@ -1,7 +1,9 @@
 """Comparing results as multisets of rows, and running the DuckDB statements."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -29,6 +31,13 @@ def run_sql(connection: duckdb.DuckDBPyConnection, text: str) -> pa.Table:
     return connection.sql(sql.expand(text)).to_arrow_table()
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def records(result: DataFrame) -> list[dict]:
     """The rows as dicts, with times in UTC whatever the machine's zone."""
     return result.toArrow().to_pylist()

@@ -19,7 +19,8 @@ def spark():
         # Nothing may depend on the session's zone, so use one with an odd offset and summer time.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("logkiln-tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("logkiln-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

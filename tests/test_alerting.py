@@ -1,10 +1,11 @@
-"""Throttling, incidents and baselines, against brute force and hand-made cases."""
+"""Throttling, incidents, budgets and baselines, against brute force and hand-made cases."""
 
 import random
 
 import pytest
 
 from logkiln.operators.baselines import clipped_baselines
+from logkiln.operators.budgets import burn_rates
 from logkiln.operators.incidents import group_incidents
 from logkiln.operators.throttling import throttle
 from logkiln.plans.alerting import incident_groups
@@ -60,6 +61,20 @@ def test_incidents_on_awkward_data(spark, awkward_dir):
     check_incidents(spark, awkward_dir)
 
 
+def test_a_burn_alarm_needs_enough_errors_and_ends_with_the_outage(spark):
+    outage = [alert(0)] * 20 + [event(timestamp=at(minute)) for minute in (5, 30)]
+    rates = burn_rates(frame(spark, [*outage, alert(0, "quiet")]), budget=0.05)
+    assert_same_rows(
+        rates.select("service_name", "period_start", "burn_5m", "burn_1h", "alarm"),
+        [
+            ("CBS", at(0), 20.0, 20.0, "fast"),
+            ("CBS", at(5), 0.0, 20 * 20 / 21, "slow"),
+            ("CBS", at(30), 0.0, 20 * 20 / 22, None),
+            ("quiet", at(0), 20.0, 20.0, None),
+        ],
+    )
+
+
 @pytest.mark.parametrize("short_series", [0, 1000])
 def test_clipping_edge_cases(spark, short_series):
     series = {

@@ -1,5 +1,7 @@
 """The command line, from log files to a maintained archive. The log lines are made up."""
 
+from pathlib import Path
+
 import pytest
 
 from logkiln.cli import main
@@ -7,7 +9,9 @@ from logkiln.plans.catalog import all_queries
 from logkiln.sources.tiers import archive, hot_tier
 from logkiln.sources.topics import FolderTopic
 from logkiln.streaming.dashboard import LiveDashboard
-from logkiln.streaming.notices import alert_destinations
+from logkiln.streaming.dedupe import passed_events
+from logkiln.streaming.notices import alert_destinations, search_notices
+from logkiln.streaming.upsert import KeyedHotTier
 
 LOG = """\
 2024-03-01 08:00:00, Info CBS Package staged
@@ -66,6 +70,49 @@ def test_streams_from_a_watched_folder(spark, tmp_path, run):
     assert LiveDashboard(spark, f"{tmp_path}/live").read().events.count() == 5
 
 
+def test_every_way_to_undo_a_double_publication(spark, tmp_path, run):
+    for _ in range(2):
+        run("publish --logs @logs --topic @topic")
+    run("ingest --topic @topic --hot @hot --archive @archive --checkpoint @ingest --drain")
+    assert "|8|4|" in run("dedupe --archive @archive --output @unique")
+    assert "|NORMAL|NORMAL|2|" in run("rescore --archive @unique --output @rescored")
+    assert run("history --archive @rescored --services CSI").count("Commitfailed") == 1
+    with pytest.raises(FileExistsError):
+        run("rescore --archive @unique --output @archive")
+
+    run("drop-retries --topic @topic --output @firsts --checkpoint @dropping --drain")
+    run("upsert --topic @topic --output @keyed --checkpoint @upserting --drain")
+    assert passed_events(spark, f"{tmp_path}/firsts").read().count() == 4
+    assert KeyedHotTier(spark, f"{tmp_path}/keyed").read().count() == 4
+
+
+def test_watching_and_checking_a_topic(spark, tmp_path, run, awkward_dir):
+    run("publish --logs @logs --topic @topic")
+    run("monitor --kind status --topic @topic --output @board --checkpoint @counting --drain")
+    assert "|CBS|2|1|0|1|" in run("show-monitor --kind status --table @board")
+
+    searches = f"--searches {awkward_dir}/saved_searches.parquet"
+    run(f"watch-searches --topic @topic {searches} --output @hits --checkpoint @watching --drain")
+    assert search_notices(spark, f"{tmp_path}/hits").read().count() == 1
+
+    dump = f"{awkward_dir}/topic_messages.parquet"
+    assert "|malformed|" in run(f"validate --topic {dump} --output @good --quarantine @bad")
+
+
+def test_a_streamed_tier_survives_the_deletion_of_its_superseded_files(spark, tmp_path, run):
+    ingest = "ingest --topic @topic --hot @hot --archive @none --checkpoint @c --tiers hot --drain"
+    for _ in range(2):
+        run("publish --logs @logs --topic @topic")
+        run(ingest)
+    assert "2filesbefore,1after" in run("compact-hot --hot @hot")
+    listed = run("superseded --table @hot").split()
+    for path in listed:
+        Path(path).unlink()
+    run("publish --logs @logs --topic @topic")
+    run(ingest)
+    assert len(listed) == 2 and hot_tier(spark, f"{tmp_path}/hot").read().count() == 12
+
+
 def test_a_mistyped_tier_is_an_error_and_not_an_empty_dashboard(run):
     with pytest.raises(FileNotFoundError):
         run("dashboard --hot @typo")

@@ -25,6 +25,13 @@ def test_other_addresses(spark, tmp_path):
     assert index.options == {"es.nodes": "search.invalid:9200", "es.resource": "monitoring_data"}
 
 
+def test_an_address_can_carry_connector_options(spark):
+    topic = topic_at(spark, "kafka://a.invalid:9092/audit?maxOffsetsPerTrigger=5000")
+    assert (topic.name, topic.consumer_options()["maxOffsetsPerTrigger"]) == ("audit", "5000")
+    index = hot_tier_at(spark, "es://search.invalid:9200/events?es.mapping.id=event_id")
+    assert (index.options["es.resource"], index.options["es.mapping.id"]) == ("events", "event_id")
+
+
 def test_kafka_records_get_the_layout_of_messages_and_unique_ids(spark):
     layout = StructType.fromDDL("value binary, partition int, offset bigint, timestamp timestamp")
     positions = [{"partition": p, "offset": o} for p in (0, 1, 999) for o in (0, 1, 2**47)]

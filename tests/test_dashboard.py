@@ -56,6 +56,11 @@ def test_listings_come_in_their_order(events):
     assert ids(dashboard.timeline(events, 3, EVERYTHING)) == ["e3", "e4", "e5"]
 
 
+@pytest.mark.parametrize("size", range(1, 8))
+def test_the_newest_events_are_found_wherever_the_cut_falls(events, size):
+    assert ids(dashboard.latest(events, size)) == ["e5", "e4", "e3", "e2", "e1", "e6"][:size]
+
+
 def test_all_panels(events):
     panels = {
         "summary": {"total": 6, "critical": 1, "error": 1, "anomaly": 3},
@@ -98,6 +103,8 @@ def test_a_stray_date_stretches_the_trend_over_all_its_minutes(spark):
     assert rows(totals) == [(minutes, minutes, 1)]
 
 
-@pytest.mark.parametrize(("query", "expected"), [("failed, COMMIT", "e2 e5"), ("fail", ""), ("?", "")])
+@pytest.mark.parametrize(
+    ("query", "expected"), [("failed, COMMIT", "e2 e5"), ("fail", ""), ("?", "")]
+)
 def test_search_matches_whole_words(events, query, expected):
     assert sorted(ids(events.where(has_words(query)))) == expected.split()

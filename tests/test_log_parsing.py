@@ -1,4 +1,4 @@
-"""Lines, their grammar and their ids. The log text here is made up, some of it corrupt on purpose."""
+"""Lines, their grammar and their ids. The log text is made up, some corrupt on purpose."""
 
 import io
 import os
@@ -8,10 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from logkiln.functions.times import utc
-from logkiln.jobs.publishing import FILE_LINE, publish_log_path
+from logkiln.jobs.publishing import FILE_LINE, publish_log_path, publish_log_table
 from logkiln.operators.codec import decode
 from logkiln.operators.log_parsing import parse_lines, split_lines, to_envelopes, with_event_time
-from logkiln.operators.log_structure import sequence_odds, stitch_records
+from logkiln.operators.log_quality import unparsed_causes
+from logkiln.operators.log_structure import failure_context, sequence_odds, stitch_records
 from logkiln.schemas import LOG_FILE
 from logkiln.sources.log_files import read_log_lines
 from logkiln.sources.topics import FolderTopic
@@ -68,7 +69,12 @@ def test_a_very_long_line_stays_whole(spark):
 
 
 def test_local_times_around_daylight_saving(spark):
-    times = ["2024-03-10 01:59:59", "2024-03-10 02:30:00", "2024-11-03 01:30:00", "2023-02-29 00:00:00"]
+    times = [
+        "2024-03-10 01:59:59",
+        "2024-03-10 02:30:00",
+        "2024-11-03 01:30:00",
+        "2023-02-29 00:00:00",
+    ]
     lines = line_frame(spark, [*(f"{time}, Info CBS x" for time in times), "unparsed"])
     found = rows(with_event_time(lines, "America/New_York").orderBy("line_id").select("event_time"))
     expected = [utc(2024, 3, 10, 6, 59, 59), utc(2024, 3, 10, 7, 30), utc(2024, 11, 3, 5, 30)]
@@ -89,7 +95,8 @@ def test_lines_split_as_in_a_text_file(spark, contents):
 
 def test_large_files_read_in_ranges_give_the_same_lines(spark, tmp_path):
     ends = [b"\n", b"\r\n", b"\r", b"\xff\n\n"]
-    content = b"\xef\xbb\xbf" + b"".join(b"line %d%s" % (n, ends[n % 4]) for n in range(900)) + b"end"
+    body = b"".join(b"line %d%s" % (n, ends[n % 4]) for n in range(900))
+    content = b"\xef\xbb\xbf" + body + b"end"
     (tmp_path / "old copy é.log").write_bytes(content)
     (tmp_path / "small.log").write_bytes(b"one\n")
     whole = rows(read_log_lines(spark, str(tmp_path)))
@@ -121,6 +128,16 @@ def test_publishing_converts_local_times(spark, tmp_path):
     assert rows(decode(topic.read()).select("timestamp")) == [(utc(2024, 7, 1, 10),)]
 
 
+def test_large_and_small_files_of_a_table_are_all_published(spark, tmp_path):
+    contents = [b"small\n", b"large\n" * 3000]
+    files = [{"file_id": n, "read_at": START, "content": c} for n, c in enumerate(contents)]
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    publish_log_table(frame(spark, files, LOG_FILE), topic, large_bytes=100)
+    large = [(f"unparsed_winlog_1_{line_no}", "large") for line_no in range(1, 3001)]
+    published = decode(topic.read()).select("event_id", "message")
+    assert_same_rows(published, [("unparsed_winlog_0_1", "small"), *large])
+
+
 def test_a_missing_log_path_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         publish_log_path(str(tmp_path / "nowhere"), FolderTopic(spark, str(tmp_path / "topic")))
@@ -137,6 +154,36 @@ def test_records_reach_across_blocks(spark):
     )
 
 
+def test_a_file_without_any_regular_line_is_one_record(spark):
+    lines = spark.range(1, 100_001).selectExpr(
+        "id AS line_id", "'a.log' AS file_path", "id AS line_no", "string(id) AS value"
+    )
+    record = stitch_records(lines).select("line_count", "full_text")
+    assert rows(record) == [(100_000, "\n".join(map(str, range(1, 100_001))))]
+
+
+def test_context_lines_appear_once_with_the_nearest_failure(spark):
+    levels = ["Error", "Info", "Info", "critical", "Info", "Info", "Info", "Warning"]
+    lines = line_frame(spark, [f"2024-03-01 08:00:00, {level} CBS x" for level in levels])
+    context = failure_context(lines).select("line_no", "distance")
+    assert_same_rows(context, [(1, 0), (2, 1), (3, 1), (4, 0), (5, 1), (6, 2)])
+
+
+def test_every_unparsed_line_has_one_cause(spark):
+    cases = [
+        (" \t", "blank", 0),
+        ("\ufeff2024-03-01 08:00:00, Error CBS x", "byte_order_mark", 1),
+        (" 2024-03-01 08:00:00, Info CBS Error x", "indented_header", 0),
+        ("2024-03-01 08:00:00.250, CRITICAL CBS x", "fractional_seconds", 1),
+        ("2024-03-01 08:00:00, Error auth-service x", "source_not_a_word", 1),
+        ("2024-03-01 08:0", "other_header", 0),
+        ("    at frame 3", "no_header", 0),
+    ]
+    lines = line_frame(spark, [*(text for text, *_ in cases), "2024-03-01 08:00:00, Error CBS x"])
+    expected = [(cause, 1, 1, hidden, n) for n, (_, cause, hidden) in enumerate(cases, start=1)]
+    assert_same_rows(unparsed_causes(lines), expected)
+
+
 def test_transitions_skip_unparsed_lines_and_reach_across_blocks(spark):
     steps = ["open 1", "close", None, None, None, "open 22", "close", "open 3", "crash"]
     texts = [f"2024-03-01 08:00:00, Info CBS {step}" if step else "noise" for step in steps]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from logkiln.functions.times import HOUR, utc
 from logkiln.jobs.training import train_and_test
 from logkiln.models.classifier import EventClassifier
+from logkiln.models.drift import input_drift
 from logkiln.models.forecast import forecast_hourly
 from logkiln.models.load_states import cluster_profiles, hourly_profiles
 from logkiln.models.rarity import flag_highest
@@ -90,6 +91,14 @@ def test_the_streamed_model_rates_critical_events_above_harmless_ones(spark, sam
     assert scored.count() == read_table(spark, sample_dir, "topic_messages").count()
 
 
+def test_drift_is_reported_for_the_input_that_moved(spark):
+    usual = [event(cpu_usage=20 + n % 20, memory_usage_mb=1000 + n) for n in range(100)]
+    overloaded = [row | {"cpu_usage": 97.5} for row in usual]
+    drift = input_drift(frame(spark, usual), frame(spark, overloaded))
+    assert rows(drift.where("drifted").select("input", "most_moved_bin")) == [("cpu_usage", "90")]
+    assert rows(drift.where("NOT drifted").select("stability_index")) == [(0.0,)] * 6
+
+
 def test_rarity_ranks_critical_events_and_extreme_readings_high(spark, sample_dir):
     extreme = " OR ".join(
         f"(isfinite({m}) AND {m} > (SELECT quantile({m}, 0.99) FROM cold_events))" for m in METRICS
@@ -113,21 +122,24 @@ def test_rarity_is_finite_and_flags_exactly_the_top_percent(spark, awkward_dir):
 
 
 def test_tied_scores_flag_the_earliest_records(spark):
-    tied = spark.range(201).select(F.col("id").alias("record_id"), F.lit(1.0).alias("anomaly_score"))
+    tied = spark.range(201).selectExpr("id AS record_id", "1D AS anomaly_score")
     assert_same_rows(flag_highest(tied).where("flagged").select("record_id"), [(0,), (1,), (2,)])
 
 
 def test_the_forecast_beats_repeating_last_week(spark, sample_dir):
-    hourly = "SELECT service_name, date_trunc('hour', timestamp), count(*) FROM cold_events GROUP BY ALL"
+    hourly = """
+        SELECT service_name, date_trunc('hour', timestamp), count(*)
+        FROM cold_events GROUP BY ALL"""
     counts = {row[:2]: row[2] for row in rows(run_sql(duckdb_over(sample_dir), hourly))}
     found = rows(learning.forecast_hourly_events(spark, sample_dir))
-    services = {s for s, hour in counts if s is not None and hour and utc(2024, 2, 15) <= hour < CUT}
+    services = {s for s, h in counts if s is not None and h and utc(2024, 2, 15) <= h < CUT}
+    week = [CUT + n * HOUR for n in range(168)]
     assert_same_rows(
         [row[:3] for row in found],
-        [(s, h, counts.get((s, h), 0)) for s in services for h in (CUT + n * HOUR for n in range(168))],
+        [(s, h, counts.get((s, h), 0)) for s in services for h in week],
     )
     ours = sum((actual - expected) ** 2 for _, _, actual, expected in found)
-    naive = sum((actual - counts.get((s, hour - 168 * HOUR), 0)) ** 2 for s, hour, actual, _ in found)
+    naive = sum((actual - counts.get((s, h - 168 * HOUR), 0)) ** 2 for s, h, actual, _ in found)
     assert ours < naive
 
 

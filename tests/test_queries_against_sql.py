@@ -1,16 +1,21 @@
 """Every query that has a DuckDB statement returns exactly what that statement does."""
 
+import re
+
 import pytest
 
 from logkiln.plans import sql
 from logkiln.plans.catalog import all_queries
-from tests.compare import assert_same_rows, duckdb_over, run_sql
+from tests.compare import assert_same_rows, duckdb_over, physical_plan, run_sql
 
 QUERIES = all_queries()
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
 def check(spark, name, data_dir):
-    actual = QUERIES[name](spark, data_dir).toArrow()
+    result = QUERIES[name](spark, data_dir)
+    assert not UNSCALABLE.search(physical_plan(result))
+    actual = result.toArrow()
     expected = run_sql(duckdb_over(data_dir), sql.statement(name))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types

@@ -81,7 +81,7 @@ def test_numbering_and_top_rows(spark, values):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_numbering_spreads_even_identical_rows(spark):
-    copies = spark.range(6000, numPartitions=12).select(F.lit("hot").alias("key"), F.lit(1).alias("v"))
+    copies = spark.range(6000, numPartitions=12).selectExpr("'hot' AS key", "1 AS v")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "12"}):
         result = numbered(copies, ["key"], ["v"])
         assert largest_task_share(result) < 0.5

@@ -61,7 +61,8 @@ def test_rolling_users(spark, data_dir):
 
 def test_a_later_sketch_of_the_same_day_adds_only_new_users(spark):
     def sketch(users):
-        return daily_user_sketches(frame(spark, [event(severity="ERROR", user_id=u) for u in users]))
+        failures = [event(severity="ERROR", user_id=user) for user in users]
+        return daily_user_sketches(frame(spark, failures))
 
     assert [row[2:] for row in rows(rolling_users(sketch("ab").union(sketch("bc"))))] == [(4, 3, 3)]
 

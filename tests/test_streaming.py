@@ -11,7 +11,7 @@ from logkiln.jobs.end_to_end import system_in_folder
 from logkiln.operators import dashboard
 from logkiln.operators.codec import decode
 from logkiln.operators.enrichment import enrich
-from logkiln.operators.filters import DEFAULT_VIEW
+from logkiln.operators.filters import DEFAULT_VIEW, EVERYTHING
 from logkiln.operators.patterns import distinct_patterns
 from logkiln.plans import sql
 from logkiln.plans.ingestion import stream_two_tiers
@@ -118,6 +118,8 @@ def test_dropping_retries(spark, trial):
     store = dedupe.passed_events(spark, trial.output)
     trial.run(lambda: dedupe.drop_retries(topic, store, trial.checkpoint))
     trial.check(store.read(), "stream_dedupe_messages")
+    assert "RocksDB" in (trial.folder / "checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_upserts(spark, trial):
@@ -153,6 +155,8 @@ def test_live_dashboard(spark, trial):
     expected = dashboard.refresh(read_table(spark, trial.data_dir, "hot_events"), DEFAULT_VIEW, 9)
     assert_same_rows(live().read().events, expected.events)
     assert_same_rows(live().read().panels, expected.panels)
+    with pytest.raises(ValueError, match="was started with the view"):
+        live(view=EVERYTHING).follow(events.stream(), trial.checkpoint, interval=None)
 
 
 @pytest.mark.parametrize("seconds", [4, 61])
