@@ -12,6 +12,8 @@ from logkiln.cli.options import (
     command,
     deliver,
     hot_events_of,
+    parameters_of,
+    read_live_table,
     view_of,
 )
 from logkiln.jobs import publishing
@@ -19,20 +21,19 @@ from logkiln.jobs.end_to_end import run_end_to_end, system_in_folder
 from logkiln.jobs.training import train_and_test
 from logkiln.operators.dashboard import Dashboard, latest, refresh
 from logkiln.operators.filters import EVERYTHING
-from logkiln.operators.health import count_by
 from logkiln.operators.search import has_words
 from logkiln.operators.verdicts import labelled_events
 from logkiln.plans.catalog import all_queries
 from logkiln.schemas import LABEL
+from logkiln.sources.filesystem import Location
 from logkiln.sources.topics import topic_at
-from logkiln.streaming.monitors import EVENT_MONITORS
 
 
 @command("logs", "output", *VIEW, "size", "model", "rows")
 def run(spark: SparkSession, args: Namespace) -> None:
     """Take log files through topic and tiers, all under one folder, and print the dashboard."""
     system = system_in_folder(spark, args.output, classifier=classifier_of(spark, args))
-    _show(run_end_to_end(args.logs, system, view_of(args), args.size), args.rows)
+    _print_dashboard(run_end_to_end(args.logs, system, view_of(args), args.size), args.rows)
 
 
 @command("logs", "topic", "source-zone")
@@ -48,19 +49,10 @@ def republish(spark: SparkSession, args: Namespace) -> None:
     publishing.republish(events, topic_at(spark, args.topic))
 
 
-@command("topic", "output", "quarantine")
-def validate(spark: SparkSession, args: Namespace) -> None:
-    """Store the topic's faultless messages as events, and quarantine the others."""
-    accepted = publishing.accepted_events(spark, args.output)
-    rejected = publishing.quarantine(spark, args.quarantine)
-    publishing.screen(topic_at(spark, args.topic).read(), accepted, rejected)
-    count_by(rejected.read(), "status").show()
-
-
 @command("hot", *VIEW, "size", "rows")
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Print a dashboard's panels and newest events from the hot tier."""
-    _show(refresh(hot_events_of(spark, args), view_of(args), args.size), args.rows)
+    _print_dashboard(refresh(hot_events_of(spark, args), view_of(args), args.size), args.rows)
 
 
 @command("hot", "words", *VIEW, "size", "save", "rows")
@@ -76,10 +68,12 @@ def history(spark: SparkSession, args: Namespace) -> None:
     deliver(view_of(args, EVERYTHING).apply(archive_of(spark, args).read()), args)
 
 
-@command("kind", "table", "save", "rows")
-def show_monitor(spark: SparkSession, args: Namespace) -> None:
-    """Read the live table that a `monitor` keeps."""
-    deliver(EVENT_MONITORS[args.kind](spark, args.table).read(), args)
+@command("what", "table", "save", "rows")
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Read a table that `monitor`, `live-dashboard`, `upsert` or `drop-retries` keeps current."""
+    if not Location(spark, args.table).exists():
+        raise FileNotFoundError(f"no table at {args.table}")
+    deliver(read_live_table(spark, args.what, args.table), args)
 
 
 @command(*ARCHIVE, "labels", "learn-until", "output")
@@ -91,13 +85,14 @@ def train(spark: SparkSession, args: Namespace) -> None:
     spark.read.json(f"{args.output}/quality").show()
 
 
-@command("name", "data", "save", "rows")
+@command("name", "data", "set", "save", "rows")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    deliver(all_queries()[args.name](spark, args.data), args)
+    chosen = all_queries()[args.name]
+    deliver(chosen(spark, args.data, **parameters_of(chosen, args.set or [])), args)
 
 
-def _show(result: Dashboard, rows: int) -> None:
+def _print_dashboard(result: Dashboard, rows: int) -> None:
     is_trend = result.panels["panel"] == "minute"
     result.panels.where(~is_trend).orderBy("panel", "position").show(rows)
     result.panels.where(is_trend).orderBy("position", ascending=False).show(rows)

@@ -1,22 +1,26 @@
 """The options that commands share, and the stores, filters and classifiers that they name."""
 
+import inspect
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logkiln.functions.times import from_iso
 from logkiln.models.classifier import EventClassifier
 from logkiln.operators.dashboard import SNAPSHOT_SIZE
 from logkiln.operators.filters import DEFAULT_VIEW, EventFilter
 from logkiln.operators.scoring import DEFAULT_RULE, Classifier
 from logkiln.operators.tiers import COLD, HOT
-from logkiln.plans.catalog import all_queries
+from logkiln.plans.catalog import Query, all_queries
 from logkiln.sources import tiers
 from logkiln.sources.parquet_table import ParquetTable
-from logkiln.streaming.dashboard import DEFAULT_REFRESH
+from logkiln.streaming.dashboard import DEFAULT_REFRESH, LiveDashboard
+from logkiln.streaming.dedupe import passed_events
 from logkiln.streaming.monitors import EVENT_MONITORS
+from logkiln.streaming.upsert import KeyedHotTier
 
 Action = Callable[[SparkSession, Namespace], None]
 
@@ -25,6 +29,23 @@ ARCHIVE = ("archive", "by-date")
 STREAM = ("checkpoint", "interval", "drain")
 VIEW = ("severities", "services", "event-types", "since", "until")
 
+# How to read what the streams other than monitors keep current.
+_LIVE_TABLES = {
+    "panels": lambda spark, path: LiveDashboard(spark, path).read().panels,
+    "snapshot": lambda spark, path: LiveDashboard(spark, path).read().events,
+    "upserts": lambda spark, path: KeyedHotTier(spark, path).read(),
+    "first-deliveries": lambda spark, path: passed_events(spark, path).read(),
+}
+
+# How to read a query's parameter from text, by its type.
+_PARAMETER_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    datetime: from_iso,
+    timedelta: lambda days: timedelta(days=float(days)),
+}
+
 
 def _needed(text: str, **more: object) -> dict[str, object]:
     return {"help": text, "required": True, **more}
@@ -35,13 +56,17 @@ def _optional(text: str, default: object = None, **more: object) -> dict[str, ob
     return {"help": shown, "default": default, **more}
 
 
+def _switch(text: str) -> dict[str, object]:
+    return {"help": text, "action": "store_true"}
+
+
 OPTIONS = {
     # Places
     "logs": _needed("a log file, or a folder of them"),
     "topic": _needed("kafka://host:port/name, or a folder in its place"),
     "hot": _needed("the hot tier: a folder, or es://host:port/index"),
     "archive": _needed("the archive's folder"),
-    "by-date": _optional("the archive is partitioned by event date first", action="store_true"),
+    "by-date": _switch("the archive is partitioned by event date first"),
     "quarantine": _needed("the folder for messages that are set aside"),
     "labels": _needed("a Parquet table of analysts' verdicts"),
     "searches": _needed("a Parquet table of saved searches"),
@@ -51,28 +76,30 @@ OPTIONS = {
     "checkpoint": _needed("the folder in which a stream keeps its progress"),
     "start": _optional("where to begin at first", "earliest", choices=["earliest", "latest"]),
     "tiers": _optional("the tiers to write", [HOT, COLD], nargs="+", choices=[HOT, COLD]),
-    "drain": _optional("process what has arrived, then stop", action="store_true"),
+    "drain": _switch("process what has arrived, then stop"),
     "interval": _optional("seconds between micro-batches", 0, type=float),
     "archive-interval": _optional("the same for the archive", 60, type=float),
     "refresh": _optional("seconds between refreshes", DEFAULT_REFRESH, type=float),
-    "kind": _needed("which live table", choices=EVENT_MONITORS),
+    "kind": _needed("the table to keep current", choices=EVENT_MONITORS),
+    "what": _needed("what the table holds", choices=[*EVENT_MONITORS, *_LIVE_TABLES]),
     # Events
     "source-zone": _optional("the time zone of the times in the logs", "UTC"),
     "model": _optional("a saved classifier, to use instead of the scoring rule"),
     "severities": _optional("severities to take; give none for all", nargs="*"),
     "services": _optional("services to take; give none for all", nargs="*"),
     "event-types": _optional("event types to take; give none for all", nargs="*"),
-    "since": _optional("the first time included, in UTC", type=datetime.fromisoformat),
-    "until": _optional("the first time excluded, in UTC", type=datetime.fromisoformat),
+    "since": _optional("the first time included, in UTC", type=from_iso),
+    "until": _optional("the first time excluded, in UTC", type=from_iso),
     "size": _optional("how many newest events", SNAPSHOT_SIZE, type=int),
     "words": _needed("the words that a message must have"),
     # Training and upkeep
-    "learn-until": _needed("later verdicts only test the model", type=datetime.fromisoformat),
+    "learn-until": _needed("later verdicts only test the model", type=from_iso),
     "retention-days": _optional("how long the hot tier keeps a row", 7, type=float),
     "target-mb": _optional("the size of a compacted file", 128, type=int),
     # Queries
     "name": _needed("a query from `logkiln list`", choices=all_queries(), metavar="NAME"),
     "data": _needed("a folder with one <table>.parquet per table"),
+    "set": _optional("the query's parameters; lengths of time in days", nargs="+", metavar="K=V"),
     "save": _optional("write the result as Parquet to this new folder instead of printing it"),
     "rows": _optional("how many rows to print", 20, type=int),
 }
@@ -95,7 +122,7 @@ def command(*options: str) -> Callable[[Action], Command]:
 
 def archive_of(spark: SparkSession, args: Namespace) -> ParquetTable:
     """The archive, which must exist."""
-    return tiers.archive(spark, args.archive, bool(args.by_date)).existing()
+    return tiers.archive(spark, args.archive, args.by_date).existing()
 
 
 def hot_events_of(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -120,6 +147,26 @@ def view_of(args: Namespace, default: EventFilter = DEFAULT_VIEW) -> EventFilter
     return replace(default, **given)
 
 
+def parameters_of(query: Query, assignments: Sequence[str]) -> dict[str, object]:
+    """Keyword arguments for a query, from text such as `since=2024-03-01`."""
+    _, _, *parameters = inspect.signature(query).parameters.values()
+    readers = {p.name: read for p in parameters if (read := _PARAMETER_READERS.get(p.annotation))}
+    arguments = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in readers:
+            raise ValueError(f"{query.__name__} takes {sorted(readers)} here, not {name!r}")
+        arguments[name] = readers[name](text)
+    return arguments
+
+
+def read_live_table(spark: SparkSession, what: str, path: str) -> DataFrame:
+    """What a stream has put under `path` so far."""
+    if what in EVENT_MONITORS:
+        return EVENT_MONITORS[what](spark, path).read()
+    return _LIVE_TABLES[what](spark, path)
+
+
 def deliver(result: DataFrame, args: Namespace) -> None:
     """Save the whole result, or print its first rows."""
     if args.save:

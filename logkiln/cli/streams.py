@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logkiln.cli.options import ARCHIVE, STREAM, VIEW, classifier_of, command, pace_of, view_of
 from logkiln.jobs.publishing import FILE_LINE
+from logkiln.jobs.screening import screen, screened_messages
 from logkiln.operators.enrichment import enrich
 from logkiln.operators.tiers import COLD, HOT
 from logkiln.schemas import SAVED_SEARCH
@@ -13,7 +14,7 @@ from logkiln.sources import tiers
 from logkiln.sources.log_files import stream_log_lines
 from logkiln.sources.topics import topic_at
 from logkiln.streaming import dedupe, notices
-from logkiln.streaming.control import await_all
+from logkiln.streaming.control import await_all, consume
 from logkiln.streaming.dashboard import LiveDashboard
 from logkiln.streaming.ingest import TwoTierIngest, publish_lines
 from logkiln.streaming.monitors import EVENT_MONITORS
@@ -34,7 +35,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     job = TwoTierIngest(
         topic=topic_at(spark, args.topic),
         hot=tiers.hot_tier_at(spark, args.hot),
-        cold=tiers.archive(spark, args.archive, bool(args.by_date)),
+        cold=tiers.archive(spark, args.archive, args.by_date),
         hot_checkpoint=f"{args.checkpoint}/{HOT}",
         cold_checkpoint=f"{args.checkpoint}/{COLD}",
         classifier=classifier_of(spark, args),
@@ -57,6 +58,13 @@ def drop_retries(spark: SparkSession, args: Namespace) -> None:
     await_all(dedupe.drop_retries(topic, store, args.checkpoint, pace_of(args)))
 
 
+@command("topic", "output", *STREAM)
+def validate(spark: SparkSession, args: Namespace) -> None:
+    """Store the topic's faultless messages as events, and quarantine the others."""
+    topic, store = topic_at(spark, args.topic), screened_messages(spark, args.output)
+    await_all(consume(topic, screen, store, args.checkpoint, pace_of(args)))
+
+
 @command("topic", "output", *VIEW, "size", "model", "checkpoint", "refresh", "drain")
 def live_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Keep a dashboard's snapshot and panels current, straight from the topic."""
@@ -66,7 +74,7 @@ def live_dashboard(spark: SparkSession, args: Namespace) -> None:
 
 @command("kind", "topic", "output", "model", *STREAM)
 def monitor(spark: SparkSession, args: Namespace) -> None:
-    """Keep the per-minute trend, the status board, error rates or alert episodes current."""
+    """Keep the trend, the status board, error rates, alert episodes or notifications current."""
     table = EVENT_MONITORS[args.kind](spark, args.output)
     await_all(table.follow(_live_events(spark, args), args.checkpoint, pace_of(args)))
 

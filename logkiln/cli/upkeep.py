@@ -7,7 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 from logkiln.cli.options import ARCHIVE, archive_of, classifier_of, command
-from logkiln.jobs import maintenance, publishing, rewrites
+from logkiln.jobs import maintenance, rewrites, screening
 from logkiln.operators.health import count_by, summarize
 from logkiln.schemas import EVENT
 from logkiln.sources.parquet_table import ParquetTable
@@ -19,7 +19,7 @@ from logkiln.sources.topics import topic_at
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Add the topic's events that the archive lacks."""
     messages, archive = topic_at(spark, args.topic).read(), archive_of(spark, args)
-    set_aside = publishing.quarantine(spark, args.quarantine)
+    set_aside = screening.quarantine(spark, args.quarantine)
     summarize(maintenance.backfill(messages, archive, set_aside, classifier_of(spark, args))).show()
 
 

@@ -24,9 +24,14 @@ def utc(year: int, month: int, day: int, *time_of_day: int) -> datetime:
     return datetime(year, month, day, *time_of_day, tzinfo=UTC)
 
 
+def from_iso(text: str) -> datetime:
+    """The instant that an ISO date or time names. Without zone it is taken as UTC."""
+    return _zoned(datetime.fromisoformat(text))
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal. A `datetime` without zone is taken as UTC."""
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+    return F.lit(_zoned(moment))
 
 
 def micros(length: timedelta) -> int:
@@ -101,3 +106,7 @@ def iso_text(time: Column | str) -> Column:
     return F.concat(
         F.replace(clock_text(time), F.lit(" "), F.lit("T")), F.lit("."), F.lpad(fraction, 6, "0")
     )
+
+
+def _zoned(moment: datetime) -> datetime:
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

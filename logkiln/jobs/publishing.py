@@ -1,25 +1,18 @@
-"""Putting events on the topic, and sorting what is on it into good and bad."""
+"""Putting events on the topic: the lines of log files, or stored events for a replay."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from logkiln.functions.numbers import floor_div
 from logkiln.operators.codec import encode, events_to_envelopes
 from logkiln.operators.log_parsing import split_lines, to_envelopes
-from logkiln.operators.topic_quality import OK, validate
-from logkiln.schemas import CONTENT_COLUMNS, EVENT, MESSAGE
-from logkiln.scratch import materialize
 from logkiln.sources.log_files import read_log_lines
-from logkiln.sources.parquet_table import ParquetTable
 from logkiln.sources.topics import Topic
 
 FILE_LINE = ["file_id", "line_no"]
 LARGE_FILE_BYTES = 8 * 1024 * 1024
 
 _SPREAD_LINES = 1024
-_ACCEPTED = StructType([MESSAGE["record_id"], *(EVENT[name] for name in CONTENT_COLUMNS)])
-_QUARANTINED = StructType([*MESSAGE, StructField("status", StringType())])
 
 
 def publish_log_path(path: str, topic: Topic, source_zone: str = "UTC") -> None:
@@ -46,25 +39,3 @@ def publish_log_table(
 def republish(events: DataFrame, topic: Topic) -> None:
     """Publish stored events again, as their senders would have, so that history can be replayed."""
     topic.publish(encode(events_to_envelopes(events)))
-
-
-def accepted_events(spark: SparkSession, path: str) -> ParquetTable:
-    """Where faultless messages go, decoded."""
-    return ParquetTable(spark, path, _ACCEPTED)
-
-
-def quarantine(spark: SparkSession, path: str) -> ParquetTable:
-    """Where faulty messages go, with their bytes, topic position and `status`."""
-    return ParquetTable(spark, path, _QUARANTINED)
-
-
-def screen(messages: DataFrame, accepted: ParquetTable, rejected: ParquetTable) -> None:
-    """Write each message to exactly one of the two tables. The messages are read once."""
-    is_ok = F.col("status") == OK
-    checked = materialize(
-        validate(messages)
-        .withColumn("value", F.when(~is_ok, F.col("value")))
-        .select(*_QUARANTINED.names, *CONTENT_COLUMNS)
-    )
-    rejected.load(checked.where(~is_ok))
-    accepted.load(checked.where(is_ok))

@@ -15,6 +15,9 @@ from logkiln.scratch import Measured, materialize, measure
 
 WILDCARD = "<*>"
 
+# The tail of an enumeration: four or more single words, each after a comma or semicolon.
+_LIST_TAIL = r"(?:[,;] [^\s,;]++){4,}+"
+
 
 def assign_templates(events: DataFrame, min_variants: int = 3, max_passes: int = 4) -> DataFrame:
     """Add `template_id`, `template` and `template_events`; all are null for a null message."""
@@ -32,14 +35,15 @@ def learn_templates(patterns: DataFrame, min_variants: int, max_passes: int) ->
     """Add a `template` to each distinct `pattern`.
 
     Every line of a message is learned on its own. Lines that follow one of the same template are
-    left out, so stack traces of different depth share a template.
+    left out, so stack traces of different depth share a template, as do lists of different length.
     """
+    shortened = F.regexp_replace("line", _LIST_TAIL, " ...")
     keyed = patterns.withColumn("digest", F.md5("pattern"))
     lines = keyed.select("digest", F.posexplode(F.split("pattern", "\n")).alias("index", "line"))
     shapes = materialize(
         lines.select("line")
         .distinct()
-        .withColumn("words", F.regexp_extract_all("line", F.lit(r"\S++"), 0))
+        .withColumn("words", F.regexp_extract_all(shortened, F.lit(r"\S++"), 0))
     )
     for _ in range(max_passes):
         variable = measure(_variable_places(shapes, min_variants))

@@ -9,10 +9,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logkiln.functions.events import is_alert, present
-from logkiln.functions.times import MINUTE
+from logkiln.functions.events import is_alert, is_failure, present
+from logkiln.functions.times import HOUR, MINUTE, SECOND, micros, micros_between, slot_number
 from logkiln.scaling.components import connected_components
 from logkiln.scaling.joins import lookup
+from logkiln.scaling.ordered import with_previous
 from logkiln.scaling.sessions import joint_span, slot_spans, with_session_start
 from logkiln.scratch import materialize
 
@@ -61,6 +62,29 @@ def group_incidents(events: DataFrame, gap: timedelta = 5 * MINUTE) -> DataFrame
     return linked.unionByName(alone)
 
 
+def failure_paths(events: DataFrame, within: timedelta = 5 * MINUTE) -> DataFrame:
+    """How often a user's failure in one service is followed, as their next, by one in another.
+
+    A path that many users take in one direction suggests that the second service needs the first.
+    """
+    is_named = (F.col("user_id") != "") & (F.col("service_name") != "")
+    order = ["timestamp", "service_name"]
+    failures = events.where(is_failure() & is_named & present("timestamp"))
+    steps = materialize(failures.select("user_id", *order).distinct())
+    source = F.col("previous.service_name")
+    delay = micros_between("previous.timestamp", "timestamp")
+    return (
+        with_previous(steps, ["user_id"], order, slot_number("timestamp", HOUR))
+        .where((source != F.col("service_name")) & delay.between(1, micros(within)))
+        .groupBy(source.alias("from_service"), F.col("service_name").alias("to_service"))
+        .agg(
+            F.count("*").alias("step_count"),
+            F.count_distinct("user_id").alias("user_count"),
+            F.avg(delay / micros(SECOND)).alias("mean_delay_seconds"),
+        )
+    )
+
+
 def _with_node(cells: DataFrame, gap: timedelta) -> DataFrame:
     """Add each cell's `node`: the least cell of its service's session, or itself without one."""
     placed = _with_least_of_session(cells, "service", "cell", gap)

@@ -1,17 +1,27 @@
-"""What the lines of a file say together: multi-line records, context and usual order.
+"""What the lines of a file say together: records, context, usual order and clock jumps.
 
 One file can hold a large share of all lines, so files are worked on in blocks of line numbers.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logkiln.functions.evaluation import with_column_once
 from logkiln.functions.events import is_failure, present
 from logkiln.functions.numbers import floor_div
 from logkiln.functions.text import mask_numbers
-from logkiln.operators.log_parsing import is_regular, line_message, line_service, line_severity
+from logkiln.functions.times import MINUTE, SECOND, micros, micros_between
+from logkiln.operators.log_parsing import (
+    is_regular,
+    line_message,
+    line_service,
+    line_severity,
+    line_time,
+)
 from logkiln.scaling.joins import lookup
-from logkiln.scaling.ordered import in_blocks, running
+from logkiln.scaling.ordered import in_blocks, with_previous
 from logkiln.scratch import materialize
 
 BLOCK_LINES = 16_384
@@ -83,14 +93,7 @@ def sequence_odds(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
     """
     pattern = mask_numbers(line_message()).alias("pattern")
     steps = materialize(lines.where(is_regular()).select("file_path", *_FILE_ORDER, pattern))
-    linked = running(
-        steps.withColumn("previous", _place("pattern")),
-        keys=["file_path"],
-        order=_FILE_ORDER,
-        block=floor_div(F.col("line_no"), block_lines),
-        folds={"previous": F.max},
-        include_current=False,
-    )
+    linked = _with_previous_line(steps, "pattern", block_lines)
     transitions = materialize(
         linked.where(F.col("previous").isNotNull()).select(
             "line_id", F.col("previous.pattern").alias("previous_pattern"), "pattern"
@@ -106,6 +109,36 @@ def sequence_odds(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
     return lookup(transitions, odds, pair)
 
 
+def clock_jumps(
+    lines: DataFrame, tolerance: timedelta = MINUTE, block_lines: int = BLOCK_LINES
+) -> DataFrame:
+    """The lines whose time lies more than `tolerance` before that of the last timed line above.
+
+    After such a jump a machine's events sort behind older ones and never reach a dashboard.
+    """
+    time = F.when(is_regular(), line_time())
+    timed = with_column_once(lines, "line_time", time).where(present("line_time"))
+    times = materialize(timed.select("file_path", *_FILE_ORDER, "line_time"))
+    setback = micros_between("line_time", "previous.line_time")
+    return (
+        _with_previous_line(times, "line_time", block_lines)
+        .where(setback > micros(tolerance))
+        .select(
+            "line_id",
+            "file_path",
+            "line_no",
+            F.col("previous.line_time").alias("previous_time"),
+            "line_time",
+            floor_div(setback, micros(SECOND)).alias("seconds_back"),
+        )
+    )
+
+
+def _with_previous_line(lines: DataFrame, carried: str, block_lines: int) -> DataFrame:
+    block = floor_div(F.col("line_no"), block_lines)
+    return with_previous(lines, ["file_path"], _FILE_ORDER, block, carried)
+
+
 def _place(*payload: str) -> Column:
     """A struct that sorts lines into file order."""
     return F.struct(*_FILE_ORDER, *payload)

@@ -22,15 +22,16 @@ from logkiln.scaling.ordered import running
 from logkiln.scaling.sessions import slot_spans, with_session_start
 from logkiln.scratch import materialize, measure
 
+WAIT = 10 * MINUTE
+CHANNEL = ("service_name", "event_type")
 SMALL_FLOOD_INSTANTS = 1_000_000
 
-_CHANNEL = ("service_name", "event_type")
-_FLOOD = ("session_start", *_CHANNEL)
+_FLOOD = ("session_start", *CHANNEL)
 _COUNTS = ("alert_count", "critical_count")
 
 
 def throttle(
-    events: DataFrame, wait: timedelta = 10 * MINUTE, small_flood: int = SMALL_FLOOD_INSTANTS
+    events: DataFrame, wait: timedelta = WAIT, small_flood: int = SMALL_FLOOD_INSTANTS
 ) -> DataFrame:
     """One row per notification, with the alerts it stands for. Suppressed alerts add no wait.
 
@@ -38,13 +39,13 @@ def throttle(
     """
     instants = materialize(
         events.where(is_alert() & present("timestamp"))
-        .groupBy(*_CHANNEL, "timestamp")
+        .groupBy(*CHANNEL, "timestamp")
         .agg(F.count("*").alias("alert_count"), F.count_if(is_critical()).alias("critical_count"))
     )
     flood = Window.partitionBy(*_FLOOD)
-    spans = slot_spans(instants, _CHANNEL, wait, F.count("*").alias("instants"))
+    spans = slot_spans(instants, CHANNEL, wait, F.count("*").alias("instants"))
     slots = measure(
-        with_session_start(spans, _CHANNEL, wait).select(
+        with_session_start(spans, CHANNEL, wait).select(
             *_FLOOD,
             "slot",
             (F.sum("instants").over(flood) > small_flood).alias("is_large"),
@@ -54,7 +55,7 @@ def throttle(
 
     # From here on, `at` is the number of microseconds since the start of the flood.
     placed = lookup(
-        instants.withColumn("slot", slot_number("timestamp", wait)), slots, [*_CHANNEL, "slot"]
+        instants.withColumn("slot", slot_number("timestamp", wait)), slots, [*CHANNEL, "slot"]
     ).withColumn("at", micros_between("session_start", "timestamp"))
 
     columns = [*_FLOOD, "at", *_COUNTS]
@@ -64,7 +65,7 @@ def throttle(
         large = materialize(placed.where("is_large").select(columns))
         assigned = assigned.unionByName(_assign(large, _send_times(large, micros(wait), longest)))
     sent_at = F.timestamp_micros(F.unix_micros("session_start") + F.col("sent")).alias("sent_at")
-    return assigned.groupBy(*_CHANNEL, sent_at).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    return assigned.groupBy(*CHANNEL, sent_at).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
 def _walk(instants: DataFrame, wait: int) -> DataFrame:

@@ -37,6 +37,11 @@ def incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.group_incidents(read_table(spark, data_dir, "hot_events"))
 
 
+def error_propagation_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which service to which users' errors tend to spread, as a hint at root causes."""
+    return incidents.failure_paths(read_table(spark, data_dir, "cold_events"))
+
+
 def silent_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a service logged nothing for more than an hour."""
     return outages.silences(read_table(spark, data_dir, "hot_events"))

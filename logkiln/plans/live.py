@@ -51,6 +51,11 @@ def stream_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(monitors.alert_episodes, stream_table(spark, data_dir, "hot_events"))
 
 
+def stream_throttle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notifications for alerts as they arrive, at most one per service and type in ten minutes."""
+    return _caught_up(monitors.notifications, stream_table(spark, data_dir, "hot_events"))
+
+
 def stream_new_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kinds of message on the topic that the archive has never seen."""
     known = distinct_patterns(read_table(spark, data_dir, "cold_events"))

@@ -59,6 +59,11 @@ def log_sequence_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_structure.sequence_odds(read_table(spark, data_dir, "log_lines"))
 
 
+def log_clock_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the time in a log file leaps back, which hides what follows from the newest events."""
+    return log_structure.clock_jumps(read_table(spark, data_dir, "log_lines"))
+
+
 def publish_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every line of every log file to a topic, and show what a consumer receives."""
     topic = FolderTopic(spark, new_folder(spark, "topic"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logkiln.jobs import publishing
+from logkiln.jobs import publishing, screening
 from logkiln.operators import topic_quality
 from logkiln.operators.codec import decode, detail
 from logkiln.operators.scoring import DEFAULT_RULE
@@ -38,12 +38,9 @@ def score_events_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store faultless messages as events and quarantine the others; report each one's status."""
-    folder = new_folder(spark, "screening")
-    accepted = publishing.accepted_events(spark, f"{folder}/accepted")
-    rejected = publishing.quarantine(spark, f"{folder}/quarantine")
-    publishing.screen(read_table(spark, data_dir, "topic_messages"), accepted, rejected)
-    passed = accepted.read().select("record_id", F.lit(topic_quality.OK).alias("status"))
-    return passed.unionByName(rejected.read().select("record_id", "status"))
+    store = screening.screened_messages(spark, new_folder(spark, "screening"))
+    store.load(screening.screen(read_table(spark, data_dir, "topic_messages")))
+    return store.read().select("record_id", "status")
 
 
 def detail_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.times import DAY, utc
 from logkiln.jobs import maintenance, rewrites
-from logkiln.jobs.publishing import quarantine
+from logkiln.jobs.screening import quarantine
 from logkiln.operators import tiers
 from logkiln.operators.filters import EventFilter
 from logkiln.operators.scoring import DEFAULT_RULE, Classifier

@@ -80,6 +80,17 @@ def running(
     )
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, *carried: str
+) -> DataFrame:
+    """Add `previous`, a struct of the `order` and `carried` columns of the key's row before.
+
+    This is `lag` for keys of any size. `order` must tell the rows of a key apart.
+    """
+    own = rows.withColumn("previous", F.struct(*order, *carried))
+    return running(own, keys, order, block, {"previous": F.max}, include_current=False)
+
+
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add `position`, which counts each key's rows from 1 in the given order."""
     stored = measure(rows)

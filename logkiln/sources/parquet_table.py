@@ -136,10 +136,6 @@ class ParquetTable:
         draft.create("\n".join(supersedes))
         draft.rename(self._root / _COMMITTED / revision)
 
-    def has_commit(self, name: str) -> bool:
-        """Whether a revision was committed under this name."""
-        return (self._root / _COMMITTED).has_match(f"{name}-*")
-
     def _superseded_by(self, revisions: Sequence[str]) -> list[str]:
         markers = (self._root / _COMMITTED / revision for revision in revisions)
         return [file.decode() for marker in markers for file in marker.read_bytes().splitlines()]

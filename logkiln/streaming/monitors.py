@@ -1,7 +1,7 @@
-"""Tables that stay current while events arrive: trend, status board, error rates and episodes.
+"""Tables that stay current while events arrive, such as the trend and the status board.
 
-None of them uses a watermark. An event counts however late it comes, so each table always equals
-the batch result over what has arrived. Their state grows with time and services, not with events.
+None of them uses a watermark, so an event counts however late it comes. Their state grows with
+time and services, not with events.
 """
 
 from dataclasses import dataclass
@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logkiln.functions.events import health_counts
+from logkiln.functions.events import health_counts, is_alert
+from logkiln.functions.times import micros, micros_between
 from logkiln.operators.alerts import EPISODE_GAP, EPISODES_SCHEMA, episodes, merge_episodes
 from logkiln.operators.patterns import with_pattern
+from logkiln.operators.throttling import CHANNEL, WAIT, throttle
 from logkiln.operators.trends import per_minute, sliding_error_rates
-from logkiln.scaling.joins import by_size
+from logkiln.scaling.joins import by_size, lookup
 from logkiln.scratch import measure
 from logkiln.sources.live_table import LiveTable, last_per_key
 from logkiln.streaming.control import Transform, maintain
@@ -94,11 +96,37 @@ def alert_episodes(spark: SparkSession, path: str, gap: timedelta = EPISODE_GAP)
     needed = ["service_name", "timestamp", "severity", "ai_score", "ai_category"]
     return Monitor(
         LiveTable(spark, path, EPISODES_SCHEMA, partial(merge_episodes, gap=gap)),
-        on_stream=lambda events: events.select(*needed),
+        on_stream=partial(_alerts, columns=needed),
         on_batch=partial(episodes, gap=gap),
     )
 
 
+def notifications(spark: SparkSession, path: str, wait: timedelta = WAIT) -> Monitor:
+    """At most one notification per service and event type in any `wait`, with its alert counts.
+
+    A notification cannot be taken back. An alert from before the latest one is therefore added to
+    that, so this table equals the batch result only while micro-batches come in time order.
+    """
+    schema = (
+        "service_name string, event_type string, sent_at timestamp, "
+        "alert_count bigint, critical_count bigint"
+    )
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("alert_count", "critical_count"))
+        return parts.groupBy(*CHANNEL, "sent_at").agg(*sums)
+
+    def notify(alerts: DataFrame) -> DataFrame:
+        latest = table.read().groupBy(*CHANNEL).agg(F.max("sent_at").alias("last_sent"))
+        is_covered = micros_between("last_sent", "timestamp") < micros(wait)
+        time = F.when(is_covered, F.col("last_sent")).otherwise(F.col("timestamp"))
+        return throttle(lookup(alerts, latest, CHANNEL, "left").withColumn("timestamp", time), wait)
+
+    table = LiveTable(spark, path, schema, add_up)
+    needed = [*CHANNEL, "timestamp", "severity", "ai_category"]
+    return Monitor(table, on_stream=partial(_alerts, columns=needed), on_batch=notify)
+
+
 def new_patterns(spark: SparkSession, path: str, known: DataFrame) -> Monitor:
     """Message patterns that are not `known`, with their count and first arrival.
 
@@ -132,10 +160,16 @@ def new_patterns(spark: SparkSession, path: str, known: DataFrame) -> Monitor:
     )
 
 
+def _alerts(events: DataFrame, columns: list[str]) -> DataFrame:
+    """Narrow a stream down. What is done to a micro-batch no longer reaches the scan."""
+    return events.where(is_alert()).select(columns)
+
+
 # The monitors that need nothing but a stream of events, by name.
 EVENT_MONITORS = {
     "trend": minute_trend,
     "status": status_board,
     "error-rates": error_rates,
     "episodes": alert_episodes,
+    "notifications": notifications,
 }

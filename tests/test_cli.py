@@ -9,9 +9,7 @@ from logkiln.plans.catalog import all_queries
 from logkiln.sources.tiers import archive, hot_tier
 from logkiln.sources.topics import FolderTopic
 from logkiln.streaming.dashboard import LiveDashboard
-from logkiln.streaming.dedupe import passed_events
 from logkiln.streaming.notices import alert_destinations, search_notices
-from logkiln.streaming.upsert import KeyedHotTier
 
 LOG = """\
 2024-03-01 08:00:00, Info CBS Package staged
@@ -68,6 +66,7 @@ def test_streams_from_a_watched_folder(spark, tmp_path, run):
     run("live-dashboard --topic @topic --output @live --checkpoint @refreshing --size 5 --drain")
     assert alert_destinations(spark, f"{tmp_path}/alerts").read().count() == 6
     assert LiveDashboard(spark, f"{tmp_path}/live").read().events.count() == 5
+    assert "|summary|total|1|5|" in run("show --what panels --table @live")
 
 
 def test_every_way_to_undo_a_double_publication(spark, tmp_path, run):
@@ -82,21 +81,24 @@ def test_every_way_to_undo_a_double_publication(spark, tmp_path, run):
 
     run("drop-retries --topic @topic --output @firsts --checkpoint @dropping --drain")
     run("upsert --topic @topic --output @keyed --checkpoint @upserting --drain")
-    assert passed_events(spark, f"{tmp_path}/firsts").read().count() == 4
-    assert KeyedHotTier(spark, f"{tmp_path}/keyed").read().count() == 4
+    assert run("show --what first-deliveries --table @firsts").count("winlog_") == 4
+    assert run("show --what upserts --table @keyed").count("winlog_") == 4
 
 
 def test_watching_and_checking_a_topic(spark, tmp_path, run, awkward_dir):
     run("publish --logs @logs --topic @topic")
     run("monitor --kind status --topic @topic --output @board --checkpoint @counting --drain")
-    assert "|CBS|2|1|0|1|" in run("show-monitor --kind status --table @board")
+    assert "|CBS|2|1|0|1|" in run("show --what status --table @board")
 
     searches = f"--searches {awkward_dir}/saved_searches.parquet"
     run(f"watch-searches --topic @topic {searches} --output @hits --checkpoint @watching --drain")
     assert search_notices(spark, f"{tmp_path}/hits").read().count() == 1
 
     dump = f"{awkward_dir}/topic_messages.parquet"
-    assert "|malformed|" in run(f"validate --topic {dump} --output @good --quarantine @bad")
+    for _ in range(2):
+        run(f"validate --topic {dump} --output @screened --checkpoint @screening --drain")
+    screened = spark.read.parquet(f"{tmp_path}/screened")
+    assert screened.count() == 300 and not screened.where("status = 'malformed'").isEmpty()
 
 
 def test_a_streamed_tier_survives_the_deletion_of_its_superseded_files(spark, tmp_path, run):
@@ -122,3 +124,11 @@ def test_ready_made_queries(spark, tmp_path, run, awkward_dir):
     assert len(run("list").splitlines()) == len(all_queries())
     run(f"query --name health_summary --data {awkward_dir} --save @result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 1
+
+
+def test_parameters_of_ready_made_queries(run, awkward_dir):
+    trend = f"query --name service_trend_dense --data {awkward_dir} --set"
+    shown = run(f"{trend} since=2024-03-01 until=2024-03-01T02:00+01:00")
+    assert shown.count("|CBS|") == 1
+    with pytest.raises(ValueError, match="'since', 'until'"):
+        run(f"{trend} typo=1")

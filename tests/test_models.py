@@ -185,6 +185,8 @@ def test_templates_are_recovered_from_their_messages(spark):
     forms = {
         "Bundle {} found, revision 3.7": "Bundle <*> found, revision #.#",
         "User {} opened /srv/{}/notes for reading": "User <*> opened <*> for reading",
+        "Skipped these: oak; yew; box; {}; {}": "Skipped these: oak ...",
+        "Skipped these: oak" + "; yew" * 5000: "Skipped these: oak ...",
         "Shelf lock taken": "Shelf lock taken",
         "Shelf lock released": "Shelf lock released",
         "Worker 7 crashed\n  in {}": "Worker # crashed\nin <*>",

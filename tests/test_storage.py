@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logkiln.jobs import maintenance
-from logkiln.jobs.publishing import quarantine
+from logkiln.jobs.screening import quarantine, screen, screened_messages
 from logkiln.plans.storage import compact_archive
 from logkiln.schemas import EVENT, EVENT_COLUMNS
 from logkiln.sources.live_table import LiveTable, last_per_key
@@ -29,6 +29,10 @@ def files_in_use(table):
     return maintenance.file_inventory(table).count()
 
 
+def revisions(folder):
+    return list(folder.rglob("_committed/*"))
+
+
 def data_files(folder):
     return set(folder.rglob("*.parquet"))
 
@@ -102,22 +106,22 @@ def test_superseded_files_are_never_opened_again(spark, tmp_path, cold):
     assert ids(cold) == ["a", "b"]
 
 
-def test_a_revision_with_the_wrong_row_count_changes_nothing(spark, cold):
+def test_a_revision_with_the_wrong_row_count_changes_nothing(spark, tmp_path, cold):
     cold.load(frame(spark, [event("a"), event("b")]))
     files = [row["file"] for row in records(maintenance.file_inventory(cold))]
     with pytest.raises(RuntimeError, match="1 rows instead of 2"):
         cold.commit(frame(spark, [event("a")]), "lossy", files, expected_rows=2)
-    assert ids(cold) == ["a", "b"] and not cold.has_commit("lossy")
+    assert ids(cold) == ["a", "b"] and not revisions(tmp_path)
 
 
-def test_compaction_follows_the_target_size_and_spares_large_files(spark, cold):
+def test_compaction_follows_the_target_size_and_spares_large_files(spark, tmp_path, cold):
     for name in "abcdef":
         cold.load(frame(spark, [event(name)]))
     file_bytes = max(row["file_bytes"] for row in records(maintenance.file_inventory(cold)))
     maintenance.compact(cold, target_bytes=file_bytes)
-    assert not cold.has_commit("compaction")
+    assert not revisions(tmp_path)
     maintenance.compact(cold, target_bytes=3 * file_bytes)
-    assert ids(cold) == list("abcdef") and files_in_use(cold) == 2
+    assert ids(cold) == list("abcdef") and files_in_use(cold) == 2 and revisions(tmp_path)
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
@@ -132,6 +136,19 @@ def test_the_compacted_archive_has_all_rows_in_one_file_per_partition(spark, req
     assert max(report["files_before"].to_pylist()) == 4
 
 
+def test_screening_keeps_events_of_good_messages_and_bytes_of_bad_ones(spark, tmp_path):
+    bodies = [{"event_id": "a", "timestamp": "2024-03-01 08:00:00"}, "{cut"]
+    screened_messages(spark, str(tmp_path)).load(screen(message_frame(spark, bodies)))
+    expected = {
+        "accepted": (1, "ok", "a", at(0), None),
+        "quarantined": (2, "malformed", None, None, b"{cut"),
+    }
+    for outcome, row in expected.items():
+        kept = spark.read.parquet(f"{tmp_path}/outcome={outcome}")
+        shown = kept.select("topic_offset", "status", "event_id", "timestamp", "value")
+        assert rows(shown) == [row]
+
+
 def test_a_second_backfill_adds_nothing(spark, tmp_path, cold):
     cold.load(frame(spark, [event("old")]))
     bodies = [{"event_id": "old"}, *({"event_id": "new", "message": m} for m in "ba"), "{cut", None]

@@ -27,7 +27,7 @@ from logkiln.streaming.ingest import publish_lines
 from logkiln.streaming.reviews import AlertReviews
 from logkiln.streaming.upsert import KeyedHotTier
 from tests import awkward_data
-from tests.builders import Feed, deliveries, event, forget_last_commit, frame
+from tests.builders import Feed, at, deliveries, event, forget_last_commit, frame
 from tests.compare import assert_same_rows, duckdb_over, records, rows, run_sql
 
 
@@ -84,6 +84,20 @@ def test_monitors_of_stored_events(spark, trial, open_monitor, query):
     trial.check(open_monitor(spark, trial.output).read(), query)
 
 
+def test_notifications(spark, trial):
+    events = trial.feed("hot_events", order=lambda row: row["timestamp"] or at(0)).stream()
+    trial.run(lambda: monitors.notifications(spark, trial.output).follow(events, trial.checkpoint))
+    trial.check(monitors.notifications(spark, trial.output).read(), "stream_throttle_alerts")
+
+
+def test_a_late_alert_is_counted_but_sends_nothing(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "events", EVENT)
+    feed.deliver(*([event(timestamp=at(m), severity="CRITICAL")] for m in (30, 0, 40)))
+    monitor = monitors.notifications(spark, str(tmp_path / "sent"))
+    await_all(monitor.follow(feed.stream(), str(tmp_path / "checkpoint")))
+    assert_same_rows(monitor.read().select("sent_at", "alert_count"), [(at(30), 2), (at(40), 1)])
+
+
 def test_minute_trend(spark, trial):
     events = decode(trial.topic().read_stream())
     trial.run(lambda: monitors.minute_trend(spark, trial.output).follow(events, trial.checkpoint))
