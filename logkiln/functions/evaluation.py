@@ -1,4 +1,6 @@
-"""Keeping Spark from evaluating a costly expression more than once per row."""
+"""Cheaper ways to phrase two common expressions."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +13,15 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     filter can move towards the scan. It does not copy the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def one_of(name: str, values: Sequence[int] | Sequence[str]) -> Column:
+    """Like `isin`, but quick for thousands of values, for each of which that calls the JVM."""
+    if not values:
+        return F.lit(False)
+    return F.expr(f"`{name}` IN ({', '.join(map(_literal, values))})")
+
+
+def _literal(value: int | str) -> str:
+    """A SQL constant. Text is given by its bytes, which need no escaping."""
+    return f"{value}L" if isinstance(value, int) else f"CAST(X'{value.encode().hex()}' AS STRING)"

@@ -11,6 +11,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_DIGEST_LENGTH = 64
 _WORD = r"\p{javaLetterOrDigit}+"
 _RUN_WITH_DIGIT = r"(?<!\p{Alpha})\p{Alpha}*+\d\p{Alnum}*+"
 
@@ -28,6 +29,11 @@ def preview(text: Column | str) -> Column:
     return F.substring(text, 1, PREVIEW_LENGTH)
 
 
+def fingerprint(text: Column) -> Column:
+    """A stand-in of at most 64 bytes for comparing texts: a short text itself, else its SHA-256."""
+    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
 def words(text: Column | str) -> Column:
     """The distinct lower-cased runs of letters and digits, in any script."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))

@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logkiln.functions.evaluation import one_of
 from logkiln.functions.events import present
 from logkiln.functions.numbers import floor_div, sum_or_zero
 from logkiln.functions.times import DAY, in_period, shifted, time_bounds, utc_date
@@ -95,7 +96,7 @@ def expire(hot: ParquetTable, archive: ParquetTable, retention: timedelta = 7 *
     per_file = census.groupBy("file").sum("kept", "expired").toDF("file", "rows", "expired")
     files, survivors = _files_and_rows(per_file.where(F.col("expired") > 0))
     if files:
-        hot.commit(rows.where(F.col("file").isin(files) & ~is_expired), "expiry", files, survivors)
+        hot.commit(rows.where(one_of("file", files) & ~is_expired), "expiry", files, survivors)
 
     moves = moved.select(day, F.lit(1).alias("moved"))
     return (
@@ -137,7 +138,7 @@ def compact(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> DataF
         # Several tasks per full bin make it rare that two of them meet in one task and one file.
         full_bins = plan.rows.agg(F.sum(size)).first()[0] // target_bytes
         tasks = 4 * max(full_bins, table.spark.sparkContext.defaultParallelism)
-        rows = table.read_files(exact=True).where(F.col("file").isin(files))
+        rows = table.read_files(exact=True).where(one_of("file", files))
         merged = lookup(rows, plan, ["file"]).drop("file").repartition(tasks, "bin")
         table.commit(merged, "compaction", files, row_count, as_distributed=True)
     return before

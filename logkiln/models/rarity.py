@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.text import mask_numbers
 from logkiln.operators.metrics import metric_profile
+from logkiln.scaling.fan_in import in_few_tasks
 from logkiln.scaling.joins import lookup
 from logkiln.scaling.ordered import numbered
 from logkiln.schemas import FACETS
@@ -63,7 +64,8 @@ def flag_highest(scored: DataFrame, one_in: int = 100) -> DataFrame:
     scored = materialize(scored)
     score = F.col("anomaly_score")
     safe_level = max(0.0, 1 - 1 / one_in - 0.001)
-    count, floor = scored.agg(F.count("*"), F.percentile_approx(score, safe_level, 10_000)).first()
+    estimate = F.percentile_approx(score, safe_level, 10_000)
+    count, floor = in_few_tasks(scored).agg(F.count("*"), estimate).first()
     contenders = numbered(scored.where(score >= floor), [], [score.desc(), "record_id"])
     is_flagged = F.col("position") <= -(-count // one_in)
     others = scored.where(score < floor).withColumn("flagged", F.lit(False))

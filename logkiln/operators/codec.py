@@ -5,7 +5,6 @@ No message is lost and none raises an error: what cannot be read becomes null.
 
 import secrets
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,11 @@ from logkiln.functions.numbers import to_double, to_int
 from logkiln.functions.times import iso_text, parse_time
 from logkiln.schemas import DETAIL_COLUMNS, ENVELOPE, ENVELOPE_FIELDS
 
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": "fault",
+    "maxStringLen": str(2**31 - 1),
+}
 _FAULT = StructField("fault", StringType())
 
 # Messages are parsed inside a frame with this seal. It is random, so no message can imitate it.
@@ -51,7 +54,7 @@ def read_envelopes(messages: DataFrame, fields: Sequence[str] = ENVELOPE_FIELDS)
     `is_object` says that `value` is exactly one complete JSON object; if not, all fields are null.
     `bad_details` says that such an object has `details` which are no object.
     """
-    parsed = with_column_once(messages, "_parsed", _parsed_value(tuple(fields)))
+    parsed = with_column_once(messages, "_parsed", _parsed_value(fields))
     return parsed.selectExpr(
         "*",
         *(f"_parsed.envelope.{name}" for name in fields),
@@ -76,8 +79,7 @@ def detail(key: str) -> Column:
     return F.col("details")[key]
 
 
-@cache
-def _parsed_value(fields: tuple[str, ...]) -> Column:
+def _parsed_value(fields: Sequence[str]) -> Column:
     """A struct of the `envelope` and whether it `has_fault`, or null if `value` is no object.
 
     `from_json` ignores what follows the first value and salvages parts of broken ones. In the
@@ -101,7 +103,6 @@ def _parsed_value(fields: tuple[str, ...]) -> Column:
     return F.transform(F.array(parse(StructField(_SEAL, ArrayType(layout)))), unpack)[0]
 
 
-@cache
 def _detail_columns() -> dict[str, Column]:
     return {
         "cpu_usage": _real_metric("cpu_usage"),

@@ -16,6 +16,7 @@ from logkiln.functions.times import MINUTE, clock_text, slot_number, slot_start
 from logkiln.operators.filters import DEFAULT_VIEW, EVERYTHING, EventFilter
 from logkiln.operators.health import count_by, summarize
 from logkiln.operators.trends import fill_minutes, per_minute
+from logkiln.scaling.fan_in import in_few_tasks
 from logkiln.scaling.joins import lookup
 from logkiln.scaling.ordered import top_rows
 from logkiln.schemas import EVENT_COLUMNS, FACETS
@@ -53,7 +54,7 @@ def newest(
 
 def keep_newest(events: DataFrame, size: int, ties: Sequence[str] = ()) -> DataFrame:
     """The `size` newest events, found in one pass in which each task keeps only its best."""
-    return events.select(*EVENT_COLUMNS).orderBy(*newest_first(ties)).limit(size)
+    return in_few_tasks(events).select(*EVENT_COLUMNS).orderBy(*newest_first(ties)).limit(size)
 
 
 def latest(events: DataFrame, size: int = FETCH_SIZE, view: EventFilter = EVERYTHING) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logkiln.functions.events import present
 from logkiln.functions.numbers import finite
 from logkiln.functions.times import HOUR, floor_time
+from logkiln.scaling.fan_in import in_few_tasks
 from logkiln.scaling.joins import lookup
 from logkiln.scaling.quantiles import medians, value_counts
 from logkiln.schemas import METRICS
@@ -51,7 +52,7 @@ def hourly_stats(events: DataFrame) -> DataFrame:
 def metric_profile(events: DataFrame, levels: list[float]) -> tuple[int, dict[str, list[float]]]:
     """The number of events, and each metric's estimated quantiles; none if it has no readings."""
     quantiles = (F.percentile_approx(finite(m).cast("double"), levels).alias(m) for m in METRICS)
-    profile = events.agg(F.count("*").alias("events"), *quantiles).first()
+    profile = in_few_tasks(events).agg(F.count("*").alias("events"), *quantiles).first()
     return profile["events"], {metric: profile[metric] or [] for metric in METRICS}
 
 

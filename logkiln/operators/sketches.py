@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logkiln.functions.evaluation import one_of
 from logkiln.functions.events import is_failure, present
 from logkiln.functions.times import utc_date
 from logkiln.operators.metrics import SERIES, readings
+from logkiln.scaling.fan_in import in_few_tasks
 from logkiln.scratch import materialize
 
 USER_SKETCHES_SCHEMA = "service_name string, event_date date, error_rows bigint, users binary"
@@ -21,7 +23,8 @@ _PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 def distinct_counts(events: DataFrame) -> DataFrame:
     """Each service's exact row count and estimated numbers of distinct ids, users and messages."""
     counted = {"approx_ids": "event_id", "approx_users": "user_id", "approx_messages": "message"}
-    return events.groupBy("service_name").agg(
+    by_service = in_few_tasks(events).groupBy("service_name")
+    return by_service.agg(
         F.count("*").alias("event_count"),
         *(F.hll_sketch_estimate(_sketch(column)).alias(name) for name, column in counted.items()),
     )
@@ -31,7 +34,7 @@ def metric_percentiles(events: DataFrame) -> DataFrame:
     """The estimated median, 95th and 99th percentile of each service's readings."""
     estimates = F.percentile_approx("reading", list(_PERCENTILES.values()), _RANK_ACCURACY)
     return (
-        readings(events)
+        readings(in_few_tasks(events))
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("reading_count"),
@@ -47,8 +50,8 @@ def frequent_messages(events: DataFrame, one_in: int = 200) -> DataFrame:
     cannot miss such a text. A second counts just those candidates, so rare texts never shuffle.
     """
     messages = events.where(present("message")).withColumn("hash", F.xxhash64("message"))
-    candidates = messages.freqItems(["hash"], 1 / (2 * one_in)).first()[0]
-    candidate = F.when(F.col("hash").isin(candidates), F.col("message")).alias("message")
+    candidates = in_few_tasks(messages).freqItems(["hash"], 1 / (2 * one_in)).first()[0]
+    candidate = F.when(one_of("hash", candidates), F.col("message")).alias("message")
     counts = materialize(messages.groupBy(candidate).agg(F.count("*").alias("approx_count")))
     return counts.withColumn("total_messages", counts.agg(F.sum("approx_count")).scalar()).where(
         present("message") & (F.col("approx_count") * one_in >= F.col("total_messages"))
@@ -58,7 +61,8 @@ def frequent_messages(events: DataFrame, one_in: int = 200) -> DataFrame:
 def daily_user_sketches(events: DataFrame) -> DataFrame:
     """Per service and UTC day, the failures that hit named users and a sketch of those users."""
     return (
-        events.where(is_failure() & present("timestamp") & (F.col("user_id") != ""))
+        in_few_tasks(events)
+        .where(is_failure() & present("timestamp") & (F.col("user_id") != ""))
         .groupBy("service_name", utc_date("timestamp").alias("event_date"))
         .agg(F.count("*").alias("error_rows"), _sketch("user_id").alias("users"))
     )

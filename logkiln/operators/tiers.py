@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions.events import present, severity_counts, time_range
+from logkiln.functions.text import fingerprint
 from logkiln.functions.times import SECOND, in_period, micros, micros_between, utc_date
 from logkiln.scaling.joins import lookup
 from logkiln.scaling.quantiles import percentiles
@@ -113,7 +114,8 @@ def events_missing_from(events: DataFrame, other: DataFrame) -> DataFrame:
 
 
 def _rows_per_tier(stacked: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return stacked.groupBy(*columns).agg(
+    narrow = stacked.withColumn("message", fingerprint(F.col("message")))
+    return narrow.groupBy(*columns).agg(
         F.count_if(F.col("tier") == HOT).alias("hot_rows"),
         F.count_if(F.col("tier") == COLD).alias("cold_rows"),
     )

@@ -15,7 +15,7 @@ from logkiln.operators.health import summarize
 from logkiln.operators.tiers import COLD, HOT, holdings, stack
 from logkiln.schemas import CONTENT_COLUMNS, EVENT, HEADER_COLUMNS, MESSAGE
 from logkiln.scratch import materialize, new_folder
-from logkiln.sources.datasets import open_topic, read_table
+from logkiln.sources.datasets import open_topic, read_log_files, read_table
 from logkiln.sources.parquet_table import ParquetTable
 from logkiln.sources.tiers import archive
 from logkiln.sources.topics import FolderTopic
@@ -30,7 +30,7 @@ _PAUSES = (utc(2024, 3, 16), utc(2024, 3, 17))
 def logs_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system on the log files: the rows at each stage, and the dashboard's counts."""
     system = system_in_folder(spark, new_folder(spark, "system"))
-    dashboard = run_end_to_end(read_table(spark, data_dir, "log_files"), system)
+    dashboard = run_end_to_end(read_log_files(spark, data_dir), system)
     stages = {"published_rows": system.topic, "hot_rows": system.hot, "cold_rows": system.cold}
     sizes = (stage.read().agg(F.count("*")).scalar().alias(name) for name, stage in stages.items())
     return summarize(dashboard.events).select(*sizes, "*")
@@ -104,7 +104,8 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that are left when retried deliveries are dropped from the stream."""
     folder = new_folder(spark, "dedupe")
     store = dedupe.passed_events(spark, f"{folder}/events")
-    await_all(dedupe.drop_retries(open_topic(spark, data_dir), store, f"{folder}/checkpoint"))
+    topic = open_topic(spark, data_dir, at_once=True)
+    await_all(dedupe.drop_retries(topic, store, f"{folder}/checkpoint"))
     return store.read().select("record_id", *HEADER_COLUMNS)
 
 

@@ -7,7 +7,7 @@ from logkiln.operators import log_parsing, log_quality, log_structure
 from logkiln.operators.codec import detail, read_envelopes
 from logkiln.schemas import HEADER_COLUMNS
 from logkiln.scratch import new_folder
-from logkiln.sources.datasets import read_table, stream_table
+from logkiln.sources.datasets import read_log_files, read_table, stream_table
 from logkiln.sources.topics import FolderTopic, Topic
 from logkiln.streaming.control import await_all
 from logkiln.streaming.ingest import publish_lines
@@ -67,7 +67,7 @@ def log_clock_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every line of every log file to a topic, and show what a consumer receives."""
     topic = FolderTopic(spark, new_folder(spark, "topic"))
-    publish_log_table(read_table(spark, data_dir, "log_files"), topic)
+    publish_log_table(read_log_files(spark, data_dir), topic)
     return _received(topic)
 
 

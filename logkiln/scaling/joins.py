@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logkiln.functions.evaluation import one_of
+from logkiln.scaling.fan_in import in_few_tasks
 from logkiln.scratch import Measured, measure
 from logkiln.session import shuffle_tasks
 
 _HOT_KEY_SHARE = 0.001
 _KEY = "_join_key"
+_HASH = "_key_hash"
 _SALT = "_salt"
 
 
@@ -39,16 +42,18 @@ def lookup(
     table = measure(table)
     if table.fits_broadcast or rows.isStreaming:
         return join_on(rows, by_size(table), keys, how)
+    return _salted_join(rows, table.rows, keys, how)
 
-    salts = shuffle_tasks(rows.sparkSession)
-    is_hot = F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys))
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copies = table.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return join_on(salted, copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    rows, table = (side.withColumn(_HASH, F.xxhash64(*keys)) for side in (rows, table))
+
+    # At most `1 / _HOT_KEY_SHARE` hashes, among them that of every key above this share.
+    is_hot = one_of(_HASH, in_few_tasks(rows).freqItems([_HASH], _HOT_KEY_SHARE).first()[0])
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """At most `1 / _HOT_KEY_SHARE` hashes, among them that of every key above this share."""
-    hashes = rows.select(F.xxhash64(*keys).alias("hash"))
-    return hashes.freqItems(["hash"], _HOT_KEY_SHARE).first()[0]
+    salts = shuffle_tasks(rows.sparkSession)
+    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted = rows.withColumn(_SALT, own_salt).drop(_HASH)
+    copies = table.withColumn(_SALT, every_salt).drop(_HASH)
+    return join_on(salted, copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)

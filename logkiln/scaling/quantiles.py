@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions.numbers import floor_div
+from logkiln.scaling.fan_in import in_few_tasks
 from logkiln.scaling.joins import join_on, lookup
 from logkiln.scaling.ordered import cumulative
 from logkiln.scratch import Measured, measure
@@ -53,7 +54,7 @@ def percentiles(
     levels = [min(max(p / 100 + margin, 0.0), 1.0) for p in percents.values() for margin in margins]
     rough, bounds = value.cast("double"), [F.col("_bounds")[i] for i in range(len(levels))]
     sketch = F.percentile_approx(rough, levels, _SKETCH_ACCURACY).alias("_bounds")
-    summary = measure(rows.groupBy(*keys).agg(sketch, *aggregates))
+    summary = measure(in_few_tasks(rows).groupBy(*keys).agg(sketch, *aggregates))
 
     is_bracketed = F.lit(False)
     for low, high in zip(bounds[::2], bounds[1::2], strict=True):

@@ -10,6 +10,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default, INT96, has no Parquet statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.compression.codec": "zstd",
     # Spark drops a checkpoint that it wrote once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python call site of every expression doubles the time it takes to build a plan.
@@ -35,6 +36,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def planned_cores(spark: SparkSession) -> int:
+    """How many tasks can run at once. A cluster that grows on demand is judged by its shuffles."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_tasks(spark) // 2)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For a moment, apply those settings that the session has not chosen for itself.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logkiln import schemas
 from logkiln.sources.filesystem import Location
+from logkiln.sources.streams import batch_limit
 from logkiln.sources.topics import FolderTopic
 
 TABLES = {
@@ -17,6 +18,8 @@ TABLES = {
     "saved_searches": schemas.SAVED_SEARCH,
 }
 
+_USUAL_ROW_GROUP_BYTES = 64 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -28,12 +31,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `log_files`, dealt out over all cores if it is too small to occupy them by itself.
+
+    Spark cannot split a row group, and one that holds whole files can be millions of lines.
+    """
+    files, cores = read_table(spark, data_dir, "log_files"), spark.sparkContext.defaultParallelism
+    size = Location(spark, table_path(data_dir, "log_files")).size()
+    return files.repartition(cores, "file_id") if size < cores * _USUAL_ROW_GROUP_BYTES else files
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the `TABLES` as a stream, which also delivers files that are added later."""
     source = Location(spark, table_path(data_dir, name)).as_stream_source()
-    return spark.readStream.schema(TABLES[name]).parquet(source)
+    return spark.readStream.schema(TABLES[name]).options(**batch_limit(spark)).parquet(source)
+
 
+def open_topic(spark: SparkSession, data_dir: str, at_once: bool = False) -> FolderTopic:
+    """The folder's `topic_messages`, to be consumed like a live topic.
 
-def open_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    """The folder's `topic_messages`, to be consumed like a live topic."""
-    return FolderTopic(spark, table_path(data_dir, "topic_messages"))
+    The files of a dump need not be in order of arrival. Where that order matters, take them
+    `at_once`, in a single micro-batch.
+    """
+    return FolderTopic(spark, table_path(data_dir, "topic_messages"), {} if at_once else None)

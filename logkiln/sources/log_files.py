@@ -4,16 +4,20 @@
 are the same whenever a file is read again, and differ after a log has rotated under its name.
 """
 
-import codecs
+from codecs import BOM_UTF8
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logkiln.functions.evaluation import one_of
 from logkiln.functions.text import lenient_utf8
 from logkiln.operators.log_parsing import split_lines
 from logkiln.scaling.ordered import numbered_as_read
 from logkiln.sources.filesystem import Location
+from logkiln.sources.streams import batch_limit
 
 WHOLE_FILE_BYTES = 128 * 1024 * 1024
 
@@ -38,7 +42,8 @@ def read_log_lines(
 def stream_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of closed files as they are moved below a folder. Each must be under 2 GB."""
     source = _require(spark, path).as_stream_source()
-    files = spark.readStream.load(source, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    reader = spark.readStream.options(**batch_limit(spark))
+    files = reader.load(source, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
     return split_lines(files.select(*_file_columns(), "content"))
 
 
@@ -65,13 +70,21 @@ def _read_in_ranges(spark: SparkSession, uris: list[str]) -> DataFrame:
     lines = numbered_as_read(ranges, ["file_id"], "range_start")
 
     # The text reader swallows a byte order mark, which a file read in one piece keeps.
-    mark = codecs.BOM_UTF8
-    marked = [uri for uri in uris if Location(spark, unquote(uri)).read_bytes(len(mark)) == mark]
-    lost_mark = (F.col("position") == 1) & F.col("file_path").isin(marked)
+    lost_mark = (F.col("position") == 1) & one_of("file_path", _with_mark(spark, uris))
     return lines.select(
         "file_id",
         "file_path",
         "read_at",
         F.col("position").alias("line_no"),
-        F.concat(F.when(lost_mark, mark.decode()).otherwise(""), "value").alias("value"),
+        F.concat(F.when(lost_mark, BOM_UTF8.decode()).otherwise(""), "value").alias("value"),
     )
+
+
+def _with_mark(spark: SparkSession, uris: list[str]) -> list[str]:
+    """The files that start with a byte order mark. Only their first three bytes are read."""
+
+    def has_mark(uri: str) -> bool:
+        return Location(spark, unquote(uri)).read_bytes(len(BOM_UTF8)) == BOM_UTF8
+
+    with ThreadPoolExecutor() as pool:
+        return list(compress(uris, pool.map(has_mark, uris)))

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from logkiln.functions.evaluation import one_of
 from logkiln.schemas import no_rows
 from logkiln.sources.filesystem import Location
-from logkiln.sources.stream_writer import stream_writer
+from logkiln.sources.streams import stream_writer
 
 _STREAM_LOG = "_spark_metadata"
 _REVISIONS = "_revisions"
@@ -84,8 +85,8 @@ class ParquetTable:
             scans.append(self._scan(self._root, [str(self._root)], exact, depth=0))
         if not scans:
             return no_rows(self.spark, StructType([*self.schema, *_FILE_COLUMNS]))
-        rows, superseded = reduce(DataFrame.unionByName, scans), self._superseded_by(revisions)
-        return rows.where(~F.col("file").isin(superseded)) if superseded else rows
+        rows = reduce(DataFrame.unionByName, scans)
+        return rows.where(~one_of("file", self._superseded_by(revisions)))
 
     def superseded_files(self) -> list[str]:
         """The files that are no longer read, as URI paths below the table. They can be deleted."""

@@ -1,8 +1,17 @@
-"""The settings that all stream writers share."""
+"""The settings that stream readers and writers share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from logkiln.session import planned_cores
+
+_BATCH_BYTES_PER_CORE = 2**30
+
+
+def batch_limit(spark: SparkSession) -> dict[str, int]:
+    """Options with which a file stream works off a backlog in steps, and keeps what it has done."""
+    return {"maxBytesPerTrigger": planned_cores(spark) * _BATCH_BYTES_PER_CORE}
+
 
 def stream_writer(rows: DataFrame, checkpoint: str, interval: float | None) -> DataStreamWriter:
     """A writer that resumes from `checkpoint` and starts a micro-batch every `interval` seconds.

@@ -13,7 +13,7 @@ from logkiln.functions.numbers import finite
 from logkiln.functions.times import utc_date
 from logkiln.schemas import EVENT, METRICS
 from logkiln.sources.parquet_table import ParquetTable
-from logkiln.sources.stream_writer import stream_writer
+from logkiln.sources.streams import stream_writer
 
 ARCHIVE_PARTITIONS = ("service_name", "event_type")
 DEFAULT_INDEX = "monitoring_data"

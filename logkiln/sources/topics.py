@@ -12,7 +12,7 @@ from logkiln.schemas import MESSAGE
 from logkiln.session import shuffle_tasks
 from logkiln.sources.filesystem import Location
 from logkiln.sources.parquet_table import ParquetTable
-from logkiln.sources.stream_writer import stream_writer
+from logkiln.sources.streams import batch_limit, stream_writer
 
 DEFAULT_TOPIC = "monitoring_logs"
 
@@ -106,16 +106,19 @@ class FolderTopic:
     """Parquet files in place of a topic: a dump of a real one, or a queue without a broker.
 
     A folder is fed either by one stream or by batch jobs. Where the files bring no positions,
-    each file acts as a partition and its rows as the offsets.
+    each file acts as a partition and its rows as the offsets. Streams take the files oldest first,
+    in micro-batches that `limits` can size otherwise, for example by `maxFilesPerTrigger`.
     """
 
     can_seek = False
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, limits: Mapping[str, int] | None = None
+    ) -> None:
         self.spark = spark
         self._root = Location(spark, path)
         self._table = ParquetTable(spark, path, MESSAGE[-2:])
-        self._limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        self._limits = batch_limit(spark) if limits is None else limits
 
     def publish(self, messages: DataFrame) -> None:
         self._table.load(_stamped(messages))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logkiln.sources.filesystem import Location
 from logkiln.sources.live_table import LiveTable
-from logkiln.sources.stream_writer import stream_writer
+from logkiln.sources.streams import stream_writer
 from logkiln.sources.tiers import EventStore
 from logkiln.sources.topics import Start, Topic
 

@@ -14,7 +14,7 @@ from logkiln.operators.dashboard import (
 from logkiln.operators.filters import DEFAULT_VIEW, EventFilter
 from logkiln.schemas import EVENT
 from logkiln.sources.live_table import LiveTable
-from logkiln.sources.stream_writer import stream_writer
+from logkiln.sources.streams import stream_writer
 from logkiln.streaming.control import pin
 
 # The shortest, usual and longest time between refreshes, in seconds.

@@ -11,7 +11,7 @@ from logkiln.operators.verdicts import CASE_HISTORY_SCHEMA, alert_outcomes, case
 from logkiln.scaling.joins import lookup
 from logkiln.scratch import materialize
 from logkiln.sources.live_table import LiveTable, last_per_key
-from logkiln.sources.stream_writer import stream_writer
+from logkiln.sources.streams import stream_writer
 
 _OUTCOME = "event_id string, raised_at timestamp, reviewed_at timestamp, outcome string"
 

@@ -3,14 +3,16 @@
 import random
 import statistics
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, zip_longest
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logkiln.functions.evaluation import one_of
 from logkiln.functions.numbers import floor_div
 from logkiln.scaling.components import connected_components
+from logkiln.scaling.fan_in import in_few_tasks
 from logkiln.scaling.joins import lookup
 from logkiln.scaling.ordered import numbered, running, top_rows
 from logkiln.scaling.quantiles import medians, percentiles, value_counts
@@ -132,6 +134,20 @@ def test_a_lookup_too_large_to_broadcast_salts_the_hot_key(spark):
         assert largest_task_share(lookup(left, spark.range(6000), ["id"])) < 0.5
 
 
+def test_the_number_of_summaries_does_not_grow_with_the_data(spark):
+    def tasks(splits):
+        return in_few_tasks(spark.range(splits, numPartitions=splits)).rdd.getNumPartitions()
+
+    assert tasks(2) == 2 and tasks(5000) == tasks(50_000) < 5000
+
+
+def test_long_lists_of_values_match_exactly(spark):
+    texts, numbers = ["", "it's", "back\\slash", "${env:HOME}", "é"], [-(2**63), 0, 2**63 - 1]
+    data = table(spark, [*zip_longest(texts, numbers), ("other", 1)], "text string, number long")
+    for name, wanted in (("text", texts), ("number", numbers), ("text", [])):
+        assert_same_rows(data.where(one_of(name, wanted)).select(name), zip(wanted))
+
+
 def test_the_broadcast_check_counts_bytes_inside_nested_values(spark):
     nested = spark.range(1).select(F.struct(F.array(F.repeat(F.lit("x"), 5000))).alias("deep"))
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: "4000"}):

@@ -16,7 +16,7 @@ from logkiln.streaming.control import await_all
 from tests.builders import Feed, at, event, frame, message_frame
 from tests.compare import assert_same_rows, duckdb_over, records, rows, run_sql
 
-NAMES = ["007", "edge/cache v2", "Répertoire", "{a,b}*%20?#", " x ", "a=b:c", "..", "y" * 200]
+NAMES = ["007", "edge/cache v2", "Répertoire", "{a,b}*%20?#", " x ", "a=b:c'\\", "..", "y" * 200]
 UNFIT_NAMES = ["", "__HIVE_DEFAULT_PARTITION__", "nul\0", "/" * 100, "*" * 100, "z" * 300]
 DAY_IN_MINUTES = 24 * 60
 

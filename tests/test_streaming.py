@@ -30,6 +30,8 @@ from tests import awkward_data
 from tests.builders import Feed, at, deliveries, event, forget_last_commit, frame
 from tests.compare import assert_same_rows, duckdb_over, records, rows, run_sql
 
+FILE_BY_FILE = {"maxFilesPerTrigger": 1}
+
 
 class Trial:
     """Feeds the awkward tables to a stream in three parts, with a crash after the second."""
@@ -49,7 +51,7 @@ class Trial:
 
     def topic(self, order=None):
         folder = self.feed("topic_messages", order).folder
-        return FolderTopic(self.spark, str(folder), files_per_batch=1)
+        return FolderTopic(self.spark, str(folder), FILE_BY_FILE)
 
     def run(self, start):
         for feed, parts in self._feeds:
@@ -199,13 +201,15 @@ def test_both_tiers_get_every_message(spark, request, data):
     ("starts", "backlog", "expected"),
     [
         (["latest", "latest"], ["old"], ["new"]),
+        (["latest", "latest"], ["older", "old"], ["new"]),
         (["latest", "latest"], [], ["new"]),
         (["earliest", "latest"], ["old"], ["new", "old"]),
     ],
 )
 def test_the_starting_position_counts_only_once(spark, tmp_path, starts, backlog, expected):
     feed = Feed(spark, tmp_path / "topic", MESSAGE)
-    topic, store = FolderTopic(spark, str(feed.folder)), hot_tier(spark, str(tmp_path / "hot"))
+    topic = FolderTopic(spark, str(feed.folder), FILE_BY_FILE)
+    store = hot_tier(spark, str(tmp_path / "hot"))
     for start, names in zip(starts, [backlog, ["new"]], strict=True):
         feed.deliver(*(deliveries([{"event_id": name}]) for name in names))
         await_all(consume(topic, enrich, store, str(tmp_path / "checkpoint"), start=start))
