@@ -9,11 +9,21 @@ from logkiln.session import build_session
 from tests import awkward_data
 from tests.builders import session_settings, write_data_folder
 
+# Without its native library, Hadoop starts a process for each checksum file and each rename.
+FEWER_PROCESSES = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
+    settings = FEWER_PROCESSES | {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn700m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Nothing may depend on the session's zone, so use one with an odd offset and summer time.

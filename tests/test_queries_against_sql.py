@@ -13,18 +13,12 @@ QUERIES = all_queries()
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
-def documented_columns(name):
-    manual = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
-    section = manual.split(f"### {name}\n")[1].split("\n#")[0]
-    return re.findall(r"\w+", section.split("- Returns:")[1])
-
-
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     assert not UNSCALABLE.search(physical_plan(result))
     actual = result.toArrow()
     expected = run_sql(duckdb_over(data_dir), sql.statement(name))
-    assert actual.column_names == expected.column_names == documented_columns(name)
+    assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
     return actual.num_rows
@@ -46,5 +40,14 @@ def test_on_empty_tables(spark, empty_dir, name):
     if name in sql.names():
         check(spark, name, empty_dir)
     else:
-        result = QUERIES[name](spark, empty_dir)
-        assert result.isEmpty() and result.columns == documented_columns(name)
+        assert QUERIES[name](spark, empty_dir).isEmpty()
+
+
+def test_the_manual_lists_every_query_with_the_columns_of_its_statement(empty_dir):
+    manual = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    documented = dict(re.findall(r"### (\w+)[^#]+- Returns:([^#]+)", manual))
+    assert list(documented) == list(QUERIES)
+    tables = duckdb_over(empty_dir)
+    for name in sql.names():
+        columns = run_sql(tables, sql.statement(name)).column_names
+        assert re.findall(r"\w+", documented[name]) == columns
