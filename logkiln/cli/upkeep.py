@@ -7,6 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 from logkiln.cli.options import ARCHIVE, archive_of, classifier_of, command
+from logkiln.functions.times import in_period
 from logkiln.jobs import maintenance, rewrites, screening
 from logkiln.operators.health import count_by, summarize
 from logkiln.schemas import EVENT
@@ -15,18 +16,19 @@ from logkiln.sources.tiers import hot_tier
 from logkiln.sources.topics import topic_at
 
 
-@command("topic", *ARCHIVE, "quarantine", "model")
+@command("topic", *ARCHIVE, "quarantine", "model", "until")
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Add the topic's events that the archive lacks."""
-    messages, archive = topic_at(spark, args.topic).read(), archive_of(spark, args)
-    set_aside = screening.quarantine(spark, args.quarantine)
+    """Add the events that the archive lacks, of those that reached the topic before --until."""
+    messages = topic_at(spark, args.topic).read().where(in_period("appended_at", None, args.until))
+    archive, set_aside = archive_of(spark, args), screening.quarantine(spark, args.quarantine)
     summarize(maintenance.backfill(messages, archive, set_aside, classifier_of(spark, args))).show()
 
 
-@command("hot", *ARCHIVE, "since")
+@command("hot", *ARCHIVE, "since", "until")
 def repair(spark: SparkSession, args: Namespace) -> None:
-    """Copy lost events between the tiers; into the hot tier only those written from --since on."""
-    count_by(maintenance.repair(*_both_tiers(spark, args), args.since), "target").show()
+    """Copy lost events written before --until between the tiers; into the hot one from --since."""
+    copied = maintenance.repair(*_both_tiers(spark, args), args.since, args.until)
+    count_by(copied, "target").show()
 
 
 @command("hot", *ARCHIVE, "retention-days", "rows")
@@ -74,5 +76,7 @@ def _both_tiers(spark: SparkSession, args: Namespace) -> tuple[ParquetTable, Par
 
 
 def _compact(table: ParquetTable, target_mb: int) -> None:
-    before = maintenance.compact(table, target_mb * 1024 * 1024)
-    print(f"{before.count()} files before, {maintenance.file_inventory(table).count()} after")
+    target_bytes = target_mb * 1024 * 1024
+    before = maintenance.compact(table, target_bytes).count()
+    after = maintenance.small_files(table, target_bytes).count()
+    print(f"under half the target size: {before} files before, {after} after")

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from logkiln.functions.evaluation import one_of
 from logkiln.functions.events import present
 from logkiln.functions.numbers import floor_div, sum_or_zero
-from logkiln.functions.times import DAY, in_period, shifted, time_bounds, utc_date
+from logkiln.functions.times import DAY, in_period, instant, shifted, time_bounds, utc_date
 from logkiln.operators.duplicates import ARRIVAL, first_deliveries
 from logkiln.operators.enrichment import enrich
 from logkiln.operators.scoring import DEFAULT_RULE, Classifier
-from logkiln.operators.tiers import events_missing_from, keys_missing_from, stack
+from logkiln.operators.tiers import events_missing_from, in_same_hours, keys_missing_from, stack
 from logkiln.scaling.joins import lookup
 from logkiln.schemas import EVENT_COLUMNS, MESSAGE
 from logkiln.scratch import materialize, measure
@@ -37,7 +37,7 @@ def backfill(
     """Archive the first message of each event id that the archive lacks, and return those events.
 
     Messages without id cannot be checked against the archive. They go to the quarantine
-    `set_aside`, once each.
+    `set_aside`, once each. Leave out messages that a running ingest job has yet to archive.
     """
     anonymous = ~present("event_id")
     events = materialize(
@@ -56,15 +56,24 @@ def backfill(
     return added
 
 
-def repair(hot: ParquetTable, archive: ParquetTable, hot_since: datetime | None) -> DataFrame:
+def repair(
+    hot: ParquetTable,
+    archive: ParquetTable,
+    hot_since: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
     """Copy the event ids that one tier lost from the other. Returns the rows, with their `target`.
 
-    The hot tier only takes rows written from `hot_since` on, so that it regains nothing expired.
+    The hot tier only takes rows written from `hot_since` on, by default its own oldest write, so
+    that it regains nothing expired. Rows written from `until` on are not copied. Set that while
+    the ingest job runs, or what a lagging tier is about to get would reach it twice.
     """
     hot_rows, cold_rows = (t.read(exact=True).select(*EVENT_COLUMNS) for t in (hot, archive))
-    recent = cold_rows.where(in_period("processing_time", hot_since, None))
+    oldest = instant(hot_since) if hot_since else time_bounds(hot_rows, "processing_time")[0]
+    is_settled = in_period("processing_time", None, until)
+    recent = cold_rows.where(is_settled & (F.col("processing_time") >= oldest))
     for_hot = materialize(events_missing_from(recent, hot_rows).distinct())
-    for_archive = materialize(events_missing_from(hot_rows, cold_rows).distinct())
+    for_archive = materialize(events_missing_from(hot_rows.where(is_settled), cold_rows).distinct())
     archive.commit(for_archive, name="repair")
     hot.commit(for_hot, name="repair")
     return stack(for_hot, for_archive).withColumnRenamed("tier", "target")
@@ -87,9 +96,7 @@ def expire(hot: ParquetTable, archive: ParquetTable, retention: timedelta = 7 *
     )
 
     expired = rows.where(is_expired)
-    first, last = time_bounds(expired, "timestamp")
-    in_reach = ~present("timestamp") | F.col("timestamp").between(first, last)
-    unarchived = keys_missing_from(expired, archive.read().where(in_reach), _SAME_EVENT)
+    unarchived = keys_missing_from(expired, in_same_hours(archive.read(), expired), _SAME_EVENT)
     moved = materialize(lookup(expired, unarchived, _SAME_EVENT, "left_semi"))
     archive.commit(moved, name="expiry")
 
@@ -116,19 +123,23 @@ def file_inventory(table: ParquetTable) -> DataFrame:
     return files.agg(F.count("*").alias("rows"))
 
 
+def small_files(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """The `file_inventory` of the files up to half the target size. No other file is opened."""
+    return file_inventory(table).where(F.col("file_bytes") <= target_bytes // 2)
+
+
 def compact(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge each partition's small files into files of about `target_bytes`.
 
-    Files over half that size stay as they are, so the cost follows the recent appends and not
-    the size of the table. Returns the `file_inventory` from before.
+    Larger files stay as they are, so the cost follows the recent appends and not the size of the
+    table. Returns the `small_files` from before.
     """
-    before = materialize(file_inventory(table))
+    before = materialize(small_files(table, target_bytes))
     size = F.col("file_bytes")
     bytes_ahead = F.sum(size).over(Window.partitionBy(*table.partition_by).orderBy("file")) - size
     in_bin = Window.partitionBy(*table.partition_by, "bin")
     plan = measure(
-        before.where(size <= target_bytes // 2)
-        .withColumn("bin", floor_div(bytes_ahead, target_bytes))
+        before.withColumn("bin", floor_div(bytes_ahead, target_bytes))
         .withColumn("members", F.count("*").over(in_bin))
         .where(F.col("members") > 1)
         .select("file", "rows", size, F.hash(*table.partition_by, "bin").alias("bin"))

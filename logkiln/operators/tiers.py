@@ -12,10 +12,21 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.events import present, severity_counts, time_range
 from logkiln.functions.text import fingerprint
-from logkiln.functions.times import SECOND, in_period, micros, micros_between, utc_date
+from logkiln.functions.times import (
+    HOUR,
+    SECOND,
+    floor_time,
+    in_period,
+    micros,
+    micros_between,
+    shifted,
+    time_bounds,
+    utc_date,
+)
 from logkiln.scaling.joins import lookup
 from logkiln.scaling.quantiles import percentiles
 from logkiln.schemas import CONTENT_COLUMNS, EVENT_COLUMNS, HEADER_COLUMNS
+from logkiln.scratch import measure
 
 HOT = "hot"
 COLD = "cold"
@@ -94,6 +105,20 @@ def ingest_latency(hot: DataFrame, cold: DataFrame) -> DataFrame:
     return report.select(*group, *counts, *percents, "max_lag_us")
 
 
+def in_same_hours(events: DataFrame, other: DataFrame) -> DataFrame:
+    """The events of the hours in which `other` has any. Events without a time count as one hour.
+
+    The range of those hours lets the scan skip files. One stray date can stretch it over years,
+    so the hours themselves are checked too.
+    """
+    hour = floor_time("timestamp", HOUR).alias("_hour")
+    hours = measure(other.select(hour).distinct())
+    first, last = time_bounds(hours.rows, "_hour")
+    in_range = ~present("timestamp") | F.col("timestamp").between(first, shifted(last, HOUR))
+    nearby = events.where(in_range).select("*", hour)
+    return lookup(nearby, hours, ["_hour"], "left_semi").drop("_hour")
+
+
 def keys_missing_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys of `rows` that `other` lacks. Null equals null."""
     return (

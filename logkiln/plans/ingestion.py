@@ -18,7 +18,7 @@ from logkiln.scratch import materialize, new_folder
 from logkiln.sources.datasets import open_topic, read_log_files, read_table
 from logkiln.sources.parquet_table import ParquetTable
 from logkiln.sources.tiers import archive
-from logkiln.sources.topics import FolderTopic
+from logkiln.sources.topics import FolderTopic, Start
 from logkiln.streaming import dedupe
 from logkiln.streaming.control import await_all, consume
 from logkiln.streaming.upsert import KeyedHotTier
@@ -66,7 +66,10 @@ def stream_resume_after_stop(
 
 
 def stream_from_latest(
-    spark: SparkSession, data_dir: str, pauses: tuple[datetime, datetime] = _PAUSES
+    spark: SparkSession,
+    data_dir: str,
+    pauses: tuple[datetime, datetime] = _PAUSES,
+    start: Start = "latest",
 ) -> DataFrame:
     """Subscribe at the end of a topic with a backlog, stop, restart, and show what was consumed.
 
@@ -79,7 +82,7 @@ def stream_from_latest(
     store = ParquetTable(spark, f"{folder}/events", schema)
     for since, until in zip((None, *pauses), (*pauses, None), strict=True):
         topic.restore(_arrivals(spark, data_dir, since, until))
-        await_all(consume(topic, decode, store, f"{folder}/checkpoint", start="latest"))
+        await_all(consume(topic, decode, store, f"{folder}/checkpoint", start=start))
     return store.read().select(*position, "event_id", "timestamp")
 
 

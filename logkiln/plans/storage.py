@@ -13,7 +13,7 @@ from logkiln.operators import tiers
 from logkiln.operators.filters import EventFilter
 from logkiln.operators.scoring import DEFAULT_RULE, Classifier
 from logkiln.scaling.joins import join_on
-from logkiln.scratch import new_folder
+from logkiln.scratch import materialize, new_folder
 from logkiln.sources.datasets import read_table
 from logkiln.sources.parquet_table import ParquetTable, as_filed
 from logkiln.sources.tiers import ARCHIVE_PARTITIONS, archive, hot_tier
@@ -111,13 +111,10 @@ def compact_archive(
     for period in _periods_of_writing(events, appends):
         store.load(period)
 
-    before = maintenance.compact(store, target_bytes)
-    files_before = before.groupBy(*ARCHIVE_PARTITIONS).agg(F.count("*").alias("files_before"))
-    after = maintenance.file_inventory(store)
-    files_after = after.groupBy(*ARCHIVE_PARTITIONS).agg(F.count("*").alias("files_after"))
-    contents = tiers.holdings(store.read(), *ARCHIVE_PARTITIONS)
-    files = join_on(files_before, files_after, ARCHIVE_PARTITIONS)
-    return join_on(contents, files, ARCHIVE_PARTITIONS)
+    before = materialize(_files_per_partition(store, "files_before"))
+    maintenance.compact(store, target_bytes)
+    files = join_on(before, _files_per_partition(store, "files_after"), ARCHIVE_PARTITIONS)
+    return join_on(tiers.holdings(store.read(), *ARCHIVE_PARTITIONS), files, ARCHIVE_PARTITIONS)
 
 
 def _both_tiers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -136,6 +133,11 @@ def _tier_copies(spark: SparkSession, data_dir: str) -> tuple[ParquetTable, Parq
     return hot, _archive_copy(spark, data_dir)
 
 
+def _files_per_partition(store: ParquetTable, name: str) -> DataFrame:
+    partitions = maintenance.file_inventory(store).groupBy(*store.partition_by)
+    return partitions.agg(F.count("*").alias(name))
+
+
 def _periods_of_writing(events: DataFrame, count: int) -> list[DataFrame]:
     """All the events, split by processing time into periods of about equal size."""
     written = F.unix_micros("processing_time")

@@ -124,6 +124,17 @@ def test_compaction_follows_the_target_size_and_spares_large_files(spark, tmp_pa
     assert ids(cold) == list("abcdef") and files_in_use(cold) == 2 and revisions(tmp_path)
 
 
+def test_compaction_does_not_open_large_files(spark, tmp_path, cold):
+    cold.load(frame(spark, [event("large")]))
+    for file in data_files(tmp_path):
+        # Corrupted on purpose for the test: reading it would fail.
+        file.write_bytes(b"x" * 100_000)
+    for name in "ab":
+        cold.load(frame(spark, [event(name)]))
+    assert maintenance.compact(cold, target_bytes=100_000).count() == 2
+    assert rows(maintenance.small_files(cold, 100_000).select("rows")) == [(2,)]
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_the_compacted_archive_has_all_rows_in_one_file_per_partition(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -169,6 +180,16 @@ def test_a_second_repair_copies_nothing(spark, hot, cold):
     assert ids(cold) == ["both", "c", "expired", "h", "h"]
 
 
+def test_repair_leaves_alone_what_expired_and_what_is_still_on_its_way(spark, hot, cold):
+    def written(**minutes):
+        return frame(spark, [event(name, processing_time=at(m)) for name, m in minutes.items()])
+
+    hot.load(written(both=0, only_hot=1, hot_ahead=10))
+    cold.load(written(expired=-1, both=0, only_cold=1, cold_ahead=10))
+    copied = maintenance.repair(hot, cold, until=at(10)).select("target", "event_id")
+    assert_same_rows(copied, [("hot", "only_cold"), ("cold", "only_hot")])
+
+
 def test_expiry_can_be_stopped_half_way_and_run_again(spark, hot, cold, monkeypatch):
     ages = {"archived": -1, "lost": -2 * DAY_IN_MINUTES, "edge": 0, "newest": DAY_IN_MINUTES}
     stored = [event(name, processing_time=at(ages[name])) for name in [*ages, "lost"]]
