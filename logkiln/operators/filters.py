@@ -28,7 +28,8 @@ class EventFilter:
 
     def __str__(self) -> str:
         """The conditions in words, the same for lists that differ only in order or repeats."""
-        lists = (f"{name} in {sorted(set(kept))}" for name, kept in self.choices.items() if kept)
+        chosen = {name: sorted(set(values), key=str) for name, values in self.choices.items()}
+        lists = (f"{name} in {values}" for name, values in chosen.items() if values)
         bounds = (f"{end} {time}" for end in ("since", "until") if (time := getattr(self, end)))
         return " and ".join([*lists, *bounds]) or "everything"
 
