@@ -15,6 +15,7 @@ BROADCAST_LIMIT_SETTING = "spark.logkiln.broadcastBytes"
 TASK_LIMIT_SETTING = "spark.logkiln.singleTaskBytes"
 _DEFAULT_LIMITS = {BROADCAST_LIMIT_SETTING: 64 * 2**20, TASK_LIMIT_SETTING: 8 * 2**20}
 
+_UNKNOWN_SIZE = 2**63 - 1
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 _VARIABLE_LENGTH = (StringType, BinaryType, ArrayType, MapType, StructType)
@@ -68,7 +69,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_root(rows.sparkSession))
-    return rows.checkpoint()
+    return _without_runaway_estimate(rows.checkpoint())
+
+
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """The same rows, of unknown size if Spark's guess at their size has become absurd.
+
+    A checkpoint keeps the guess of its plan, and a join's guess is the product of its sides'. In a
+    loop the number of digits would multiply with every step, until planning alone takes hours.
+    """
+    spark, execution = stored.sparkSession, stored._jdf.queryExecution()
+    if execution.optimizedPlan().stats().sizeInBytes() < _UNKNOWN_SIZE:
+        return stored
+    plain = spark._jsparkSession.internalCreateDataFrame
+    return DataFrame(plain(execution.toRdd(), stored._jdf.schema(), False), spark)
 
 
 def measure(rows: DataFrame | Measured) -> Measured:

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from logkiln.scratch import new_folder, shared_root
+from logkiln.scratch import materialize, new_folder, shared_root
 
 
 class UnconfiguredContext:
@@ -38,3 +38,11 @@ def test_a_local_session_picks_one_folder_by_itself():
 def test_a_cluster_must_name_its_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(unconfigured(master))
+
+
+def test_size_estimates_do_not_compound_in_a_loop_of_joins(spark):
+    rows = materialize(spark.range(10))
+    for _ in range(5):
+        rows = materialize(rows.join(rows.hint("merge"), "id").join(rows.hint("merge"), "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
+    assert rows.count() == 10
