@@ -214,15 +214,22 @@ class _Decoder:
             return piece.removeprefix(dropped_prefix).replace(_SPACE_MARK, " ").encode()
 
         # The second half is for a text's first piece, which loses the space that encoding added.
-        self._surfaces = pa.array([surface(i, dropped) for dropped in ("", prefix) for i in ids])
+        surfaces = [surface(i, dropped) for dropped in ("", prefix) for i in ids]
+        self._continues = np.array([b"\x80" <= own < b"\xc0" for own in surfaces])
+        self._surfaces = pa.array([*surfaces, "\ufffd".encode()])
 
     def __call__(self, lists: pa.ListArray) -> pa.Array:
         ids, bounds = lists.flatten().to_numpy().copy(), bounds_of(lists.value_lengths().to_numpy())
         if ((ids < 0) | (ids >= len(self._is_control))).any():
             raise ValueError("an id is outside the vocabulary")
-        visible = np.append(np.flatnonzero(~self._is_control[ids]), len(ids))
+        is_control = self._is_control[ids]
+        visible = np.append(np.flatnonzero(~is_control), len(ids))
         first = visible[np.searchsorted(visible, bounds[:-1])]
         ids[first[first < bounds[1:]]] += len(self._is_control)
+
+        # The bytes of a character do not join across a control id.
+        after_control = np.flatnonzero(is_control[:-1]) + 1
+        ids[after_control[self._continues[ids[after_control]]]] = len(self._surfaces) - 1
         data, piece_bounds = bytes_of(self._surfaces.take(ids))
         texts = as_binaries(data, piece_bounds[bounds]).to_pylist()
         return pa.array(map(_text_of, texts), pa.string())
