@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logkiln.llm import globs
 from logkiln.llm.ragged import as_structs
-from logkiln.llm.texts import per_text, readable
+from logkiln.llm.texts import readable
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -119,4 +119,4 @@ def _best_rule(subject: Column, rules: Sequence[Rule]) -> Column:
         found = automaton.first_match(subjects)
         return as_structs(name=names.take(found), verdict=verdicts.take(found))
 
-    return per_text(subject, lambda: match, "name string, verdict string")
+    return F.arrow_udf(match, "name string, verdict string").asNondeterministic()(subject)
