@@ -38,15 +38,15 @@ _SKETCH = "n_shingles long, set_digest binary, signature binary"
 class MinHashIndex:
     """What counts as a near duplicate, and how candidates are found.
 
-    With the defaults, signatures have 120 values of 16 bits and the radius is 47. Two texts that
-    are exactly 75% alike lie beyond it once in 5,000 cases, and two that are 80% alike once in
-    several million. `block_bytes` bounds the signatures or texts that are compared in one block.
+    With the defaults, signatures have 160 values of 16 bits and the radius is 63. Two texts that
+    are exactly 75% alike lie beyond it once in 46,000 cases, and two that are 80% alike once in
+    180 million. `block_bytes` bounds the signatures or texts that are compared in one block.
     """
 
     shingle_words: int = 5
     min_percent: int = 75
     bits: int = 16
-    chunks: int = 24
+    chunks: int = 32
     chunk_values: int = 5
     chunk_errors: int = 1
     block_bytes: int = 2**20
