@@ -34,8 +34,8 @@ class RepetitionRules:
     min_words: int = 50
     max_short_repeat_percent: int = 50
     min_repeat: int = 8
-    max_covered_fraction: float = 0.4
-    max_longest_repeat: int = 500
+    max_covered_fraction: float = 0.25
+    max_longest_repeat: int = 200
 
 
 def repetition_profile(text: Column | str, min_repeat: int = RepetitionRules.min_repeat) -> Column:

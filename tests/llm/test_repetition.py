@@ -53,12 +53,12 @@ def test_each_rule_at_its_limit(spark):
     cases = {
         twice(0, 49): (True, False, 0),
         twice(0, 50): (False, True, 0),
-        twice(20, 100): (False, True, 2),
-        twice(21, 100): (False, False, 2),
+        twice(25, 200): (False, True, 2),
+        twice(26, 200): (False, False, 2),
         twice(25, 100): (False, False, 2),
         twice(26, 100): (True, False, 2),
-        twice(500, 5000): (False, True, 2),
-        twice(501, 5000): (False, False, 2),
+        twice(200, 5000): (False, True, 2),
+        twice(201, 5000): (False, False, 2),
     }
     judged = judge_repetition(documents(spark, enumerate(cases))).orderBy("doc_id")
     assert rows(judged.select("base_failed", "kept", "n_maximal_repeats")) == list(cases.values())
