@@ -46,10 +46,10 @@ def _file_type_rule(extension: str) -> Rule:
     return Rule(BLOCK, f"*.{extension}", (f"*/**.{extension}", rf"*/**.{extension}\?**"))
 
 
-# Adult, gambling and spam hosts, files that are no text, and pages without content of their own.
+# Adult, gambling, spam and advertising hosts, files that are no text, and pages without content.
 BLOCKLIST = (
     *map(_host_word_rule, ("adult", "porn", "xxx", "escort", "casino", "poker", "bets", "betting")),
-    *map(_host_word_rule, ("pills", "viagra", "payday", "warez", "torrent")),
+    *map(_host_word_rule, ("pills", "viagra", "payday", "warez", "torrent", "spam", "ads")),
     *map(_file_type_rule, ("exe", "apk", "dmg", "iso", "zip", "rar", "jpg", "png", "gif", "mp4")),
     *(glob_rule(BLOCK, f"**/{page}/**") for page in ("wp-admin", "cgi-bin", "cart", "checkout")),
     *(glob_rule(BLOCK, f"**[?&;]{key}=**") for key in ("sessionid", "jsessionid", "phpsessid")),
