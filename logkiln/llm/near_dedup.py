@@ -107,9 +107,9 @@ def drop_near_duplicates(docs: DataFrame, index: MinHashIndex = MinHashIndex())
         .agg(F.min("text_hash").alias("text_hash"))
     )
     key = unused_name(docs, "key")
-    keyed = docs.withColumn(key, F.struct(*_identity()))
-    wanted = keepers.select(F.struct("doc_id", "text_hash").alias(key)).hint("shuffle_hash")
-    return keyed.dropDuplicates([key]).join(wanted, key, "left_semi").drop(key)
+    distinct = docs.withColumn(key, F.concat_ws(":", *_identity())).dropDuplicates([key])
+    wanted = keepers.select(F.concat_ws(":", "doc_id", "text_hash").alias(key))
+    return distinct.join(wanted.hint("shuffle_hash"), key, "left_semi").drop(key)
 
 
 def _identity() -> list[Column]:
