@@ -26,12 +26,21 @@ _FAULT = StructField("fault", StringType())
 _SEAL = secrets.token_hex(5)
 _FRAME_START, _FRAME_END = f'{{"{_SEAL}":[', f',{{"event_id":"{_SEAL}"}}]}}'
 
-# A detail column's key, followed by an unquoted number that is no integer.
-_BARE_REAL = (
-    rf'("(?:{"|".join(DETAIL_COLUMNS)})"\s*+:\s*+)'
-    r"(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity)"
+# How the JSON reader respells an unquoted real: 1e3 as 1000.0, 12345678.9 as 1.23456789E7, and NaN
+# with quotes around it.
+_RESPELLED = r'\A(?:-?\d++\.\d++(?:E-?\d++)?|"(?:NaN|-?Infinity)")\z'
+_RESPELLED_BYTES = 25
+
+# In valid JSON: everything up to the next unquoted real, and that real.
+_NEXT_REAL = (
+    r'''\G((?:[^"\d+NI-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'''
+    r"([+-]?[\dNI][\w.+-]*+)"
 )
 
+# The entries of `details` whose spelling matters, and those for which only their value does.
+_SPELLED_DETAILS = ("memory_usage_mb", "network_latency_ms", "user_id", "raw_log")
+_REAL_DETAILS = ("cpu_usage", "disk_io_rate")
+
 
 def encode(envelopes: DataFrame) -> DataFrame:
     """One message per envelope: `value`, a single-line JSON object in UTF-8, without nulls.
@@ -55,12 +64,13 @@ def read_envelopes(messages: DataFrame, fields: Sequence[str] = ENVELOPE_FIELDS)
     `bad_details` says that such an object has `details` which are no object.
     """
     parsed = with_column_once(messages, "_parsed", _parsed_value(fields))
-    return parsed.selectExpr(
+    envelopes = parsed.selectExpr(
         "*",
         *(f"_parsed.envelope.{name}" for name in fields),
         "_parsed IS NOT NULL AS is_object",
         "_parsed.has_fault IS TRUE AS bad_details",
-    ).drop("_parsed")
+    )
+    return _as_spelled(envelopes.drop("_parsed"), fields)
 
 
 def decode(messages: DataFrame, fields: Sequence[str] = ENVELOPE_FIELDS) -> DataFrame:
@@ -103,37 +113,46 @@ def _parsed_value(fields: Sequence[str]) -> Column:
     return F.transform(F.array(parse(StructField(_SEAL, ArrayType(layout)))), unpack)[0]
 
 
+def _as_spelled(envelopes: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Give unquoted reals back the sender's spelling, without which two ids could become one.
+
+    The few messages that may have one are parsed once more, with all their reals in quotes.
+    """
+    texts = [name for name in fields if name not in ("timestamp", "details")]
+    suspects = [_may_be_respelled(name) for name in texts]
+    mended = {name: f"IF({_may_be_respelled(name)}, _spelled.{name}, {name})" for name in texts}
+    if "details" in fields:
+        suspects += [_may_be_respelled(f"details['{key}']") for key in _SPELLED_DETAILS]
+        suspects += [f"startswith(details['{key}'], '\"')" for key in _REAL_DETAILS]
+        is_mended = f"key IN {(*_SPELLED_DETAILS, *_REAL_DETAILS)} AND {_may_be_respelled('entry')}"
+        entry = f"IF({is_mended}, _spelled.details[key], entry)"
+        mended["details"] = f"transform_values(details, (key, entry) -> {entry})"
+    if not mended:
+        return envelopes
+
+    quoted = F.regexp_replace(F.col("value").cast("string"), _NEXT_REAL, '$1"$2"')
+    spelled = F.when(F.expr(" OR ".join(suspects)), F.from_json(quoted, ENVELOPE, _JSON_OPTIONS))
+    columns = {name: F.expr(f"IF(_spelled IS NULL, {name}, {own})") for name, own in mended.items()}
+    return with_column_once(envelopes, "_spelled", spelled).withColumns(columns).drop("_spelled")
+
+
+def _may_be_respelled(text: str) -> str:
+    """A SQL condition. Its first tests are cheap, and spare nearly all texts the pattern."""
+    is_short_number = f"{text} < ':' AND octet_length({text}) <= {_RESPELLED_BYTES}"
+    is_no_integer = f"contains({text}, '.') OR startswith({text}, '\"')"
+    return f"({is_short_number} AND ({is_no_integer}) AND {text} RLIKE r'{_RESPELLED}')"
+
+
 def _detail_columns() -> dict[str, Column]:
     return {
-        "cpu_usage": _real_metric("cpu_usage"),
+        "cpu_usage": to_double(detail("cpu_usage")),
         "memory_usage_mb": _whole_metric("memory_usage_mb"),
-        "disk_io_rate": _real_metric("disk_io_rate"),
+        "disk_io_rate": to_double(detail("disk_io_rate")),
         "network_latency_ms": _whole_metric("network_latency_ms"),
-        "user_id": _user_id(),
+        "user_id": detail("user_id"),
     }
 
 
-def _real_metric(key: str) -> Column:
-    text = detail(key)
-    return to_double(F.when(text.startswith('"'), _as_spelled(key)).otherwise(text))
-
-
 def _whole_metric(key: str) -> Column:
     text = detail(key)
-    return F.when(text.contains("."), to_int(_as_spelled(key))).otherwise(text.try_cast("int"))
-
-
-def _user_id() -> Column:
-    text = detail("user_id")
-    may_be_number = text.contains(".") & text.rlike(r"\A-?\d++\.\d")
-    return F.when(may_be_number, _as_spelled("user_id")).otherwise(text)
-
-
-def _as_spelled(key: str) -> Column:
-    """An entry of `details` in the sender's own spelling, at the price of parsing again.
-
-    The JSON reader respells unquoted reals: 1e3 as 1000.0, 12345678.9 as 1.23456789E7, and NaN
-    with quotes around it. So they are quoted beforehand.
-    """
-    quoted = F.regexp_replace(F.col("value").cast("string"), _BARE_REAL, '$1"$2"')
-    return F.get_json_object(quoted, f"$.details.{key}")
+    return F.when(text.contains("."), to_int(text)).otherwise(text.try_cast("int"))
