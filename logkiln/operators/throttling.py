@@ -9,6 +9,7 @@ cover, so that no task ever holds it.
 from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,16 +72,22 @@ def throttle(
 def _walk(instants: DataFrame, wait: int) -> DataFrame:
     """Add `sent`, the time of each instant's notification, by passing along the sorted floods."""
 
+    def notification_times(at: np.ndarray) -> np.ndarray:
+        # On one clock, with a full wait before each flood, every notification points to the next.
+        clock = np.cumsum(np.where(at == 0, wait, np.diff(at, prepend=at[0])))
+        following, sends, place = np.searchsorted(clock, clock + wait), [], 0
+        while place < len(at):
+            sends.append(place)
+            place = following[place]
+        return np.repeat(at[sends], np.diff(sends, append=len(at)))
+
     def with_sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = 0
-        for batch in batches:
-            times = []
-            for at in batch["at"].to_numpy().tolist():
-                starts_flood = at == 0
-                if starts_flood or at >= sent + wait:
-                    sent = at
-                times.append(sent)
-            yield batch.append_column("sent", pa.array(times, pa.int64()))
+        for batch in filter(len, batches):
+            # The last notification goes first, so that a flood carries on from the batch before.
+            times = notification_times(np.append(sent, batch["at"].to_numpy()))[1:]
+            sent = times[-1]
+            yield batch.append_column("sent", pa.array(times))
 
     in_order = instants.repartition(*_FLOOD).sortWithinPartitions(*_FLOOD, "at")
     schema = StructType([*instants.schema, StructField("sent", LongType())])
