@@ -2,7 +2,7 @@
 
 Masking numbers is not enough, since names and paths vary too. A word is taken to vary if several
 lines differ in that word alone. Lines that became equal can then reveal further variable words,
-so this is repeated. Learning works on distinct lines, of which there are far fewer than events.
+so this is repeated until no line changes. Learning works on the distinct lines, which are few.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +19,11 @@ WILDCARD = "<*>"
 _LIST_TAIL = r"(?:[,;] [^\s,;]++){4,}+"
 
 
-def assign_templates(events: DataFrame, min_variants: int = 3, max_passes: int = 4) -> DataFrame:
+def assign_templates(events: DataFrame, min_variants: int = 3) -> DataFrame:
     """Add `template_id`, `template` and `template_events`; all are null for a null message."""
     masked = events.withColumn("pattern", mask_numbers("message"))
     patterns = materialize(masked.where(present("pattern")).groupBy("pattern").count())
-    learned = materialize(learn_templates(patterns, min_variants, max_passes))
+    learned = materialize(learn_templates(patterns, min_variants))
     sizes = learned.groupBy("template").agg(F.sum("count").alias("template_events"))
     catalogue = lookup(learned, sizes, ["template"]).select(
         "pattern", F.xxhash64("template").alias("template_id"), "template", "template_events"
@@ -31,7 +31,7 @@ def assign_templates(events: DataFrame, min_variants: int = 3, max_passes: int =
     return lookup(masked, catalogue, ["pattern"], "left").drop("pattern")
 
 
-def learn_templates(patterns: DataFrame, min_variants: int, max_passes: int) -> DataFrame:
+def learn_templates(patterns: DataFrame, min_variants: int) -> DataFrame:
     """Add a `template` to each distinct `pattern`.
 
     Every line of a message is learned on its own. Lines that follow one of the same template are
@@ -45,11 +45,10 @@ def learn_templates(patterns: DataFrame, min_variants: int, max_passes: int) ->
         .distinct()
         .withColumn("words", F.regexp_extract_all(shortened, F.lit(r"\S++"), 0))
     )
-    for _ in range(max_passes):
-        variable = measure(_variable_places(shapes, min_variants))
-        if not variable.count:
-            break
+    while (variable := measure(_variable_places(shapes, min_variants))).count:
         shapes = materialize(_generalize(shapes, variable))
+        if shapes.where("is_changed").isEmpty():
+            break
 
     texts = shapes.select("line", F.array_join("words", " ").alias("text"))
     in_order = F.col("texts")
@@ -107,5 +106,6 @@ def _generalize(shapes: DataFrame, variable: Measured) -> DataFrame:
         shapes.withColumn("digest", F.md5("line"))
         .join(found, "digest", "left")
         .withColumn("positions", F.slice("positions", 1, spare))
-        .select("line", F.transform("words", generalized).alias("words"))
+        .withColumn("is_changed", F.col("positions").isNotNull() & (F.size("positions") > 0))
+        .select("line", F.transform("words", generalized).alias("words"), "is_changed")
     )
