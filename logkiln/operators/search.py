@@ -4,9 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions.text import words
+from logkiln.functions.times import MINUTE, slot_number
 from logkiln.scaling.joins import lookup
 from logkiln.scaling.ordered import numbered
 
+# Hits without a time come after those of every minute.
+_TIMELESS = 2**62
+
 
 def has_words(query_text: str) -> Column:
     """The condition for one search typed on the spot. A query without words finds nothing."""
@@ -45,7 +49,8 @@ def run_searches(events: DataFrame, searches: DataFrame) -> DataFrame:
         .select("search_id", *shown)
     )
     order = [F.desc_nulls_last(name) for name in ("timestamp", "event_id", "message")]
-    return numbered(hits, ["search_id"], order).select("search_id", "position", *shown)
+    age = F.coalesce(-slot_number("timestamp", MINUTE), F.lit(_TIMELESS))
+    return numbered(hits, ["search_id"], order, age).select("search_id", "position", *shown)
 
 
 def _covers(found: Column, wanted: Column) -> Column:

@@ -91,12 +91,20 @@ def with_previous(
     return running(own, keys, order, block, {"previous": F.max}, include_current=False)
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Add `position`, which counts each key's rows from 1 in the given order."""
+def numbered(
+    rows: DataFrame, keys: Sequence[str], order: Order, block: Column | None = None
+) -> DataFrame:
+    """Add `position`, which counts each key's rows from 1 in the given order.
+
+    A `block` as for `in_blocks` saves storing the rows a second time, in sorted ranges.
+    """
     stored = measure(rows)
     if stored.fits_task:
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return stored.rows.coalesce(1).withColumn("position", position.cast("long"))
+    if block is not None:
+        ones = stored.rows.withColumn("position", F.lit(1).cast("long"))
+        return running(ones, keys, order, block, {"position": F.sum})
     in_order = _in_slices(stored.rows, keys, order).sortWithinPartitions(*keys, *order)
     return numbered_as_read(in_order, keys, "_slice").drop("_slice")
 
