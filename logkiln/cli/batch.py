@@ -2,7 +2,7 @@
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from logkiln.cli.options import (
     ARCHIVE,
@@ -11,15 +11,16 @@ from logkiln.cli.options import (
     classifier_of,
     command,
     deliver,
-    hot_events_of,
+    hot_tier_of,
     parameters_of,
     read_live_table,
     view_of,
 )
 from logkiln.jobs import publishing
 from logkiln.jobs.end_to_end import run_end_to_end, system_in_folder
+from logkiln.jobs.serving import refresh_from
 from logkiln.jobs.training import train_and_test
-from logkiln.operators.dashboard import Dashboard, latest, refresh
+from logkiln.operators.dashboard import Dashboard, latest
 from logkiln.operators.filters import EVERYTHING
 from logkiln.operators.search import has_words
 from logkiln.operators.verdicts import labelled_events
@@ -45,27 +46,26 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 @command(*ARCHIVE, "topic", *VIEW)
 def republish(spark: SparkSession, args: Namespace) -> None:
     """Publish archived events again, for a consumer that replays history."""
-    events = view_of(args, EVERYTHING).apply(archive_of(spark, args).read())
-    publishing.republish(events, topic_at(spark, args.topic))
+    publishing.republish(_archived_events(spark, args), topic_at(spark, args.topic))
 
 
 @command("hot", *VIEW, "size", "rows")
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Print a dashboard's panels and newest events from the hot tier."""
-    _print_dashboard(refresh(hot_events_of(spark, args), view_of(args), args.size), args.rows)
+    _print_dashboard(refresh_from(hot_tier_of(spark, args), view_of(args), args.size), args.rows)
 
 
 @command("hot", "words", *VIEW, "size", "save", "rows")
 def search(spark: SparkSession, args: Namespace) -> None:
     """Find the hot tier's newest events whose message has all the given words."""
-    hits = hot_events_of(spark, args).where(has_words(args.words))
+    hits = hot_tier_of(spark, args).read().where(has_words(args.words))
     deliver(latest(hits, args.size, view_of(args, EVERYTHING)), args)
 
 
 @command(*ARCHIVE, *VIEW, "save", "rows")
 def history(spark: SparkSession, args: Namespace) -> None:
     """Pull all matching events out of the archive, reading only their folders."""
-    deliver(view_of(args, EVERYTHING).apply(archive_of(spark, args).read()), args)
+    deliver(_archived_events(spark, args), args)
 
 
 @command("what", "table", "save", "rows")
@@ -92,6 +92,11 @@ def query(spark: SparkSession, args: Namespace) -> None:
     deliver(chosen(spark, args.data, **parameters_of(chosen, args.set or [])), args)
 
 
+def _archived_events(spark: SparkSession, args: Namespace) -> DataFrame:
+    view = view_of(args, EVERYTHING)
+    return view.apply(archive_of(spark, args).read(among=view.choices))
+
+
 def _print_dashboard(result: Dashboard, rows: int) -> None:
     is_trend = result.panels["panel"] == "minute"
     result.panels.where(~is_trend).orderBy("panel", "position").show(rows)

@@ -16,11 +16,11 @@ from logkiln.operators.scoring import DEFAULT_RULE, Classifier
 from logkiln.operators.tiers import COLD, HOT
 from logkiln.plans.catalog import Query, all_queries
 from logkiln.sources import tiers
-from logkiln.sources.parquet_table import ParquetTable
+from logkiln.sources.parquet_table import MaintainedTable
 from logkiln.streaming.dashboard import DEFAULT_REFRESH, LiveDashboard
 from logkiln.streaming.dedupe import passed_events
 from logkiln.streaming.monitors import EVENT_MONITORS
-from logkiln.streaming.upsert import KeyedHotTier
+from logkiln.streaming.upsert import with_origin
 
 Action = Callable[[SparkSession, Namespace], None]
 
@@ -33,7 +33,7 @@ VIEW = ("severities", "services", "event-types", "since", "until")
 _LIVE_TABLES = {
     "panels": lambda spark, path: LiveDashboard(spark, path).read().panels,
     "snapshot": lambda spark, path: LiveDashboard(spark, path).read().events,
-    "upserts": lambda spark, path: KeyedHotTier(spark, path).read(),
+    "upserts": lambda spark, path: with_origin(tiers.hot_tier(spark, path)),
     "first-deliveries": lambda spark, path: passed_events(spark, path).read(),
 }
 
@@ -95,6 +95,7 @@ OPTIONS = {
     # Training and upkeep
     "learn-until": _needed("later verdicts only test the model", type=from_iso),
     "retention-days": _optional("how long the hot tier keeps a row", 7, type=float),
+    "users": _needed("the ids of the users whose events must go", nargs="+"),
     "target-mb": _optional("the size of a compacted file", 128, type=int),
     # Queries
     "name": _needed("a query from `logkiln list`", choices=all_queries(), metavar="NAME"),
@@ -120,15 +121,15 @@ def command(*options: str) -> Callable[[Action], Command]:
     return lambda run: Command(run.__name__.replace("_", "-"), run.__doc__, options, run)
 
 
-def archive_of(spark: SparkSession, args: Namespace) -> ParquetTable:
+def archive_of(spark: SparkSession, args: Namespace) -> MaintainedTable:
     """The archive, which must exist."""
     return tiers.archive(spark, args.archive, args.by_date).existing()
 
 
-def hot_events_of(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The events of the hot tier, which must exist."""
+def hot_tier_of(spark: SparkSession, args: Namespace) -> tiers.HotStore:
+    """The hot tier, which must exist."""
     store = tiers.hot_tier_at(spark, args.hot)
-    return (store.existing() if isinstance(store, ParquetTable) else store).read()
+    return store.existing() if isinstance(store, MaintainedTable) else store
 
 
 def classifier_of(spark: SparkSession, args: Namespace) -> Classifier:

@@ -18,7 +18,7 @@ from logkiln.streaming.control import await_all, consume
 from logkiln.streaming.dashboard import LiveDashboard
 from logkiln.streaming.ingest import TwoTierIngest, publish_lines
 from logkiln.streaming.monitors import EVENT_MONITORS
-from logkiln.streaming.upsert import KeyedHotTier
+from logkiln.streaming.upsert import upsert_topic
 
 
 @command("logs", "topic", "source-zone", *STREAM)
@@ -46,9 +46,9 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 @command("topic", "output", "model", *STREAM)
 def upsert(spark: SparkSession, args: Namespace) -> None:
-    """Keep a store with one event per id, in which a retry replaces the earlier delivery."""
-    topic, store = topic_at(spark, args.topic), KeyedHotTier(spark, args.output)
-    await_all(store.follow(topic, args.checkpoint, pace_of(args), classifier_of(spark, args)))
+    """Keep a hot tier with one event per id, in which a retry replaces the earlier delivery."""
+    topic, hot = topic_at(spark, args.topic), tiers.hot_tier(spark, args.output)
+    await_all(upsert_topic(topic, hot, args.checkpoint, pace_of(args), classifier_of(spark, args)))
 
 
 @command("topic", "output", *STREAM)

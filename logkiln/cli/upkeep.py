@@ -2,7 +2,6 @@
 
 from argparse import Namespace
 from datetime import timedelta
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +10,8 @@ from logkiln.functions.times import in_period
 from logkiln.jobs import maintenance, rewrites, screening
 from logkiln.operators.health import count_by, summarize
 from logkiln.schemas import EVENT
-from logkiln.sources.parquet_table import ParquetTable
-from logkiln.sources.tiers import hot_tier
+from logkiln.sources.parquet_table import MaintainedTable
+from logkiln.sources.tiers import ARCHIVE_PARTITIONS, hot_tier
 from logkiln.sources.topics import topic_at
 
 
@@ -50,11 +49,21 @@ def compact_hot(spark: SparkSession, args: Namespace) -> None:
     _compact(hot_tier(spark, args.hot).existing(), args.target_mb)
 
 
+@command("hot", *ARCHIVE, "users", "rows")
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Take the events of some users out of both tiers, and print the receipts."""
+    for table in _both_tiers(spark, args):
+        receipt = maintenance.erase_users(table, args.users)
+        receipt.where("rows_erased > 0").orderBy(*ARCHIVE_PARTITIONS).show(args.rows)
+        if table.staging.superseded.exists():
+            print(f"Erased rows remain in {table.staging.superseded} until you delete it.")
+
+
 @command("table")
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """Print the files of a tier that expiry and compaction replaced, for you to delete."""
-    for path in ParquetTable(spark, args.table, EVENT).existing().superseded_files():
-        print(f"{args.table.rstrip('/')}/{unquote(path)}")
+    """Print where the replaced files of a tier are kept, and how many bytes they take."""
+    kept = MaintainedTable(spark, args.table, EVENT).existing().staging.superseded
+    print(kept, kept.size() if kept.exists() else 0, sep="\n")
 
 
 @command(*ARCHIVE, "output")
@@ -71,11 +80,11 @@ def rescore(spark: SparkSession, args: Namespace) -> None:
     rewrites.rescore(events, args.output, classifier_of(spark, args)).show()
 
 
-def _both_tiers(spark: SparkSession, args: Namespace) -> tuple[ParquetTable, ParquetTable]:
+def _both_tiers(spark: SparkSession, args: Namespace) -> tuple[MaintainedTable, MaintainedTable]:
     return hot_tier(spark, args.hot).existing(), archive_of(spark, args)
 
 
-def _compact(table: ParquetTable, target_mb: int) -> None:
+def _compact(table: MaintainedTable, target_mb: int) -> None:
     target_bytes = target_mb * 1024 * 1024
     before = maintenance.compact(table, target_bytes).count()
     after = maintenance.small_files(table, target_bytes).count()

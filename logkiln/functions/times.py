@@ -76,6 +76,13 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(slot_number(time, DAY).cast("int"))
 
 
+def days_around(rows: DataFrame, time: str, before: timedelta, after: timedelta) -> set[int]:
+    """The numbers of the UTC days that lie within so much before or after some row's time."""
+    ends = (slot_number(shifted(time, by), DAY) for by in (-before, after))
+    spans = rows.where(F.col(time).isNotNull()).select(*ends).distinct().collect()
+    return {day for first, last in spans for day in range(first, last + 1)}
+
+
 def in_period(time: str, since: datetime | None, until: datetime | None) -> Column:
     """Whether `since <= time < until`. A bound of `None` is open."""
     inside = F.lit(True)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logkiln.jobs.publishing import publish_log_path, publish_log_table
-from logkiln.operators.dashboard import SNAPSHOT_SIZE, Dashboard, refresh
+from logkiln.jobs.serving import refresh_from
+from logkiln.operators.dashboard import SNAPSHOT_SIZE, Dashboard
 from logkiln.operators.filters import DEFAULT_VIEW, EventFilter
 from logkiln.operators.scoring import DEFAULT_RULE, Classifier
 from logkiln.sources.tiers import archive, hot_tier
@@ -44,4 +45,4 @@ def run_end_to_end(
     else:
         publish_log_table(logs, system.topic)
     system.drain()
-    return refresh(system.hot.read(), view, size, ties=("severity", "message"))
+    return refresh_from(system.hot, view, size, ties=("severity", "message"))

@@ -1,12 +1,13 @@
 """Keeping the tiers whole and tidy.
 
-Every change is one atomic commit, so a job that is stopped leaves a tier as it was and can simply
-be run again. Files are superseded, never deleted.
+After each job a tier is plain Parquet with exactly its current rows. A job that is stopped can
+simply be run again: it first completes whatever change was under way (see `sources.staging`).
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logkiln.functions.evaluation import one_of
@@ -20,7 +21,8 @@ from logkiln.operators.tiers import events_missing_from, in_same_hours, keys_mis
 from logkiln.scaling.joins import lookup
 from logkiln.schemas import EVENT_COLUMNS, MESSAGE
 from logkiln.scratch import materialize, measure
-from logkiln.sources.parquet_table import ParquetTable
+from logkiln.sources.parquet_table import FILES_PER_STEP, MaintainedTable
+from logkiln.sources.tiers import ARCHIVE_PARTITIONS, as_archived
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -30,8 +32,8 @@ _SAME_EVENT = ("event_id", "timestamp", "severity", "message")
 
 def backfill(
     messages: DataFrame,
-    archive: ParquetTable,
-    set_aside: ParquetTable,
+    archive: MaintainedTable,
+    set_aside: MaintainedTable,
     classifier: Classifier = DEFAULT_RULE,
 ) -> DataFrame:
     """Archive the first message of each event id that the archive lacks, and return those events.
@@ -39,6 +41,7 @@ def backfill(
     Messages without id cannot be checked against the archive. They go to the quarantine
     `set_aside`, once each. Leave out messages that a running ingest job has yet to archive.
     """
+    _finish_interrupted(archive, set_aside)
     anonymous = ~present("event_id")
     events = materialize(
         enrich(messages, classifier, keep=MESSAGE.names).withColumn(
@@ -46,19 +49,19 @@ def backfill(
         )
     )
     unseen = events.where(anonymous).join(set_aside.read(), "record_id", "left_anti")
-    set_aside.commit(unseen.withColumn("status", F.lit("no_event_id")), name="backfill")
+    set_aside.load(unseen.withColumn("status", F.lit("no_event_id")))
 
     # Both sides have one row per id by the time they meet, however often an id is repeated.
     firsts = first_deliveries(events.select(*ARRIVAL, *EVENT_COLUMNS))
     archived = archive.read().select("event_id").distinct().hint("merge")
     added = materialize(firsts.join(archived, "event_id", "left_anti").select(*EVENT_COLUMNS))
-    archive.commit(added, name="backfill")
+    archive.load(added)
     return added
 
 
 def repair(
-    hot: ParquetTable,
-    archive: ParquetTable,
+    hot: MaintainedTable,
+    archive: MaintainedTable,
     hot_since: datetime | None = None,
     until: datetime | None = None,
 ) -> DataFrame:
@@ -68,94 +71,127 @@ def repair(
     that it regains nothing expired. Rows written from `until` on are not copied. Set that while
     the ingest job runs, or what a lagging tier is about to get would reach it twice.
     """
+    _finish_interrupted(hot, archive)
     hot_rows, cold_rows = (t.read(exact=True).select(*EVENT_COLUMNS) for t in (hot, archive))
     oldest = instant(hot_since) if hot_since else time_bounds(hot_rows, "processing_time")[0]
     is_settled = in_period("processing_time", None, until)
     recent = cold_rows.where(is_settled & (F.col("processing_time") >= oldest))
     for_hot = materialize(events_missing_from(recent, hot_rows).distinct())
     for_archive = materialize(events_missing_from(hot_rows.where(is_settled), cold_rows).distinct())
-    archive.commit(for_archive, name="repair")
-    hot.commit(for_hot, name="repair")
+    archive.load(for_archive)
+    hot.load(for_hot)
     return stack(for_hot, for_archive).withColumnRenamed("tier", "target")
 
 
-def expire(hot: ParquetTable, archive: ParquetTable, retention: timedelta = 7 * DAY) -> DataFrame:
+def expire(
+    hot: MaintainedTable, archive: MaintainedTable, retention: timedelta = 7 * DAY
+) -> DataFrame:
     """Take the rows written more than `retention` before its newest out of the hot tier.
 
     Those that the archive lacks are archived first. Only files that also hold younger rows are
     rewritten. Returns, per `written_date`, how many rows were kept, dropped and moved.
     """
+    _finish_interrupted(hot, archive)
     rows = hot.read_files()
     _, newest = time_bounds(rows, "processing_time")
-    is_expired = F.col("processing_time") < shifted(newest, -retention)
-    day = utc_date("processing_time").alias("written_date")
-    census = materialize(
-        rows.groupBy("file", day).agg(
-            F.count_if(~is_expired).alias("kept"), F.count_if(is_expired).alias("expired")
-        )
-    )
+    cutoff = shifted(newest, -retention)
+    is_expired = (F.col("written_date") <= utc_date(cutoff)) & (F.col("processing_time") < cutoff)
+    census = _census(rows, is_expired, "written_date")
 
     expired = rows.where(is_expired)
     unarchived = keys_missing_from(expired, in_same_hours(archive.read(), expired), _SAME_EVENT)
     moved = materialize(lookup(expired, unarchived, _SAME_EVENT, "left_semi"))
-    archive.commit(moved, name="expiry")
-
-    per_file = census.groupBy("file").sum("kept", "expired").toDF("file", "rows", "expired")
-    files, survivors = _files_and_rows(per_file.where(F.col("expired") > 0))
-    if files:
-        hot.commit(rows.where(one_of("file", files) & ~is_expired), "expiry", files, survivors)
+    archive.load(moved)
+    _remove(hot, is_expired, census)
 
-    moves = moved.select(day, F.lit(1).alias("moved"))
+    moves = moved.select("written_date", F.lit(1).alias("moved"))
     return (
         census.unionByName(moves, allowMissingColumns=True)
         .groupBy("written_date")
         .agg(
             F.sum("kept").alias("kept_rows"),
-            (F.sum("expired") - sum_or_zero("moved")).alias("dropped_rows"),
+            (F.sum("removed") - sum_or_zero("moved")).alias("dropped_rows"),
             sum_or_zero("moved").alias("moved_rows"),
         )
     )
 
 
-def file_inventory(table: ParquetTable) -> DataFrame:
-    """One row per current data `file`: its partition, `file_bytes` and number of `rows`."""
-    files = table.read_files().groupBy(*table.partition_by, "file", "file_bytes")
-    return files.agg(F.count("*").alias("rows"))
+def erase_users(table: MaintainedTable, users: Sequence[str]) -> DataFrame:
+    """Take every event of these users out of a tier. Only the files that hold one are rewritten.
 
+    Returns a receipt per service and event type: `rows_before` and `rows_erased`, and from reading
+    the tier again `rows_after` and `users_after`. Replaced files that an earlier run wrote are kept
+    outside the tier, in `table.staging.superseded`; the erasure is complete once you delete them.
+    """
+    if isinstance(users, str):
+        raise TypeError("give a list of users, not a single string")
+    _finish_interrupted(table)
+    is_erased = one_of("user_id", sorted(set(users)))
+    census = _census(as_archived(table.read_files()), is_erased, *ARCHIVE_PARTITIONS)
+    _remove(table, is_erased, census)
+
+    after = as_archived(table.read()).groupBy(*ARCHIVE_PARTITIONS, "user_id").count()
+    return materialize(
+        census.unionByName(after, allowMissingColumns=True)
+        .groupBy(*ARCHIVE_PARTITIONS)
+        .agg(
+            sum_or_zero(F.col("kept") + F.col("removed")).alias("rows_before"),
+            sum_or_zero("removed").alias("rows_erased"),
+            sum_or_zero("count").alias("rows_after"),
+            F.count("user_id").alias("users_after"),
+        )
+    )
 
-def small_files(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+
+def file_inventory(table: MaintainedTable) -> DataFrame:
+    """One row per data `file`: its `folder`, `file_bytes` and number of `rows`."""
+    folder = F.substring_index("file", "/", len(table.partition_by)).alias("folder")
+    files = table.read_files().groupBy("file", "file_bytes")
+    return files.agg(F.count("*").alias("rows")).select(folder, "*")
+
+
+def small_files(table: MaintainedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """The `file_inventory` of the files up to half the target size. No other file is opened."""
     return file_inventory(table).where(F.col("file_bytes") <= target_bytes // 2)
 
 
-def compact(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact(table: MaintainedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge each partition's small files into files of about `target_bytes`.
 
     Larger files stay as they are, so the cost follows the recent appends and not the size of the
     table. Returns the `small_files` from before.
     """
+    _finish_interrupted(table)
     before = materialize(small_files(table, target_bytes))
     size = F.col("file_bytes")
-    bytes_ahead = F.sum(size).over(Window.partitionBy(*table.partition_by).orderBy("file")) - size
-    in_bin = Window.partitionBy(*table.partition_by, "bin")
+    bytes_ahead = F.sum(size).over(Window.partitionBy("folder").orderBy("file")) - size
+    in_bin = Window.partitionBy("folder", "bin")
     plan = measure(
         before.withColumn("bin", floor_div(bytes_ahead, target_bytes))
         .withColumn("members", F.count("*").over(in_bin))
         .where(F.col("members") > 1)
-        .select("file", "rows", size, F.hash(*table.partition_by, "bin").alias("bin"))
+        .select("file", "rows", size, F.hash("folder", "bin").alias("bin"))
     )
-    files, row_count = _files_and_rows(plan.rows)
-    if files:
+    if plan.count:
         # Several tasks per full bin make it rare that two of them meet in one task and one file.
         full_bins = plan.rows.agg(F.sum(size)).first()[0] // target_bytes
-        tasks = 4 * max(full_bins, table.spark.sparkContext.defaultParallelism)
-        rows = table.read_files(exact=True).where(one_of("file", files))
-        merged = lookup(rows, plan, ["file"]).drop("file").repartition(tasks, "bin")
-        table.commit(merged, "compaction", files, row_count, as_distributed=True)
+        tasks = 4 * max(min(full_bins, FILES_PER_STEP), table.spark.sparkContext.defaultParallelism)
+        table.rewrite(plan.rows, lambda old: lookup(old, plan, ["file"]).repartition(tasks, "bin"))
     return before
 
 
-def _files_and_rows(inventory: DataFrame) -> tuple[list[str], int]:
-    """The file names of an inventory, which is no longer than a listing, and their total rows."""
-    entries = inventory.select("file", "rows").collect()
-    return [entry["file"] for entry in entries], sum(entry["rows"] for entry in entries)
+def _finish_interrupted(*tables: MaintainedTable) -> None:
+    for table in tables:
+        table.staging.finish_interrupted()
+
+
+def _census(rows: DataFrame, goes: Column, *by: str) -> DataFrame:
+    """How many rows of each file and group are `kept` and `removed`."""
+    removed = F.count_if(goes)
+    counts = [(F.count("*") - removed).alias("kept"), removed.alias("removed")]
+    return materialize(rows.groupBy("file", *by).agg(*counts))
+
+
+def _remove(table: MaintainedTable, goes: Column, census: DataFrame) -> None:
+    files = census.groupBy("file").sum("kept", "removed").toDF("file", "rows", "removed")
+    table.rewrite(files.where("removed > 0"), lambda rows: rows.where(~goes.eqNullSafe(True)))

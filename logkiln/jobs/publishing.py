@@ -10,7 +10,6 @@ from logkiln.sources.log_files import read_log_lines
 from logkiln.sources.topics import Topic
 
 FILE_LINE = ["file_id", "line_no"]
-LARGE_FILE_BYTES = 8 * 1024 * 1024
 
 _SPREAD_LINES = 1024
 
@@ -22,17 +21,16 @@ def publish_log_path(path: str, topic: Topic, source_zone: str = "UTC") -> None:
 
 
 def publish_log_table(
-    files: DataFrame, topic: Topic, source_zone: str = "UTC", large_bytes: int = LARGE_FILE_BYTES
+    files: DataFrame, topic: Topic, source_zone: str = "UTC", spread: bool = False
 ) -> None:
-    """Publish one message per line of a table of whole files.
+    """Publish one message per line of a table of whole files, in one scan.
 
-    A file is a single row here. The lines of one over `large_bytes` are spread over all tasks
-    before they are parsed; all others are parsed where they are read, without a shuffle.
+    A file is a single row here, and its lines are parsed by the task that reads it. If a few files
+    dwarf the others, `spread` deals the lines over all tasks first, at the price of a shuffle.
     """
-    is_large = F.octet_length("content") > large_bytes
-    stretch = floor_div(F.col("line_no"), _SPREAD_LINES)
-    spread = split_lines(files.where(is_large)).repartition("file_id", stretch)
-    lines = split_lines(files.where(~is_large)).unionByName(spread)
+    lines = split_lines(files)
+    if spread:
+        lines = lines.repartition("file_id", floor_div(F.col("line_no"), _SPREAD_LINES))
     topic.publish(encode(to_envelopes(lines, FILE_LINE, source_zone)))
 
 

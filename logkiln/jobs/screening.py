@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from logkiln.operators.topic_quality import OK, validate
 from logkiln.schemas import CONTENT_COLUMNS, EVENT, MESSAGE
-from logkiln.sources.parquet_table import ParquetTable
+from logkiln.sources.parquet_table import MaintainedTable, ParquetTable
 
 _QUARANTINED = StructType([*MESSAGE, StructField("status", StringType())])
 _SCREENED = StructType(
@@ -30,6 +30,6 @@ def screened_messages(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, _SCREENED, ["outcome"])
 
 
-def quarantine(spark: SparkSession, path: str) -> ParquetTable:
+def quarantine(spark: SparkSession, path: str) -> MaintainedTable:
     """A quarantine by itself: messages with their bytes, topic position and `status`."""
-    return ParquetTable(spark, path, _QUARANTINED)
+    return MaintainedTable(spark, path, _QUARANTINED)

@@ -40,16 +40,21 @@ class Dashboard:
 
 
 def newest(
-    events: DataFrame, size: int, view: EventFilter = EVERYTHING, ties: Sequence[str] = ()
+    events: DataFrame,
+    size: int,
+    view: EventFilter = EVERYTHING,
+    ties: Sequence[str] = (),
+    recent_parts: Sequence[Column] = (),
 ) -> DataFrame:
     """The `size` newest matching events of a stored table.
 
     A first scan reads only the times and the filtered columns, to learn how far back these events
-    reach. The second skips everything older by the files' statistics.
+    reach at most. It stops at the first of the `recent_parts` that holds enough of them. The second
+    scan skips everything older by the files' statistics.
     """
     if size < 1:
         raise ValueError("size must be at least 1")
-    return keep_newest(_last_minutes(view.apply(events), size), size, ties)
+    return keep_newest(_last_minutes(view.apply(events), size, recent_parts), size, ties)
 
 
 def keep_newest(events: DataFrame, size: int, ties: Sequence[str] = ()) -> DataFrame:
@@ -87,9 +92,10 @@ def refresh(
     view: EventFilter = DEFAULT_VIEW,
     size: int = SNAPSHOT_SIZE,
     ties: Sequence[str] = (),
+    recent_parts: Sequence[Column] = (),
 ) -> Dashboard:
     """Take one snapshot and describe it. All panels agree even if the table changes meanwhile."""
-    snapshot = materialize(timeline(events, size, view, ties))
+    snapshot = materialize(oldest_first(newest(events, size, view, ties, recent_parts), ties))
     return Dashboard(snapshot, panels(snapshot))
 
 
@@ -139,15 +145,16 @@ def summarize_views(events: DataFrame, views: DataFrame, size: int = SNAPSHOT_SI
     )
 
 
-def _last_minutes(events: DataFrame, size: int) -> DataFrame:
-    """The events of as few last minutes as hold `size` of them; all events if they don't."""
+def _last_minutes(events: DataFrame, size: int, parts: Sequence[Column]) -> DataFrame:
+    """The events of some last minutes that hold `size` of them; all events if there are none."""
     minute = slot_number("timestamp", MINUTE).alias("minute")
-    counts = events.where(present("timestamp")).groupBy(minute).count()
-    held = 0
-    for number, count in counts.orderBy(F.desc("minute")).take(size):
-        held += count
-        if held >= size:
-            return events.where(F.col("timestamp") >= slot_start(F.lit(number), MINUTE))
+    for part in (*parts, F.lit(True)):
+        counts = events.where(part & present("timestamp")).groupBy(minute).count()
+        held = 0
+        for number, count in counts.orderBy(F.desc("minute")).take(size):
+            held += count
+            if held >= size:
+                return events.where(F.col("timestamp") >= slot_start(F.lit(number), MINUTE))
     return events
 
 

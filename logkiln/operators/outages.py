@@ -1,14 +1,25 @@
-"""Signs that a service is down: silence, and what leads up to reports that it is unavailable."""
+"""When a service is down: its silences, its uptime, and what leads up to its outages."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logkiln.functions.events import present
 from logkiln.functions.numbers import floor_div, sum_or_zero
-from logkiln.functions.times import HOUR, MINUTE, SECOND, micros, micros_between
-from logkiln.scaling.ordered import running
+from logkiln.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    instant,
+    micros,
+    micros_between,
+    shifted,
+    slot_number,
+    slot_start,
+)
+from logkiln.scaling.ordered import running, with_previous
 from logkiln.scaling.sessions import slot_spans
 from logkiln.scratch import materialize
 
@@ -45,6 +56,59 @@ def silences(events: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
     )
 
 
+def daily_availability(events: DataFrame, since: datetime, until: datetime) -> DataFrame:
+    """Each service's outages and uptime on every UTC day that the period touches.
+
+    A service is down from a report of unavailability, however long ago, until its next other INFO
+    event. At equal times the report wins. Only the changes of state are added up: one at the start
+    of a day counts for the whole day, and an outage over many days needs no row for each.
+    """
+    time, day, change = F.col("timestamp"), F.col("day"), F.col("change")
+    first_day = slot_number(instant(since), DAY)
+    last_day = slot_number(shifted(instant(until), -timedelta.resolution), DAY)
+    used = events.where(present("service_name", "timestamp"))
+    is_report = F.col("event_type").eqNullSafe(_OUTAGE)
+    signals = materialize(
+        used.where(is_report | (F.col("severity") == "INFO"))
+        .where(time < slot_start(last_day + 1, DAY))
+        .groupBy("service_name", "timestamp")
+        .agg(F.max(is_report.cast("int")).alias("down"))
+    )
+    changes = (
+        with_previous(signals, ["service_name"], ["timestamp"], slot_number(time, HOUR), "down")
+        .withColumn("change", F.col("down") - F.coalesce("previous.down", F.lit(0)))
+        .where(change != 0)
+        .withColumn("effective", F.greatest(time, slot_start(first_day, DAY)))
+        .withColumn("day", slot_number("effective", DAY))
+        .select(
+            "service_name",
+            day,
+            change,
+            ((change > 0) & (time == F.col("effective"))).alias("is_outage"),
+            (change * micros_between("effective", slot_start(day + 1, DAY))).alias("rest_of_day"),
+        )
+    )
+    days = F.when(first_day <= last_day, F.sequence(first_day, last_day))
+    calendar = used.select("service_name").distinct().withColumn("day", F.explode(days))
+    down_at_start = F.sum(change).over(Window.partitionBy("service_name").orderBy(day)) - change
+    return (
+        changes.unionByName(calendar, allowMissingColumns=True)
+        .groupBy("service_name", day)
+        .agg(
+            F.count_if("is_outage").alias("outage_count"),
+            *(sum_or_zero(name).alias(name) for name in ("change", "rest_of_day")),
+        )
+        .where(day <= last_day)
+        .select(
+            "service_name",
+            F.date_from_unix_date(day.cast("int")).alias("event_date"),
+            "outage_count",
+            (down_at_start * micros(DAY) + F.col("rest_of_day")).alias("down_us"),
+        )
+        .withColumn("availability", 1 - F.col("down_us") / micros(DAY))
+    )
+
+
 def precursors(events: DataFrame, lookback: timedelta = 10 * MINUTE) -> DataFrame:
     """For each time a service was reported unavailable, its resource events shortly before.
 

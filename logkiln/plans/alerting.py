@@ -1,7 +1,10 @@
 """Finding trouble in stored events, and deciding how much of it to tell."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from logkiln.functions.times import utc
 from logkiln.operators import (
     alerts,
     budgets,
@@ -47,6 +50,16 @@ def silent_services(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.silences(read_table(spark, data_dir, "hot_events"))
 
 
+def service_availability(
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = utc(2024, 2, 15),
+    until: datetime = utc(2024, 3, 15),
+) -> DataFrame:
+    """Each service's daily uptime, from its reports of unavailability and its healthy events."""
+    return outages.daily_availability(read_table(spark, data_dir, "cold_events"), since, until)
+
+
 def outage_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resource events in the ten minutes before each report of an unavailable service."""
     return outages.precursors(read_table(spark, data_dir, "cold_events"))

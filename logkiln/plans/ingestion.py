@@ -1,6 +1,8 @@
 """Runs of the streams that fill the tiers, including stops and restarts."""
 
 from datetime import datetime
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,9 @@ from pyspark.sql.types import StructType
 from logkiln.functions.events import present
 from logkiln.functions.times import in_period, utc
 from logkiln.jobs.end_to_end import run_end_to_end, system_in_folder
+from logkiln.jobs.serving import refresh_from
 from logkiln.operators.codec import decode
+from logkiln.operators.duplicates import ARRIVAL
 from logkiln.operators.enrichment import enrich
 from logkiln.operators.health import summarize
 from logkiln.operators.tiers import COLD, HOT, holdings, stack
@@ -17,11 +21,11 @@ from logkiln.schemas import CONTENT_COLUMNS, EVENT, HEADER_COLUMNS, MESSAGE
 from logkiln.scratch import materialize, new_folder
 from logkiln.sources.datasets import open_topic, read_log_files, read_table
 from logkiln.sources.parquet_table import ParquetTable
-from logkiln.sources.tiers import archive
+from logkiln.sources.tiers import archive, hot_tier
 from logkiln.sources.topics import FolderTopic, Start
-from logkiln.streaming import dedupe
+from logkiln.streaming import dedupe, upsert
 from logkiln.streaming.control import await_all, consume
-from logkiln.streaming.upsert import KeyedHotTier
+from logkiln.streaming.replay import replay_in_order
 
 # The arrival times at which a replay of the topic is interrupted.
 _PAUSES = (utc(2024, 3, 16), utc(2024, 3, 17))
@@ -97,18 +101,45 @@ def archive_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_tier_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the topic into a copy of the hot tier by event id, and show where each row is from."""
     folder = new_folder(spark, "keyed-hot")
-    store = KeyedHotTier(spark, f"{folder}/hot")
-    store.load(read_table(spark, data_dir, "hot_events"))
-    await_all(store.follow(open_topic(spark, data_dir), f"{folder}/checkpoint"))
-    return store.read().select(*CONTENT_COLUMNS, "origin")
+    hot = hot_tier(spark, f"{folder}/hot")
+    upsert.take_over(hot, read_table(spark, data_dir, "hot_events"))
+    await_all(upsert.upsert_topic(open_topic(spark, data_dir), hot, f"{folder}/checkpoint"))
+    return upsert.with_origin(hot).select(*CONTENT_COLUMNS, "origin")
 
 
-def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_during_ingest(
+    spark: SparkSession, data_dir: str, pauses: tuple[datetime, datetime] = _PAUSES
+) -> DataFrame:
+    """Refresh the default dashboard from a hot tier before, between and after runs of upserts.
+
+    Returns the rows of every snapshot. Its panels are stored beside the tier.
+    """
+    folder = new_folder(spark, "served-hot")
+    hot, topic = hot_tier(spark, f"{folder}/hot"), FolderTopic(spark, f"{folder}/topic")
+
+    def snapshot(refresh_no: int) -> DataFrame:
+        dashboard = refresh_from(hot)
+        dashboard.panels.write.parquet(f"{folder}/panels/refresh_no={refresh_no}")
+        return dashboard.events.select(F.lit(refresh_no).alias("refresh_no"), "*")
+
+    upsert.take_over(hot, read_table(spark, data_dir, "hot_events"))
+    snapshots, checkpoint = snapshot(0), f"{folder}/checkpoint"
+    for refresh_no, (since, until) in enumerate(pairwise((None, *pauses, None)), start=1):
+        topic.restore(_arrivals(spark, data_dir, since, until))
+        await_all(upsert.upsert_topic(topic, hot, checkpoint, clock=F.col("appended_at")))
+        snapshots = snapshots.union(snapshot(refresh_no))
+    return snapshots
+
+
+def stream_dedupe_messages(
+    spark: SparkSession, data_dir: str, batch_bytes: int | None = None
+) -> DataFrame:
     """The messages that are left when retried deliveries are dropped from the stream."""
     folder = new_folder(spark, "dedupe")
     store = dedupe.passed_events(spark, f"{folder}/events")
-    topic = open_topic(spark, data_dir, at_once=True)
-    await_all(dedupe.drop_retries(topic, store, f"{folder}/checkpoint"))
+    follow = partial(dedupe.keep_first, store=store, checkpoint=f"{folder}/checkpoint")
+    messages = read_table(spark, data_dir, "topic_messages")
+    replay_in_order(messages, ARRIVAL, follow, batch_bytes, prepare=dedupe.to_deliveries)
     return store.read().select("record_id", *HEADER_COLUMNS)
 
 

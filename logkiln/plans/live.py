@@ -6,14 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logkiln.functions.events import health_counts
+from logkiln.functions.events import health_counts, is_alert
 from logkiln.operators.codec import decode
 from logkiln.operators.patterns import distinct_patterns
+from logkiln.operators.throttling import CHANNEL
 from logkiln.scratch import new_folder
 from logkiln.sources.datasets import open_topic, read_table, stream_table
 from logkiln.streaming import monitors, notices
 from logkiln.streaming.control import await_all
 from logkiln.streaming.dashboard import LiveDashboard
+from logkiln.streaming.replay import replay_in_order
 from logkiln.streaming.reviews import AlertReviews
 
 
@@ -51,9 +53,18 @@ def stream_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(monitors.alert_episodes, stream_table(spark, data_dir, "hot_events"))
 
 
-def stream_throttle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_throttle_alerts(
+    spark: SparkSession, data_dir: str, batch_bytes: int | None = None
+) -> DataFrame:
     """Notifications for alerts as they arrive, at most one per service and type in ten minutes."""
-    return _caught_up(monitors.notifications, stream_table(spark, data_dir, "hot_events"))
+    folder = new_folder(spark, "notifications")
+    monitor = monitors.notifications(spark, f"{folder}/table")
+    follow = partial(monitor.follow, checkpoint=f"{folder}/checkpoint")
+    order = ["timestamp", "event_id"]
+    alerts = read_table(spark, data_dir, "hot_events").where(is_alert())
+    needed = alerts.select(*order, *CHANNEL, "severity", "ai_category")
+    replay_in_order(needed, order, follow, batch_bytes)
+    return monitor.read()
 
 
 def stream_new_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

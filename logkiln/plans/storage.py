@@ -1,22 +1,26 @@
 """Comparing and maintaining the two tiers. Jobs that change a tier work on a copy of it."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logkiln.functions.times import DAY, utc
+from logkiln.functions.times import DAY, in_period, utc, utc_date
 from logkiln.jobs import maintenance, rewrites
 from logkiln.jobs.screening import quarantine
 from logkiln.operators import tiers
 from logkiln.operators.filters import EventFilter
 from logkiln.operators.scoring import DEFAULT_RULE, Classifier
 from logkiln.scaling.joins import join_on
+from logkiln.schemas import EVENT
 from logkiln.scratch import materialize, new_folder
 from logkiln.sources.datasets import read_table
-from logkiln.sources.parquet_table import ParquetTable, as_filed
-from logkiln.sources.tiers import ARCHIVE_PARTITIONS, archive, hot_tier
+from logkiln.sources.parquet_table import MaintainedTable
+from logkiln.sources.tiers import ARCHIVE_PARTITIONS, archive, as_archived, hot_tier
+from logkiln.sources.topics import FolderTopic
+from logkiln.streaming.ingest import TwoTierIngest
 
 # From here on both tiers should hold the same events.
 _HOT_SINCE = utc(2024, 3, 1)
@@ -50,7 +54,7 @@ def archive_scan(
     spark: SparkSession, data_dir: str, wanted: EventFilter = _SERVICE_HISTORY
 ) -> DataFrame:
     """The history of some services and event types, read from their archive folders alone."""
-    return wanted.apply(_archive_copy(spark, data_dir).read())
+    return wanted.apply(_archive_copy(spark, data_dir).read(among=wanted.choices))
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +62,11 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _archive_copy(spark, data_dir)
     set_aside = quarantine(spark, new_folder(spark, "quarantine"))
     added = maintenance.backfill(read_table(spark, data_dir, "topic_messages"), store, set_aside)
-    folder = [as_filed(name) for name in ARCHIVE_PARTITIONS]
     rows_added, rows_after = F.count_if("is_added"), F.count_if(~F.col("is_added"))
     return (
         store.read()
         .select(*ARCHIVE_PARTITIONS, F.lit(False).alias("is_added"))
-        .union(added.select(*folder, F.lit(True)))
+        .union(as_archived(added).select(*ARCHIVE_PARTITIONS, F.lit(True)))
         .groupBy(*ARCHIVE_PARTITIONS)
         .agg(
             (rows_after - rows_added).alias("rows_before"),
@@ -117,25 +120,77 @@ def compact_archive(
     return join_on(tiers.holdings(store.read(), *ARCHIVE_PARTITIONS), files, ARCHIVE_PARTITIONS)
 
 
+def erase_user_events(
+    spark: SparkSession, data_dir: str, users: Sequence[str] = ("svc-batch", "u1", "u7", "u20")
+) -> DataFrame:
+    """Erase the events of some users from both tiers, and give a receipt for each partition."""
+    hot, cold = (
+        maintenance.erase_users(store, users).select(F.lit(tier).alias("tier"), "*")
+        for tier, store in zip((tiers.HOT, tiers.COLD), _tier_copies(spark, data_dir), strict=True)
+    )
+    return hot.union(cold)
+
+
+def tier_upkeep_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    pause: datetime = utc(2024, 3, 17),
+    hot_since: datetime = _HOT_SINCE,
+    retention: timedelta = 7 * DAY,
+) -> DataFrame:
+    """Ingest until a pause, repair, expire and compact, resume, and describe both tiers.
+
+    A drill: it shows that upkeep and the stream share the tiers, which stay plain Parquet.
+    """
+    folder = new_folder(spark, "system")
+    hot, cold = hot_tier(spark, f"{folder}/hot"), archive(spark, f"{folder}/archive")
+    for store, events in zip((hot, cold), _both_tiers(spark, data_dir), strict=True):
+        store.load(as_archived(events))
+    topic = FolderTopic(spark, f"{folder}/topic")
+    ingest = TwoTierIngest(
+        topic,
+        hot,
+        cold,
+        hot_checkpoint=f"{folder}/checkpoints/hot",
+        cold_checkpoint=f"{folder}/checkpoints/cold",
+        classifier=lambda events: DEFAULT_RULE(as_archived(events)),
+        clock=F.col("appended_at"),
+    )
+    messages = read_table(spark, data_dir, "topic_messages")
+
+    topic.restore(messages.where(in_period("appended_at", None, pause)))
+    ingest.drain()
+    maintenance.repair(hot, cold, hot_since)
+    maintenance.expire(hot, cold, retention)
+    maintenance.compact(cold)
+    maintenance.compact(hot)
+    topic.restore(messages.where(in_period("appended_at", pause, None)))
+    ingest.drain()
+
+    plain = (spark.read.schema(EVENT).parquet(str(store.root)) for store in (hot, cold))
+    stored = tiers.stack(*plain).withColumn("written_date", utc_date("processing_time"))
+    return tiers.holdings(stored, "tier", "written_date", *ARCHIVE_PARTITIONS).drop("first_time")
+
+
 def _both_tiers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "hot_events"), read_table(spark, data_dir, "cold_events")
 
 
-def _archive_copy(spark: SparkSession, data_dir: str) -> ParquetTable:
+def _archive_copy(spark: SparkSession, data_dir: str) -> MaintainedTable:
     store = archive(spark, new_folder(spark, "archive"))
     store.load(read_table(spark, data_dir, "cold_events"))
     return store
 
 
-def _tier_copies(spark: SparkSession, data_dir: str) -> tuple[ParquetTable, ParquetTable]:
+def _tier_copies(spark: SparkSession, data_dir: str) -> tuple[MaintainedTable, MaintainedTable]:
     hot = hot_tier(spark, new_folder(spark, "hot"))
     hot.load(read_table(spark, data_dir, "hot_events"))
     return hot, _archive_copy(spark, data_dir)
 
 
-def _files_per_partition(store: ParquetTable, name: str) -> DataFrame:
-    partitions = maintenance.file_inventory(store).groupBy(*store.partition_by)
-    return partitions.agg(F.count("*").alias(name))
+def _files_per_partition(store: MaintainedTable, name: str) -> DataFrame:
+    partitions = store.read_files().groupBy(*store.partition_by)
+    return partitions.agg(F.count_distinct("file").alias(name))
 
 
 def _periods_of_writing(events: DataFrame, count: int) -> list[DataFrame]:

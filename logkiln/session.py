@@ -5,11 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark's default, INT96, has no Parquet statistics, so time filters could skip nothing.
+TIME_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 SETTINGS = {
+    **TIME_STATISTICS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Spark's default, INT96, has no Parquet statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.parquet.compression.codec": "zstd",
     # Spark drops a checkpoint that it wrote once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -47,10 +47,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(TABLES[name]).options(**batch_limit(spark)).parquet(source)
 
 
-def open_topic(spark: SparkSession, data_dir: str, at_once: bool = False) -> FolderTopic:
+def open_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The folder's `topic_messages`, to be consumed like a live topic.
 
-    The files of a dump need not be in order of arrival. Where that order matters, take them
-    `at_once`, in a single micro-batch.
+    The files of a dump need not be in order of arrival. Where that matters, see `streaming.replay`.
     """
-    return FolderTopic(spark, table_path(data_dir, "topic_messages"), {} if at_once else None)
+    return FolderTopic(spark, table_path(data_dir, "topic_messages"))

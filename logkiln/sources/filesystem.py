@@ -1,5 +1,8 @@
 """Listing and marker files on whatever storage Spark itself can reach: HDFS, S3 or a disk."""
 
+from copy import copy
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _GLOB_ESCAPES = str.maketrans({character: "\\" + character for character in "\\{}[]*?,"})
@@ -9,8 +12,8 @@ class Location:
     """A path in a Hadoop file system. `str()` gives its full URI."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        unqualified = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._parse = spark._jvm.org.apache.hadoop.fs.Path
+        unqualified = self._parse(path)
         self._system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(unqualified)
         self._uri = self._path.toString()
@@ -19,12 +22,23 @@ class Location:
         return self._uri
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        return self.with_suffix(f"/{name}")
+
+    def with_suffix(self, suffix: str) -> "Location":
+        """This path with more text at its end."""
+        longer = copy(self)
+        longer._uri = self._uri.rstrip("/") + suffix
+        longer._path = self._parse(longer._uri)
+        return longer
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file here."""
+        return self.exists() and self._system.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -33,8 +47,13 @@ class Location:
 
     def has_match(self, pattern: str) -> bool:
         """Whether a glob pattern matches anything below this folder."""
-        below = f"{self._uri.translate(_GLOB_ESCAPES)}/{pattern}"
-        return bool(self._system.globStatus(self._spark._jvm.org.apache.hadoop.fs.Path(below)))
+        return bool(self._glob(pattern))
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder, relative to it, that a glob pattern matches."""
+        levels = pattern.count("/") + 1
+        uris = (entry.getPath().toString() for entry in self._glob(pattern))
+        return ["/".join(uri.split("/")[-levels:]) for uri in uris]
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
@@ -56,19 +75,32 @@ class Location:
         finally:
             stream.close()
 
-    def rename(self, target: "Location") -> None:
-        """Give a finished file its final name in one step."""
-        self._system.mkdirs(target._path.getParent())
-        if not self._system.rename(self._path, target._path):
-            raise OSError(f"could not rename {self} to {target}")
+    def move(self, target: "Location") -> None:
+        """Give a file another path, unless it has gone from here already."""
+        try:
+            self._system.mkdirs(target._path.getParent())
+            moved = self._system.rename(self._path, target._path)
+        except Py4JJavaError:
+            if self.exists():
+                raise
+        else:
+            if not moved and self.exists():
+                raise OSError(f"could not move {self} to {target}")
 
     def remove(self) -> None:
         """Delete this file or folder. Only for what the caller made in the current run."""
         self._system.delete(self._path, True)
 
+    def as_pattern(self) -> str:
+        """The path for Spark's readers, which would take some of its characters for wildcards."""
+        return self._uri.translate(_GLOB_ESCAPES)
+
     def as_stream_source(self) -> str:
         """A path for `readStream`, which takes a folder or a pattern but not a plain file."""
-        if not (self.exists() and self._system.getFileStatus(self._path).isFile()):
-            return self._uri
-        folder, name = self._uri.translate(_GLOB_ESCAPES).rsplit("/", 1)
+        if not self.is_file():
+            return self.as_pattern()
+        folder, name = self.as_pattern().rsplit("/", 1)
         return f"{folder}/{{{name}}}"
+
+    def _glob(self, pattern: str) -> list:
+        return self._system.globStatus(self._parse(f"{self.as_pattern()}/{pattern}")) or []

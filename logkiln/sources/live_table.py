@@ -8,10 +8,10 @@ Now and then a batch also absorbs the newest folders, which keeps their number s
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -22,6 +22,7 @@ from logkiln.sources.filesystem import Location
 Merge = Callable[[DataFrame], DataFrame]
 
 _DONE = ".done"
+_SECTION = "section"
 
 # Rewriting more than this would hold up the micro-batch that does it.
 _MAX_ABSORBED_BYTES = 16 * 2**30
@@ -48,7 +49,8 @@ class LiveTable:
 
     Writing a batch again changes nothing, which makes a stream that writes here exactly-once.
     Without a `merge`, rows just accumulate. Absorbed folders are removed after `grace_seconds`,
-    if this object wrote them.
+    if this object wrote them. `section` is a whole number, such as a day, by which rows are filed
+    so that a reader can open just some of them. Rows that merge must share it.
     """
 
     def __init__(
@@ -59,22 +61,22 @@ class LiveTable:
         merge: Merge = lambda rows: rows,
         max_parts: int = 8,
         grace_seconds: float = 900,
+        section: Column | None = None,
     ) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._root = Location(spark, path)
         self._merge = merge
+        self._section = section
         self._max_parts = max_parts
         self._grace_seconds = grace_seconds
         self._own_folders: dict[str, Location] = {}
         self._retired: list[tuple[float, Location]] = []
 
-    def read(self) -> DataFrame:
-        """The table as of the last complete batch."""
+    def read(self, sections: Collection[int] | None = None) -> DataFrame:
+        """The table, or some sections of it, as of the last complete batch."""
         parts = self._parts()
-        if not parts:
-            return no_rows(self.spark, self.schema)
-        rows = self._scan(parts)
+        rows = self._scan(parts, sections)
         return (self._merge(rows) if len(parts) > 1 else rows).select(*self.schema.names)
 
     def last_batch(self) -> int | None:
@@ -129,14 +131,24 @@ class LiveTable:
     def _stamped(self, rows: DataFrame, batch: int) -> DataFrame:
         return rows.select(*self.schema.names, F.lit(batch).cast("long").alias("batch"))
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+    def _scan(self, parts: Sequence[_Part], sections: Collection[int] | None = None) -> DataFrame:
         stored = StructType([*self.schema, StructField("batch", LongType())])
-        return self.spark.read.schema(stored).parquet(*(f"{self._root}/{p.name}" for p in parts))
+        folders = [self._root / part.name for part in parts]
+        if sections is not None:
+            wanted = {f"{_SECTION}={section}" for section in sections}
+            folders = [part / name for part in folders for name in part.names() if name in wanted]
+        if not folders:
+            return no_rows(self.spark, stored)
+        return self.spark.read.schema(stored).parquet(*map(str, folders), recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, batch: int, absorbed: Sequence[_Part]) -> None:
         first = absorbed[-1].first if absorbed else batch
         name = f"batches_{first}_{batch}_{uuid.uuid4().hex}"
-        self._stamped(rows, batch).write.parquet(f"{self._root}/{name}")
+        stamped, folders = self._stamped(rows, batch), []
+        if self._section is not None:
+            stamped = stamped.withColumn(_SECTION, self._section).hint("rebalance", _SECTION)
+            folders = [_SECTION]
+        stamped.write.parquet(f"{self._root}/{name}", partitionBy=folders)
         (self._root / f"{name}{_DONE}").create()
         self._own_folders[name] = self._root / name
         self._retire(absorbed)

@@ -2,26 +2,29 @@
 
 `read_at` is the file's modification time and `file_id` a digest of that time and its path. Both
 are the same whenever a file is read again, and differ after a log has rotated under its name.
+
+The rules are those of `split_lines` for a file of any size. A compressed file is unpacked, and
+loses its byte order mark. Spark cannot read names that start with `_` or `.`; they are reported.
 """
 
+import warnings
 from codecs import BOM_UTF8
-from concurrent.futures import ThreadPoolExecutor
-from itertools import compress
-from urllib.parse import unquote
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logkiln.functions.evaluation import one_of
 from logkiln.functions.text import lenient_utf8
 from logkiln.operators.log_parsing import split_lines
+from logkiln.scaling.joins import lookup
 from logkiln.scaling.ordered import numbered_as_read
 from logkiln.sources.filesystem import Location
 from logkiln.sources.streams import batch_limit
 
 WHOLE_FILE_BYTES = 128 * 1024 * 1024
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# The endings of the files that Spark's text reader unpacks.
+_COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 
 def read_log_lines(
@@ -29,62 +32,88 @@ def read_log_lines(
 ) -> DataFrame:
     """The lines of one file, or of all files below a folder.
 
-    A file of up to `whole_file_bytes` is read in one piece. Larger ones are read by many tasks.
+    A file of up to `whole_file_bytes` is read in one piece. Larger ones are read by many tasks, and
+    compressed ones bit by bit. That affects only speed and memory.
     """
-    _require(spark, path)
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    is_large = F.col("length") > whole_file_bytes
-    lines = split_lines(files.where(~is_large).select(*_file_columns(), "content"))
-    large = [row[0] for row in files.where(is_large).select("_metadata.file_path").collect()]
-    return lines.unionByName(_read_in_ranges(spark, large)) if large else lines
+    source = _require(spark, path).as_pattern()
+    is_large = F.col("_metadata.file_size") > max(whole_file_bytes, len(BOM_UTF8))
+    in_pieces = is_large | _is_compressed()
+    files = spark.read.text(source, wholetext=True, recursiveFileLookup=True)
+    lines = _split_whole(files.where(~in_pieces))
+    records = spark.read.text(source, lineSep="\n", recursiveFileLookup=True).where(in_pieces)
+    return lines if records.isEmpty() else lines.unionByName(_split_records(records))
 
 
 def stream_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of closed files as they are moved below a folder. Each must be under 2 GB."""
     source = _require(spark, path).as_stream_source()
     reader = spark.readStream.options(**batch_limit(spark))
-    files = reader.load(source, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
-    return split_lines(files.select(*_file_columns(), "content"))
+    return _split_whole(reader.text(source, wholetext=True, recursiveFileLookup=True))
 
 
 def _require(spark: SparkSession, path: str) -> Location:
     location = Location(spark, path)
     if not location.exists():
         raise FileNotFoundError(f"no log files at {path}")
+    if hidden := _hidden_names(location):
+        warnings.warn(f"skipping {len(hidden)} hidden names at {path}: {hidden[:10]}", stacklevel=3)
     return location
 
 
+def _hidden_names(location: Location) -> list[str]:
+    """What Spark will pass over, but for the checksums and markers that it writes itself."""
+    own_name = str(location).rpartition("/")[2]
+    names = [own_name] if location.is_file() and own_name.startswith(("_", ".")) else []
+    for depth in count():
+        if not location.has_match("*/" * depth + "*"):
+            return [name for name in names if not name.endswith((".crc", "_SUCCESS"))]
+        names += location.matches("*/" * depth + "[_.]*")
+
+
+def _is_compressed() -> Column:
+    return F.col("_metadata.file_name").rlike(_COMPRESSED)
+
+
 def _file_columns() -> list[Column]:
     path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
     digest = F.md5(F.concat_ws("@", path, F.unix_micros(modified)))
     return [digest.alias("file_id"), path.alias("file_path"), modified.alias("read_at")]
 
 
-def _read_in_ranges(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """Let Spark cut the files into byte ranges, and number the lines across those."""
-    ranges = spark.read.text([unquote(uri) for uri in uris]).select(
+def _split_whole(files: DataFrame) -> DataFrame:
+    raw = F.col("value").cast("binary")
+    loses_mark = _is_compressed() & (F.substr(raw, F.lit(1), F.lit(len(BOM_UTF8))) == BOM_UTF8)
+    content = F.when(loses_mark, F.substr(raw, F.lit(len(BOM_UTF8) + 1))).otherwise(raw)
+    return split_lines(files.select(*_file_columns(), content.alias("content")))
+
+
+def _split_records(records: DataFrame) -> DataFrame:
+    """Number the lines in what lies between line feeds, which Spark reads in byte ranges.
+
+    Returns are handled only here, after invalid bytes have gone, just as in a whole file.
+    """
+    text, is_first = F.col("text"), F.col("pos") == 0
+    pieces = records.select(
         *_file_columns(),
         F.col("_metadata.file_block_start").alias("range_start"),
-        lenient_utf8(F.col("value")).alias("value"),
+        F.when(~_is_compressed(), F.col("_metadata.file_size")).alias("file_bytes"),
+        (F.octet_length("value") + 1).alias("bytes"),
+        lenient_utf8(F.col("value")).alias("text"),
+    ).select("*", F.posexplode_outer(F.split(F.regexp_replace(text, r"\r\z", ""), "\r")))
+    counted = {"bytes": F.when(is_first, F.col("bytes")), "is_void": text == ""}
+    lines = numbered_as_read(pieces.withColumns(counted).drop("text"), ["file_id"], "range_start")
+
+    # The reader swallows a byte order mark, and does not tell whether a line feed ends the file.
+    # The bytes that it leaves unaccounted for show both: 3 for the mark, -1 for an open end.
+    unaccounted = F.max("file_bytes") - F.sum("bytes")
+    ends = lines.groupBy("file_id").agg(
+        (unaccounted > 0).alias("has_mark"),
+        F.when(unaccounted.isin(-1, len(BOM_UTF8) - 1), F.max("position")).alias("open_line"),
     )
-    lines = numbered_as_read(ranges, ["file_id"], "range_start")
-
-    # The text reader swallows a byte order mark, which a file read in one piece keeps.
-    lost_mark = (F.col("position") == 1) & one_of("file_path", _with_mark(spark, uris))
-    return lines.select(
-        "file_id",
-        "file_path",
-        "read_at",
-        F.col("position").alias("line_no"),
-        F.concat(F.when(lost_mark, BOM_UTF8.decode()).otherwise(""), "value").alias("value"),
+    mark = F.when(F.col("has_mark") & (F.col("position") == 1), BOM_UTF8.decode()).otherwise("")
+    return (
+        lookup(lines, ends, ["file_id"])
+        .where("NOT (is_void AND position <=> open_line)")
+        .withColumns({"line_no": F.col("position"), "value": F.concat(mark, "col")})
+        .select("file_id", "file_path", "read_at", "line_no", "value")
     )
-
-
-def _with_mark(spark: SparkSession, uris: list[str]) -> list[str]:
-    """The files that start with a byte order mark. Only their first three bytes are read."""
-
-    def has_mark(uri: str) -> bool:
-        return Location(spark, unquote(uri)).read_bytes(len(BOM_UTF8)) == BOM_UTF8
-
-    with ThreadPoolExecutor() as pool:
-        return list(compress(uris, pool.map(has_mark, uris)))

@@ -1,18 +1,10 @@
-"""A partitioned Parquet folder that a stream appends to and that batch jobs can correct.
+"""Plain partitioned Parquet folders, which any reader can use from their path and schema alone."""
 
-Spark's streaming file sink is exactly-once, but it hides files that it did not write, and an
-overwrite would destroy its log. So maintenance never touches existing files. It writes a revision:
-
-    <path>/service_name=.../event_type=.../*.parquet     bulk loads and streams
-    <path>/_revisions/revision=<id>/service_name=...     rows that a revision adds
-    <path>/_committed/<id>                               the files that it supersedes
-
-A revision counts from the moment its file under `_committed` appears, so it is all or nothing.
-"""
-
-import uuid
-from collections.abc import Mapping, Sequence
-from functools import reduce
+import math
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
+from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,28 +12,34 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logkiln.functions.evaluation import one_of
+from logkiln.functions.events import present
 from logkiln.schemas import no_rows
+from logkiln.scratch import measure
+from logkiln.session import TIME_STATISTICS, default_settings
 from logkiln.sources.filesystem import Location
-from logkiln.sources.streams import stream_writer
+from logkiln.sources.staging import Staging
+from logkiln.sources.streams import discard, stream_writer
 
 _STREAM_LOG = "_spark_metadata"
-_REVISIONS = "_revisions"
-_COMMITTED = "_committed"
 _DATA = "[^_.]*"
 
 _FILE_COLUMNS = [StructField("file", StringType()), StructField("file_bytes", LongType())]
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MAX_FOLDER_BYTES = 255
 
+# A rewrite takes its files in steps of about so many, which bounds the names held at a time.
+FILES_PER_STEP = 2_000
+
 
 class ParquetTable:
     """Rows of `schema` under `path`, in one folder per value of the `partition_by` columns.
 
-    `derived` gives the expressions of partition columns that the rows do not bring along.
+    `derived` gives the expressions of partition columns that the rows do not bring along, and
+    `notes` are further columns that are stored for rows that have them.
     With `gather`, rows are shuffled by partition before they are written. That is worth it for
     many partitions, of which every task would otherwise write a small file each.
 
-    One stream and one batch job may write at the same time.
+    The table only grows, by either one stream or batch jobs. For more, see `MaintainedTable`.
     """
 
     def __init__(
@@ -52,139 +50,180 @@ class ParquetTable:
         partition_by: Sequence[str] = (),
         derived: Mapping[str, Column] | None = None,
         gather: bool = False,
+        notes: Sequence[StructField] = (),
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.partition_by = tuple(partition_by)
-        self._root = Location(spark, path)
+        self.root = Location(spark, path)
         self._derived = dict(derived or {})
         self._gather = gather
+        self._notes = StructType(list(notes))
         self._spare_columns = {
             name: f"exact_{name}" for name in partition_by if schema[name].dataType == StringType()
         }
 
-    def existing(self) -> "ParquetTable":
+    def existing(self) -> Self:
         """This table, after a check against typos: a path that was never written reads as empty."""
-        if not self._root.exists():
-            raise FileNotFoundError(f"no table at {self._root}")
+        if not self.root.exists():
+            raise FileNotFoundError(f"no table at {self.root}")
         return self
 
-    def read(self, exact: bool = False) -> DataFrame:
-        """All current rows.
+    def read(
+        self, exact: bool = False, among: Mapping[str, Sequence[str]] | None = None
+    ) -> DataFrame:
+        """All rows.
 
-        Text that cannot name a folder, because it is empty or too long, is filed under null and
-        read as null. With `exact` it is restored, but then filters no longer skip folders.
+        Text that cannot name a folder, such as a very long one, is filed under null, kept in a
+        spare column and restored here. Only empty text stays null, unless you ask for it `exact`.
+        A filter on a text partition therefore also looks into the null folder. Pass its values as
+        `among` to spare that where they cannot be there.
         """
-        return self.read_files(exact).select(*self.schema.names)
-
-    def read_files(self, exact: bool = False) -> DataFrame:
-        """Like `read`, with each row's `file` and `file_bytes`. Filters on these skip files."""
-        revisions = (self._root / _COMMITTED).names()
-        scans = [self._scan_revisions(revisions, exact)] if revisions else []
-        if self._root.has_match(_DATA):
-            scans.append(self._scan(self._root, [str(self._root)], exact, depth=0))
-        if not scans:
-            return no_rows(self.spark, StructType([*self.schema, *_FILE_COLUMNS]))
-        rows = reduce(DataFrame.unionByName, scans)
-        return rows.where(~one_of("file", self._superseded_by(revisions)))
-
-    def superseded_files(self) -> list[str]:
-        """The files that are no longer read, as URI paths below the table. They can be deleted."""
-        return self._superseded_by((self._root / _COMMITTED).names())
+        return self.read_files(exact, among).select(*self.schema.names)
+
+    def read_files(
+        self, exact: bool = False, among: Mapping[str, Sequence[str]] | None = None
+    ) -> DataFrame:
+        """Like `read`, with the notes, `file` and `file_bytes`. Filters on these two skip files."""
+        fields, spares = [*self.schema, *self._notes], self._spare_columns
+        if not self.root.has_match(_DATA):
+            return no_rows(self.spark, StructType([*fields, *_FILE_COLUMNS]))
+        layout = StructType([*fields, *(StructField(s, StringType()) for s in spares.values())])
+        file = F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 1)
+        stored = self.spark.read.schema(layout).parquet(self.root.as_pattern())
+        stored = stored.withColumns({"file": file, "file_bytes": F.col("_metadata.file_size")})
+        if not spares:
+            return stored
+
+        is_named = present(*spares)
+        unnamed = stored.where(~is_named)
+        for name, values in (among or {}).items():
+            if name in spares and values:
+                all_fit = F.least(F.lit(True), *(_can_name_folder(name, F.lit(v)) for v in values))
+                unnamed = unnamed.where(F.col(name).isin(*values) | ~(all_fit | present(name)))
+        restored = {
+            name: F.coalesce(name, spare if exact else F.nullif(spare, F.lit("")))
+            for name, spare in spares.items()
+        }
+        return stored.where(is_named).union(unnamed.withColumns(restored)).drop(*spares.values())
 
     def load(self, rows: DataFrame) -> None:
-        """Append in bulk, as plain files. A table that a stream writes takes `commit` instead."""
-        if (self._root / _STREAM_LOG).exists():
-            raise ValueError(f"{self._root} is written by a stream, which would hide these rows")
-        self._write(self._gathered(self._storable(rows)), self._root)
+        """Append in bulk."""
+        if (self.root / _STREAM_LOG).exists():
+            raise ValueError(f"{self.root} is written by a stream, which would hide these rows")
+        self._write(self._gathered(self._storable(rows)), self.root)
 
     def append_stream(
         self, rows: DataFrame, checkpoint: str, interval: float | None = None
     ) -> StreamingQuery:
         """Append a stream exactly once, across failures and restarts."""
-        if not (self._root / _STREAM_LOG).exists() and self._root.has_match(_DATA):
-            raise ValueError(f"{self._root} holds loaded files, which a stream would hide")
-
-        # The sink knows batches only by number, and would silently skip those of a new stream.
-        is_new_stream = not Location(self.spark, checkpoint).has_match("offsets/[0-9]*")
-        if is_new_stream and self._root.has_match(f"{_STREAM_LOG}/[0-9]*"):
-            raise ValueError(f"{self._root} was written from another checkpoint than {checkpoint}")
+        if not (self.root / _STREAM_LOG).exists() and self.root.has_match(_DATA):
+            raise ValueError(f"{self.root} holds loaded files, which a stream would hide")
+        if self.root.has_match(f"{_STREAM_LOG}/[0-9]*"):
+            self._require_progress(checkpoint)
         writer = stream_writer(self._gathered(self._storable(rows)), checkpoint, interval)
-        return writer.partitionBy(*self.partition_by).start(str(self._root), format="parquet")
-
-    def commit(
-        self,
-        rows: DataFrame,
-        name: str,
-        supersedes: Sequence[str] = (),
-        expected_rows: int | None = None,
-        as_distributed: bool = False,
-    ) -> None:
-        """In one step, add `rows` and stop reading the files in `supersedes`.
+        return writer.partitionBy(*self.partition_by).start(str(self.root), format="parquet")
 
-        With `expected_rows`, the new files are counted first, and nothing changes if they fall
-        short or over. With `as_distributed`, the rows are not gathered by partition.
-        """
-        revision = f"{name}-{uuid.uuid4().hex}"
-        folder = self._root / _REVISIONS / f"revision={revision}"
-        storable = self._storable(rows)
-        self._write(storable if as_distributed else self._gathered(storable), folder)
-        if expected_rows is not None:
-            written = self._scan_revisions([revision], exact=False).count()
-            if written != expected_rows:
-                raise RuntimeError(f"{folder} holds {written} rows instead of {expected_rows}")
-        draft = folder / "_supersedes"
-        draft.create("\n".join(supersedes))
-        draft.rename(self._root / _COMMITTED / revision)
-
-    def _superseded_by(self, revisions: Sequence[str]) -> list[str]:
-        markers = (self._root / _COMMITTED / revision for revision in revisions)
-        return [file.decode() for marker in markers for file in marker.read_bytes().splitlines()]
-
-    def _scan_revisions(self, revisions: Sequence[str], exact: bool) -> DataFrame:
-        base = self._root / _REVISIONS
-        return self._scan(base, [f"{base}/revision={name}" for name in revisions], exact, depth=2)
-
-    def _scan(self, base: Location, folders: Sequence[str], exact: bool, depth: int) -> DataFrame:
-        """Read partitioned `folders`, which lie `depth` levels below the table's root."""
-        spares = self._spare_columns
-        spare_fields = (StructField(spare, StringType()) for spare in spares.values())
-        reader = self.spark.read.schema(StructType([*self.schema, *spare_fields]))
-        path_segments = depth + len(self.partition_by) + 1
-        stored = reader.option("basePath", str(base)).parquet(*folders)
-        return stored.select(
-            *(
-                F.coalesce(name, spares[name]).alias(name) if exact and name in spares else name
-                for name in self.schema.names
-            ),
-            F.substring_index("_metadata.file_path", "/", -path_segments).alias("file"),
-            F.col("_metadata.file_size").alias("file_bytes"),
-        )
+    def _require_progress(self, checkpoint: str) -> None:
+        """A table knows batches only by number, and would silently skip those of a new stream."""
+        if not Location(self.spark, checkpoint).has_match("offsets/[0-9]*"):
+            raise ValueError(f"{self.root} was written from another checkpoint than {checkpoint}")
 
     def _storable(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's columns, with unfit partition values moved to spare columns."""
         filed = {}
         for name, spare in self._spare_columns.items():
-            fits = _can_name_folder(name)
+            fits = _can_name_folder(name, F.col(name))
             filed |= {name: F.when(fits, F.col(name)), spare: F.when(~fits, F.col(name))}
-        return rows.withColumns(self._derived).select(*self.schema.names).withColumns(filed)
+        notes = (name for name in self._notes.names if name in rows.columns)
+        return rows.withColumns(self._derived).select(*self.schema.names, *notes).withColumns(filed)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together. Spark splits partitions that are large."""
         return rows.hint("rebalance", *self.partition_by) if self._gather else rows
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        rows.write.mode("append").partitionBy(*self.partition_by).parquet(str(folder))
+        with default_settings(rows.sparkSession, TIME_STATISTICS):
+            rows.write.mode("append").partitionBy(*self.partition_by).parquet(str(folder))
+
+
+class MaintainedTable(ParquetTable):
+    """A table that one stream appends to while one batch job adds to it or rewrites its files.
+
+    Spark's own file sink would hide the job's files behind its log. So all writes go through
+    `Staging` instead, and the folder holds nothing but the current rows.
+    """
+
+    @cached_property
+    def staging(self) -> Staging:
+        """How changes reach the folder, and where replaced files go."""
+        if (self.root / _STREAM_LOG).exists() or (self.root / "_revisions").exists():
+            raise ValueError(f"{self.root} is not plain Parquet; load its rows into a new folder")
+        return Staging(self.root, depth=len(self.partition_by))
+
+    def load(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Append in bulk: all rows or, if stopped early, none. `batch` is a stream's number."""
+        with self.staging.change(batch) as change:
+            self._write(self._gathered(self._storable(rows)), change.new_step())
+
+    def append_stream(
+        self, rows: DataFrame, checkpoint: str, interval: float | None = None
+    ) -> StreamingQuery:
+        return self.follow(rows, self.load, checkpoint, interval)
 
+    def follow(
+        self,
+        rows: DataFrame,
+        write: Callable[[DataFrame, int], None],
+        checkpoint: str,
+        interval: float | None = None,
+    ) -> StreamingQuery:
+        """Let `write` turn each micro-batch, exactly once, into a change under its number."""
+        if self.staging.batches():
+            self._require_progress(checkpoint)
 
-def as_filed(name: str) -> Column:
-    """A text partition column as a table reads it back: null where it cannot name a folder."""
-    return F.when(_can_name_folder(name), F.col(name)).alias(name)
+        def write_once(arrivals: DataFrame, batch: int) -> None:
+            self.staging.finish_interrupted()
+            if batch in self.staging.batches():
+                discard(arrivals)
+            else:
+                write(arrivals, batch)
 
+        return stream_writer(rows, checkpoint, interval).foreachBatch(write_once).start()
 
-def _can_name_folder(name: str) -> Column:
+    def rewrite(
+        self,
+        files: DataFrame,
+        revise: Callable[[DataFrame], DataFrame],
+        adding: DataFrame | None = None,
+        batch: int | None = None,
+    ) -> None:
+        """Replace some files by what `revise` makes of their rows, and append those in `adding`.
+
+        `files` has each `file`, the number of `rows` that must be left of it, and optionally the
+        `bin` of files that are to be revised together. The new files are counted first, and
+        nothing changes if they fall short or over. A file of which nothing is left is not opened.
+        """
+        planned, stored = measure(files), self.read_files(exact=True)
+        steps = math.ceil(planned.count / FILES_PER_STEP)
+        step_of_file = F.pmod(F.hash("bin" if "bin" in files.columns else "file"), F.lit(steps))
+        with self.staging.change(batch) as change:
+            if adding is not None:
+                self._write(self._gathered(self._storable(adding)), change.new_step())
+            for step in range(steps):
+                chosen = planned.rows.where(step_of_file == step)
+                left = dict(chosen.select("file", "rows").collect())
+                folder = change.new_step(replacing=map(unquote, left))
+                rows = revise(stored.where(one_of("file", [file for file in left if left[file]])))
+                self._write(self._storable(rows), folder)
+                written = self.spark.read.schema(self.schema).parquet(folder.as_pattern()).count()
+                if written != (expected := sum(left.values())):
+                    raise RuntimeError(f"{folder} holds {written} rows instead of {expected}")
+
+
+def _can_name_folder(name: str, value: Column) -> Column:
     """Whether the value survives as a folder name, in which a byte can take three characters."""
-    value, room = F.col(name), _MAX_FOLDER_BYTES - len(f"{name}=")
+    room = _MAX_FOLDER_BYTES - len(f"{name}=")
     escaped = F.url_encode(F.translate(value, "* ", "//"))
     is_short = (F.octet_length(value) <= room // 3) | (F.length(escaped) <= room)
     return ~value.isin("", _NULL_FOLDER) & ~value.contains("\0") & is_short

@@ -8,9 +8,14 @@ from logkiln.session import planned_cores
 _BATCH_BYTES_PER_CORE = 2**30
 
 
+def usual_batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog one micro-batch takes on."""
+    return planned_cores(spark) * _BATCH_BYTES_PER_CORE
+
+
 def batch_limit(spark: SparkSession) -> dict[str, int]:
     """Options with which a file stream works off a backlog in steps, and keeps what it has done."""
-    return {"maxBytesPerTrigger": planned_cores(spark) * _BATCH_BYTES_PER_CORE}
+    return {"maxBytesPerTrigger": usual_batch_bytes(spark)}
 
 
 def stream_writer(rows: DataFrame, checkpoint: str, interval: float | None) -> DataStreamWriter:
@@ -22,3 +27,8 @@ def stream_writer(rows: DataFrame, checkpoint: str, interval: float | None) -> D
     if interval is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=f"{int(interval * 1000)} milliseconds")
+
+
+def discard(batch: DataFrame) -> None:
+    """Run a replayed micro-batch without keeping its rows; its state is saved only if it runs."""
+    batch.write.save(format="noop", mode="append")

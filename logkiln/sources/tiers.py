@@ -1,23 +1,33 @@
 """Where events are kept: a hot tier for dashboards and an archive for history."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import UTC, date, datetime
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from logkiln.functions.numbers import finite
-from logkiln.functions.times import utc_date
-from logkiln.schemas import EVENT, METRICS
-from logkiln.sources.parquet_table import ParquetTable
+from logkiln.functions.times import DAY, HOUR, MINUTE, in_period, iso_text, parse_time, utc_date
+from logkiln.schemas import EVENT, MESSAGE, METRICS
+from logkiln.sources.parquet_table import MaintainedTable
 from logkiln.sources.streams import stream_writer
 
 ARCHIVE_PARTITIONS = ("service_name", "event_type")
 DEFAULT_INDEX = "monitoring_data"
 
+# What an upsert notes on a row: when it arrived, and whether its id was in the tier from the start.
+_UPSERT_NOTES = (
+    MESSAGE["appended_at"],
+    MESSAGE["record_id"],
+    StructField("was_loaded", BooleanType()),
+)
+_TIMES = ("timestamp", "processing_time")
+_DOCUMENT_ID = "document_id"
+
 
 class EventStore(Protocol):
     """What the ingest job and the dashboards need from a tier."""
@@ -31,29 +41,52 @@ class EventStore(Protocol):
         """Start appending a stream of events."""
 
 
-def hot_tier(spark: SparkSession, path: str) -> ParquetTable:
+class HotStore(EventStore, Protocol):
+    """A tier that dashboards read."""
+
+    def recent_parts(self) -> Sequence[Column]:
+        """Conditions for ever larger parts that are cheap to read and rich in the newest events."""
+
+
+class HotFolder(MaintainedTable):
+    """The hot tier as Parquet. It is the same whether events are appended or upserted."""
+
+    def recent_parts(self) -> Sequence[Column]:
+        """The newest day of writing, then the newest two, then the newest eight."""
+        days = sorted(name.partition("=")[2] for name in self.root.matches("written_date=[0-9]*"))
+        firsts = (date.fromisoformat(days[-count]) for count in (1, 2, 8) if count < len(days))
+        return [F.col("written_date") >= first for first in firsts]
+
+
+def hot_tier(spark: SparkSession, path: str) -> HotFolder:
     """The hot tier as Parquet, partitioned by the day of writing, which is how it expires.
 
     A micro-batch has only one such day, so events get here without a shuffle.
     """
     derived = {"written_date": utc_date("processing_time")}
-    return ParquetTable(spark, path, _with_date("written_date"), ["written_date"], derived)
+    schema = _with_date("written_date")
+    return HotFolder(spark, path, schema, ["written_date"], derived, notes=_UPSERT_NOTES)
 
 
-def archive(spark: SparkSession, path: str, by_date: bool = False) -> ParquetTable:
+def archive(spark: SparkSession, path: str, by_date: bool = False) -> MaintainedTable:
     """The archive, partitioned by service and event type, and with `by_date` first by event day."""
     if not by_date:
-        return ParquetTable(spark, path, EVENT, ARCHIVE_PARTITIONS, gather=True)
+        return MaintainedTable(spark, path, EVENT, ARCHIVE_PARTITIONS, gather=True)
     derived = {"event_date": utc_date("timestamp")}
     partitions = ["event_date", *ARCHIVE_PARTITIONS]
-    return ParquetTable(spark, path, _with_date("event_date"), partitions, derived, gather=True)
+    return MaintainedTable(spark, path, _with_date("event_date"), partitions, derived, gather=True)
+
+
+def as_archived(events: DataFrame) -> DataFrame:
+    """The events with null for an empty service or type, as the archive gives them back."""
+    return events.withColumns({name: F.nullif(name, F.lit("")) for name in ARCHIVE_PARTITIONS})
 
 
 class SearchIndex:
     """The hot tier as an Elasticsearch index. Needs that connector on the class path.
 
-    `options` go to the connector; pass credentials there or as `spark.es.*` settings. Appends
-    are at-least-once. If every event has an id, `{"es.mapping.id": "event_id"}` makes them upserts.
+    `options` go to the connector; pass credentials there or as `spark.es.*` settings. Appends are
+    at-least-once. `{"es.mapping.id": "event_id"}` makes them upserts for events that have an id.
     """
 
     FORMAT = "org.elasticsearch.spark.sql"
@@ -69,22 +102,51 @@ class SearchIndex:
         self.options = {"es.nodes": nodes, "es.resource": index, **(options or {})}
 
     def read(self) -> DataFrame:
-        """All events. A field that no document has is unknown to the index and reads as null."""
-        documents = self.spark.read.format(self.FORMAT).options(**self.options).load()
-        unmapped = {name: F.lit(None) for name in EVENT.names if name not in documents.columns}
-        typed = (F.col(field.name).cast(field.dataType) for field in EVENT)
-        return documents.withColumns(unmapped).select(*typed)
+        """All events."""
+        return from_documents(self.spark.read.format(self.FORMAT).options(**self.options).load())
+
+    def recent_parts(self) -> Sequence[Column]:
+        """The last minute, hour and day, which the connector asks the index for."""
+        now = datetime.now(UTC)
+        return [in_period("timestamp", now - length, None) for length in (MINUTE, HOUR, DAY)]
 
     def append_stream(
         self, rows: DataFrame, checkpoint: str, interval: float | None = None
     ) -> StreamingQuery:
-        """Index a stream. An index rejects NaN and infinity, so such readings are left out."""
-        documents = rows.withColumns({metric: finite(metric) for metric in METRICS})
-        writer = stream_writer(documents.select(*EVENT.names), checkpoint, interval)
-        return writer.format(self.FORMAT).options(**self.options).start()
+        """Index a stream."""
+        documents, options = to_documents(rows), dict(self.options)
+        if options.get("es.mapping.id") == "event_id":
+            options["es.mapping.id"] = _DOCUMENT_ID
+        else:
+            documents = documents.drop(_DOCUMENT_ID)
+        return stream_writer(documents, checkpoint, interval).start(format=self.FORMAT, **options)
+
+
+def to_documents(events: DataFrame) -> DataFrame:
+    """Events in a form that an index accepts, even one that guesses its own mapping.
+
+    Times are ISO text, which it takes for dates, and NaN and infinite readings are left out.
+    `document_id` is the same for equal event ids, and is never null, empty or too long.
+    """
+    times = {name: F.concat(iso_text(name), F.lit("Z")) for name in _TIMES}
+    readings = {metric: finite(metric) for metric in METRICS}
+    document_id = F.coalesce(F.sha2("event_id", 256), F.expr("uuid()")).alias(_DOCUMENT_ID)
+    return events.withColumns(times | readings).select(*EVENT.names, document_id)
+
+
+def from_documents(documents: DataFrame) -> DataFrame:
+    """Events from an index, whether it gives times as dates, text or epoch milliseconds.
+
+    A field that no document has is unknown to the index and reads as null.
+    """
+    kinds, readers = dict(documents.dtypes), {"bigint": F.timestamp_millis, "string": parse_time}
+    times = {n: readers[kinds[n]](F.col(n)) for n in _TIMES if kinds.get(n) in readers}
+    unmapped = {name: F.lit(None) for name in EVENT.names if name not in kinds}
+    typed = (F.col(field.name).cast(field.dataType) for field in EVENT)
+    return documents.withColumns(times | unmapped).select(*typed)
 
 
-def hot_tier_at(spark: SparkSession, address: str) -> EventStore:
+def hot_tier_at(spark: SparkSession, address: str) -> HotStore:
     """The index `es://host:port[,host:port][/index][?option=value]`, or else a Parquet folder."""
     if not address.startswith("es://"):
         return hot_tier(spark, address)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logkiln.sources.filesystem import Location
 from logkiln.sources.live_table import LiveTable
-from logkiln.sources.streams import stream_writer
+from logkiln.sources.streams import discard, stream_writer
 from logkiln.sources.tiers import EventStore
 from logkiln.sources.topics import Start, Topic
 
@@ -91,8 +91,3 @@ def maintain(
 
     writer = stream_writer(rows, checkpoint, interval).outputMode("update")
     return writer.foreachBatch(write).start()
-
-
-def discard(batch: DataFrame) -> None:
-    """Run a replayed micro-batch without keeping its rows; its state is saved only if it runs."""
-    batch.write.save(format="noop", mode="append")

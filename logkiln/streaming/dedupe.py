@@ -31,22 +31,40 @@ def passed_events(spark: SparkSession, path: str) -> LiveTable:
     return LiveTable(spark, path, _DELIVERY)
 
 
+def to_deliveries(messages: DataFrame) -> DataFrame:
+    """The decoded messages with their arrival."""
+    return decode(messages).select(*_DELIVERY.names)
+
+
 def drop_retries(
     topic: Topic, store: LiveTable, checkpoint: str, interval: float | None = None
 ) -> StreamingQuery:
-    """Append the first message of each event id, and every message without id, to a store.
+    """`keep_first` for a live topic, whose micro-batches come in order of arrival."""
+    messages = topic.read_stream()
+    ids = decode(messages, ["event_id"])
+    return keep_first(to_deliveries(messages), store, checkpoint, interval, ids)
+
+
+def keep_first(
+    deliveries: DataFrame,
+    store: LiveTable,
+    checkpoint: str,
+    interval: float | None = None,
+    ids: DataFrame | None = None,
+) -> StreamingQuery:
+    """Append the first delivery of each event id, and every one without id, to a store.
 
     The state store counts each id's messages, so a micro-batch never reads history: an id is new
     if all its messages so far are in this batch. `dropDuplicates` would keep any copy of a batch
     rather than the first, and would send all copies of a much repeated id to one task.
+
+    Counting is a second, narrow pass. `ids` can offer the same stream in a cheaper form for it.
     """
-    messages = topic.read_stream()
-    ids = decode(messages, ["event_id"]).where(present("event_id"))
-    counts = ids.groupBy("event_id").agg(F.count("*").alias("so_far"))
-    deliveries = decode(messages).select(*_DELIVERY.names)
+    identified = (deliveries if ids is None else ids).where(present("event_id"))
+    counts = identified.groupBy("event_id").agg(F.count("*").alias("so_far"))
     candidates = deliveries.select("event_id", arrival_order(deliveries).alias("delivery"))
     both = candidates.unionByName(counts, allowMissingColumns=True)
-    with default_settings(topic.spark, _STATE_ON_DISK):
+    with default_settings(deliveries.sparkSession, _STATE_ON_DISK):
         return maintain(store, both, checkpoint, interval, _first_of_new_ids)
 
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logkiln.operators.codec import encode
@@ -12,7 +12,7 @@ from logkiln.operators.enrichment import enrich
 from logkiln.operators.log_parsing import to_envelopes
 from logkiln.operators.scoring import DEFAULT_RULE, Classifier
 from logkiln.operators.tiers import COLD, HOT
-from logkiln.sources.tiers import EventStore
+from logkiln.sources.tiers import EventStore, HotStore
 from logkiln.sources.topics import Start, Topic
 from logkiln.streaming.control import await_all, consume, start_all
 
@@ -22,16 +22,17 @@ class TwoTierIngest:
     """Turns every message into one event in the hot tier and one in the archive.
 
     Each tier has its own query and checkpoint. One can be down or slow without holding up the
-    other, and catches up by itself when it is started again.
+    other, and catches up by itself when it is started again. `clock` is that of `enrich`.
     """
 
     topic: Topic
-    hot: EventStore
+    hot: HotStore
     cold: EventStore
     hot_checkpoint: str
     cold_checkpoint: str
     classifier: Classifier = DEFAULT_RULE
     start_at: Start = "earliest"
+    clock: Column | None = None
 
     def start(
         self,
@@ -47,7 +48,7 @@ class TwoTierIngest:
             HOT: (self.hot, self.hot_checkpoint, hot_interval),
             COLD: (self.cold, self.cold_checkpoint, cold_interval),
         }
-        to_events = partial(enrich, classifier=self.classifier)
+        to_events = partial(enrich, classifier=self.classifier, clock=self.clock)
         start_writer = partial(consume, self.topic, to_events, start=self.start_at)
         return start_all([partial(start_writer, *writers[tier]) for tier in tiers])
 

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logkiln.functions.events import health_counts, is_alert
-from logkiln.functions.times import micros, micros_between
+from logkiln.functions.times import DAY, days_around, micros, micros_between, slot_number
 from logkiln.operators.alerts import EPISODE_GAP, EPISODES_SCHEMA, episodes, merge_episodes
 from logkiln.operators.patterns import with_pattern
 from logkiln.operators.throttling import CHANNEL, WAIT, throttle
 from logkiln.operators.trends import per_minute, sliding_error_rates
-from logkiln.scaling.joins import by_size, lookup
-from logkiln.scratch import measure
+from logkiln.scaling.joins import lookup
+from logkiln.scratch import materialize
 from logkiln.sources.live_table import LiveTable, last_per_key
+from logkiln.sources.stored_set import StoredSet
 from logkiln.streaming.control import Transform, maintain
 
 
@@ -104,8 +105,9 @@ def alert_episodes(spark: SparkSession, path: str, gap: timedelta = EPISODE_GAP)
 def notifications(spark: SparkSession, path: str, wait: timedelta = WAIT) -> Monitor:
     """At most one notification per service and event type in any `wait`, with its alert counts.
 
-    A notification cannot be taken back. An alert from before the latest one is therefore added to
-    that, so this table equals the batch result only while micro-batches come in time order.
+    While micro-batches come in time order, this equals the batch result. A notification cannot be
+    taken back, so a late alert is added to one that is less than `wait` away, preferably earlier.
+    Without such a one it gets its own. A batch reads only the history of the days that it touches.
     """
     schema = (
         "service_name string, event_type string, sent_at timestamp, "
@@ -116,13 +118,24 @@ def notifications(spark: SparkSession, path: str, wait: timedelta = WAIT) -> Mon
         sums = (F.sum(name).alias(name) for name in ("alert_count", "critical_count"))
         return parts.groupBy(*CHANNEL, "sent_at").agg(*sums)
 
-    def notify(alerts: DataFrame) -> DataFrame:
-        latest = table.read().groupBy(*CHANNEL).agg(F.max("sent_at").alias("last_sent"))
-        is_covered = micros_between("last_sent", "timestamp") < micros(wait)
-        time = F.when(is_covered, F.col("last_sent")).otherwise(F.col("timestamp"))
-        return throttle(lookup(alerts, latest, CHANNEL, "left").withColumn("timestamp", time), wait)
+    def notify(arrivals: DataFrame) -> DataFrame:
+        alerts, time = materialize(arrivals), F.col("timestamp")
 
-    table = LiveTable(spark, path, schema, add_up)
+        # A slot of one wait holds at most one notification, which can cover the slots beside it.
+        slot = slot_number("sent_at", wait)
+        sent = (
+            table.read(days_around(alerts, "timestamp", wait, wait))
+            .withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
+            .groupBy(*CHANNEL, "slot")
+            .agg(F.collect_list("sent_at").alias("nearby"))
+        )
+        slotted = alerts.withColumn("slot", slot_number(time, wait))
+        covering = F.filter("nearby", lambda at: F.abs(micros_between(at, time)) < micros(wait))
+        booked_at = F.coalesce(F.array_min(covering), time)
+        matched = lookup(slotted, sent, [*CHANNEL, "slot"], "left")
+        return throttle(matched.withColumn("timestamp", booked_at), wait)
+
+    table = LiveTable(spark, path, schema, add_up, section=slot_number("sent_at", DAY))
     needed = [*CHANNEL, "timestamp", "severity", "ai_category"]
     return Monitor(table, on_stream=partial(_alerts, columns=needed), on_batch=notify)
 
@@ -131,9 +144,9 @@ def new_patterns(spark: SparkSession, path: str, known: DataFrame) -> Monitor:
     """Message patterns that are not `known`, with their count and first arrival.
 
     Follows decoded messages. Counting comes first, so a flood of one pattern meets the known ones
-    as a single row.
+    as a single row. Those are stored under `path` at the first start, and stay as they were then.
     """
-    known = by_size(measure(known))
+    seen_before = StoredSet(f"{path}/known", known.select("pattern"))
     schema = (
         "pattern string, message_count bigint, first_arrival timestamp, first_record bigint, "
         "first_service string"
@@ -156,7 +169,7 @@ def new_patterns(spark: SparkSession, path: str, known: DataFrame) -> Monitor:
     return Monitor(
         LiveTable(spark, path, schema, combine),
         on_stream=sightings,
-        on_batch=lambda batch: combine(batch).join(known, "pattern", "left_anti"),
+        on_batch=lambda batch: seen_before.lacking(combine(batch)),
     )
 
 

@@ -1,12 +1,13 @@
 """Following alerts and analysts' verdicts together, to see what became of each alert."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logkiln.functions.times import DAY, shifted, time_bounds
+from logkiln.functions.evaluation import one_of
+from logkiln.functions.times import DAY, days_around, slot_number
 from logkiln.operators.verdicts import CASE_HISTORY_SCHEMA, alert_outcomes, case_history
 from logkiln.scaling.joins import lookup
 from logkiln.scratch import materialize
@@ -21,12 +22,13 @@ class AlertReviews:
 
     A stream-stream outer join would need watermarks, would withhold the newest alerts, and would
     pair all alerts of an id with all its labels. Here each micro-batch adds to a narrow history
-    and decides the ids that it touched anew, from the history within a deadline of its own times.
+    and decides the ids that it touched anew, from the days within a deadline of its own.
     """
 
     def __init__(self, spark: SparkSession, path: str, deadline: timedelta = DAY) -> None:
         self._deadline = deadline
-        self._history = LiveTable(spark, f"{path}/history", CASE_HISTORY_SCHEMA)
+        day = slot_number("at", DAY)
+        self._history = LiveTable(spark, f"{path}/history", CASE_HISTORY_SCHEMA, section=day)
         self._outcomes = LiveTable(
             spark, f"{path}/outcomes", _OUTCOME, last_per_key("event_id", "raised_at")
         )
@@ -45,11 +47,12 @@ class AlertReviews:
     def _decide(self, arrivals: DataFrame, batch: int) -> None:
         news = materialize(arrivals)
         self._history.update(news, batch)
-        first, last = time_bounds(news, "at")
-        nearby = F.col("at").between(shifted(first, -self._deadline), shifted(last, self._deadline))
-        touched = news.select("event_id").distinct()
-        cases = lookup(self._history.read().where(nearby), touched, ["event_id"], "left_semi")
-
-        # Alerts after the last arrival are unchanged, and not all their labels were read.
-        outcomes = alert_outcomes(cases, self._deadline).where(F.col("raised_at") <= last)
-        self._outcomes.update(outcomes, batch)
+        affected = days_around(news, "at", self._deadline, timedelta(0))
+        reach = math.ceil(self._deadline / DAY)
+        nearby = self._history.read({day + later for day in affected for later in range(reach + 1)})
+        cases = lookup(nearby, news.select("event_id").distinct(), ["event_id"], "left_semi")
+
+        # Alerts of other days are unchanged, and not all their labels were read.
+        outcomes = alert_outcomes(cases, self._deadline)
+        dated = outcomes.withColumn("day", slot_number("raised_at", DAY))
+        self._outcomes.update(dated.where(one_of("day", sorted(affected))), batch)

@@ -1,72 +1,111 @@
-"""A hot tier with one document per event id, in which retries and replays replace it."""
+"""Keeping one row per event id in the hot tier, so that retries and replays replace it.
 
-from pyspark.sql import DataFrame, SparkSession
+The tier stays plain Parquet, and so reads cost no more than those of an appended one. Writes pay
+instead: a micro-batch scans the stored ids, and rewrites the files that hold a row it replaces.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, StructField, StructType
 
-from logkiln.functions.events import present, write_order
-from logkiln.operators.duplicates import ARRIVAL
+from logkiln.functions.events import present
+from logkiln.functions.times import utc_date
+from logkiln.operators.duplicates import ARRIVAL, arrival_order, without_replays
 from logkiln.operators.enrichment import enrich
 from logkiln.operators.scoring import DEFAULT_RULE, Classifier
-from logkiln.schemas import EVENT, EVENT_COLUMNS, MESSAGE
-from logkiln.sources.live_table import LiveTable
+from logkiln.scaling.joins import by_size
+from logkiln.schemas import EVENT_COLUMNS
+from logkiln.scratch import materialize, measure
+from logkiln.sources.parquet_table import MaintainedTable
 from logkiln.sources.topics import Topic
-from logkiln.streaming.control import maintain
-
-# Loaded rows have no arrival, which ranks them below every message.
-_DOCUMENT = StructType(
-    [*EVENT, *(MESSAGE[name] for name in ARRIVAL), StructField("was_loaded", BooleanType())]
-)
-_BEFORE_FIRST_BATCH = -1
-
-
-class KeyedHotTier:
-    """Events under `path`: for each id the one that reached the topic last, and all without id."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = LiveTable(spark, path, _DOCUMENT, _winners)
-
-    def load(self, events: DataFrame) -> None:
-        """Take over an existing tier. Does nothing once the store has content."""
-        if self._table.last_batch() is None:
-            no_arrival = {name: F.lit(None).cast(MESSAGE[name].dataType) for name in ARRIVAL}
-            documents = events.withColumns({**no_arrival, "was_loaded": F.lit(True)})
-            self._table.replace(_winners(documents), _BEFORE_FIRST_BATCH)
-
-    def follow(
-        self,
-        topic: Topic,
-        checkpoint: str,
-        interval: float | None = None,
-        classifier: Classifier = DEFAULT_RULE,
-    ) -> StreamingQuery:
-        """Upsert the topic's events. A micro-batch writes only its own documents."""
-        events = enrich(topic.read_stream(), classifier, keep=ARRIVAL)
-        documents = events.withColumn("was_loaded", F.lit(False))
-        return maintain(self._table, documents, checkpoint, interval, _last_deliveries)
-
-    def read(self) -> DataFrame:
-        """The current events, with their `origin`: 'stored', 'updated' or 'inserted'."""
-        origin = (
-            F.when(~present("record_id"), "stored")
-            .when(F.col("was_loaded"), "updated")
-            .otherwise("inserted")
+
+
+def take_over(hot: MaintainedTable, events: DataFrame) -> None:
+    """Fill an empty tier with the last write of each id and all rows without id."""
+    hot.staging.finish_interrupted()
+    if hot.read().isEmpty():
+        dated = without_replays(events).withColumn("day", utc_date("processing_time"))
+        hot.load(dated.hint("rebalance", "day"))
+
+
+def upsert_topic(
+    topic: Topic,
+    hot: MaintainedTable,
+    checkpoint: str,
+    interval: float | None = None,
+    classifier: Classifier = DEFAULT_RULE,
+    clock: Column | None = None,
+) -> StreamingQuery:
+    """Keep, for each id, the event that reached the topic last, in whatever order batches come.
+
+    Messages without id are all kept. Pause this stream while another job rewrites the tier.
+    """
+    events = enrich(topic.read_stream(), classifier, ARRIVAL, clock)
+    return hot.follow(events, partial(_upsert, hot), checkpoint, interval)
+
+
+def with_origin(hot: MaintainedTable) -> DataFrame:
+    """The current events, with their `origin`: 'stored', 'updated' or 'inserted'."""
+    origin = (
+        F.when(~present("record_id"), "stored")
+        .when(F.col("was_loaded"), "updated")
+        .otherwise("inserted")
+    )
+    return hot.read_files().select(*EVENT_COLUMNS, origin.alias("origin"))
+
+
+def _upsert(hot: MaintainedTable, arrivals: DataFrame, batch: int) -> None:
+    news = materialize(_last_deliveries(arrivals))
+    offers = measure(
+        news.where(present("event_id")).select("event_id", F.struct(*ARRIVAL).alias("offer"))
+    )
+
+    # One pass over the ids counts each file's rows and finds those that meet an offer. Loaded rows
+    # have no arrival, which ranks them below every message.
+    is_met = present("offer")
+    census = materialize(
+        hot.read_files()
+        .join(by_size(offers), "event_id", "left")
+        .groupBy(
+            "file",
+            F.when(is_met, F.col("event_id")).alias("event_id"),
+            (is_met & (F.struct(*ARRIVAL) < F.col("offer"))).alias("is_replaced"),
+        )
+        .agg(
+            F.count("*").alias("rows"),
+            F.bool_or(F.coalesce("was_loaded", F.lit(True))).alias("was_loaded"),
+        )
+    )
+    files = (
+        census.groupBy("file")
+        .agg(
+            F.bool_or("is_replaced").alias("changes"),
+            F.sum(F.when(F.col("is_replaced"), 0).otherwise(F.col("rows"))).alias("rows"),
         )
-        return self._table.read().select(*EVENT_COLUMNS, origin.alias("origin"))
+        .where("changes")
+    )
+    met = measure(
+        census.where(present("event_id"))
+        .groupBy("event_id")
+        .agg(F.bool_and("is_replaced").alias("wins"), F.bool_or("was_loaded").alias("was_loaded"))
+    )
+    winners = (
+        news.join(by_size(met), "event_id", "left")
+        .fillna({"wins": True, "was_loaded": False})
+        .where("wins")
+    )
 
+    def without_replaced(rows: DataFrame) -> DataFrame:
+        offered = rows.join(by_size(offers), "event_id", "left")
+        return offered.where(~is_met | (F.struct(*ARRIVAL) >= F.col("offer")))
 
-def _winners(documents: DataFrame) -> DataFrame:
-    anonymous = documents.where(~present("event_id")).select(*_DOCUMENT.names)
-    return _last_deliveries(documents.where(present("event_id"))).unionByName(anonymous)
+    hot.rewrite(files, without_replaced, adding=winners, batch=batch)
 
 
-def _last_deliveries(documents: DataFrame) -> DataFrame:
-    """The last document of each id. Messages without id are told apart by their record."""
+def _last_deliveries(events: DataFrame) -> DataFrame:
+    """The last event of each id. Messages without id are told apart by their record."""
     own_record = F.when(~present("event_id"), F.col("record_id"))
-    last = F.max(F.struct(*ARRIVAL, write_order().alias("event"))).alias("last")
-    return (
-        documents.groupBy("event_id", own_record)
-        .agg(last, F.bool_or("was_loaded").alias("was_loaded"))
-        .select("event_id", "last.event.*", *(f"last.{name}" for name in ARRIVAL), "was_loaded")
-    )
+    last = F.max(arrival_order(events)).alias("last")
+    return events.groupBy("event_id", own_record).agg(last).select("last.*")

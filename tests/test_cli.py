@@ -10,6 +10,7 @@ from logkiln.sources.tiers import archive, hot_tier
 from logkiln.sources.topics import FolderTopic
 from logkiln.streaming.dashboard import LiveDashboard
 from logkiln.streaming.notices import alert_destinations, search_notices
+from tests.builders import event, frame
 
 LOG = """\
 2024-03-01 08:00:00, Info CBS Package staged
@@ -83,6 +84,17 @@ def test_every_way_to_undo_a_double_publication(spark, tmp_path, run):
     run("upsert --topic @topic --output @keyed --checkpoint @upserting --drain")
     assert run("show --what first-deliveries --table @firsts").count("winlog_") == 4
     assert run("show --what upserts --table @keyed").count("winlog_") == 4
+    assert "|summary|total|1|2|" in run("dashboard --hot @keyed")
+    assert "Storedamaged" in run("search --hot @keyed --words damaged")
+    assert "|4|0|0|" in run("expire --hot @keyed --archive @archive")
+
+
+def test_erasure_says_where_the_replaced_files_are(spark, tmp_path, run):
+    events = frame(spark, [event(user_id="u1"), event(user_id="u2")])
+    hot_tier(spark, f"{tmp_path}/hot").load(events)
+    archive(spark, f"{tmp_path}/archive").load(events)
+    shown = run("erase --hot @hot --archive @archive --users u1")
+    assert shown.count("|CBS|WINDOWS_LOG|2|1|1|1|") == shown.count(".upkeep/superseded") == 2
 
 
 def test_watching_and_checking_a_topic(spark, tmp_path, run, awkward_dir):
@@ -107,9 +119,11 @@ def test_a_streamed_tier_survives_the_deletion_of_its_superseded_files(spark, tm
         run("publish --logs @logs --topic @topic")
         run(ingest)
     assert "2filesbefore,1after" in run("compact-hot --hot @hot")
-    listed = run("superseded --table @hot").split()
+    folder, size = run("superseded --table @hot").split()
+    listed = list(Path(folder.removeprefix("file:")).rglob("*.parquet"))
+    assert sum(path.stat().st_size for path in listed) == int(size)
     for path in listed:
-        Path(path).unlink()
+        path.unlink()
     run("publish --logs @logs --topic @topic")
     run(ingest)
     assert len(listed) == 2 and hot_tier(spark, f"{tmp_path}/hot").read().count() == 12

@@ -1,12 +1,13 @@
 """What can be checked of Kafka and Elasticsearch without them. All addresses are made up."""
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logkiln.schemas import MESSAGE
-from logkiln.sources.tiers import hot_tier_at
+from logkiln.sources.tiers import from_documents, hot_tier_at, to_documents
 from logkiln.sources.topics import FolderTopic, from_kafka_records, topic_at
-from tests.builders import START, frame
-from tests.compare import rows
+from tests.builders import START, at, event, frame
+from tests.compare import assert_same_rows, records, rows
 
 
 def test_a_kafka_topic_waits_for_all_replicas_and_retries(spark):
@@ -39,3 +40,21 @@ def test_kafka_records_get_the_layout_of_messages_and_unique_ids(spark):
     messages = from_kafka_records(fetched)
     assert messages.dtypes == frame(spark, [], MESSAGE).dtypes
     assert len({row[0] for row in rows(messages)}) == len(positions)
+
+
+def test_documents_have_iso_times_finite_readings_and_usable_ids(spark):
+    names = ["a", "a", "", "x" * 600, None, None]
+    events = frame(spark, [event(name, at(0, 250), cpu_usage=float("nan")) for name in names])
+    documents = records(to_documents(events))
+    assert {(d["timestamp"], d["cpu_usage"]) for d in documents} == {
+        ("2024-03-01T08:00:00.000250Z", None)
+    }
+    ids = {document["document_id"] for document in documents}
+    assert len(ids) == len(names) - 1 and all(0 < len(own) <= 512 for own in ids)
+
+
+def test_times_come_back_from_dates_text_and_milliseconds(spark):
+    events = frame(spark, [event("a", at(0, 250_000)), event(None, None)])
+    millis = {name: F.unix_millis(name) for name in ("timestamp", "processing_time")}
+    for documents in (events, to_documents(events), events.withColumns(millis).drop("user_id")):
+        assert_same_rows(from_documents(documents), events)

@@ -1,7 +1,9 @@
 """Lines, their grammar and their ids. The log text is made up, some corrupt on purpose."""
 
+import gzip
 import io
 import os
+from urllib.parse import unquote
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +16,8 @@ from logkiln.operators.log_parsing import parse_lines, split_lines, to_envelopes
 from logkiln.operators.log_quality import unparsed_causes
 from logkiln.operators.log_structure import failure_context, sequence_odds, stitch_records
 from logkiln.schemas import LOG_FILE
-from logkiln.sources.log_files import read_log_lines
+from logkiln.sources.log_files import read_log_lines, stream_log_lines
+from logkiln.sources.streams import stream_writer
 from logkiln.sources.topics import FolderTopic
 from tests.builders import START, frame, line_frame, session_settings
 from tests.compare import assert_same_rows, records, rows
@@ -105,6 +108,45 @@ def test_large_files_read_in_ranges_give_the_same_lines(spark, tmp_path):
     assert sorted(row[-1] for row in whole) == sorted([*python_lines(content), "one"])
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 10_000])
+def test_the_same_rules_hold_for_files_of_any_size(spark, tmp_path, whole_file_bytes):
+    mark = b"\xef\xbb\xbf"
+    bodies = [b"a\r\xff\nb\n", b"a\n\xff", b"a\n\xff\n", b"a\r\r\nb\r", b"\n\n\n\n\r", b"abcd", b""]
+    contents = {f"{n}.log": body for n, body in enumerate([*bodies, *(mark + b for b in bodies)])}
+    contents |= {"app[1].log": b"globbed\n", "{a,b}*.log": b"globbed\n"}
+    folder = tmp_path / "logs[0]"
+    folder.mkdir()
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    contents["a.log.gz"] = b"packed\r\n" * 50
+    (folder / "a.log.gz").write_bytes(gzip.compress(mark + contents["a.log.gz"]))
+
+    def by_name(lines):
+        return [(unquote(r["file_path"]).split("/")[-1], r["line_no"], r["value"]) for r in lines]
+
+    expected = [
+        (name, number, line)
+        for name, content in contents.items()
+        for number, line in enumerate(python_lines(content), start=1)
+    ]
+    lines = read_log_lines(spark, str(folder), whole_file_bytes)
+    assert_same_rows(by_name(records(lines)), expected)
+    assert read_log_lines(spark, str(folder / "app[1].log"), whole_file_bytes).count() == 1
+
+    streamed = []
+    writer = stream_writer(stream_log_lines(spark, str(folder)), str(tmp_path / "checkpoint"), None)
+    writer.foreachBatch(lambda batch, _: streamed.extend(records(batch))).start().awaitTermination()
+    assert_same_rows(by_name(streamed), expected)
+
+
+def test_files_that_spark_hides_are_reported(spark, tmp_path):
+    (tmp_path / "host").mkdir()
+    for name in ("a.log", "host/_setup.log", "_SUCCESS"):
+        (tmp_path / name).write_text("line\n")
+    with pytest.warns(UserWarning, match=r"1 hidden .*host/_setup.log"):
+        assert read_log_lines(spark, str(tmp_path)).count() == 1
+
+
 def test_ids_tell_equal_lines_apart_and_repeat_until_a_file_rotates(spark, tmp_path):
     for host in ("a", "b"):
         (tmp_path / host).mkdir()
@@ -128,11 +170,12 @@ def test_publishing_converts_local_times(spark, tmp_path):
     assert rows(decode(topic.read()).select("timestamp")) == [(utc(2024, 7, 1, 10),)]
 
 
-def test_large_and_small_files_of_a_table_are_all_published(spark, tmp_path):
+@pytest.mark.parametrize("spread", [False, True])
+def test_large_and_small_files_of_a_table_are_all_published(spark, tmp_path, spread):
     contents = [b"small\n", b"large\n" * 3000]
     files = [{"file_id": n, "read_at": START, "content": c} for n, c in enumerate(contents)]
     topic = FolderTopic(spark, str(tmp_path / "topic"))
-    publish_log_table(frame(spark, files, LOG_FILE), topic, large_bytes=100)
+    publish_log_table(frame(spark, files, LOG_FILE), topic, spread=spread)
     large = [(f"unparsed_winlog_1_{line_no}", "large") for line_no in range(1, 3001)]
     published = decode(topic.read()).select("event_id", "message")
     assert_same_rows(published, [("unparsed_winlog_0_1", "small"), *large])

@@ -30,9 +30,9 @@ def test_the_ingest_stream(spark, tmp_path, awkward_dir):
     assert system.hot.read().count() == system.cold.read().count() == topic.read().count()
 
 
-def test_a_commit(spark, tmp_path, awkward_dir):
+def test_a_bulk_load(spark, tmp_path, awkward_dir):
     events, table = read_table(spark, awkward_dir, "hot_events"), hot_tier(spark, str(tmp_path))
-    table.commit(dying_once(events), "retried")
+    table.load(dying_once(events))
     assert_same_rows(table.read().select(events.columns), events)
 
 

@@ -1,16 +1,27 @@
 """What keeps the jobs cheap on large tables: pruned scans, few shuffles, and no Python per row."""
 
 import re
+from contextlib import contextmanager
+from unittest.mock import Mock, patch
 
 import pytest
 
+from logkiln.jobs.publishing import publish_log_table
+from logkiln.jobs.serving import refresh_from
+from logkiln.operators import dashboard
 from logkiln.operators.enrichment import enrich
-from logkiln.operators.filters import EventFilter
+from logkiln.operators.filters import DEFAULT_VIEW, EventFilter
 from logkiln.plans.catalog import all_queries
+from logkiln.schemas import EVENT, LABEL, MESSAGE
 from logkiln.sources.datasets import read_table
-from logkiln.sources.tiers import archive
-from tests.builders import at, event, frame
-from tests.compare import physical_plan, rows
+from logkiln.sources.stored_set import StoredSet
+from logkiln.sources.tiers import archive, hot_tier
+from logkiln.sources.topics import FolderTopic
+from logkiln.streaming import monitors, upsert
+from logkiln.streaming.control import await_all
+from logkiln.streaming.reviews import AlertReviews
+from tests.builders import Feed, at, deliveries, event, frame
+from tests.compare import assert_same_rows, physical_plan, rows
 
 DAY_IN_MINUTES = 24 * 60
 
@@ -24,6 +35,18 @@ def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
+@contextmanager
+def unreadable(files):
+    """Corrupt some files for a while, on purpose for the test: opening one of them would fail."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(b"x" * len(content))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def line_of(plan, label):
     (line,) = {line for line in plan.splitlines() if line.startswith(label)}
     return line
@@ -84,3 +107,78 @@ def test_history_opens_only_the_folders_of_its_days_and_services(spark, tmp_path
             file.write_bytes(b"no longer Parquet")
     wanted = EventFilter(services=["CBS"], since=at(-60), until=at(60))
     assert rows(wanted.apply(table.read()).select("event_id")) == [("wanted",)]
+
+
+def test_publishing_a_table_scans_its_contents_once(spark, sample_dir):
+    topic = Mock()
+    publish_log_table(read_table(spark, sample_dir, "log_files"), topic)
+    plan = physical_plan(topic.publish.call_args.args[0])
+    assert plan.count(") Scan parquet") == 1 and not shuffles(plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_search_hits_are_stored_once(spark, sample_dir):
+    frames = type(spark.range(0))
+    with patch.object(frames, "checkpoint", autospec=True, side_effect=frames.checkpoint) as stores:
+        all_queries()["search_messages"](spark, sample_dir)
+    assert sum("message" in call.args[0].columns for call in stores.call_args_list) == 1
+
+
+def test_an_upserted_tier_is_filtered_in_its_scan_and_loses_replaced_rows(spark, tmp_path):
+    hot, feed = hot_tier(spark, str(tmp_path / "hot")), Feed(spark, tmp_path / "topic", MESSAGE)
+    old = event("old", severity="ERROR", processing_time=at(-DAY_IN_MINUTES))
+    upsert.take_over(hot, frame(spark, [old, event("calmed", severity="ERROR")]))
+    untouched = set(tmp_path.rglob("written_date=2024-02-29/*.parquet"))
+    feed.deliver(deliveries([{"event_id": "calmed", "severity": "INFO"}]))
+    await_all(upsert.upsert_topic(FolderTopic(spark, str(feed.folder)), hot, f"{tmp_path}/state"))
+
+    plan = physical_plan(DEFAULT_VIEW.apply(hot.read()))
+    assert "In(severity" in line_of(plan, "PushedFilters") and not shuffles(plan)
+    assert rows(refresh_from(hot).events.select("event_id")) == [("old",)]
+    assert untouched and all(file.exists() for file in untouched)
+
+
+def test_a_refresh_takes_its_bound_from_the_newest_day_and_stays_exact(spark, tmp_path):
+    hot, yesterday = hot_tier(spark, str(tmp_path / "hot")), at(-DAY_IN_MINUTES)
+    today = [event(f"e{minute}", at(minute)) for minute in (-9999, 1, 2, 3)]
+    early = [event(f"e{minute}", at(minute), processing_time=yesterday) for minute in (-999, 4)]
+    hot.load(frame(spark, today + early))
+    with unreadable(tmp_path.rglob("written_date=2024-02-29/*.parquet")):
+        newest = dashboard.newest(hot.read(), 2, recent_parts=hot.recent_parts())
+    assert "GreaterThanOrEqual(timestamp" in line_of(physical_plan(newest), "PushedFilters")
+    assert rows(newest.select("event_id")) == [("e4",), ("e3",)]
+
+
+def test_a_batch_of_alerts_opens_no_history_of_other_days(spark, tmp_path):
+    alerts = Feed(spark, tmp_path / "alerts", EVENT)
+    labels = Feed(spark, tmp_path / "labels", LABEL)
+    notifications = monitors.notifications(spark, f"{tmp_path}/sent")
+    reviews = AlertReviews(spark, f"{tmp_path}/reviews")
+
+    def arrive(*days):
+        times = [at(day * DAY_IN_MINUTES) for day in days]
+        alerts.deliver([event("e", t, processing_time=t, severity="CRITICAL") for t in times])
+        await_all(
+            notifications.follow(alerts.stream(), f"{tmp_path}/throttling"),
+            reviews.follow(alerts.stream(), labels.stream(), f"{tmp_path}/reviewing"),
+        )
+
+    arrive(-5, 0)
+    first_of_march = 19_783
+    with unreadable(tmp_path.rglob(f"section={first_of_march}/*.parquet")):
+        arrive(-5, 5)
+    assert_same_rows(notifications.read().select("alert_count"), [(2,), (1,), (1,)])
+    assert reviews.read().count() == 3
+
+
+def test_a_stored_set_opens_only_the_buckets_asked_for(spark, tmp_path):
+    members = spark.range(2_000).selectExpr("string(id) AS pattern")
+    StoredSet(str(tmp_path), members, bucket_bytes=5_000)
+    asked = spark.createDataFrame([("7",), ("unseen",)], "pattern string")
+    buckets = len(list(tmp_path.rglob("bucket=*")))
+    numbers = rows(asked.selectExpr(f"pmod(xxhash64(pattern), {buckets})"))
+    needed = {f"bucket={number}" for (number,) in numbers}
+    with unreadable(file for file in tmp_path.rglob("*.parquet") if file.parent.name not in needed):
+        lacking = StoredSet(str(tmp_path), members.limit(0)).lacking(asked)
+        assert "BroadcastHashJoin LeftSemi" in physical_plan(lacking)
+        assert rows(lacking) == [("unseen",)] and buckets > 10

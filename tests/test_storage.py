@@ -1,19 +1,34 @@
 """The stores and the jobs that maintain them."""
 
 from datetime import timedelta
-from urllib.parse import unquote
+from itertools import count
 
+import duckdb
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logkiln.jobs import maintenance
 from logkiln.jobs.screening import quarantine, screen, screened_messages
+from logkiln.operators.filters import EventFilter
+from logkiln.plans import ingestion, storage
 from logkiln.plans.storage import compact_archive
 from logkiln.schemas import EVENT, EVENT_COLUMNS
+from logkiln.sources import parquet_table
+from logkiln.sources.filesystem import Location
 from logkiln.sources.live_table import LiveTable, last_per_key
 from logkiln.sources.tiers import archive, hot_tier
 from logkiln.streaming.control import await_all
-from tests.builders import Feed, at, event, frame, message_frame
+from tests.builders import (
+    Feed,
+    at,
+    deliveries,
+    event,
+    forget_last_commit,
+    frame,
+    message_frame,
+    write_data_folder,
+)
 from tests.compare import assert_same_rows, duckdb_over, records, rows, run_sql
 
 NAMES = ["007", "edge/cache v2", "Répertoire", "{a,b}*%20?#", " x ", "a=b:c'\\", "..", "y" * 200]
@@ -22,21 +37,34 @@ DAY_IN_MINUTES = 24 * 60
 
 
 def ids(table):
-    return sorted(row["event_id"] for row in records(table.read()))
+    """The stored ids, on which the library, plain Spark and another engine must all agree."""
+    folder = str(table.root).removeprefix("file:")
+    own = table.read().select("event_id")
+    assert_same_rows(table.spark.read.schema(EVENT).parquet(folder).select("event_id"), own)
+    assert_same_rows(duckdb.sql(f"SELECT event_id FROM '{folder}/**/*.parquet'").fetchall(), own)
+    return sorted(name for (name,) in rows(own))
 
 
 def files_in_use(table):
     return maintenance.file_inventory(table).count()
 
 
-def revisions(folder):
-    return list(folder.rglob("_committed/*"))
-
-
 def data_files(folder):
     return set(folder.rglob("*.parquet"))
 
 
+def stop_after_moves(patched, allowed):
+    """Let so many files be moved, and fail every later move."""
+    move, attempts = Location.move, count()
+
+    def failing_move(source, target):
+        if next(attempts) >= allowed:
+            raise OSError("stopped")
+        move(source, target)
+
+    patched.setattr(Location, "move", failing_move)
+
+
 @pytest.fixture
 def hot(spark, tmp_path):
     return hot_tier(spark, str(tmp_path / "hot tier"))
@@ -50,13 +78,44 @@ def cold(spark, tmp_path):
 def test_any_service_name_survives_storing_and_compaction(spark, cold):
     events = frame(spark, [event(service_name=name) for name in [*NAMES, *UNFIT_NAMES, None]])
     cold.load(events)
-    cold.commit(events, "again")
+    cold.load(events)
     maintenance.compact(cold)
     assert_same_rows(cold.read(exact=True), events.union(events))
-    assert {name for (name,) in rows(cold.read().select("service_name"))} == {*NAMES, None}
+    names = {name for (name,) in rows(cold.read().select("service_name"))}
+    assert names == {*NAMES, *UNFIT_NAMES, None} - {""}
     assert files_in_use(cold) == len(NAMES) + 1
 
 
+def test_long_names_come_back_from_every_query_on_the_archive(spark, tmp_path):
+    names = ["ж" * 50, "z" * 300]
+    data_dir = write_data_folder(
+        tmp_path,
+        cold_events=[event(name, service_name=name, event_type=name) for name in names],
+        topic_messages=deliveries({"service_name": name, "event_type": name} for name in names),
+    )
+    results = [
+        ingestion.stream_two_tiers(spark, data_dir).where("tier = 'cold'"),
+        storage.dedupe_archive(spark, data_dir),
+        storage.archive_backfill(spark, data_dir),
+        storage.compact_archive(spark, data_dir),
+        storage.archive_scan(spark, data_dir, EventFilter(services=names, event_types=names)),
+    ]
+    for result in results:
+        assert_same_rows(result.select("service_name", "event_type"), [(n, n) for n in names])
+
+
+@pytest.mark.parametrize(("wanted", "folder"), [("CBS", "=CBS/"), ("z" * 300, "name=__HIVE")])
+def test_a_scan_opens_only_the_folder_of_its_service(spark, tmp_path, wanted, folder):
+    cold = archive(spark, str(tmp_path))
+    cold.load(frame(spark, [event(service_name=name) for name in ("CBS", "z" * 300, None, "CSI")]))
+    for file in data_files(tmp_path):
+        if folder not in str(file):
+            # Corrupted on purpose for the test: reading it would fail.
+            file.write_bytes(b"no longer Parquet")
+    view = EventFilter(services=[wanted])
+    assert rows(view.apply(cold.read(among=view.choices)).select("service_name")) == [(wanted,)]
+
+
 def test_the_archive_is_plain_partitioned_parquet(spark, tmp_path, cold):
     cold.load(frame(spark, [event()]))
     archive(spark, str(tmp_path / "dated"), by_date=True).load(frame(spark, [event()]))
@@ -74,16 +133,53 @@ def test_maintenance_and_a_stream_share_a_table(spark, tmp_path, cold):
         await_all(cold.append_stream(feed.stream(), str(tmp_path / "checkpoint")))
 
     stream("a", "b")
-    cold.commit(frame(spark, [event("c", service_name=NAMES[1])]), "by-hand")
-    before = data_files(tmp_path)
+    cold.load(frame(spark, [event("c", service_name=NAMES[1])]))
+    forget_last_commit(tmp_path / "checkpoint")
     maintenance.compact(cold)
     stream("d")
     assert ids(cold) == list("abcd") and files_in_use(cold) == 2
     maintenance.compact(cold)
     assert ids(cold) == list("abcd") and files_in_use(cold) == 1
-    assert before <= data_files(tmp_path)
+    assert len(data_files(tmp_path / "archive")) == 1
+
+
+def test_a_table_under_the_file_sinks_log_takes_no_other_writer(spark, tmp_path):
+    feed, path = Feed(spark, tmp_path / "feed", EVENT), str(tmp_path / "table")
+    feed.deliver([event()])
+    table = parquet_table.ParquetTable(spark, path, EVENT)
+    await_all(table.append_stream(feed.stream(), str(tmp_path / "checkpoint")))
     with pytest.raises(ValueError, match="written by a stream"):
-        cold.load(frame(spark, [event()]))
+        table.load(frame(spark, [event()]))
+    with pytest.raises(ValueError, match="not plain Parquet"):
+        archive(spark, path).load(frame(spark, [event()]))
+
+
+@pytest.mark.parametrize("moves", [0, 1, 3])
+def test_a_stream_that_stops_while_moving_its_files_in(spark, tmp_path, monkeypatch, moves):
+    feed = Feed(spark, tmp_path / "feed", EVENT)
+    feed.deliver([event(name, service_name=name) for name in "abc"])
+
+    def run():
+        table = archive(spark, str(tmp_path / "archive"))
+        await_all(table.append_stream(feed.stream(), str(tmp_path / "checkpoint")))
+        return table
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
+        stop_after_moves(patched, moves)
+        run()
+    assert ids(run()) == list("abc")
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2, 4, 6])
+def test_a_compaction_that_stops_while_replacing_files(spark, tmp_path, cold, monkeypatch, moves):
+    for names in ("ab", "cd"):
+        cold.load(frame(spark, [event(n, service_name=s) for n, s in zip(names, NAMES[2:])]))
+    monkeypatch.setattr(parquet_table, "FILES_PER_STEP", 1)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        stop_after_moves(patched, moves)
+        maintenance.compact(archive(spark, str(cold.root)))
+    maintenance.compact(archive(spark, str(cold.root)))
+    assert ids(cold) == list("abcd") and len(data_files(tmp_path / "archive")) == 2
 
 
 def test_a_stream_with_another_checkpoint_is_refused(spark, tmp_path, hot):
@@ -94,34 +190,49 @@ def test_a_stream_with_another_checkpoint_is_refused(spark, tmp_path, hot):
         hot.append_stream(feed.stream(), str(tmp_path / "mistyped"))
 
 
-def test_superseded_files_are_never_opened_again(spark, tmp_path, cold):
+def test_replaced_files_of_an_earlier_run_are_kept_outside_the_tier(spark, tmp_path, cold):
     for name in "ab":
         cold.load(frame(spark, [event(name, service_name=NAMES[1])]))
-    small_files = data_files(tmp_path)
-    maintenance.compact(cold)
-    assert {tmp_path / "archive" / unquote(file) for file in cold.superseded_files()} == small_files
-    for file in small_files:
+    contents = {file.read_bytes() for file in data_files(tmp_path)}
+    maintenance.compact(archive(spark, str(cold.root)))
+    kept = data_files(tmp_path / "archive.upkeep" / "superseded")
+    assert {file.read_bytes() for file in kept} == contents
+    for file in kept:
         # Corrupted on purpose for the test: reading it would fail.
         file.write_bytes(b"no longer Parquet")
     assert ids(cold) == ["a", "b"]
 
 
-def test_a_revision_with_the_wrong_row_count_changes_nothing(spark, tmp_path, cold):
+def test_a_rewrite_with_the_wrong_row_count_changes_nothing(spark, tmp_path, cold):
     cold.load(frame(spark, [event("a"), event("b")]))
-    files = [row["file"] for row in records(maintenance.file_inventory(cold))]
+    before = data_files(tmp_path)
     with pytest.raises(RuntimeError, match="1 rows instead of 2"):
-        cold.commit(frame(spark, [event("a")]), "lossy", files, expected_rows=2)
-    assert ids(cold) == ["a", "b"] and not revisions(tmp_path)
+        cold.rewrite(maintenance.file_inventory(cold), lambda old: old.where("event_id = 'a'"))
+    assert ids(cold) == ["a", "b"] and data_files(tmp_path) == before
 
 
 def test_compaction_follows_the_target_size_and_spares_large_files(spark, tmp_path, cold):
     for name in "abcdef":
         cold.load(frame(spark, [event(name)]))
+    before = data_files(tmp_path)
     file_bytes = max(row["file_bytes"] for row in records(maintenance.file_inventory(cold)))
     maintenance.compact(cold, target_bytes=file_bytes)
-    assert not revisions(tmp_path)
+    assert data_files(tmp_path) == before
     maintenance.compact(cold, target_bytes=3 * file_bytes)
-    assert ids(cold) == list("abcdef") and files_in_use(cold) == 2 and revisions(tmp_path)
+    assert ids(cold) == list("abcdef") and len(data_files(tmp_path)) == 2
+
+
+def test_erasure_leaves_no_trace_and_touches_no_other_file(spark, tmp_path, cold):
+    users = {"a": "u1", "b": "u10", "c": "U1", "d": None, "e": ""}
+    stored = [event(name, user_id=user) for name, user in users.items()]
+    cold.load(frame(spark, [*stored, event("a"), event("f", user_id="u1", service_name="")]))
+    cold.load(frame(spark, [event("g", service_name="CSI")]))
+    untouched = data_files(tmp_path / "archive" / "service_name=CSI")
+    receipt = maintenance.erase_users(cold, ["u1", "u1", "it's nobody"]).drop("event_type")
+    assert_same_rows(receipt, [("CBS", 6, 1, 5, 3), (None, 1, 1, 0, 0), ("CSI", 1, 0, 1, 0)])
+    assert ids(cold) == list("abcdeg") and untouched < data_files(tmp_path)
+    assert not duckdb.sql(f"FROM '{tmp_path}/**/*.parquet' WHERE user_id = 'u1'").fetchall()
+    assert maintenance.erase_users(cold, ["u1"]).where("rows_erased > 0").isEmpty()
 
 
 def test_compaction_does_not_open_large_files(spark, tmp_path, cold):
@@ -200,7 +311,7 @@ def test_expiry_can_be_stopped_half_way_and_run_again(spark, hot, cold, monkeypa
         raise OSError("stopped")
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(hot, "commit", crash)
+        patched.setattr(hot, "rewrite", crash)
         maintenance.expire(hot, cold, timedelta(days=1))
     assert_same_rows(hot.read().select(*EVENT_COLUMNS), frame(spark, stored))
 

@@ -1,7 +1,9 @@
 """Streams give the batch answer over many micro-batches, a crash and a restart."""
 
 import time
+from dataclasses import replace
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,20 +16,20 @@ from logkiln.operators.enrichment import enrich
 from logkiln.operators.filters import DEFAULT_VIEW, EVERYTHING
 from logkiln.operators.patterns import distinct_patterns
 from logkiln.plans import sql
-from logkiln.plans.ingestion import stream_two_tiers
+from logkiln.plans.ingestion import stream_dedupe_messages, stream_two_tiers
+from logkiln.plans.live import stream_throttle_alerts
 from logkiln.schemas import EVENT, MESSAGE
 from logkiln.sources.datasets import TABLES, read_table
 from logkiln.sources.parquet_table import ParquetTable
 from logkiln.sources.tiers import hot_tier
 from logkiln.sources.topics import FolderTopic
-from logkiln.streaming import dedupe, monitors, notices
+from logkiln.streaming import dedupe, monitors, notices, replay, upsert
 from logkiln.streaming.control import await_all, consume
 from logkiln.streaming.dashboard import LiveDashboard
 from logkiln.streaming.ingest import publish_lines
 from logkiln.streaming.reviews import AlertReviews
-from logkiln.streaming.upsert import KeyedHotTier
 from tests import awkward_data
-from tests.builders import Feed, at, deliveries, event, forget_last_commit, frame
+from tests.builders import Feed, at, deliveries, event, forget_last_commit, frame, session_settings
 from tests.compare import assert_same_rows, duckdb_over, records, rows, run_sql
 
 FILE_BY_FILE = {"maxFilesPerTrigger": 1}
@@ -92,12 +94,28 @@ def test_notifications(spark, trial):
     trial.check(monitors.notifications(spark, trial.output).read(), "stream_throttle_alerts")
 
 
-def test_a_late_alert_is_counted_but_sends_nothing(spark, tmp_path):
+def test_a_late_alert_joins_only_a_notification_within_the_wait(spark, tmp_path):
     feed = Feed(spark, tmp_path / "events", EVENT)
-    feed.deliver(*([event(timestamp=at(m), severity="CRITICAL")] for m in (30, 0, 40)))
+    batches = [(30,), (0, 20, 21), (40,), (39, -10)]
+    feed.deliver(*([event(timestamp=at(m), severity="CRITICAL") for m in own] for own in batches))
     monitor = monitors.notifications(spark, str(tmp_path / "sent"))
     await_all(monitor.follow(feed.stream(), str(tmp_path / "checkpoint")))
-    assert_same_rows(monitor.read().select("sent_at", "alert_count"), [(at(30), 2), (at(40), 1)])
+    expected = [(at(-10), 1), (at(0), 1), (at(20), 1), (at(30), 3), (at(40), 1)]
+    assert_same_rows(monitor.read().select("sent_at", "alert_count"), expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [(stream_throttle_alerts, "hot_events"), (stream_dedupe_messages, "topic_messages")],
+)
+def test_order_dependent_queries_on_interleaved_files_in_small_batches(spark, trial, query, table):
+    data = awkward_data.tables()[table][::-1]
+    feed = Feed(spark, trial.folder / f"{table}.parquet", TABLES[table])
+    feed.deliver(*(data[start::4] for start in range(4)))
+    counting = patch.object(replay, "await_all", wraps=await_all)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}), counting as runs:
+        trial.check(query(spark, str(trial.folder), batch_bytes=1), query.__name__)
+    assert runs.call_count == 3
 
 
 def test_minute_trend(spark, trial):
@@ -142,12 +160,12 @@ def test_upserts(spark, trial):
     topic = trial.topic()
 
     def start():
-        store = KeyedHotTier(spark, trial.output)
-        store.load(read_table(spark, trial.data_dir, "hot_events"))
-        return store.follow(topic, trial.checkpoint)
+        hot = hot_tier(spark, trial.output)
+        upsert.take_over(hot, read_table(spark, trial.data_dir, "hot_events"))
+        return upsert.upsert_topic(topic, hot, trial.checkpoint)
 
     trial.run(start)
-    trial.check(KeyedHotTier(spark, trial.output).read(), "hot_tier_upsert")
+    trial.check(upsert.with_origin(hot_tier(spark, trial.output)), "hot_tier_upsert")
 
 
 def test_alert_reviews(spark, trial):
@@ -228,7 +246,7 @@ def test_a_running_job_picks_up_new_messages(spark, tmp_path):
     finally:
         for query in queries:
             query.stop()
-    assert rows(system.cold.read(exact=True).select("service_name")) == [("x" * 5000,)]
+    assert rows(system.cold.read().select("service_name")) == [("x" * 5000,)]
 
 
 def test_the_failure_of_any_writer_stops_the_others_and_is_raised(spark, tmp_path):
@@ -248,7 +266,8 @@ def test_the_failure_of_any_writer_stops_the_others_and_is_raised(spark, tmp_pat
 
 def test_no_writer_is_left_running_if_another_cannot_start(spark, tmp_path):
     Feed(spark, tmp_path / "topic", MESSAGE)
-    system = system_in_folder(spark, str(tmp_path))
+    append_only = ParquetTable(spark, str(tmp_path / "loaded"), EVENT)
+    system = replace(system_in_folder(spark, str(tmp_path)), cold=append_only)
     system.cold.load(frame(spark, [event()]))
     with pytest.raises(ValueError, match="would hide"):
         system.start(hot_interval=0, cold_interval=0)
