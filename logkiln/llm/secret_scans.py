@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from logkiln.llm.batch_log import BatchLog
 from logkiln.llm.texts import content_address, readable, unused_name
-from logkiln.scaling.joins import lookup
+from logkiln.scaling.joins import by_size, lookup
+from logkiln.scratch import measure
 
 _SCANS = "blob binary, rule_version string, spans array<struct<start: long, end: long>>"
 _FINDINGS = "array<struct<kind: string, start: long, end: long>>"
@@ -98,13 +99,17 @@ class BlobLedger:
     def _unseen(self, versions: DataFrame) -> DataFrame:
         """One `text` for each blob, with the rule versions that are `due` for it."""
         blobs = versions.select(content_address("text"), readable("text")).toDF("blob", "text")
+        if not self.scans().isEmpty():
+            # Little is new in most later scans. Then no other text needs to be shuffled.
+            due = measure(self._due(blobs.select("blob").distinct()).select("blob"))
+            if due.fits_broadcast:
+                blobs = blobs.join(by_size(due), "blob", "left_semi")
+        return self._due(blobs.dropDuplicates(["blob"]))
+
+    def _due(self, blobs: DataFrame) -> DataFrame:
         done = self.scans().groupBy("blob").agg(F.collect_list("rule_version").alias("done"))
-        return (
-            blobs.dropDuplicates(["blob"])
-            .join(done, "blob", "left")
-            .withColumn("due", F.coalesce(F.array_except(self._versions, "done"), self._versions))
-            .where(F.size("due") > 0)
-        )
+        due = F.coalesce(F.array_except(self._versions, "done"), self._versions)
+        return blobs.join(done, "blob", "left").withColumn("due", due).where(F.size("due") > 0)
 
     def _run_rules(self, blobs: DataFrame) -> DataFrame:
         """The ledger rows of the due pairs. Blobs are already dealt out, so nothing is shuffled."""
