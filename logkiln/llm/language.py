@@ -114,7 +114,7 @@ def fit_languages(
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
     usable = labelled.select(F.col("lang").cast("string"), readable("text").alias("text"))
-    usable = usable.where("lang IS NOT NULL AND text != ''")
+    usable = usable.where("lang IS NOT NULL")
     sizes = dict(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
