@@ -41,7 +41,7 @@ class _Quantised(NamedTuple):
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int = 10, block_values: int = 2**19
+    queries: DataFrame, candidates: DataFrame, k: int = 10, block_values: int = 2**21
 ) -> DataFrame:
     """The `k` candidates nearest to each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
@@ -51,7 +51,8 @@ def nearest_neighbours(
 
     Rows take no part if their id is null or their vector is null, all zero, or has a null or
     non-finite component. Of rows with one id, the least vector counts. A block holds about
-    `block_values` numbers, whatever the size or skew of the tables.
+    `block_values` numbers, whatever the size or skew of the tables. Each is shuffled once for every
+    block of the other table, so larger blocks trade memory for traffic.
     """
     if k < 1 or block_values < 1:
         raise ValueError("k and the block size must be positive")
