@@ -157,8 +157,9 @@ def _confirmed_links(docs: DataFrame, nodes: DataFrame, index: MinHashIndex) ->
 def hamming_clusters(signatures: DataFrame, index: MinHashIndex) -> DataFrame:
     """The connected components of all pairs of signatures that lie within the index's radius.
 
-    `signatures` has a unique `node` and its `signature`, as little-endian 16-bit values. Returns
-    each node that has a partner, with its `group` and, as `centrality`, the size of its buckets.
+    `signatures` has a unique `node` and its `signature`, as little-endian 16-bit values, and must
+    be materialized. Returns each node that has a partner, with its `group` and, as `centrality`,
+    the size of its buckets.
     """
     buckets = _shared_buckets(signatures, index)
     centrality = F.sum("size").over(Window.partitionBy("node")).alias("centrality")
