@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from logkiln.llm import ragged
 from logkiln.llm.texts import PhraseHashes, Words, content_address, readable, text_slices
-from logkiln.scaling.joins import join_on, lookup
+from logkiln.scaling.joins import lookup
 from logkiln.scratch import materialize
 
 # Perfect difference sets (Singer, 1938) by period: the smallest covers that there can be.
@@ -67,7 +67,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, period: int = 31
         F.hash(readable("text")).alias("variant"),
         readable("text").alias("text"),
         F.struct(F.col("text").isNotNull().alias("has_text"), *carried).alias("carried"),
-    )
+    ).withColumn("key", _key())
 
     # All three passes start from this join, so Spark shuffles the texts once and reuses that.
     rows = _attach(rows, _later_copies(rows))
@@ -110,9 +110,15 @@ def _later_copies(rows: DataFrame) -> DataFrame:
     return later.select(*_KEY, F.lit(True).alias("is_copy")).distinct()
 
 
+def _key() -> Column:
+    """One value for `_KEY`. Structs of unlike nullability would be cast, and so shuffled again."""
+    return F.concat_ws(":", *_KEY)
+
+
 def _attach(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add at most one row of facts to each document, without sorting the texts."""
-    return join_on(rows, facts.hint("shuffle_hash"), _KEY, "left")
+    """Add at most one row of facts to each document. Texts that are dealt by `key` stay put."""
+    keyed = facts.withColumn("key", _key()).drop(*_KEY)
+    return rows.join(keyed.hint("shuffle_hash"), "key", "left")
 
 
 def _positions(occurrences: DataFrame, condition: Column) -> DataFrame:
