@@ -61,12 +61,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, period: int = 31
     """
     if not 1 <= period <= window:
         raise ValueError("the period must be between 1 and the window's length")
-    carried = (docs[place].alias(f"column_{place}") for place in _other_columns(docs))
-    rows = docs.select(
-        F.col("doc_id").cast("long"),
-        F.hash(readable("text")).alias("variant"),
-        readable("text").alias("text"),
-        F.struct(F.col("text").isNotNull().alias("has_text"), *carried).alias("carried"),
+    places = docs.toDF(*(f"column_{place}" for place in range(len(docs.columns))))
+    doc_id, text = (places[_place_of(name, docs)] for name in ("doc_id", "text"))
+    carried = (places[place] for place in _other_columns(docs))
+    rows = places.select(
+        doc_id.cast("long").alias("doc_id"),
+        F.hash(readable(text)).alias("variant"),
+        readable(text).alias("text"),
+        F.struct(text.isNotNull().alias("has_text"), *carried).alias("carried"),
     ).withColumn("key", _key())
 
     # All three passes start from this join, so Spark shuffles the texts once and reuses that.
@@ -84,6 +86,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, period: int = 31
     return _restore_columns(_per_slice(marked, partial(_cut, window), schema), docs)
 
 
+def _place_of(column: str, docs: DataFrame) -> int:
+    return [name.lower() for name in docs.columns].index(column)
+
+
 def _other_columns(docs: DataFrame) -> list[int]:
     replaced = StructType.fromDDL(_CUT).names
     return [place for place, name in enumerate(docs.columns) if name.lower() not in replaced]
@@ -91,9 +97,9 @@ def _other_columns(docs: DataFrame) -> list[int]:
 
 def _restore_columns(cut: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of `docs` in their order and with the new text, followed by the added ones."""
-    carried, names = F.col("carried"), [name.lower() for name in docs.columns]
+    carried = F.col("carried")
     columns = {place: carried[f"column_{place}"] for place in _other_columns(docs)}
-    columns[names.index("text")] = F.when(carried["has_text"], F.col("text"))
+    columns[_place_of("text", docs)] = F.when(carried["has_text"], F.col("text"))
     restored = (columns[place].alias(docs.columns[place]) for place in sorted(columns))
     return cut.select(*restored, *StructType.fromDDL(_CUT).names[1:])
 
