@@ -163,7 +163,8 @@ def _anchors(window: int, period: int, docs: pa.RecordBatch) -> pa.RecordBatch:
 def _windows(window: int, period: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     """Extend each shared anchor, to the left and right, to all the windows that contain it."""
     words = Words(docs["text"])
-    doc, anchors = _marked_words(docs, words)
+    doc, positions = _marks(docs)
+    anchors = np.sort(words.bounds[doc] + positions)
     first = np.maximum(anchors - period + 1, words.bounds[doc])
     beyond = np.minimum(anchors, words.bounds[doc + 1] - window) + 1
     starts = ragged.ranges(*ragged.union_of_spans(first[first < beyond], beyond[first < beyond]))
@@ -176,8 +177,13 @@ def _windows(window: int, period: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     starts, doc, ids, hashes, checks = (each[order] for each in (starts, doc, ids, hashes, checks))
     is_first = ragged.run_starts(hashes) | ragged.run_starts(checks)
     is_later = ids > ids[is_first][np.cumsum(is_first) - 1]
+
+    # A window that recurs within its document is sent once, with its position's bits inverted.
+    is_sent = is_first | ragged.run_starts(doc)
     position = starts - words.bounds[doc]
-    return _occurrences(docs, doc, position, is_later, ~is_later, hash=hashes, check=checks)
+    position = np.where(np.roll(is_sent, -1), position, ~position)
+    rows = _occurrences(docs, doc, position, is_later, ~is_later, hash=hashes, check=checks)
+    return rows.filter(is_sent)
 
 
 def _occurrences(
@@ -203,16 +209,28 @@ def _occurrences(
     return pa.record_batch({**columns, **places, "settled": settled})
 
 
-def _marked_words(docs: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The document and the index among all `words` of each of the `positions`, in order."""
+def _marks(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the `positions` of all documents, that document's row and the position."""
     counts = docs["positions"].value_lengths().fill_null(0).to_numpy()
-    doc = ragged.owners(ragged.bounds_of(counts))
-    return doc, np.sort(words.bounds[doc] + docs["positions"].flatten().to_numpy())
+    return ragged.owners(ragged.bounds_of(counts)), docs["positions"].flatten().to_numpy()
+
+
+def _repeated_windows(window: int, docs: pa.RecordBatch, words: Words) -> np.ndarray:
+    """Where the marked windows start among all `words`, with every recurrence of inverted ones."""
+    doc, positions = _marks(docs)
+    recurs = positions < 0
+    starts = [(words.bounds[doc] + positions)[~recurs]]
+    for row in np.unique(doc[recurs]):
+        every = np.arange(words.counts[row] - window + 1)
+        hashes = PhraseHashes(Words(docs["text"][row : row + 1])).of(every, window)
+        own = docs["positions"][row].values.to_numpy()
+        starts.append(words.bounds[row] + every[np.isin(hashes, hashes[~own[own < 0]])])
+    return np.concatenate(starts)
 
 
 def _cut(window: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     words = Words(docs["text"])
-    _, repeats = _marked_words(docs, words)
+    repeats = _repeated_windows(window, docs, words)
     is_copy = docs["is_copy"].is_valid().to_numpy(zero_copy_only=False)
     copies = np.flatnonzero(is_copy & (words.counts >= window))
     starts = np.concatenate([repeats, words.bounds[copies]])
