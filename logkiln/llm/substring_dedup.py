@@ -74,11 +74,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, period: int = 31
     # All three passes start from this join, so Spark shuffles the texts once and reuses that.
     rows = _attach(rows, _later_copies(rows))
 
-    anchors = _per_slice(rows, partial(_anchors, window, period), _ANCHOR)
+    anchors = _per_slice(_in_order(rows), partial(_anchors, window, period), _ANCHOR)
     is_shared = F.count("*").over(Window.partitionBy("hash")) > 1
     anchored = _attach(rows, _positions(anchors, is_shared)).where("positions IS NOT NULL")
 
-    windows = _per_slice(anchored, partial(_windows, window, period), _WINDOW)
+    windows = _per_slice(_in_order(anchored), partial(_windows, window, period), _WINDOW)
     is_repeat = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("hash", "check"))
     marked = _attach(rows, _positions(windows, is_repeat))
 
@@ -133,6 +133,14 @@ def _positions(occurrences: DataFrame, condition: Column) -> DataFrame:
     return chosen.groupBy(*_KEY).agg(F.collect_list("position").alias("positions"))
 
 
+def _in_order(rows: DataFrame) -> DataFrame:
+    """Make slices repeatable, for the sake of a task that runs again after an executor is lost.
+
+    Where an occurrence is sent depends on its slice, and some receivers have the first run's rows.
+    """
+    return rows.sortWithinPartitions("variant", "doc_id")
+
+
 def _per_slice(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
 ) -> DataFrame:
