@@ -6,6 +6,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from logkiln.functions.times import DAY, in_period, utc, utc_date
 from logkiln.jobs import maintenance, rewrites
@@ -167,11 +168,18 @@ def tier_upkeep_cycle(
     topic.restore(messages.where(in_period("appended_at", pause, None)))
     ingest.drain()
 
-    plain = (spark.read.schema(EVENT).parquet(str(store.root)) for store in (hot, cold))
+    plain = (_read_plainly(spark, str(store.root)) for store in (hot, cold))
     stored = tiers.stack(*plain).withColumn("written_date", utc_date("processing_time"))
     return tiers.holdings(stored, "tier", "written_date", *ARCHIVE_PARTITIONS).drop("first_time")
 
 
+def _read_plainly(spark: SparkSession, path: str) -> DataFrame:
+    """A tier from its path and schema alone, with the names that were too long for a folder."""
+    spares = {name: StructField(f"exact_{name}", StringType()) for name in ARCHIVE_PARTITIONS}
+    rows = spark.read.schema(StructType([*EVENT, *spares.values()])).parquet(path)
+    return rows.withColumns({name: F.coalesce(name, spare.name) for name, spare in spares.items()})
+
+
 def _both_tiers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "hot_events"), read_table(spark, data_dir, "cold_events")
 
