@@ -51,7 +51,7 @@ def pack(
     total_pieces = documents.agg(F.sum(copies * F.ceil(tokens / longest))).first()[0] or 1
     shards = -(-total_pieces // shard_pieces)
 
-    # The copies of a repeated row are dealt round the shards, starting at the row's own.
+    # The copies of a repeated row are dealt over the shards, starting at the row's own.
     own_shard = F.pmod(F.xxhash64("doc_id", tokens, "token_start"), shards)
     cuts = F.sequence(F.lit(0), tokens - 1, F.lit(longest))
     pieces = (
