@@ -29,7 +29,6 @@ _FRAME_START, _FRAME_END = f'{{"{_SEAL}":[', f',{{"event_id":"{_SEAL}"}}]}}'
 # How the JSON reader respells an unquoted real: 1e3 as 1000.0, 12345678.9 as 1.23456789E7, and NaN
 # with quotes around it.
 _RESPELLED = r'\A(?:-?\d++\.\d++(?:E-?\d++)?|"(?:NaN|-?Infinity)")\z'
-_RESPELLED_BYTES = 25
 
 # In valid JSON: everything up to the next unquoted real, and that real.
 _NEXT_REAL = (
@@ -64,13 +63,12 @@ def read_envelopes(messages: DataFrame, fields: Sequence[str] = ENVELOPE_FIELDS)
     `bad_details` says that such an object has `details` which are no object.
     """
     parsed = with_column_once(messages, "_parsed", _parsed_value(fields))
-    envelopes = parsed.selectExpr(
+    return parsed.selectExpr(
         "*",
         *(f"_parsed.envelope.{name}" for name in fields),
         "_parsed IS NOT NULL AS is_object",
         "_parsed.has_fault IS TRUE AS bad_details",
-    )
-    return _as_spelled(envelopes.drop("_parsed"), fields)
+    ).drop("_parsed")
 
 
 def decode(messages: DataFrame, fields: Sequence[str] = ENVELOPE_FIELDS) -> DataFrame:
@@ -108,39 +106,44 @@ def _parsed_value(fields: Sequence[str]) -> Column:
 
         # A fault is broken syntax or mistyped details. Only those few rows are read again to tell.
         is_object = is_sealed & (~has_fault | parse()["fault"].isNull())
-        return F.when(is_object, F.struct(envelope.alias("envelope"), has_fault.alias("has_fault")))
+        spelled = _as_spelled(envelope, layout).alias("envelope")
+        return F.when(is_object, F.struct(spelled, has_fault.alias("has_fault")))
 
     return F.transform(F.array(parse(StructField(_SEAL, ArrayType(layout)))), unpack)[0]
 
 
-def _as_spelled(envelopes: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _as_spelled(envelope: Column, layout: StructType) -> Column:
     """Give unquoted reals back the sender's spelling, without which two ids could become one.
 
     The few messages that may have one are parsed once more, with all their reals in quotes.
     """
-    texts = [name for name in fields if name not in ("timestamp", "details")]
-    suspects = [_may_be_respelled(name) for name in texts]
-    mended = {name: f"IF({_may_be_respelled(name)}, _spelled.{name}, {name})" for name in texts}
-    if "details" in fields:
-        suspects += [_may_be_respelled(f"details['{key}']") for key in _SPELLED_DETAILS]
-        suspects += [f"startswith(details['{key}'], '\"')" for key in _REAL_DETAILS]
-        is_mended = f"key IN {(*_SPELLED_DETAILS, *_REAL_DETAILS)} AND {_may_be_respelled('entry')}"
-        entry = f"IF({is_mended}, _spelled.details[key], entry)"
-        mended["details"] = f"transform_values(details, (key, entry) -> {entry})"
-    if not mended:
-        return envelopes
-
-    quoted = F.regexp_replace(F.col("value").cast("string"), _NEXT_REAL, '$1"$2"')
-    spelled = F.when(F.expr(" OR ".join(suspects)), F.from_json(quoted, ENVELOPE, _JSON_OPTIONS))
-    columns = {name: F.expr(f"IF(_spelled IS NULL, {name}, {own})") for name, own in mended.items()}
-    return with_column_once(envelopes, "_spelled", spelled).withColumns(columns).drop("_spelled")
-
-
-def _may_be_respelled(text: str) -> str:
-    """A SQL condition. Its first tests are cheap, and spare nearly all texts the pattern."""
-    is_short_number = f"{text} < ':' AND octet_length({text}) <= {_RESPELLED_BYTES}"
-    is_no_integer = f"contains({text}, '.') OR startswith({text}, '\"')"
-    return f"({is_short_number} AND ({is_no_integer}) AND {text} RLIKE r'{_RESPELLED}')"
+    texts = {name: envelope[name] for name in layout.names if name != "details"}
+    suspects = [text for name, text in texts.items() if name != "timestamp"]
+    details = envelope["details"] if "details" in layout.names else None
+    if details is not None:
+        suspects += [details[key] for key in _SPELLED_DETAILS]
+        suspects += [F.when(details[key].startswith('"'), details[key]) for key in _REAL_DETAILS]
+
+    def may_be_respelled(text: Column) -> Column:
+        # The cheap tests spare nearly all texts the pattern.
+        return (text < ":") & (text.contains(".") | text.startswith('"')) & text.rlike(_RESPELLED)
+
+    def mend(quoted: Column) -> Column:
+        def entry(key: Column, text: Column) -> Column:
+            is_read = key.isin(*_SPELLED_DETAILS, *_REAL_DETAILS)
+            return F.when(is_read & text.rlike(_RESPELLED), quoted["details"][key]).otherwise(text)
+
+        fields = [
+            F.when(text.rlike(_RESPELLED), quoted[name]).otherwise(text).alias(name)
+            for name, text in texts.items()
+        ]
+        if details is not None:
+            fields.append(F.transform_values(details, entry).alias("details"))
+        return F.struct(*fields)
+
+    with_quotes = F.regexp_replace(F.col("value").cast("string"), _NEXT_REAL, '$1"$2"')
+    mended = F.transform(F.array(F.from_json(with_quotes, layout, _JSON_OPTIONS)), mend)[0]
+    return F.when(F.exists(F.array(*suspects), may_be_respelled), mended).otherwise(envelope)
 
 
 def _detail_columns() -> dict[str, Column]:
