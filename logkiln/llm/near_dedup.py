@@ -8,14 +8,15 @@
 3. Within buckets, signatures inside the radius are linked. That gives clusters of candidates.
 4. Within clusters, links are confirmed on the full sets, and their components are the result.
 
-Both linking steps return spanning forests (see `spanning_links`). No pairs are listed, and no
-bucket or cluster is capped.
+Both linking steps return spanning forests (see `spanning_links`), and in crowded groups first set
+aside the texts with too many shingles of their own for any link. No pairs are listed, and no bucket
+or cluster is capped.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, pairwise
+from itertools import chain, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from logkiln.llm import ragged
 from logkiln.llm.spanning_links import Test, spanning_links
-from logkiln.llm.texts import PhraseHashes, Words, per_text, readable, unused_name
+from logkiln.llm.texts import PhraseHashes, Words, per_text, readable, text_slices, unused_name
 from logkiln.scaling.components import connected_components
 from logkiln.scaling.joins import by_size, lookup
 from logkiln.scratch import materialize, measure
@@ -40,7 +41,10 @@ class MinHashIndex:
 
     With the defaults, signatures have 160 values of 16 bits and the radius is 63. Two texts that
     are exactly 75% alike lie beyond it once in 46,000 cases, and two that are 80% alike once in
-    180 million. `block_bytes` bounds the signatures or texts that are compared in one block.
+    180 million.
+
+    The last two settings affect only speed and memory. `block_bytes` bounds the signatures or texts
+    in one block, and groups of more than `crowd` are thinned out before they are compared.
     """
 
     shingle_words: int = 5
@@ -50,6 +54,7 @@ class MinHashIndex:
     chunk_values: int = 5
     chunk_errors: int = 1
     block_bytes: int = 2**20
+    crowd: int = 100
 
     def __post_init__(self) -> None:
         if not (1 <= self.bits <= 16 and 0 <= self.chunk_errors < self.chunk_values):
@@ -62,6 +67,11 @@ class MinHashIndex:
         """The length of a signature."""
         return self.chunks * self.chunk_values
 
+    @property
+    def signature_bytes(self) -> int:
+        """The size of a stored signature."""
+        return 2 * self.values
+
     @property
     def radius(self) -> int:
         """The most differing values with which two signatures are sure to share a bucket."""
@@ -122,7 +132,7 @@ def _grouped(docs: DataFrame, index: MinHashIndex) -> DataFrame:
     sketches = materialize(docs.select(*_identity(), sketch).select("*", "sketch.*").drop("sketch"))
     nodes = materialize(
         sketches.where("n_shingles > 0")
-        .groupBy("set_digest", "signature")
+        .groupBy("set_digest", "signature", "n_shingles")
         .agg(
             F.min(F.struct("doc_id", "text_hash")).alias("example"),
             F.min("doc_id").alias("first_id"),
@@ -144,69 +154,120 @@ def _grouped(docs: DataFrame, index: MinHashIndex) -> DataFrame:
 
 
 def _confirmed_links(docs: DataFrame, nodes: DataFrame, index: MinHashIndex) -> DataFrame:
-    """Fetch one text for each node of a cluster, and link the nodes whose sets are alike."""
-    clusters = hamming_clusters(nodes.select("node", "signature"), index)
-    candidates = measure(clusters.join(nodes.select("node", "example", "signature"), "node"))
+    """Cluster the nodes by their signatures, and within clusters link those with similar sets."""
+    signatures = nodes.select("node", "signature")
     texts = docs.select(F.struct(*_identity()).alias("example"), readable("text").alias("text"))
-    fetched = materialize(texts.join(by_size(candidates), "example").dropDuplicates(["node"]))
+
+    def with_text(chosen: DataFrame) -> DataFrame:
+        wanted = measure(chosen.join(nodes.select("node", "example", "n_shingles"), "node"))
+        return materialize(texts.join(by_size(wanted), "example").dropDuplicates(["node"]))
+
+    buckets = _without_loners(shared_buckets(signatures, index), with_text, index)
+    fetched = with_text(hamming_clusters(buckets, signatures, index))
+
     members = fetched.select("group", "node", "centrality", F.octet_length("text").alias("weight"))
-    features = fetched.select("node", "signature", "text")
-    return spanning_links(members, features, partial(_jaccard_test, index), index.block_bytes)
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    sized = lookup(members, sizes, ["group"])
+    clusters = _without_loners(sized, lambda some: materialize(fetched.join(some, "node")), index)
+    features = fetched.select("node", "text").join(signatures, "node")
+    similarity = partial(_jaccard_test, index)
+    return spanning_links(materialize(clusters), features, similarity, index.block_bytes)
 
 
-def hamming_clusters(signatures: DataFrame, index: MinHashIndex) -> DataFrame:
-    """The connected components of all pairs of signatures that lie within the index's radius.
+def shared_buckets(signatures: DataFrame, index: MinHashIndex) -> DataFrame:
+    """Each `node` in each bucket, the `group`, whose `size` is more than one.
 
     `signatures` has a unique `node` and its `signature`, as little-endian 16-bit values, and must
-    be materialized. Returns each node that has a partner, with its `group` and, as `centrality`,
-    the size of its buckets.
+    be materialized. Close signatures share most of their buckets. Of buckets with the same members
+    one stays, and stands for so many `twins`.
+    """
+
+    def keys_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        keys = index.bucket_keys(_matrix(batch["signature"], index))
+        yield keys.ravel(), np.repeat(batch["node"].to_numpy(), keys.shape[1])
+
+    shared = materialize(_shared_keys(signatures, keys_of))
+    roster = [F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"roster_{seed}") for seed in (0, 1)]
+    needed = (
+        shared.groupBy("group")
+        .agg(F.count("*").alias("size"), *roster)
+        .groupBy("size", "roster_0", "roster_1")
+        .agg(F.min("group").alias("group"), F.count("*").alias("twins"))
+    )
+    return lookup(shared, needed.select("group", "size", "twins"), ["group"])
+
+
+def hamming_clusters(buckets: DataFrame, signatures: DataFrame, index: MinHashIndex) -> DataFrame:
+    """The connected components of the pairs in `shared_buckets` that lie within the radius.
+
+    Returns each node that has a partner, with its `group` and, as `centrality`, its buckets' size.
     """
-    buckets = _shared_buckets(signatures, index)
-    centrality = F.sum("size").over(Window.partitionBy("node")).alias("centrality")
-    weight = F.lit(2 * index.values).alias("weight")
-    members = materialize(buckets.select("group", "node", centrality, weight))
+    centrality = F.sum(F.col("size") * F.col("twins")).over(Window.partitionBy("node"))
+    weight = F.lit(index.signature_bytes).alias("weight")
+    members = materialize(buckets.select("group", "node", centrality.alias("centrality"), weight))
     links = spanning_links(members, signatures, partial(_hamming_test, index), index.block_bytes)
     clusters = connected_components(links).withColumnRenamed("component", "group")
     return clusters.join(members.select("node", "centrality").distinct(), "node")
 
 
-def _shared_buckets(signatures: DataFrame, index: MinHashIndex) -> DataFrame:
-    """Each `node` in each bucket, the `group`, that has several.
+def _without_loners(
+    members: DataFrame, with_text: Callable[[DataFrame], DataFrame], index: MinHashIndex
+) -> DataFrame:
+    """Clear the groups whose `size` makes them crowded of the nodes that can have no link there.
 
-    Close signatures share most of their buckets. Of buckets with the same members one stays, and
-    its `size` is that of them all.
+    Such groups come from templates and loose copies, and comparing their members with each other
+    would take quadratic time. But a link needs `min_percent` of a text's shingles to occur in
+    another member, which one shuffle of these shingles shows. `with_text` must materialize.
+    """
+    is_crowded = F.col("size") > index.crowd
+    crowd = measure(members.where(is_crowded).select("node").distinct())
+    if not crowd.count:
+        return members
+
+    def shingles_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows in text_slices(batch["text"]):
+            shingles, bounds = _shingle_sets(batch["text"][rows], index)
+            yield shingles, np.repeat(batch["node"][rows].to_numpy(), np.diff(bounds))
+
+    texts = with_text(crowd.rows)
+    shared = _shared_keys(texts, shingles_of).groupBy("node").count()
+    counted = materialize(texts.select("node", "n_shingles").join(shared, "node"))
+    crowded = members.where(is_crowded).join(counted, "node")
+    smallest = crowded.groupBy("group").agg(F.min("n_shingles").alias("smallest"))
+
+    # At best, all shared shingles are in one partner, and that has as few others as any member.
+    common = F.col("count")
+    union = F.col("n_shingles") + F.greatest("smallest", common) - common
+    hopeful = lookup(crowded, smallest, ["group"]).where(100 * common >= index.min_percent * union)
+    return members.where(~is_crowded).union(hopeful.select(members.columns))
+
+
+def _shared_keys(
+    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
+) -> DataFrame:
+    """Of the keys and nodes that `keys_of` gives, as `group` and `node`, those whose key recurs.
+
+    A key that repeats within a batch is known to be shared. One of its rows tells the key's own
+    task, and the others are salted away from it. So that this is repeatable, materialize `rows`.
     """
 
     def enumerate_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = index.bucket_keys(_matrix(batch["signature"], index))
-            nodes = np.repeat(batch["node"].to_numpy(), keys.shape[1])
-            order = np.argsort(keys, axis=None)
-            is_first, is_alone = np.empty((2, keys.size), bool)
-            is_first[order] = opens = ragged.run_starts(keys.ravel()[order])
+        for keys, nodes in chain.from_iterable(map(keys_of, batches)):
+            order = np.argsort(keys)
+            is_first, is_alone = np.empty((2, len(keys)), bool)
+            is_first[order] = opens = ragged.run_starts(keys[order])
             is_alone[order] = opens & np.roll(opens, -1)
-
-            # A key that repeats within the batch is known to be shared. One of its rows tells the
-            # key's own task, and the others are salted away from it.
             salts = np.where(is_first, -1, nodes)
-            columns = {"group": keys.ravel(), "node": nodes, "salt": salts, "repeats": ~is_alone}
+            columns = {"group": keys, "node": nodes, "salt": salts, "repeats": ~is_alone}
             yield pa.record_batch(columns)
 
     meets_another = F.count("*").over(Window.partitionBy("group", "salt")) > 1
-    shared = materialize(
-        signatures.mapInArrow(enumerate_keys, "group long, node long, salt long, repeats boolean")
+    return (
+        rows.mapInArrow(enumerate_keys, "group long, node long, salt long, repeats boolean")
         .withColumn("is_shared", F.col("repeats") | meets_another)
         .where("is_shared")
         .select("group", "node")
     )
-    roster = [F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"roster_{seed}") for seed in (0, 1)]
-    needed = (
-        shared.groupBy("group")
-        .agg(F.count("*").alias("size"), *roster)
-        .groupBy("roster_0", "roster_1")
-        .agg(F.min("group").alias("group"), F.sum("size").alias("size"))
-    )
-    return lookup(shared, needed.select("group", "size"), ["group"])
 
 
 def _odd_numbers(count: int, seed: int) -> np.ndarray:

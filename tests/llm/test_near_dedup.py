@@ -1,20 +1,25 @@
 """Groups equal those that comparing all pairs gives, however the work is cut into blocks."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from logkiln.llm import near_dedup
 from logkiln.llm.near_dedup import (
     MinHashIndex,
     drop_near_duplicates,
     hamming_clusters,
     near_duplicate_groups,
+    shared_buckets,
 )
 from logkiln.llm.spanning_links import spanning_links
+from logkiln.scratch import materialize
 from tests.compare import assert_same_rows, rows
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, table, with_clashes
+from tests.test_lost_tasks import dying_once
 
 
 def partition(labels: dict[int, int]) -> set[frozenset[int]]:
@@ -38,8 +43,10 @@ def test_signatures_within_the_radius_always_share_a_bucket(errors):
 def test_hamming_clusters_equal_all_pairs(spark):
     index = MinHashIndex(bits=2, chunks=3, chunk_values=4, block_bytes=100)
     signatures = np.random.default_rng(8).integers(4, size=(90, index.values)).astype("<u2")
-    given = table(spark, "node long, signature binary", enumerate(map(bytes, signatures)))
-    found = dict(rows(hamming_clusters(given.repartition(4), index).select("node", "group")))
+    listed = table(spark, "node long, signature binary", enumerate(map(bytes, signatures)))
+    given = materialize(listed.repartition(4))
+    clusters = hamming_clusters(shared_buckets(given, index), given, index)
+    found = dict(rows(clusters.select("node", "group")))
     expected = brute_force.components(
         list(range(90)), lambda a, b: (signatures[a] != signatures[b]).sum() <= index.radius
     )
@@ -95,7 +102,23 @@ def test_groups_equal_all_pairs(spark):
 def test_groups_equal_all_pairs_when_buckets_and_clusters_are_split(spark):
     given = mixed_corpus()
     docs = with_clashes(documents(spark, given), "node group signature sketch component_id")
-    found = near_duplicate_groups(docs, MinHashIndex(block_bytes=4_000))
+    found = near_duplicate_groups(docs, MinHashIndex(block_bytes=4_000, crowd=30))
+    assert_same_rows(found, brute_force.near_duplicates(given))
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other(spark):
+    template = prose(0, 70)
+    given = [(i, " ".join(template + prose(i, 30))) for i in range(1, 301)]
+    given.append((301, f"{given[0][1]} more"))
+    with patch.object(near_dedup, "spanning_links", wraps=spanning_links) as linking:
+        found = near_duplicate_groups(documents(spark, given), MinHashIndex(crowd=10))
+    assert_same_rows(found, brute_force.near_duplicates(given))
+    assert linking.call_args_list[0].args[0].groupBy("group").count().where("count > 10").isEmpty()
+
+
+def test_tasks_that_die_and_run_again_change_nothing(spark):
+    given = mixed_corpus()[::4]
+    found = near_duplicate_groups(dying_once(documents(spark, given)))
     assert_same_rows(found, brute_force.near_duplicates(given))
 
 
