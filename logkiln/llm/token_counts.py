@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+from array import array
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +12,7 @@ import regex
 import tiktoken
 from pyspark.sql import Column
 
-from logkiln.llm.ragged import row_sums
+from logkiln.llm.ragged import as_lists, row_sums
 from logkiln.llm.texts import Kernel, distinct_segments, per_text, remembering
 
 # How these vocabularies split a text before merging. `\s++$` changes no result; it spares the
@@ -19,8 +21,8 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"
 )
 
-# Beyond this, the tokenizer's own matcher can run out of stack.
-_LONG_SEGMENT_BYTES = 10_000
+# Beyond so many characters, the tokenizer's own matcher can run out of stack.
+_LONG_SEGMENT = 10_000
 
 
 class TokenCounter:
@@ -35,28 +37,44 @@ class TokenCounter:
 
     def count(self, text: Column | str) -> Column:
         """The exact number of tokens; 0 for null. Special tokens count as ordinary text."""
-        return per_text(text, self._kernel, "long")
+        return count_tokens(text, [self])[0]
 
-    def _kernel(self) -> Kernel:
+    def segment_counter(self) -> Callable[[str], int]:
+        """A function for use inside a task. Making it takes a moment, so keep it."""
         lines = map(bytes.split, self._ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         encode = tiktoken.Encoding(
             self.version, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
 
+        def count(segment: str) -> int:
+            if len(segment) <= _LONG_SEGMENT:
+                return len(encode(segment))
+            return sum(len(encode(part)) for part in regex.findall(SPLIT_PATTERN, segment))
+
+        return count
+
+
+def count_tokens(text: Column | str, counters: Sequence[TokenCounter]) -> Column:
+    """A list of the text's `count` by each of the counters, from one visit to Python."""
+
+    def make_kernel() -> Kernel:
+        functions = [counter.segment_counter() for counter in counters]
+
         @remembering
-        def count_segment(segment: bytes) -> int:
-            if len(segment) <= _LONG_SEGMENT_BYTES:
-                return len(encode(segment.decode()))
-            return sum(len(encode(part)) for part in regex.findall(SPLIT_PATTERN, segment.decode()))
+        def count_segment(segment: bytes) -> bytes:
+            return array("q", [count(segment.decode()) for count in functions]).tobytes()
 
         def count_texts(texts: pa.Array) -> pa.Array:
             distinct, segments, bounds = distinct_segments(texts, _word_ends())
-            counts = np.fromiter(map(count_segment, distinct), np.int64, len(distinct))
-            return pa.array(row_sums(counts[segments], bounds))
+            counts = np.frombuffer(b"".join(map(count_segment, distinct)), np.int64)
+            sums = [row_sums(own[segments], bounds) for own in counts.reshape(-1, len(counters)).T]
+            return as_lists(np.column_stack(sums).ravel(), len(counters) * np.arange(len(bounds)))
 
         return count_texts
 
+    return per_text(text, make_kernel, "array<long>")
+
 
 def _word_ends() -> np.ndarray:
     """No token runs from a visible character into a space, so each word is counted only once."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logkiln.llm.batch_log import BatchLog
-from logkiln.llm.token_counts import TokenCounter
+from logkiln.llm.token_counts import TokenCounter, count_tokens
 from logkiln.scratch import materialize
 
 _GROUP = ["source", "lang", "tokenizer_version"]
@@ -23,7 +23,7 @@ _TOTALS = "source string, lang string, tokenizer_version string, n_docs long, n_
 
 def document_counts(docs: DataFrame, *counters: TokenCounter) -> DataFrame:
     """Per document and counter: `doc_id`, `tokenizer_version`, `n_tokens`, `source`, `lang`."""
-    counts = F.array(*(counter.count("text") for counter in counters)).alias("counts")
+    counts = count_tokens("text", counters).alias("counts")
     by_version = F.map_from_arrays(F.lit([counter.version for counter in counters]), "counts")
     return docs.select("doc_id", counts, "source", "lang").select(
         "doc_id", F.explode(by_version).alias("tokenizer_version", "n_tokens"), "source", "lang"
