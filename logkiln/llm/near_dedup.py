@@ -8,9 +8,8 @@
 3. Within buckets, signatures inside the radius are linked. That gives clusters of candidates.
 4. Within clusters, links are confirmed on the full sets, and their components are the result.
 
-Both linking steps return spanning forests (see `spanning_links`), and in crowded groups first set
-aside the texts with too many shingles of their own for any link. No pairs are listed, and no bucket
-or cluster is capped.
+Texts with too many shingles of their own for any link are set aside before step 3. Both linking
+steps return spanning forests (see `spanning_links`): no pairs are listed, and no group is capped.
 """
 
 from collections.abc import Callable, Iterator
@@ -41,10 +40,7 @@ class MinHashIndex:
 
     With the defaults, signatures have 160 values of 16 bits and the radius is 63. Two texts that
     are exactly 75% alike lie beyond it once in 46,000 cases, and two that are 80% alike once in
-    180 million.
-
-    The last two settings affect only speed and memory. `block_bytes` bounds the signatures or texts
-    in one block, and groups of more than `crowd` are thinned out before they are compared.
+    180 million. `block_bytes` bounds the signatures or texts that are compared in one block.
     """
 
     shingle_words: int = 5
@@ -54,7 +50,6 @@ class MinHashIndex:
     chunk_values: int = 5
     chunk_errors: int = 1
     block_bytes: int = 2**20
-    crowd: int = 100
 
     def __post_init__(self) -> None:
         if not (1 <= self.bits <= 16 and 0 <= self.chunk_errors < self.chunk_values):
@@ -156,22 +151,18 @@ def _grouped(docs: DataFrame, index: MinHashIndex) -> DataFrame:
 def _confirmed_links(docs: DataFrame, nodes: DataFrame, index: MinHashIndex) -> DataFrame:
     """Cluster the nodes by their signatures, and within clusters link those with similar sets."""
     signatures = nodes.select("node", "signature")
-    texts = docs.select(F.struct(*_identity()).alias("example"), readable("text").alias("text"))
-
-    def with_text(chosen: DataFrame) -> DataFrame:
-        wanted = measure(chosen.join(nodes.select("node", "example", "n_shingles"), "node"))
-        return materialize(texts.join(by_size(wanted), "example").dropDuplicates(["node"]))
-
-    buckets = _without_loners(shared_buckets(signatures, index), with_text, index)
-    fetched = with_text(hamming_clusters(buckets, signatures, index))
-
-    members = fetched.select("group", "node", "centrality", F.octet_length("text").alias("weight"))
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    sized = lookup(members, sizes, ["group"])
-    clusters = _without_loners(sized, lambda some: materialize(fetched.join(some, "node")), index)
-    features = fetched.select("node", "text").join(signatures, "node")
-    similarity = partial(_jaccard_test, index)
-    return spanning_links(materialize(clusters), features, similarity, index.block_bytes)
+    buckets = shared_buckets(signatures, index)
+    candidates = nodes.select("node", "example", "n_shingles").join(buckets, "node", "left_semi")
+    texts = materialize(
+        docs.select(F.struct(*_identity()).alias("example"), readable("text").alias("text"))
+        .join(by_size(measure(candidates)), "example")
+        .dropDuplicates(["node"])
+        .select("node", "n_shingles", "text")
+    )
+    clusters = hamming_clusters(_without_loners(buckets, texts, index), signatures, index)
+    weights = texts.select("node", F.octet_length("text").alias("weight"))
+    members, features = materialize(clusters.join(weights, "node")), texts.join(signatures, "node")
+    return spanning_links(members, features, partial(_jaccard_test, index), index.block_bytes)
 
 
 def shared_buckets(signatures: DataFrame, index: MinHashIndex) -> DataFrame:
@@ -194,7 +185,7 @@ def shared_buckets(signatures: DataFrame, index: MinHashIndex) -> DataFrame:
         .groupBy("size", "roster_0", "roster_1")
         .agg(F.min("group").alias("group"), F.count("*").alias("twins"))
     )
-    return lookup(shared, needed.select("group", "size", "twins"), ["group"])
+    return materialize(lookup(shared, needed.select("group", "size", "twins"), ["group"]))
 
 
 def hamming_clusters(buckets: DataFrame, signatures: DataFrame, index: MinHashIndex) -> DataFrame:
@@ -210,36 +201,31 @@ def hamming_clusters(buckets: DataFrame, signatures: DataFrame, index: MinHashIn
     return clusters.join(members.select("node", "centrality").distinct(), "node")
 
 
-def _without_loners(
-    members: DataFrame, with_text: Callable[[DataFrame], DataFrame], index: MinHashIndex
-) -> DataFrame:
-    """Clear the groups whose `size` makes them crowded of the nodes that can have no link there.
+def _without_loners(buckets: DataFrame, texts: DataFrame, index: MinHashIndex) -> DataFrame:
+    """Clear each bucket of the nodes that can have no link there.
 
-    Such groups come from templates and loose copies, and comparing their members with each other
-    would take quadratic time. But a link needs `min_percent` of a text's shingles to occur in
-    another member, which one shuffle of these shingles shows. `with_text` must materialize.
+    Templates and loose copies crowd buckets with texts that would take quadratic time to tell
+    apart. But a link needs most of a text's shingles to occur in another of the `texts`, which one
+    shuffle of these shingles shows.
     """
-    is_crowded = F.col("size") > index.crowd
-    crowd = measure(members.where(is_crowded).select("node").distinct())
-    if not crowd.count:
-        return members
 
     def shingles_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for rows in text_slices(batch["text"]):
             shingles, bounds = _shingle_sets(batch["text"][rows], index)
             yield shingles, np.repeat(batch["node"][rows].to_numpy(), np.diff(bounds))
 
-    texts = with_text(crowd.rows)
+    def may_link(partner_shingles: Column) -> Column:
+        """At best, all the shared shingles are in one partner, which has at least so many."""
+        common = F.col("count")
+        union = F.col("n_shingles") + F.greatest(partner_shingles, common) - common
+        return 100 * common >= index.min_percent * union
+
     shared = _shared_keys(texts, shingles_of).groupBy("node").count()
-    counted = materialize(texts.select("node", "n_shingles").join(shared, "node"))
-    crowded = members.where(is_crowded).join(counted, "node")
-    smallest = crowded.groupBy("group").agg(F.min("n_shingles").alias("smallest"))
-
-    # At best, all shared shingles are in one partner, and that has as few others as any member.
-    common = F.col("count")
-    union = F.col("n_shingles") + F.greatest("smallest", common) - common
-    hopeful = lookup(crowded, smallest, ["group"]).where(100 * common >= index.min_percent * union)
-    return members.where(~is_crowded).union(hopeful.select(members.columns))
+    hopeful = texts.select("node", "n_shingles").join(shared, "node").where(may_link(F.lit(0)))
+    remaining = materialize(buckets.join(hopeful, "node"))
+    smallest = remaining.groupBy("group").agg(F.min("n_shingles").alias("smallest"))
+    thinned = lookup(remaining, smallest, ["group"]).where(may_link(F.col("smallest")))
+    return thinned.select(buckets.columns)
 
 
 def _shared_keys(
