@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.evaluation import one_of
 from logkiln.scaling.fan_in import in_few_tasks
+from logkiln.schemas import unused_name
 from logkiln.scratch import Measured, measure
 from logkiln.session import shuffle_tasks
 
 _HOT_KEY_SHARE = 0.001
-_KEY = "_join_key"
-_HASH = "_key_hash"
-_SALT = "_salt"
 
 
 def by_size(table: Measured) -> DataFrame:
@@ -25,9 +23,9 @@ def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which a null key matches a null key."""
-    key = F.struct(*keys)
-    keyed_right = right.withColumn(_KEY, key).drop(*keys)
-    return left.withColumn(_KEY, key).join(keyed_right, _KEY, how).drop(_KEY)
+    name, key = unused_name("_join_key", left, right), F.struct(*keys)
+    keyed_right = right.withColumn(name, key).drop(*keys)
+    return left.withColumn(name, key).join(keyed_right, name, how).drop(name)
 
 
 def lookup(
@@ -46,14 +44,15 @@ def lookup(
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    rows, table = (side.withColumn(_HASH, F.xxhash64(*keys)) for side in (rows, table))
+    hashed, salt = (unused_name(wish, rows, table) for wish in ("_key_hash", "_salt"))
+    rows, table = (side.withColumn(hashed, F.xxhash64(*keys)) for side in (rows, table))
 
     # At most `1 / _HOT_KEY_SHARE` hashes, among them that of every key above this share.
-    is_hot = one_of(_HASH, in_few_tasks(rows).freqItems([_HASH], _HOT_KEY_SHARE).first()[0])
+    is_hot = one_of(hashed, in_few_tasks(rows).freqItems([hashed], _HOT_KEY_SHARE).first()[0])
 
     salts = shuffle_tasks(rows.sparkSession)
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn(_SALT, own_salt).drop(_HASH)
-    copies = table.withColumn(_SALT, every_salt).drop(_HASH)
-    return join_on(salted, copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+    salted = rows.withColumn(salt, own_salt).drop(hashed)
+    copies = table.withColumn(salt, every_salt).drop(hashed)
+    return join_on(salted, copies.hint("merge"), [*keys, salt], how).drop(salt)

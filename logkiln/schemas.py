@@ -106,3 +106,11 @@ FACETS = ("severity", "service_name", "event_type")
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame with the given columns."""
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+
+
+def unused_name(wish: str, *tables: DataFrame) -> str:
+    """A name for a helper column that none of the tables has in any case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish

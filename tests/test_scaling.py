@@ -127,6 +127,14 @@ def test_lookups_match_null_with_null(spark, values, limit):
             assert_same_rows(lookup(left, right, ["key"], how), answer)
 
 
+@pytest.mark.parametrize("limit", ["-1", "1000000"])
+def test_lookups_keep_columns_that_are_named_like_their_helpers(spark, limit):
+    left = spark.range(2).selectExpr("id", "'a' AS _join_key", "'b' AS _SALT")
+    right = spark.range(1, 3).selectExpr("id", "'c' AS _key_hash", "'d' AS _salt_")
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        assert rows(lookup(left, right, ["id"])) == [(1, "a", "b", "c", "d")]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_lookup_too_large_to_broadcast_salts_the_hot_key(spark):
     left = spark.range(6000, numPartitions=12).select(F.greatest("id", F.lit(5900)).alias("id"))
