@@ -2,6 +2,8 @@
 
     <path>/<attempt>/<table>/*.parquet
     <path>/<number>_<attempt>_<batch id>.done     created last; without it an attempt is ignored
+
+A base is a batch that stands for all batches before it. Reads start at the last one.
 """
 
 import uuid
@@ -16,6 +18,7 @@ from logkiln.schemas import no_rows
 from logkiln.sources.filesystem import Location
 
 _DONE = ".done"
+_BASE = "base-"
 
 
 class BatchLog:
@@ -29,16 +32,22 @@ class BatchLog:
         return any(name == quote(batch_id, safe="") for _, _, name in self._committed())
 
     def read(self, table: str, schema: str, only_last: bool = False) -> DataFrame:
-        """One table's rows from all committed batches, or only from the last."""
-        folders = [f"{self._root}/{attempt}/{table}" for _, attempt, _ in self._committed()]
-        if not folders:
+        """One table's rows from the last base on, or only from the last batch."""
+        attempts = [attempt for _, attempt, _ in self._committed()]
+        if not attempts:
             return no_rows(self.spark, StructType.fromDDL(schema))
-        return self.spark.read.schema(schema).parquet(*(folders[-1:] if only_last else folders))
+        bases = (place for place, attempt in enumerate(attempts) if attempt.startswith(_BASE))
+        first = -1 if only_last else max(bases, default=0)
+        folders = (f"{self._root}/{attempt}/{table}" for attempt in attempts[first:])
+        return self.spark.read.schema(schema).parquet(*folders)
 
     @contextmanager
-    def writing(self, batch_id: str) -> Iterator[str]:
-        """Give a folder for a batch's tables, and commit it if the block ends without an error."""
-        number, attempt = len(self._committed()), uuid.uuid4().hex
+    def writing(self, batch_id: str, as_base: bool = False) -> Iterator[str]:
+        """Give a folder for a batch's tables, and commit it if the block ends without an error.
+
+        Read within the block whatever the batch depends on, so that a rival's commit is noticed.
+        """
+        number, attempt = len(self._committed()), (_BASE if as_base else "") + uuid.uuid4().hex
         yield f"{self._root}/{attempt}"
         if len(self._committed()) != number:
             raise RuntimeError(f"another job committed to {self._root} meanwhile; run this again")

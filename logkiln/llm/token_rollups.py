@@ -5,13 +5,16 @@ booked before, and a revision as both. Totals are sums of entries, so the totals
 those before it plus the batch's own entries.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logkiln.llm.batch_log import BatchLog
 from logkiln.llm.token_counts import TokenCounter, count_tokens
-from logkiln.scratch import materialize
+from logkiln.scaling.joins import by_size
+from logkiln.scratch import materialize, measure
 
 _GROUP = ["source", "lang", "tokenizer_version"]
 _KEY = ["doc_id", "tokenizer_version"]
@@ -42,7 +45,7 @@ class TokenRollup:
         return self._log.read("totals", _TOTALS, only_last=True)
 
     def entries(self) -> DataFrame:
-        """Everything that was ever booked, with its `sign`."""
+        """What the last compaction kept and all that was booked since, with its `sign`."""
         return self._log.read("entries", _ENTRIES)
 
     def commit(
@@ -55,36 +58,45 @@ class TokenRollup:
         or revises its count, source and language. Of several rows for one document and version,
         the one with most tokens holds. A null count is 0. A row without an id is always an
         insert. Other columns are ignored, and an empty batch changes nothing.
+
+        History outside the batch's range of ids is skipped, and a small batch shuffles none of it.
         """
         if batch_id in self._log:
             return False
         nothing = self.entries().limit(0)
-        changes = self._signed(
-            _typed(nothing if counts is None else counts), nothing if deleted is None else deleted
-        )
+        counts, deleted = (nothing if given is None else given for given in (counts, deleted))
         with self._log.writing(batch_id) as folder:
-            changes.write.parquet(f"{folder}/entries")
+            self._signed(_typed(counts), deleted).write.parquet(f"{folder}/entries")
             booked = self._spark.read.schema(_ENTRIES).parquet(f"{folder}/entries")
             _add(self.totals(), booked).write.parquet(f"{folder}/totals")
         return True
 
+    def compact(self) -> None:
+        """Fold the history into one entry per current count, laid out in ranges of ids.
+
+        Totals do not change, and batch ids stay known. The old folders are left but no longer read.
+        """
+        with self._log.writing(f"compaction-{uuid.uuid4().hex}", as_base=True) as folder:
+            entries, has_id = self.entries(), F.col("doc_id").isNotNull()
+            standing = _standing(entries.where(has_id)).withColumn("sign", F.lit(1))
+            ranges = standing.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+            ranges.union(entries.where(~has_id)).write.parquet(f"{folder}/entries")
+            self.totals().write.parquet(f"{folder}/totals")
+
     def _signed(self, counts: DataFrame, deleted: DataFrame) -> DataFrame:
         """The entries that turn the current counts of the touched documents into the new ones."""
         counts = materialize(counts)
         identified = counts.where(F.col("doc_id").isNotNull())
-        touched = (
+        touched = measure(
             identified.select("doc_id", F.lit(False).alias("is_deleted"))
-            .union(deleted.select("doc_id", F.lit(True)))
+            .union(deleted.select(F.col("doc_id").cast("long"), F.lit(True)))
             .groupBy("doc_id")
             .agg(F.max("is_deleted").alias("is_deleted"))
         )
-        current = (
-            self.entries()
-            .join(touched, "doc_id")
-            .groupBy(*_KEY, *_COUNT, "is_deleted")
-            .agg(F.sum("sign").alias("balance"))
-            .where("balance > 0")
-            .select(*_KEY, "is_deleted", F.struct(*_COUNT).alias("old"))
+        id_range = touched.rows.agg(F.min("doc_id"), F.max("doc_id")).first()
+        history = self.entries().where(F.col("doc_id").between(*id_range))
+        current = _standing(history.join(by_size(touched), "doc_id")).select(
+            *_KEY, "is_deleted", F.struct(*_COUNT).alias("old")
         )
         revised = identified.select(*_KEY, F.struct(*_COUNT).alias("new"))
         changed = (
@@ -98,6 +110,12 @@ class TokenRollup:
         return signed.where("entry IS NOT NULL").select(*_KEY, "entry.*", "sign").union(anonymous)
 
 
+def _standing(entries: DataFrame) -> DataFrame:
+    """The entries that no later one has cancelled, without their sign."""
+    balances = entries.groupBy(entries.drop("sign").columns).agg(F.sum("sign").alias("balance"))
+    return balances.where("balance > 0").drop("balance")
+
+
 def _typed(counts: DataFrame) -> DataFrame:
     columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(_COUNTS))
     return counts.select(*columns).fillna({"n_tokens": 0})

@@ -13,7 +13,8 @@ from logkiln.llm import plans, token_rollups
 from logkiln.llm.batch_log import BatchLog
 from logkiln.llm.token_counts import TokenCounter
 from logkiln.llm.token_rollups import TokenRollup, document_counts
-from tests.compare import assert_same_rows, rows
+from tests.builders import session_settings
+from tests.compare import assert_same_rows, physical_plan, rows
 from tests.llm.corpora import ODD_TEXTS, documents, table, with_clashes
 
 PUBLISHED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -79,6 +80,31 @@ def test_a_batch_counts_once_and_books_only_what_changed(spark, rollup):
     assert rows(rollup.totals()) == [("s", "en", "v", 2, 14)]
 
 
+def test_a_small_batch_neither_shuffles_history_nor_reads_other_ids(spark, rollup):
+    rollup.commit("old", table(spark, COUNTS, [(n, "v", 5, "s", "en") for n in range(100)]))
+    counts = table(spark, COUNTS, [(99, "v", 6, "s", "en"), (120, "v", 6, "s", "en")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(rollup._signed(counts, counts.limit(0)))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "GreaterThanOrEqual(doc_id,99), LessThanOrEqual(doc_id,120)" in plan
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_compaction_forgets_history_but_no_count_and_no_batch(spark, rollup):
+    rollup.compact()
+    first = table(spark, COUNTS, [(n, "v", 5, "s", None) for n in (1, 2, 3, None, None)])
+    second = table(spark, COUNTS, [(2, "v", 9, "s", None)])
+    rollup.commit("first", first)
+    rollup.commit("second", second, deleted=first.where("doc_id = 3"))
+    rollup.compact()
+    booked = rollup.entries().select("doc_id", "sign", "n_tokens")
+    assert_same_rows(booked, [(1, 1, 5), (2, 1, 9), (None, 1, 5), (None, 1, 5)])
+    assert rows(rollup.totals()) == [("s", None, "v", 4, 24)]
+    assert not rollup.commit("first", first)
+    assert rollup.commit("third", deleted=second)
+    assert rows(rollup.totals()) == [("s", None, "v", 3, 15)]
+
+
 def test_a_batch_that_fails_leaves_no_trace(spark, rollup, monkeypatch):
     counts = table(spark, COUNTS, [(1, "v", 5, "s", "en")])
     with monkeypatch.context() as patched, pytest.raises(PySparkException):
