@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logkiln.llm.batch_log import BatchLog
-from logkiln.llm.texts import content_address, readable, unused_name
+from logkiln.llm.texts import content_address, readable
 from logkiln.scaling.joins import by_size, lookup
-from logkiln.scratch import measure
+from logkiln.schemas import unused_name
+from logkiln.scratch import Measured, measure
 
 _SCANS = "blob binary, rule_version string, spans array<struct<start: long, end: long>>"
 _FINDINGS = "array<struct<kind: string, start: long, end: long>>"
@@ -86,30 +87,43 @@ class BlobLedger:
         `findings` lists `kind`, `start` and `end` in code points, end exclusive, by start and then
         by rule; a column of that name is replaced. Null text is empty and has none. Repeated rows
         all stay. A scan that is interrupted leaves the ledger as it was.
+
+        A scan of few versions reads through the ledger, but shuffles only its own blobs' rows.
         """
         with self._log.writing("scan") as folder:
-            self._run_rules(self._unseen(versions)).write.parquet(f"{folder}/scans")
+            is_first = self.scans().isEmpty()
+            at_hand = None if is_first else measure(_blobs(versions).select("blob").distinct())
+            self._run_rules(self._unseen(versions, at_hand)).write.parquet(f"{folder}/scans")
 
-        blob = unused_name(versions, "blob")
+        blob = unused_name("blob", versions)
         addressed = versions.drop("findings").withColumn(blob, content_address("text"))
-        found = lookup(addressed, self._findings().toDF(blob, "findings"), [blob], "left")
+        found = lookup(addressed, self._findings(at_hand).toDF(blob, "findings"), [blob], "left")
         findings = F.coalesce("findings", F.array().cast(_FINDINGS))
         return found.withColumn("findings", findings).drop(blob)
 
-    def _unseen(self, versions: DataFrame) -> DataFrame:
-        """One `text` for each blob, with the rule versions that are `due` for it."""
-        blobs = versions.select(content_address("text"), readable("text")).toDF("blob", "text")
-        if not self.scans().isEmpty():
-            # Little is new in most later scans. Then no other text needs to be shuffled.
-            due = measure(self._due(blobs.select("blob").distinct()).select("blob"))
-            if due.fits_broadcast:
-                blobs = blobs.join(by_size(due), "blob", "left_semi")
-        return self._due(blobs.dropDuplicates(["blob"]))
+    def compact(self) -> None:
+        """Merge the files of all scans so far. The old folders are left but no longer read."""
+        with self._log.writing("compaction", as_base=True) as folder:
+            merged = self.scans().hint("rebalance", "blob").sortWithinPartitions("blob")
+            merged.write.parquet(f"{folder}/scans")
+
+    def _unseen(self, versions: DataFrame, at_hand: Measured | None = None) -> DataFrame:
+        """One `text` for each blob, with the rule versions that are `due` for it.
+
+        `at_hand` lists the blobs of `versions`. An empty ledger does without, since all is due.
+        """
+        blobs = _blobs(versions)
+        if at_hand is None:
+            return blobs.dropDuplicates(["blob"]).withColumn("due", self._versions)
 
-    def _due(self, blobs: DataFrame) -> DataFrame:
         done = self.scans().groupBy("blob").agg(F.collect_list("rule_version").alias("done"))
-        due = F.coalesce(F.array_except(self._versions, "done"), self._versions)
-        return blobs.join(done, "blob", "left").withColumn("due", due).where(F.size("due") > 0)
+        lacking = F.coalesce(F.array_except(self._versions, "done"), self._versions).alias("due")
+        known = at_hand.rows.join(_among(done, at_hand), "blob", "left")
+        due = measure(known.select("blob", lacking).where(F.size("due") > 0))
+        if due.fits_broadcast:
+            # Little is new in most later scans. Then no other text needs to be shuffled.
+            return blobs.join(by_size(due), "blob").dropDuplicates(["blob"])
+        return blobs.dropDuplicates(["blob"]).join(by_size(due), "blob")
 
     def _run_rules(self, blobs: DataFrame) -> DataFrame:
         """The ledger rows of the due pairs. Blobs are already dealt out, so nothing is shuffled."""
@@ -126,8 +140,8 @@ class BlobLedger:
         placed = matches.withColumn("end", end)
         return placed.groupBy("blob", "rule_version").agg(spans.alias("spans"))
 
-    def _findings(self) -> DataFrame:
-        """The blobs in which the current rules found something."""
+    def _findings(self, at_hand: Measured | None) -> DataFrame:
+        """The blobs at hand in which the current rules found something."""
         kinds = F.lit([rule.kind for rule in self._rules])
 
         def finding(span: Column) -> Column:
@@ -136,7 +150,7 @@ class BlobLedger:
         rule = F.array_position(self._versions, F.col("rule_version")).cast("int").alias("rule")
         ordered = F.sort_array(F.collect_list(F.struct("start", "rule", "end")))
         return (
-            self.scans()
+            _among(self.scans().where(F.size("spans") > 0), at_hand)
             .select("blob", rule, F.inline("spans"))
             .where("rule > 0")
             .groupBy("blob")
@@ -144,6 +158,14 @@ class BlobLedger:
         )
 
 
+def _blobs(versions: DataFrame) -> DataFrame:
+    return versions.select(content_address("text"), readable("text")).toDF("blob", "text")
+
+
+def _among(rows: DataFrame, blobs: Measured | None) -> DataFrame:
+    return rows if blobs is None else rows.join(by_size(blobs), "blob", "left_semi")
+
+
 def _outcome(rule: SecretRule) -> Column:
     """If the rule is due: the lengths of its matches, of their secrets and of the gaps before."""
     text, pattern = F.col("text"), F.lit(rule.pattern)

@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from logkiln.llm import plans
-from logkiln.llm.secret_scans import BASE_RULES, BlobLedger, SecretRule, redacted
+from logkiln.llm.secret_scans import BASE_RULES, RULES, BlobLedger, SecretRule, redacted
+from logkiln.scratch import BROADCAST_LIMIT_SETTING
+from tests.builders import session_settings
 from tests.compare import assert_same_rows, physical_plan, records, rows
 from tests.llm.corpora import ODD_TEXTS, documents, table, with_clashes
 
@@ -92,6 +94,28 @@ def test_only_new_blobs_and_new_rule_versions_are_scanned(spark, tmp_path):
     assert scan(history, r"\d{4}") == (["a.py", "b.py", "copy.py", "moved.py"], 15)
 
 
+@pytest.mark.parametrize("limit", ["-1", "1000000"])
+def test_a_compacted_ledger_still_knows_every_scan(spark, ledger, limit):
+    ledger.compact()
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        ledger.scan(documents(spark, [(1, HEX)]))
+        ledger.scan(documents(spark, [(2, "clean")]))
+        ledger.compact()
+        assert len({file.rsplit("/", 1)[0] for file in ledger.scans().inputFiles()}) == 1
+        found = records(ledger.scan(documents(spark, [(1, HEX), (2, "clean"), (3, f" {HEX}")])))
+    expected = {1: [("hex", 0, 32)], 2: [], 3: [("hex", 1, 33)]}
+    assert {row["doc_id"]: spans_of(row) for row in found} == expected
+    assert ledger.scans().count() == 3 * len(RULES)
+
+
+def test_a_small_scan_does_not_join_the_findings_of_all_history(spark, ledger):
+    ledger.scan(documents(spark, [(n, f"{HEX} {n}") for n in range(500)]))
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "2000"}):
+        found = ledger.scan(documents(spark, [(1, f"{HEX} 1"), (2, "clean")]))
+        assert "SortMergeJoin" not in physical_plan(found)
+    assert_same_rows(found.select("doc_id", F.size("findings")), [(1, 1), (2, 0)])
+
+
 def test_scanning_uses_no_python_and_shuffles_the_texts_once(spark, sample_dir, ledger):
     plan = physical_plan(ledger._run_rules(ledger._unseen(plans.read_corpus(spark, sample_dir))))
     assert not re.search("Python|Arrow|Pandas", plan)
