@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.llm.ragged import as_structs, bytes_of, row_sums
-from logkiln.llm.texts import per_text, readable, text_slices, unused_name
+from logkiln.llm.texts import per_text, readable, text_slices
+from logkiln.schemas import unused_name
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
@@ -158,7 +159,7 @@ def identify_languages(
     goes to the first language by name. A model without languages calls everything `und`, and has no
     grounds to reject a text with letters. Input columns with these names are replaced.
     """
-    name, text = unused_name(docs, "code"), readable("text")
+    name, text = unused_name("code", docs), readable("text")
     code, has_letter = F.col(name), text.rlike(r"\p{L}")
     bits_per_byte = F.when(has_letter, code["bits"] / F.octet_length(text))
     is_sure = (code["score"] >= min_score) & (bits_per_byte <= max_bits_per_byte)

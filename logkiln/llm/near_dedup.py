@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 
 from logkiln.llm import ragged
 from logkiln.llm.spanning_links import Test, spanning_links
-from logkiln.llm.texts import PhraseHashes, Words, per_text, readable, text_slices, unused_name
+from logkiln.llm.texts import PhraseHashes, Words, per_text, readable, text_slices
 from logkiln.scaling.components import connected_components
 from logkiln.scaling.joins import by_size, lookup
+from logkiln.schemas import unused_name
 from logkiln.scratch import materialize, measure
 
 _SKETCH = "n_shingles long, set_digest binary, signature binary"
@@ -111,7 +112,7 @@ def drop_near_duplicates(docs: DataFrame, index: MinHashIndex = MinHashIndex())
         .groupBy("doc_id", "component", F.when(F.col("component").isNull(), F.col("text_hash")))
         .agg(F.min("text_hash").alias("text_hash"))
     )
-    key = unused_name(docs, "key")
+    key = unused_name("key", docs)
     distinct = docs.withColumn(key, F.concat_ws(":", *_identity())).dropDuplicates([key])
     wanted = keepers.select(F.concat_ws(":", "doc_id", "text_hash").alias(key))
     return distinct.join(wanted.hint("shuffle_hash"), key, "left_semi").drop(key)

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.llm.ragged import as_lists, as_structs, owners, row_sums, run_starts, union_of_spans
-from logkiln.llm.texts import Words, per_text, unused_name
+from logkiln.llm.texts import Words, per_text
+from logkiln.schemas import unused_name
 
 SYMBOLS = b"#*$%&|<>"
 SHORT_REPEAT_WORDS = 3
@@ -62,7 +63,7 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
     one is too long; a text exactly at a limit passes. Every row is judged by itself, without a
     shuffle. Input columns with these names are replaced.
     """
-    name = unused_name(docs, "profile")
+    name = unused_name("profile", docs)
     profiled = docs.withColumn(name, repetition_profile("text", rules.min_repeat))
     measures = {field: F.col(name)[field] for field in profiled.schema[name].dataType.names}
 

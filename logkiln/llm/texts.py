@@ -35,14 +35,6 @@ def content_address(text: Column | str) -> Column:
     return F.unhex(F.sha2(readable(text), 256))
 
 
-def unused_name(rows: DataFrame, wish: str) -> str:
-    """A name for a helper column that no column of `rows` has."""
-    taken = {name.lower() for name in rows.columns}
-    while wish in taken:
-        wish += "_"
-    return wish
-
-
 def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run a step that filters or rewrites documents, and return exactly the columns of `docs`.
 
