@@ -16,6 +16,11 @@ def is_critical() -> Column:
     return F.col("severity") == "CRITICAL"
 
 
+def is_error() -> Column:
+    """Whether the severity is ERROR, and no worse."""
+    return F.col("severity") == "ERROR"
+
+
 def is_failure() -> Column:
     """Whether the severity is ERROR or worse."""
     return F.col("severity").isin("ERROR", "CRITICAL")
@@ -44,7 +49,7 @@ def severity_counts() -> list[Column]:
     return [
         F.count("*").alias("total_events"),
         F.count_if(is_critical()).alias("critical_events"),
-        F.count_if(F.col("severity") == "ERROR").alias("error_events"),
+        F.count_if(is_error()).alias("error_events"),
     ]
 
 

@@ -6,15 +6,22 @@ then counts. Windows without a partition appear here only on top of such a bound
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logkiln.functions.events import HEALTH_COLUMNS, health_counts, newest_first, present, recency
+from logkiln.functions.events import (
+    HEALTH_COLUMNS,
+    health_counts,
+    is_anomaly,
+    is_critical,
+    is_error,
+    newest_first,
+    present,
+    recency,
+)
 from logkiln.functions.times import MINUTE, clock_text, slot_number, slot_start
 from logkiln.operators.filters import DEFAULT_VIEW, EVERYTHING, EventFilter
-from logkiln.operators.health import count_by, summarize
 from logkiln.operators.trends import fill_minutes, per_minute
 from logkiln.scaling.fan_in import in_few_tasks
 from logkiln.scaling.joins import lookup
@@ -27,7 +34,6 @@ SNAPSHOT_SIZE = 500
 
 PANELS_SCHEMA = "panel string, label string, position int, event_count bigint"
 
-_SUMMARY_LABELS = ["total", "critical", "error", "anomaly"]
 _MINUTE_LABEL_LENGTH = len("2024-03-01 08:00")
 
 
@@ -102,22 +108,13 @@ def refresh(
 def panels(snapshot: DataFrame) -> DataFrame:
     """A snapshot's health counts, both distributions and per-minute trend, in one table."""
     snapshot = snapshot.coalesce(1)
-    index = F.col("index")
-    summary = (
-        summarize(snapshot)
-        .select(F.posexplode(F.array(*HEALTH_COLUMNS)).alias("index", "event_count"))
-        .withColumns({"label": F.get(F.lit(_SUMMARY_LABELS), index), "position": index + 1})
+    trend = fill_minutes(per_minute(snapshot)).select(
+        F.lit("minute").alias("panel"),
+        F.substring(clock_text("minute"), 1, _MINUTE_LABEL_LENGTH).alias("label"),
+        F.col("position").cast("int"),
+        "event_count",
     )
-    minute_label = F.substring(clock_text("minute"), 1, _MINUTE_LABEL_LENGTH)
-    parts = {
-        "summary": summary,
-        "event_type": _bars(snapshot, "event_type"),
-        "severity": _bars(snapshot, "severity"),
-        "minute": fill_minutes(per_minute(snapshot)).withColumn("label", minute_label),
-    }
-    columns = ["label", F.col("position").cast("int"), "event_count"]
-    named = (part.select(F.lit(name).alias("panel"), *columns) for name, part in parts.items())
-    return reduce(DataFrame.unionByName, named)
+    return _bars(snapshot).unionByName(trend)
 
 
 def summarize_views(events: DataFrame, views: DataFrame, size: int = SNAPSHOT_SIZE) -> DataFrame:
@@ -163,9 +160,33 @@ def _listing(snapshot: DataFrame, order: list[Column]) -> DataFrame:
     return snapshot.select(position, *EVENT_COLUMNS)
 
 
-def _bars(snapshot: DataFrame, column: str) -> DataFrame:
-    position = F.row_number().over(Window.orderBy(F.desc("event_count"), column))
-    return count_by(snapshot, column).withColumns({"label": F.col(column), "position": position})
+def _bars(snapshot: DataFrame) -> DataFrame:
+    """The summary and both distributions, from one pass in which each event adds to its bars."""
+    always = F.lit(True)
+    summary = dict(total=always, critical=is_critical(), error=is_error(), anomaly=is_anomaly())
+
+    def bar(panel: str, label: Column, counts: Column, place: int = 0) -> Column:
+        fields = {"panel": F.lit(panel), "label": label, "place": F.lit(place), "counts": counts}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    bars = F.array(
+        *(bar("summary", F.lit(name), summary[name], place) for place, name in enumerate(summary)),
+        *(bar(column, F.col(column), always) for column in ("event_type", "severity")),
+    )
+
+    # A row that is no event keeps the summary's bars when the snapshot is empty.
+    blank = snapshot.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias("is_event"))
+    order = Window.partitionBy("panel").orderBy("place", F.desc("event_count"), "label")
+    return (
+        snapshot.withColumn("is_event", always)
+        .unionByName(blank, allowMissingColumns=True)
+        .coalesce(1)
+        .select("is_event", F.inline(bars))
+        .where(present("label"))
+        .groupBy("panel", "label", "place")
+        .agg(F.count_if(F.col("is_event") & F.col("counts")).alias("event_count"))
+        .select("panel", "label", F.row_number().over(order).alias("position"), "event_count")
+    )
 
 
 def _matching_views(combinations: DataFrame, views: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from logkiln.operators.health import summarize
 from logkiln.operators.search import has_words
 from logkiln.sources.datasets import read_table
 from tests.builders import at, event, frame
-from tests.compare import assert_same_rows, records, rows
+from tests.compare import assert_same_rows, physical_plan, records, rows
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +80,16 @@ def test_all_panels(events):
     )
 
 
+def test_an_empty_snapshot_has_only_a_summary_of_zeros(events):
+    labels = enumerate(["total", "critical", "error", "anomaly"], start=1)
+    result = dashboard.refresh(events, EventFilter(services=["none"]))
+    assert_same_rows(result.panels, [("summary", label, position, 0) for position, label in labels])
+
+
+def test_one_pass_over_the_snapshot_gives_all_bars_and_another_the_trend(events):
+    assert physical_plan(dashboard.refresh(events).panels).count(") Scan ExistingRDD") == 2
+
+
 def test_counts_cover_the_snapshot_and_not_the_table(events):
     assert rows(summarize(dashboard.refresh(events, size=2).events)) == [(2, 1, 0, 1)]
 
