@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -131,3 +132,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def dying_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has passed them all on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    return rows.mapInArrow(pass_on, rows.schema)

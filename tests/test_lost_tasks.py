@@ -1,7 +1,6 @@
 """A task that dies half way and runs again leaves nothing lost and nothing doubled."""
 
 import pytest
-from pyspark import TaskContext
 
 from logkiln.jobs.end_to_end import system_in_folder
 from logkiln.operators.scoring import DEFAULT_RULE
@@ -9,20 +8,10 @@ from logkiln.scaling.ordered import numbered_as_read
 from logkiln.scratch import materialize
 from logkiln.sources.datasets import open_topic, read_table
 from logkiln.sources.tiers import hot_tier
+from tests.builders import dying_once
 from tests.compare import assert_same_rows
 
 
-def dying_once(rows):
-    """The same rows, from tasks whose first attempt dies after it has passed them all on."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("lost on purpose")
-
-    return rows.mapInArrow(pass_on, rows.schema)
-
-
 def test_the_ingest_stream(spark, tmp_path, awkward_dir):
     topic = open_topic(spark, awkward_dir)
     system = system_in_folder(spark, str(tmp_path), topic, lambda e: dying_once(DEFAULT_RULE(e)))
