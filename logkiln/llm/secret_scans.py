@@ -19,14 +19,16 @@ from logkiln.scaling.joins import by_size, lookup
 from logkiln.schemas import unused_name
 from logkiln.scratch import Measured, measure
 
-_SCANS = "blob binary, rule_version string, spans array<struct<start: long, end: long>>"
-_FINDINGS = "array<struct<kind: string, start: long, end: long>>"
+_SPAN = "start: long, end: long, secret_start: long"
+_SCANS = f"blob binary, rule_version string, spans array<struct<{_SPAN}>>"
+_FINDINGS = f"array<struct<kind: string, {_SPAN}>>"
 
 
 class SecretRule(NamedTuple):
-    """A kind of secret: `group` of each leftmost, non-overlapping match of a Java `pattern`.
+    """A kind of finding: each leftmost, non-overlapping match of a Java `pattern`.
 
-    The group must end where the match ends. One shorter than `min_length` is dropped.
+    The secret itself is the match's `group`, which must end where the match ends. A match whose
+    secret is shorter than `min_length` is dropped.
     """
 
     kind: str
@@ -36,8 +38,8 @@ class SecretRule(NamedTuple):
 
     @property
     def version(self) -> str:
-        """Changes whenever what the rule finds can change."""
-        return hashlib.sha256(repr(self[1:]).encode()).hexdigest()[:16]
+        """Changes whenever what the rule finds, or what is recorded of that, can change."""
+        return hashlib.sha256(repr((*self[1:], _SPAN)).encode()).hexdigest()[:16]
 
 
 # Values assigned to telling names, access key ids, and long hexadecimal strings.
@@ -84,9 +86,9 @@ class BlobLedger:
         """Scan what is new in `versions`, and return all its rows with their `findings`.
 
         A row is one version of one file, with its `text` and any columns that identify it.
-        `findings` lists `kind`, `start` and `end` in code points, end exclusive, by start and then
-        by rule; a column of that name is replaced. Null text is empty and has none. Repeated rows
-        all stay. A scan that is interrupted leaves the ledger as it was.
+        `findings` lists each match's `kind`, `start`, `end` and `secret_start` in code points, end
+        exclusive, by start and then by rule; a column of that name is replaced. Null text is empty
+        and has none. Repeated rows all stay. An interrupted scan leaves the ledger as it was.
 
         A scan of few versions reads through the ledger, but shuffles only its own blobs' rows.
         """
@@ -135,7 +137,11 @@ class BlobLedger:
         # Spark's patterns give no positions, but a match ends after all gaps and matches up to it.
         so_far = Window.partitionBy("blob", "rule_version").orderBy("number")
         end = F.sum(F.col("match.gap") + F.col("match.whole")).over(so_far)
-        span = F.struct((F.col("end") - F.col("match.secret")).alias("start"), "end")
+        span = F.struct(
+            (F.col("end") - F.col("match.whole")).alias("start"),
+            "end",
+            (F.col("end") - F.col("match.secret")).alias("secret_start"),
+        )
         spans = F.sort_array(F.collect_list(F.when(F.col("match.secret").isNotNull(), span)))
         placed = matches.withColumn("end", end)
         return placed.groupBy("blob", "rule_version").agg(spans.alias("spans"))
@@ -145,10 +151,11 @@ class BlobLedger:
         kinds = F.lit([rule.kind for rule in self._rules])
 
         def finding(span: Column) -> Column:
-            return F.struct(F.element_at(kinds, span["rule"]), span["start"], span["end"])
+            kind = F.element_at(kinds, span["rule"])
+            return F.struct(kind, span["start"], span["end"], span["secret_start"])
 
         rule = F.array_position(self._versions, F.col("rule_version")).cast("int").alias("rule")
-        ordered = F.sort_array(F.collect_list(F.struct("start", "rule", "end")))
+        ordered = F.sort_array(F.collect_list(F.struct("start", "rule", "end", "secret_start")))
         return (
             _among(self.scans().where(F.size("spans") > 0), at_hand)
             .select("blob", rule, F.inline("spans"))
@@ -186,8 +193,12 @@ def _outcome(rule: SecretRule) -> Column:
 
 
 def redacted(text: str, findings: str, placeholder: str = "<SECRET>") -> Column:
-    """The text with one placeholder for each stretch of findings that overlap or touch."""
-    starts = F.concat(F.col(findings)["start"], F.array(F.length(readable(text))))
+    """The text with one placeholder for each stretch of secrets that overlap or touch.
+
+    What only gave a secret away, such as the name that it is assigned to, stays.
+    """
+    text_end = F.array(F.length(readable(text)))
+    starts = F.concat(F.sort_array(F.col(findings)["secret_start"]), text_end)
     ends = F.concat(F.array(F.lit(0)), F.sort_array(F.col(findings)["end"]))
 
     # With starts and ends each in order, clean text runs from the i-th end to the next start.

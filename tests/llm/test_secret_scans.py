@@ -30,9 +30,9 @@ PARTS = [
 HEX = "0123456789abcdef" * 2
 
 
-def plain_findings(text: str | None) -> list[tuple[str, int, int]]:
+def plain_findings(text: str | None) -> list[tuple[str, int, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(), match.start(group))
         for kind, pattern, group, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -59,7 +59,7 @@ def test_findings_and_redaction_equal_plain_matching(spark, ledger):
     assert len(found) == len(texts) and {row["blob"] for row in found} == {"blob"}
     for row in found:
         assert spans_of(row) == plain_findings(row["text"])
-        hidden = {place for _, start, end in spans_of(row) for place in range(start, end)}
+        hidden = {place for *_, end, start in spans_of(row) for place in range(start, end)}
         marked = "".join("§" if i in hidden else own for i, own in enumerate(row["text"] or ""))
         assert row["clean"] == (row["text"] and re.sub("§+", "§", marked))
 
@@ -74,7 +74,14 @@ def test_the_added_rules(spark, ledger):
     }
     text = "{private_key} {service_token} {web_token} Bearer {bearer} db://me:{url_password}@host"
     (row,) = records(ledger.scan(documents(spark, [(1, text.format(**secrets))])))
-    assert {kind: row["text"][start:end] for kind, start, end in spans_of(row)} == secrets
+    assert {kind: row["text"][start:end] for kind, _, end, start in spans_of(row)} == secrets
+
+
+def test_a_finding_spans_its_match_but_only_the_secret_is_hidden(spark, ledger):
+    found = ledger.scan(documents(spark, [(1, f"é token: {HEX}!")]))
+    (row,) = records(found.withColumn("clean", redacted("text", "findings")))
+    assert spans_of(row) == [("assign", 2, 41, 9), ("hex", 9, 41, 9)]
+    assert row["clean"] == "é token: <SECRET>!"
 
 
 def test_only_new_blobs_and_new_rule_versions_are_scanned(spark, tmp_path):
@@ -103,7 +110,7 @@ def test_a_compacted_ledger_still_knows_every_scan(spark, ledger, limit):
         ledger.compact()
         assert len({file.rsplit("/", 1)[0] for file in ledger.scans().inputFiles()}) == 1
         found = records(ledger.scan(documents(spark, [(1, HEX), (2, "clean"), (3, f" {HEX}")])))
-    expected = {1: [("hex", 0, 32)], 2: [], 3: [("hex", 1, 33)]}
+    expected = {1: [("hex", 0, 32, 0)], 2: [], 3: [("hex", 1, 33, 1)]}
     assert {row["doc_id"]: spans_of(row) for row in found} == expected
     assert ledger.scans().count() == 3 * len(RULES)
 
