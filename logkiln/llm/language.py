@@ -6,6 +6,7 @@ language that codes it in the fewest bits. The statistics stay frozen while text
 byte's cost depends only on the few bytes before it, and equal windows are costed once.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from logkiln.llm.ragged import as_structs, bytes_of, row_sums
 from logkiln.llm.texts import per_text, readable, text_slices
 from logkiln.schemas import unused_name
+from logkiln.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
@@ -116,9 +118,7 @@ def fit_languages(
         raise ValueError("order must be between 0 and 6")
     usable = labelled.select(F.col("lang").cast("string"), readable("text").alias("text"))
     usable = usable.where("lang IS NOT NULL")
-    sizes = dict(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    sizes = _rows_per_language(usable)
     if not sizes:
         return LanguageModel(order, {})
 
@@ -131,14 +131,12 @@ def fit_languages(
                     labels = pa.repeat(language, len(grams))
                     yield pa.record_batch({"lang": labels, "gram": grams, "count": counts})
 
-    size = F.create_map(*(F.lit(value) for item in sizes.items() for value in item))[F.col("lang")]
+    sample = _sample(usable, sizes, texts_per_language)
     counted = (
-        usable.where(F.pmod(F.xxhash64("text"), size) < texts_per_language)
-        .distinct()
-        .mapInArrow(count_grams, "lang string, gram long, count long")
+        sample.mapInArrow(count_grams, "lang string, gram long, count long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc(F.col("count") / F.least(size, F.lit(texts_per_language))), "lang", "gram")
+        .orderBy(F.desc(F.col("count") / _by_language(_rows_per_language(sample))), "lang", "gram")
         .limit(max_grams)
         .toArrow()
     )
@@ -172,6 +170,37 @@ def identify_languages(
     return docs.withColumn(name, model.best_code("text")).withColumns(columns).drop(name)
 
 
+def _rows_per_language(texts: DataFrame) -> dict[str, int]:
+    sizes = dict(texts.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    return sizes
+
+
+def _by_language(numbers: Mapping[str, int]) -> Column:
+    return F.create_map(*(F.lit(part) for item in numbers.items() for part in item))[F.col("lang")]
+
+
+def _sample(texts: DataFrame, sizes: Mapping[str, int], wanted: int) -> DataFrame:
+    """About `wanted` distinct texts of each language, if it has as many as `sizes` says.
+
+    Copies make a language look larger than it is. One that yields less than half of what is wanted
+    is therefore drawn again, at the size that its yield suggests.
+    """
+    is_drawn = F.pmod(F.xxhash64("text"), _by_language(sizes)) < wanted
+    drawn = materialize(texts.where(is_drawn).distinct())
+    yields = Counter(_rows_per_language(drawn))
+    corrected = {
+        language: max(wanted, size * max(1, 2 * yields[language]) // (2 * wanted))
+        for language, size in sizes.items()
+        if 2 * yields[language] < wanted < size
+    }
+    if not corrected:
+        return drawn
+    is_short = F.col("lang").isin(*corrected)
+    return drawn.where(~is_short).union(_sample(texts.where(is_short), corrected, wanted))
+
+
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Every byte of the texts with the `order` bytes before it, and the texts' bounds."""
     data, bounds = bytes_of(texts)

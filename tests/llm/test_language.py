@@ -72,6 +72,17 @@ def test_a_rare_language_is_learned_beside_a_flood_of_copies(spark):
     assert [row["accepted"] and row["lang_pred"] for row in found] == ["common", "rare", False]
 
 
+def test_copies_do_not_starve_the_sample_of_their_own_language(spark):
+    distinct = documents(spark, [(i, babble("ka lo mi", i), "xx") for i in range(8)])
+    flood = distinct.withColumn("doc_id", F.explode(F.sequence(F.lit(1), F.lit(2_000))))
+
+    def bits(training):
+        model = fit_languages(training, texts_per_language=20)
+        return distinct.select("doc_id", model.best_code("text")["bits"])
+
+    assert_same_rows(bits(flood), bits(distinct))
+
+
 def test_odd_rows_ties_and_other_columns(spark):
     labelled = [(1, "same", "b"), (1, "same", "a"), (None, None, "c"), (3, "", "d"), (4, "x", None)]
     model = fit_languages(documents(spark, labelled))
