@@ -11,7 +11,7 @@ from types import MappingProxyType
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.scratch import materialize
@@ -19,6 +19,9 @@ from logkiln.scratch import materialize
 # Permitted lengths and their costs: the tokens, padding included, and a fixed charge per sequence.
 SEQUENCE_COSTS = MappingProxyType({length: length + 64 for length in (512, 1024, 2048, 4096, 8192)})
 
+# The bin and the offset of each item, and the capacity of each bin.
+Packing = tuple[list[int], list[int], list[int]]
+
 _PLACEMENT = (
     "sequence_id long, capacity int, offset int, "
     "doc_id long, token_start long, n_tokens int, doc_tokens long"
@@ -83,18 +86,23 @@ def pack(
     return pieces.groupBy("shard").applyInArrow(pack_shard, _PLACEMENT)
 
 
-def best_fit(
-    sizes: list[int], costs: Mapping[int, float]
-) -> tuple[list[int], list[int], list[int]]:
-    """The bin and offset of each item, given largest first, and the capacity of each bin.
+def best_fit(sizes: list[int], costs: Mapping[int, float]) -> Packing:
+    """Pack items, given largest first, into bins of the sizes in `costs`.
 
     An item goes to the open bin, of any size, that it leaves fullest. If none has room, it opens
     the size that costs least per token that the remaining items could put there. In the end each
     bin shrinks to the cheapest size that holds its contents.
+
+    That can leave two small bins where one larger costs less. So the items are also packed as if
+    more were to come, and the cheaper result wins.
     """
+    packings = (_place(sizes, costs, sum(sizes) + more) for more in (0, max(costs)))
+    return min(packings, key=lambda packing: sum(costs[capacity] for capacity in packing[-1]))
+
+
+def _place(sizes: list[int], costs: Mapping[int, float], remaining: int) -> Packing:
     bins, offsets, loads = [], [], []
     rooms: list[tuple[int, int]] = []
-    remaining = sum(sizes)
     for size in sizes:
         tightest = bisect_left(rooms, (size, 0))
         if tightest < len(rooms):
@@ -118,14 +126,24 @@ def _cheapest(costs: Mapping[int, float], at_least: int, at_most: int) -> int:
 
 
 def fill_sequences(placements: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
-    """Carry out the result of `pack` on `encoded`, which has one row of `doc_id` and `ids` each.
+    """Carry out the result of `pack` on `encoded`, which has each document's `doc_id` and `ids`.
 
     Returns each sequence's `ids`, padded to its capacity, with the `doc_ids` and `offsets` of its
     pieces for the attention mask.
+
+    A document is known by its id, which may be null, and its length. Where rows agree in both, the
+    least `ids` fill the places of all. The places of a document that `encoded` lacks are padded.
     """
-    piece = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens")).alias("ids")
+
+    def document(length: Column) -> Column:
+        return F.concat_ws(":", F.col("doc_id").cast("long"), length).alias("document")
+
+    tokens = encoded.groupBy(document(F.size("ids"))).agg(F.min("ids").alias("ids"))
+    own = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens"))
+    piece = F.coalesce(own, F.array_repeat(F.lit(pad_id), F.col("n_tokens"))).alias("ids")
     sequences = (
-        placements.join(encoded.select("doc_id", "ids"), "doc_id")
+        placements.withColumn("document", document(F.col("doc_tokens")))
+        .join(tokens.hint("merge"), "document", "left")
         .groupBy("sequence_id", "capacity")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", piece))).alias("pieces"))
         .withColumn("ids", F.flatten("pieces.ids"))

@@ -35,8 +35,9 @@ def fill_of(pieces: list[dict], costs) -> float:
         ([30, 5], COSTS, [0, 1], [32, 8]),
         ([6, 6, 6, 6], {8: 8, 32: 64}, [0, 1, 2, 3], [8, 8, 8, 8]),
         ([17, 17, 17], {20: 25, 32: 34}, [0, 1, 2], [20, 20, 20]),
+        ([5, 4, 4], COSTS, [0, 0, 0], [16]),
     ],
-    ids=["tightest-bin", "small-last-bin", "long-is-dear", "downsized"],
+    ids=["tightest-bin", "small-last-bin", "long-is-dear", "downsized", "one-bin-beats-two"],
 )
 def test_best_fit_by_hand(sizes, costs, bins, capacities):
     found_bins, _, found_capacities = best_fit(sizes, costs)
@@ -74,3 +75,12 @@ def test_filled_sequences_hold_the_documents_tokens(spark):
         assert sequence["doc_ids"][sequence["offsets"].index(piece["offset"])] == piece["doc_id"]
         own = tokens[piece["doc_id"]][piece["token_start"] :][:size]
         assert sequence["ids"][piece["offset"] :][:size] == own
+
+
+def test_filling_with_null_ids_repeated_rows_and_a_missing_document(spark):
+    given = [(None, [1, 2, 3, 4]), *[(7, [5, 6, 7])] * 2, (8, [8, 8]), (7, [9]), (9, None)]
+    encoded = with_clashes(table(spark, "doc_id long, ids array<int>", given), "document offset")
+    plan = pack(encoded.withColumn("n_tokens", F.size("ids")), COSTS)
+    (filled,) = records(fill_sequences(plan, encoded.where("doc_id IS DISTINCT FROM 8"), pad_id=0))
+    assert filled["ids"] == [1, 2, 3, 4, 5, 6, 7, 5, 6, 7, 0, 0, 9, 0, 0, 0]
+    assert (filled["doc_ids"], filled["offsets"]) == ([None, 7, 7, 8, 7], [0, 4, 7, 10, 12])
