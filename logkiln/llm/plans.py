@@ -82,6 +82,15 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return packing.pack(docs.select("doc_id", (counter.count("text") + 1).alias("n_tokens")))
 
 
+def fill_with_documents(
+    placements: DataFrame, docs: DataFrame, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The sequences that `pack_documents` planned for `docs`. The end token also pads them."""
+    counter = TokenCounter(vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
+    ids = F.array_append(counter.ids("text"), counter.end_id).alias("ids")
+    return packing.fill_sequences(placements, docs.select("doc_id", ids), counter.end_id)
+
+
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Say where each piece of each document lies in sequences of the permitted lengths."""
     return pack_documents(read_corpus(spark, data_dir), tokenizer_dir)

@@ -4,6 +4,7 @@ import base64
 import hashlib
 from array import array
 from collections.abc import Callable, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -29,17 +30,36 @@ class TokenCounter:
     """The vocabulary in a `.tiktoken` rank file, which only the submitting machine must have.
 
     `version` names the file and its content, so that counts of two vocabularies never mix.
+    `end_id` is the first id that the file leaves free.
     """
 
     def __init__(self, path: str | Path) -> None:
         self._ranks = Path(path).read_bytes()
         self.version = f"{Path(path).stem}@{hashlib.sha256(self._ranks).hexdigest()[:12]}"
+        self.end_id = 1 + max(int(line.split()[-1]) for line in self._ranks.splitlines())
 
     def count(self, text: Column | str) -> Column:
         """The exact number of tokens; 0 for null. Special tokens count as ordinary text."""
         return count_tokens(text, [self])[0]
 
-    def segment_counter(self) -> Callable[[str], int]:
+    def ids(self, text: Column | str) -> Column:
+        """The tokens that `count` counts."""
+
+        def make_kernel() -> Kernel:
+            encode = self.segment_encoder()
+            encode_segment = remembering(lambda segment: encode(segment.decode()))
+
+            def encode_texts(texts: pa.Array) -> pa.Array:
+                distinct, segments, bounds = distinct_segments(texts, _word_ends())
+                known = pa.array(list(map(encode_segment, distinct)), pa.list_(pa.int32()))
+                in_order = known.take(segments)
+                return as_lists(in_order.flatten(), in_order.offsets.to_numpy()[bounds])
+
+            return encode_texts
+
+        return per_text(text, make_kernel, "array<int>")
+
+    def segment_encoder(self) -> Callable[[str], list[int]]:
         """A function for use inside a task. Making it takes a moment, so keep it."""
         lines = map(bytes.split, self._ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
@@ -47,23 +67,23 @@ class TokenCounter:
             self.version, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
 
-        def count(segment: str) -> int:
+        def encode_segment(segment: str) -> list[int]:
             if len(segment) <= _LONG_SEGMENT:
-                return len(encode(segment))
-            return sum(len(encode(part)) for part in regex.findall(SPLIT_PATTERN, segment))
+                return encode(segment)
+            return list(chain.from_iterable(map(encode, regex.findall(SPLIT_PATTERN, segment))))
 
-        return count
+        return encode_segment
 
 
 def count_tokens(text: Column | str, counters: Sequence[TokenCounter]) -> Column:
     """A list of the text's `count` by each of the counters, from one visit to Python."""
 
     def make_kernel() -> Kernel:
-        functions = [counter.segment_counter() for counter in counters]
+        encoders = [counter.segment_encoder() for counter in counters]
 
         @remembering
         def count_segment(segment: bytes) -> bytes:
-            return array("q", [count(segment.decode()) for count in functions]).tobytes()
+            return array("q", [len(encode(segment.decode())) for encode in encoders]).tobytes()
 
         def count_texts(texts: pa.Array) -> pa.Array:
             distinct, segments, bounds = distinct_segments(texts, _word_ends())

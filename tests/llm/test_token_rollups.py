@@ -31,7 +31,7 @@ def rollup(spark, tmp_path):
     return TokenRollup(spark, str(tmp_path / "rollup"))
 
 
-def test_counts_equal_the_tokenizer_on_whole_texts(spark, counter):
+def test_counts_and_ids_equal_the_tokenizer_on_whole_texts(spark, counter):
     lines = plans.vocabulary_path(plans.BYTE_VOCABULARY).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     whole = tiktoken.Encoding(
@@ -42,9 +42,12 @@ def test_counts_equal_the_tokenizer_on_whole_texts(spark, counter):
     noise = ["".join(rng.choices(parts, k=60)) for _ in range(300)]
     unbroken = "".join(rng.choices(parts[2:], k=20_000))
     texts = [*ODD_TEXTS, *noise, unbroken, "many words " * 300_000]
-    counted = document_counts(with_clashes(documents(spark, enumerate(texts)), "counts"), counter)
-    expected = [(i, len(whole.encode_ordinary(text or ""))) for i, text in enumerate(texts)]
-    assert_same_rows(counted.select("doc_id", "n_tokens"), expected)
+    docs = with_clashes(documents(spark, enumerate(texts)), "counts")
+    expected = [whole.encode_ordinary(text or "") for text in texts]
+    counted = document_counts(docs, counter).select("doc_id", "n_tokens")
+    assert_same_rows(counted, enumerate(map(len, expected)))
+    assert dict(rows(docs.select("doc_id", counter.ids("text")))) == dict(enumerate(expected))
+    assert counter.end_id == len(ranks)
 
 
 def test_a_million_blank_lines_do_not_overflow_the_matcher(spark, counter):
