@@ -29,7 +29,12 @@ class BatchLog:
         self._root = Location(spark, path)
 
     def __contains__(self, batch_id: str) -> bool:
-        return any(name == quote(batch_id, safe="") for _, _, name in self._committed())
+        return self.folder_of(batch_id) is not None
+
+    def folder_of(self, batch_id: str) -> str | None:
+        """Where a batch's tables are, if it has been committed."""
+        folders = {name: f"{self._root}/{attempt}" for _, attempt, name in self._committed()}
+        return folders.get(quote(batch_id, safe=""))
 
     def read(self, table: str, schema: str, only_last: bool = False) -> DataFrame:
         """One table's rows from the last base on, or only from the last batch."""
