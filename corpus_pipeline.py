@@ -1,15 +1,21 @@
-"""From raw documents to a plan of training sequences.
+"""From raw documents to training sequences.
 
 Each stage takes `(spark, docs, sf_dir)` and gets all that the stage before it kept. All but the
 last return the columns that they were given, whatever their names. Empty input gives empty output.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.llm import language, near_dedup, plans, secret_scans, substring_dedup
+from logkiln.llm.batch_log import BatchLog
 from logkiln.llm.texts import keeping_columns
 from logkiln.scratch import new_folder
+from logkiln.session import build_session
+from logkiln.streaming.control import pin
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,11 +70,40 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, storing each result in the shared folder."""
-    docs, folder = plans.read_corpus(spark, sf_dir), new_folder(spark, "corpus-pipeline")
+    *_, last = run_stages(spark, sf_dir, new_folder(spark, "corpus-pipeline")).values()
+    return last
+
+
+def run_stages(spark: SparkSession, sf_dir: str, progress: str) -> dict[str, DataFrame]:
+    """Every stage's result by its name, as stored under `progress`.
+
+    A stage that an earlier run finished there is not run again, and one that it left half written
+    is. The folder serves one corpus, which must not change between the runs.
+    """
+    docs, log, results = plans.read_corpus(spark, sf_dir), BatchLog(spark, progress), {}
+    pin(spark, progress, "corpus", sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        if name not in log:
+            with log.writing(name) as folder:
+                stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = results[name] = spark.read.parquet(f"{log.folder_of(name)}/{name}")
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Clean a corpus, write its tokens as packed sequences, and print each stage's row count."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    parser.add_argument("--progress", help="where to keep finished stages, and resume from")
+    args = parser.parse_args(arguments)
+
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    results = run_stages(spark, args.data, args.progress or new_folder(spark, "corpus-pipeline"))
+    *_, cleaned, placements = results.values()
+    plans.fill_with_documents(placements, cleaned).write.parquet(args.output)
+    for name, rows in results.items():
+        print(f"{name}: {rows.count()} rows")
 
 
 def _recounted(docs: DataFrame, is_changed: str) -> DataFrame:
@@ -77,3 +112,7 @@ def _recounted(docs: DataFrame, is_changed: str) -> DataFrame:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.coalesce(F.when(F.expr(is_changed), length), "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
