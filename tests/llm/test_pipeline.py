@@ -2,9 +2,16 @@
 
 import random
 
-from corpus_pipeline import STAGES, run
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+import corpus_pipeline
+from corpus_pipeline import STAGES, main, run, run_stages
+from logkiln.llm import plans
+from logkiln.llm.token_counts import TokenCounter
 from logkiln.scratch import materialize
-from tests.compare import records
+from tests.compare import records, rows
 from tests.llm.corpora import documents, with_clashes
 
 # Made up for the test.
@@ -51,3 +58,28 @@ def test_stage_by_stage(spark):
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stopped_run_resumes_and_ends_in_sequences(spark, tmp_path, monkeypatch):
+    data, progress, output = str(tmp_path), str(tmp_path / "progress"), str(tmp_path / "sequences")
+    documents(spark, [(1, f"key {SECRET}"), (2, None)]).write.parquet(f"{data}/documents.parquet")
+    redaction, packing = STAGES[-2:]
+
+    def failing(spark, docs, sf_dir):
+        return docs.where(F.raise_error("disk full").isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [redaction, (packing[0], failing)])
+    with pytest.raises(PySparkException):
+        run_stages(spark, data, progress)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(redaction[0], failing), packing])
+    main(["--data", data, "--progress", progress, "--output", output])
+
+    counter = TokenCounter(plans.vocabulary_path(plans.BYTE_VOCABULARY))
+    ((ids,),) = rows(documents(spark, [(1, "key <SECRET>")]).select(counter.ids("text")))
+    (sequence,) = records(spark.read.parquet(output))
+    assert sequence["ids"] == ids + [counter.end_id] * (512 - len(ids))
+    assert (sequence["doc_ids"], sequence["offsets"]) == ([1, 2], [0, len(ids) + 1])
+
+    documents(spark, []).write.parquet(f"{data}/other/documents.parquet")
+    with pytest.raises(ValueError, match="corpus"):
+        run_stages(spark, f"{data}/other", progress)
