@@ -5,6 +5,7 @@ the negative logarithm of how often the archive has seen it.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -42,14 +43,21 @@ class RarityModel:
         patterns = events.groupBy(_pattern_hash()).agg(F.count("*").alias("_pattern_count"))
         return cls(count, measure(kinds), measure(patterns), tails)
 
-    def score(self, events: DataFrame) -> DataFrame:
-        """Add `anomaly_score`, which is finite and higher for more unusual events."""
+    def score(self, events: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+        """Add `anomaly_score`, which is finite and higher for more unusual events.
+
+        Only the columns in `keep` stay, by default all. The events are computed once and stored
+        without the others, since a large model's lookups read their rows again to find hot keys.
+        """
+        keep = events.columns if keep is None else keep
         score = self._surprise("_kind_count") + _PATTERN_WEIGHT * self._surprise("_pattern_count")
         for metric, limits in self.tails.items():
             score += _limits_exceeded(metric, limits) * math.log(2)
-        counted = lookup(events.select("*", _pattern_hash()), self.kinds, FACETS, "left")
+        needed = dict.fromkeys([*keep, *FACETS, *self.tails])
+        aspects = materialize(events.select(*needed, _pattern_hash()))
+        counted = lookup(aspects, self.kinds, FACETS, "left")
         counted = lookup(counted, self.patterns, ["_pattern"], "left")
-        return counted.select(*events.columns, score.alias("anomaly_score"))
+        return counted.select(*keep, score.alias("anomaly_score"))
 
     def _surprise(self, count: str) -> Column:
         return math.log1p(self.event_count) - F.log1p(F.coalesce(count, F.lit(0)))

@@ -61,8 +61,8 @@ def unsupervised_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame
     """How unusual each message is by the archive's standards, with the top percent flagged."""
     model = rarity.RarityModel.fit(read_table(spark, data_dir, "cold_events"))
     messages = read_table(spark, data_dir, "topic_messages")
-    scored = model.score(decode(messages, ["event_id", *FACETS, "message", "details"]))
-    return rarity.flag_highest(scored.select("record_id", "event_id", "anomaly_score"))
+    events = decode(messages, ["event_id", *FACETS, "message", "details"])
+    return rarity.flag_highest(model.score(events, keep=["record_id", "event_id"]))
 
 
 def forecast_hourly_events(

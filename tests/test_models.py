@@ -15,7 +15,7 @@ from logkiln.models.classifier import EventClassifier
 from logkiln.models.drift import input_drift
 from logkiln.models.forecast import forecast_hourly
 from logkiln.models.load_states import cluster_profiles, hourly_profiles
-from logkiln.models.rarity import flag_highest
+from logkiln.models.rarity import RarityModel, flag_highest
 from logkiln.models.templates import assign_templates
 from logkiln.operators.enrichment import enrich
 from logkiln.operators.verdicts import labelled_events
@@ -121,6 +121,19 @@ def test_rarity_is_finite_and_flags_exactly_the_top_percent(spark, awkward_dir):
     assert [row["flagged"] for row in found] == [True] * 3 + [False] * 297
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_rarity_model_computes_the_events_once(spark):
+    events, seen = frame(spark, [event("a"), event("b")]), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    scored = RarityModel.fit(events).score(events.mapInArrow(count_rows, events.schema))
+    assert len(records(scored)) == seen.value == 2
+
+
 def test_tied_scores_flag_the_earliest_records(spark):
     tied = spark.range(201).selectExpr("id AS record_id", "1D AS anomaly_score")
     assert_same_rows(flag_highest(tied).where("flagged").select("record_id"), [(0,), (1,), (2,)])
