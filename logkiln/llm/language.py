@@ -114,8 +114,8 @@ def fit_languages(
     They are chosen by a hash of their content, and copies count once. All trees together hold at
     most `max_grams` grams, the most frequent per text, which bounds what executors are sent.
     """
-    if not 0 <= order <= 6:
-        raise ValueError("order must be between 0 and 6")
+    if not 0 <= order <= 6 or texts_per_language < 1:
+        raise ValueError("order must be between 0 and 6, and a language needs at least one text")
     usable = labelled.select(F.col("lang").cast("string"), readable("text").alias("text"))
     usable = usable.where("lang IS NOT NULL")
     sizes = _rows_per_language(usable)
