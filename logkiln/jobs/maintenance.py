@@ -17,7 +17,7 @@ from logkiln.functions.times import DAY, in_period, instant, shifted, time_bound
 from logkiln.operators.duplicates import ARRIVAL, first_deliveries
 from logkiln.operators.enrichment import enrich
 from logkiln.operators.scoring import DEFAULT_RULE, Classifier
-from logkiln.operators.tiers import events_missing_from, in_same_hours, keys_missing_from, stack
+from logkiln.operators.tiers import events_missing_from, in_same_hours, rows_missing_from, stack
 from logkiln.scaling.joins import lookup
 from logkiln.schemas import EVENT_COLUMNS, MESSAGE
 from logkiln.scratch import materialize, measure
@@ -99,8 +99,8 @@ def expire(
     census = _census(rows, is_expired, "written_date")
 
     expired = rows.where(is_expired)
-    unarchived = keys_missing_from(expired, in_same_hours(archive.read(), expired), _SAME_EVENT)
-    moved = materialize(lookup(expired, unarchived, _SAME_EVENT, "left_semi"))
+    archived = in_same_hours(archive.read(), expired)
+    moved = materialize(rows_missing_from(expired, archived, _SAME_EVENT))
     archive.load(moved)
     _remove(hot, is_expired, census)
 

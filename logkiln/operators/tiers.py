@@ -26,7 +26,8 @@ from logkiln.functions.times import (
 from logkiln.scaling.joins import lookup
 from logkiln.scaling.quantiles import percentiles
 from logkiln.schemas import CONTENT_COLUMNS, EVENT_COLUMNS, HEADER_COLUMNS
-from logkiln.scratch import measure
+from logkiln.scratch import materialize, measure
+from logkiln.session import small_tasks
 
 HOT = "hot"
 COLD = "cold"
@@ -41,11 +42,13 @@ def stack(hot: DataFrame, cold: DataFrame) -> DataFrame:
 
 def holdings(events: DataFrame, *by: str) -> DataFrame:
     """What each group of a tier holds: its rows, distinct event ids and range of event times."""
-    return events.groupBy(*by).agg(
+    groups = events.groupBy(*by).agg(
         F.count("*").alias("event_count"),
         F.count_distinct("event_id").alias("distinct_ids"),
         *time_range(),
     )
+    with small_tasks(events.sparkSession):
+        return materialize(groups)
 
 
 def disagreements(hot: DataFrame, cold: DataFrame, written_since: datetime | None) -> DataFrame:
@@ -131,11 +134,17 @@ def keys_missing_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) ->
     )
 
 
+def rows_missing_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with one of the `keys_missing_from` the other table, repeats included."""
+    with small_tasks(rows.sparkSession):
+        missing = measure(keys_missing_from(rows, other, keys))
+    return lookup(rows, missing, keys, "left_semi")
+
+
 def events_missing_from(events: DataFrame, other: DataFrame) -> DataFrame:
     """The rows whose event id occurs nowhere in `other`. Only ids take part in the comparison."""
     identified = events.where(present("event_id"))
-    missing = keys_missing_from(identified, other.where(present("event_id")), ["event_id"])
-    return lookup(identified, missing, ["event_id"], "left_semi")
+    return rows_missing_from(identified, other.where(present("event_id")), ["event_id"])
 
 
 def _rows_per_tier(stacked: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """A Spark session set up for these jobs. The library also works in a session of your own."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -22,6 +23,12 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+SMALL_TASK_BYTES = 32 * 2**20
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
 
 def build_session(
     app_name: str = "logkiln",
@@ -57,3 +64,29 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in missing:
             spark.conf.unset(key)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """For a moment, size the tasks of scans and shuffles by `SMALL_TASK_BYTES` at most.
+
+    For grouping by a key that seldom repeats. A task holds all the keys that it reads, which take
+    many times the room that they do in a compressed file. The job must run inside the block.
+    """
+    too_large = [key for key in _TASK_SIZES if _bytes(spark.conf.get(key)) > SMALL_TASK_BYTES]
+    chosen = {key: spark.conf.get(key, None) for key in too_large}
+    for key in too_large:
+        spark.conf.set(key, SMALL_TASK_BYTES)
+    try:
+        yield
+    finally:
+        for key, value in chosen.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

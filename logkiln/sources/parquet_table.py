@@ -15,7 +15,7 @@ from logkiln.functions.evaluation import one_of
 from logkiln.functions.events import present
 from logkiln.schemas import no_rows
 from logkiln.scratch import measure
-from logkiln.session import TIME_STATISTICS, default_settings
+from logkiln.session import SMALL_TASK_BYTES, TIME_STATISTICS, default_settings
 from logkiln.sources.filesystem import Location
 from logkiln.sources.staging import Staging
 from logkiln.sources.streams import discard, stream_writer
@@ -30,6 +30,14 @@ _MAX_FOLDER_BYTES = 255
 # A rewrite takes its files in steps of about so many, which bounds the names held at a time.
 FILES_PER_STEP = 2_000
 
+# A task of a rewrite passes its rows straight into so many files. Spark would otherwise sort them
+# by folder in memory, and still does that for a task with more folders.
+OPEN_FILES = 16
+_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}
+
+# A row group is what a writer buffers per open file, and the least that a task can read.
+_ROW_GROUPS = {"parquet.block.size": str(SMALL_TASK_BYTES // 2)}
+
 
 class ParquetTable:
     """Rows of `schema` under `path`, in one folder per value of the `partition_by` columns.
@@ -143,7 +151,7 @@ class ParquetTable:
         return rows.hint("rebalance", *self.partition_by) if self._gather else rows
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        with default_settings(rows.sparkSession, TIME_STATISTICS):
+        with default_settings(rows.sparkSession, TIME_STATISTICS | _ROW_GROUPS):
             rows.write.mode("append").partitionBy(*self.partition_by).parquet(str(folder))
 
 
@@ -215,7 +223,8 @@ class MaintainedTable(ParquetTable):
                 left = dict(chosen.select("file", "rows").collect())
                 folder = change.new_step(replacing=map(unquote, left))
                 rows = revise(stored.where(one_of("file", [file for file in left if left[file]])))
-                self._write(self._storable(rows), folder)
+                with default_settings(rows.sparkSession, _UNSORTED):
+                    self._write(self._storable(rows), folder)
                 written = self.spark.read.schema(self.schema).parquet(folder.as_pattern()).count()
                 if written != (expected := sum(left.values())):
                     raise RuntimeError(f"{folder} holds {written} rows instead of {expected}")
