@@ -21,7 +21,7 @@ from logkiln.operators.tiers import events_missing_from, in_same_hours, rows_mis
 from logkiln.scaling.joins import lookup
 from logkiln.schemas import EVENT_COLUMNS, MESSAGE
 from logkiln.scratch import materialize, measure
-from logkiln.sources.parquet_table import FILES_PER_STEP, MaintainedTable
+from logkiln.sources.parquet_table import FILES_PER_STEP, OPEN_FILES, MaintainedTable
 from logkiln.sources.tiers import ARCHIVE_PARTITIONS, as_archived
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -174,8 +174,13 @@ def compact(table: MaintainedTable, target_bytes: int = TARGET_FILE_BYTES) -> Da
     )
     if plan.count:
         # Several tasks per full bin make it rare that two of them meet in one task and one file.
-        full_bins = plan.rows.agg(F.sum(size)).first()[0] // target_bytes
-        tasks = 4 * max(min(full_bins, FILES_PER_STEP), table.spark.sparkContext.defaultParallelism)
+        # Nor should a task get more bins than it can keep files open for, or it sorts its rows.
+        total_bytes, bins = plan.rows.agg(F.sum(size), F.count_distinct("bin")).first()
+        tasks = 4 * max(
+            min(total_bytes // target_bytes, FILES_PER_STEP),
+            min(bins, FILES_PER_STEP) // OPEN_FILES,
+            table.spark.sparkContext.defaultParallelism,
+        )
         table.rewrite(plan.rows, lambda old: lookup(old, plan, ["file"]).repartition(tasks, "bin"))
     return before
 

@@ -1,6 +1,7 @@
 """How much the tasks of a job hold and shuffle. All events here are made up for the test."""
 
 import uuid
+from collections import Counter
 from contextlib import contextmanager
 
 import pytest
@@ -55,6 +56,17 @@ def test_compaction_does_not_hold_the_rows_of_a_new_file_in_memory(spark, tmp_pa
     assert rows(maintenance.file_inventory(table).select("rows")) == [(2000,)]
 
 
+def test_a_compacting_task_gets_few_of_many_partitions(spark, tmp_path, monkeypatch):
+    table = archive(spark, str(tmp_path / "tier"))
+    for _ in range(2):
+        table.load(numbered_events(spark, 80, service_name=F.col("id")))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    maintenance.compact(table)
+    files_by_task = Counter(file.name.split("-")[1] for file in tmp_path.rglob("*.parquet"))
+    assert files_by_task.total() == 80 and max(files_by_task.values()) < 16
+    assert table.read().count() == 160
+
+
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
