@@ -11,7 +11,7 @@ from logkiln.models.classifier import EventClassifier
 from logkiln.operators import verdicts
 from logkiln.operators.codec import decode
 from logkiln.schemas import FACETS
-from logkiln.scratch import new_folder
+from logkiln.scratch import materialize, new_folder
 from logkiln.sources.datasets import open_topic, read_table
 from logkiln.streaming import scoring
 from logkiln.streaming.control import await_all
@@ -45,7 +45,7 @@ def stream_model_scoring(
     """Train and save a classifier, then let a stream load it and score the topic."""
     folder = new_folder(spark, "model-scoring")
     examples = _labelled(spark, data_dir).where(in_period("labelled_at", None, learn_until))
-    EventClassifier.train(examples).save(f"{folder}/model")
+    EventClassifier.train(materialize(examples)).save(f"{folder}/model")
     topic, store = open_topic(spark, data_dir), scoring.scored_events(spark, f"{folder}/events")
     await_all(scoring.score_with_model(topic, f"{folder}/model", store, f"{folder}/checkpoint"))
     return store.read().select("record_id", "event_id", "severity", "ai_score", "ai_category")

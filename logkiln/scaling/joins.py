@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from logkiln.functions.evaluation import one_of
 from logkiln.scaling.fan_in import in_few_tasks
 from logkiln.schemas import unused_name
-from logkiln.scratch import Measured, measure
+from logkiln.scratch import Measured, broadcast_rows, measure
 from logkiln.session import shuffle_tasks
 
 _HOT_KEY_SHARE = 0.001
+_KEYS_PER_WORD = 4
 
 
 def by_size(table: Measured) -> DataFrame:
@@ -43,6 +44,26 @@ def lookup(
     return _salted_join(rows, table.rows, keys, how)
 
 
+def possible_matches(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is in `table`, and about 1% of the others. The rows are not shuffled.
+
+    For use before a join in which few rows find a partner. The keys, which must have the same types
+    on both sides, travel as a Bloom filter: each sets three bits in one 64-bit word. The filter
+    stops growing at the broadcast limit, and from there on lets more of the other rows pass.
+    """
+    words = max(1, min(table.count // _KEYS_PER_WORD, broadcast_rows(rows.sparkSession, 2)))
+    hashed = F.xxhash64(*keys)
+    word, bits = F.shiftrightunsigned(hashed, 18) % words, F.lit(0)
+    for shift in (0, 6, 12):
+        place = F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    number, content = (unused_name(wish, rows, table.rows) for wish in ("_word", "_bits"))
+    bloom = table.rows.groupBy(word.alias(number)).agg(F.bit_or(bits).alias(content))
+    has_bits = (word == F.col(number)) & (bits.bitwiseAND(F.col(content)) == bits)
+    return rows.join(F.broadcast(bloom), has_bits, "left_semi")
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     hashed, salt = (unused_name(wish, rows, table) for wish in ("_key_hash", "_salt"))
     rows, table = (side.withColumn(hashed, F.xxhash64(*keys)) for side in (rows, table))

@@ -43,8 +43,16 @@ class Measured:
         return self._is_within(TASK_LIMIT_SETTING)
 
     def _is_within(self, setting: str) -> bool:
-        limit = self.rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting]))
-        return self.size <= int(limit)
+        return self.size <= _limit(self.rows.sparkSession, setting)
+
+
+def broadcast_rows(spark: SparkSession, columns: int) -> int:
+    """How many rows with so many numbers each can be broadcast."""
+    return _limit(spark, BROADCAST_LIMIT_SETTING) // (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * columns)
+
+
+def _limit(spark: SparkSession, setting: str) -> int:
+    return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from logkiln import session
 from logkiln.jobs import maintenance
-from logkiln.operators import tiers
-from logkiln.schemas import EVENT
+from logkiln.operators import tiers, verdicts
+from logkiln.plans import learning
+from logkiln.scaling.joins import possible_matches
+from logkiln.schemas import EVENT, LABEL
+from logkiln.scratch import BROADCAST_LIMIT_SETTING, measure
 from logkiln.sources.tiers import archive, hot_tier
-from tests.builders import event, session_settings
-from tests.compare import rows
+from tests.builders import at, deliveries, event, frame, session_settings, write_data_folder
+from tests.compare import assert_same_rows, rows
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
@@ -41,6 +44,12 @@ def numbered_events(spark, count, **columns):
     return spark.range(count, numPartitions=1).select(*typed)
 
 
+def labels_for(numbers):
+    return [
+        {"label_id": n, "event_id": str(n), "label": "NORMAL", "labelled_at": at()} for n in numbers
+    ]
+
+
 def memory_for_writing(stages):
     return max(stage.peakExecutionMemory() for stage in stages if stage.outputRecords())
 
@@ -86,3 +95,36 @@ def test_ids_are_grouped_in_small_tasks(spark, tmp_path, monkeypatch, job, expec
         assert spark.conf.get(SPLIT_SIZE) == "1G"
     scans = [stage for stage in stages if stage.inputRecords() and stage.shuffleWriteRecords()]
     assert max(stage.inputRecords() / stage.numTasks() for stage in scans) < 5000
+
+
+@pytest.mark.parametrize("job", [verdicts.labelled_events, verdicts.threshold_sweep])
+def test_events_without_a_verdict_stay_out_of_the_shuffle(spark, job):
+    events = numbered_events(spark, 20_000)
+    labels = frame(spark, labels_for(range(0, 20_000, 50)), LABEL)
+    too_small_for_verdicts = {BROADCAST_LIMIT_SETTING: "10000"}
+    with session_settings(spark, too_small_for_verdicts), recorded_stages(spark) as stages:
+        result = rows(job(events, labels))
+    assert_same_rows(job(events.where("event_id % 50 = 0"), labels), result)
+    assert result and max(stage.shuffleWriteRecords() for stage in stages) < 4000
+
+
+@pytest.mark.parametrize("limit", ["-1", "500", "1000000"])
+def test_no_match_is_lost_however_small_the_filter(spark, limit):
+    keys = spark.range(3000).selectExpr("id", "nullif(string(id), '0') AS key", "1 AS _word")
+    wanted = keys.where("id % 10 = 0")
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        passed = possible_matches(keys.union(keys), measure(wanted.select("key")), ["key"])
+    assert_same_rows(passed.where("id % 10 = 0"), wanted.union(wanted))
+
+
+def test_training_for_the_stream_reads_the_archive_once(spark, tmp_path):
+    data_dir = write_data_folder(
+        tmp_path,
+        cold_events=[event(str(n)) for n in range(5000)],
+        event_labels=labels_for(range(5)),
+        topic_messages=deliveries([{"event_id": "new"}]),
+    )
+    with recorded_stages(spark) as stages:
+        scored = learning.stream_model_scoring(spark, data_dir)
+    assert rows(scored.select("event_id", "ai_category")) == [("new", "NORMAL")]
+    assert sum(stage.inputRecords() >= 5000 for stage in stages) == 1
